@@ -65,9 +65,9 @@ def key_violations(rows: DataFrame, key: Sequence[str], primary: bool = True) ->
 
 def require_key(rows: DataFrame, key: Sequence[str], primary: bool = True) -> None:
     """Raise ``ConstraintError`` unless ``key`` is a key of the rows."""
-    broken = key_violations(rows, key, primary).count()
-    if broken:
-        raise ConstraintError(f"{broken} values of the key ({', '.join(key)}) are repeated or incomplete")
+    example = key_violations(rows, key, primary).orderBy(F.desc("row_count")).first()
+    if example:
+        raise ConstraintError(f"({', '.join(key)}) is not a key; the worst case is {example.asDict()}")
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -22,11 +22,9 @@ SizeBound = int | DataFrame | None
 
 
 def fits_broadcast(lookup: DataFrame, at_most: SizeBound = None) -> bool:
-    """Whether ``lookup`` is within the broadcast limit. Unless a count is given, rows are read up to that limit."""
-    limit = broadcast_rows(lookup.sparkSession)
-    if isinstance(at_most, int):
-        return at_most <= limit
-    return (lookup if at_most is None else at_most).offset(limit).isEmpty()
+    """Whether ``lookup`` is within the broadcast limit. Its rows are counted unless a bound is given."""
+    bound = lookup if at_most is None else at_most
+    return (bound if isinstance(bound, int) else bound.count()) <= broadcast_rows(lookup.sparkSession)
 
 
 def broadcast_if_small(lookup: DataFrame, at_most: SizeBound = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.operators.statistics import value_ranks
@@ -39,22 +39,15 @@ def sort_with_positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return placed.join(F.broadcast(shifts), "_partition").select(F.expr("_id + _shift AS row_position"), *rows.columns)
 
 
-def ordered_slice(rows: DataFrame, column: str, offset: int | Column, limit: int) -> DataFrame:
+def ordered_slice(rows: DataFrame, column: str, offset: int | str, limit: int) -> DataFrame:
     """The values of a numeric column after skipping ``offset`` in ascending order, nulls first.
 
-    Gives up to ``limit`` rows of ``row_position`` and the value. ``offset`` may be an expression in
+    Gives up to ``limit`` rows of ``row_position`` and the value. ``offset`` may be an SQL expression in
     ``row_count``. The table is counted by value and never sorted, so a deep offset costs no more than a small one.
     """
-    return (
-        value_ranks(rows, column)
-        .withColumn("_offset", F.lit(offset).cast("bigint"))
-        .selectExpr(
-            "value",
-            "greatest(rows_before, _offset) + 1 AS _first",
-            f"least(rows_before + frequency, _offset + {int(limit)}) AS _last",
-        )
-        .where("_first <= _last")
-        .select(F.explode(F.sequence("_first", "_last")).alias("row_position"), F.col("value").alias(column))
+    first, last = f"greatest(rows_before, {offset}) + 1", f"least(rows_before + frequency, ({offset}) + {int(limit)}L)"
+    return value_ranks(rows, column, wanted=f"{first} <= {last}").select(
+        F.expr(f"explode(sequence({first}, {last})) AS row_position"), F.col("value").alias(column)
     )
 
 

@@ -12,14 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import Calendar
-from crewledger.operators.joins import MAX_HEAVY_KEYS, salted_join
-from crewledger.operators.latest import one_row_per_key
 
 COVERS_A_DAY = "from_date < to_date"
 
-_PERIODS_PER_BLOCK = 64
-_MAX_BLOCKS = 128
-
 
 def starts_with_reach(starts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """To rows that are unique per key and ``from_date``, add ``reach``: the greatest end among earlier starts."""
@@ -67,56 +62,6 @@ def steps(rows: DataFrame, key: str, column: str, choice: Column) -> DataFrame:
     )
 
 
-def overlap_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Pair the rows of one key that share a day; ``from_date`` and ``to_date`` become the shared period.
-
-    Put the larger history on the left, where heavy keys are salted. A key that also has many rows on the right
-    is cut into blocks of time, so that rows meet only those near them. A pair counts in the block where its
-    shared period starts, and thus once.
-    """
-    left, right = left.where(COVERS_A_DAY), right.where(COVERS_A_DAY)
-    crowded = F.broadcast(
-        right.groupBy(key)
-        .agg(
-            F.expr(f"least(ceil(count(*) / {_PERIODS_PER_BLOCK}), {_MAX_BLOCKS}) AS _blocks"),
-            F.expr("min(from_date) AS _origin"),
-            F.expr("datediff(max(from_date), min(from_date)) + 1 AS _span"),
-        )
-        .where("_blocks > 1")
-        .orderBy(F.desc("_blocks"), key)
-        .limit(MAX_HEAVY_KEYS)
-    )
-    pairs = salted_join(_in_blocks(left, crowded, key, "_left"), _in_blocks(right, crowded, key, "_right"), [key, "_block"])
-    values = [name for name in (*left.columns, *right.columns) if name not in (key, "from_date", "to_date")]
-    return pairs.where("_left_from < _right_to AND _right_from < _left_to AND (_left_part = 0 OR _right_part = 0)").select(
-        key,
-        *values,
-        F.greatest("_left_from", "_right_from").alias("from_date"),
-        F.least("_left_to", "_right_to").alias("to_date"),
-    )
-
-
-def resolve_overlaps(rows: DataFrame, key: str, column: str) -> DataFrame:
-    """Cut a history into periods that do not overlap, each with the one value that counts on its days.
-
-    Of the rows in force on a day, the one that started last counts, then the lowest value, null last.
-    """
-    in_order = Window.partitionBy(key).orderBy("from_date")
-    candidates = (
-        rows.where(COVERS_A_DAY)
-        .groupBy(key, column, "from_date")
-        .agg(F.max("to_date").alias("to_date"))
-        .withColumn("_started", F.col("from_date"))
-    )
-    stretches = (
-        candidates.select(key, F.explode(F.array("from_date", "to_date")).alias("from_date"))
-        .distinct()
-        .withColumn("to_date", F.lead("from_date").over(in_order))
-    )
-    claims = overlap_join(candidates, stretches, key)
-    return one_row_per_key(claims, [key, "from_date"], [F.desc("_started"), F.asc_nulls_last(column)]).drop("_started")
-
-
 def in_ticks(rows: DataFrame, calendar: Calendar) -> DataFrame:
     """The rows in force on any day of the calendar, with ticks in place of their two dates."""
     return (
@@ -155,16 +100,3 @@ def totals_in_force(periods: DataFrame, by: Sequence[str], amount: Column, calen
         .select(*by, "tick", F.expr("coalesce(_change_by_tick[tick], 0) AS change"))
         .withColumn("total", F.sum("change").over(Window.partitionBy(*by).orderBy("tick")))
     )
-
-
-def _in_blocks(rows: DataFrame, crowded: DataFrame, key: str, side: str) -> DataFrame:
-    """Each row once per block of time that it touches. Keys that are not crowded have only block 0."""
-    first, last = (
-        f"least(greatest(floor(datediff({day}, _origin) / _span * _blocks), 0), _blocks - 1)"
-        for day in ("from_date", "to_date - 1")
-    )
-    return (
-        rows.join(crowded, key, "left")
-        .select(*rows.columns, F.posexplode(F.expr(f"sequence({first}, {last})")).alias(f"{side}_part", "_block"))
-        .withColumnsRenamed({"from_date": f"{side}_from", "to_date": f"{side}_to"})
-    )

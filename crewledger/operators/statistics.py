@@ -1,83 +1,90 @@
 """Exact medians, percentiles and ranks, for groups of any size.
 
-Spark's own ``median`` gathers all distinct values of a group in the memory of one task. Here the rows are
-first counted per value, which happens before the shuffle, and the values are cut into narrow bands by
-magnitude. Only the bands' totals meet in one task per group. Each band then ranks its own values, starting
-from the total of the bands below it.
+Spark's own ``median`` gathers all distinct values of a group in the memory of one task. Here the rows are first
+counted per value, which starts before the shuffle, and the values are cut into narrow bands. Only the bands' totals
+meet in one task per group. They tell which bands hold the wanted ranks, and only those bands are then sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.reshape import measures_as_rows
 
-# Bands per factor of e. At 128 a band spans 0.8% of its values' magnitude, and all 32-bit integers fit in
-# 5,500 bands. Ratios repeat far less often than amounts do, so they want finer bands.
+# Bands per factor of e in magnitude: at 128, a band spans 0.8% of its values. Ratios repeat far less often than
+# amounts do, so they want finer bands.
 AMOUNT_BANDS = 128
 RATIO_BANDS = 4096
+# No band is wider than this. For 32-bit integers that bounds both the values in a band and the bands in a group
+# at about 70,000.
+_WIDEST_BAND = 65536
+
+# In the result of ``value_ranks``, the number of non-null values that sort below the row's value.
+_VALUES_BEFORE = "(rows_before - (row_count - value_count))"
 
 
 def value_ranks(
-    rows: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None, bands: int = AMOUNT_BANDS
+    rows: DataFrame,
+    column: str,
+    by: Sequence[str] = (),
+    weight: str | None = None,
+    wanted: str = "true",
+    bands: int = AMOUNT_BANDS,
 ) -> DataFrame:
     """One row per group and distinct ``value`` of a numeric column, null included.
 
     ``frequency`` is the number of rows with the value and ``rows_before`` the number that sort below it, nulls
-    first. ``row_count``, ``value_count`` (without nulls) and ``mean`` describe the whole group. If ``weight``
-    names a column of counts, each row stands for that many.
+    first. ``row_count``, ``value_count`` (without nulls), ``mean`` and sample ``stddev`` describe the whole group.
+    If ``weight`` names a column of counts, each row stands for that many.
+
+    ``wanted`` is an SQL condition on the four counts that says whether a run of rows holds a position of interest,
+    such as ``around(0.5)``. It is put to whole bands first, which spares sorting the others.
     """
-    band = F.expr(f"floor(nanvl(signum(value) * log1p(abs(double(value))), double('inf')) * {bands}) AS _number")
+    step = f"rint(double(value) / {_WIDEST_BAND})"
+    magnitude = f"floor(nanvl(signum(value) * log1p(abs(double(value))), double('inf')) * {bands})"
+    band = ", ".join([*by, f"{magnitude} AS _magnitude", f"floor({step}) AS _step"])
     counts = (
         rows.groupBy(*by, F.col(column).alias("value"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("frequency"))
+        .agg(F.expr(f"sum({weight or 1}) AS frequency"))
         # Inside a struct null keys are equal, so the null group survives the join below.
-        .select(F.struct(*by, band).alias("_band"), "value", "frequency")
+        .selectExpr(f"struct({band}) AS _band", "value", "frequency")
         .repartition("_band")
     )
-    group = Window.partitionBy(*(f"_band.{name}" for name in by)).orderBy("_band._number")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = (
-        counts.groupBy("_band")
-        .agg(
-            F.expr("sum(frequency) AS _rows"),
-            F.expr("sum(if(value IS NULL, 0, frequency)) AS _values"),
-            F.expr("sum(double(value) * frequency) AS _sum"),
-        )
-        .select(
-            "_band",
-            _sum_before("_rows", group).alias("_rows_in_lower_bands"),
-            F.sum("_rows").over(whole_group).alias("row_count"),
-            F.sum("_values").over(whole_group).alias("value_count"),
-            F.sum("_sum").over(whole_group).alias("_sum"),
+    wanted_bands = _band_totals(counts, by).where(wanted).drop("frequency")
+    return (
+        counts.join(wanted_bands.hint("shuffle_hash"), "_band")
+        .selectExpr(
+            *(f"_band.{name}" for name in by),
+            "value",
+            "frequency",
+            "rows_before + sum(frequency) OVER (PARTITION BY _band ORDER BY value) - frequency AS rows_before",
+            *("row_count", "value_count", "mean", "stddev"),
         )
+        .where(wanted)
     )
-    rows_before = F.col("_rows_in_lower_bands") + _sum_before("frequency", Window.partitionBy("_band").orderBy("value"))
-    return counts.join(totals, "_band").select(
-        *(f"_band.{name}" for name in by),
-        "value",
-        "frequency",
-        rows_before.alias("rows_before"),
-        "row_count",
-        "value_count",
-        F.expr("try_divide(_sum, value_count) AS mean"),
+
+
+def around(*fractions: float) -> str:
+    """The ``wanted`` condition for the values that these percentiles lie between; a group without any keeps its null."""
+    holds_a_neighbour = (
+        f"{_VALUES_BEFORE} <= ceil({place}) AND floor({place}) < {_VALUES_BEFORE} + frequency"
+        for place in map(_place, fractions)
     )
+    return " OR ".join(["value_count = 0", *holds_a_neighbour])
 
 
 def summarise_ranks(
     ranks: DataFrame, by: Sequence[str] = (), percentiles: Mapping[str, float] | None = None
 ) -> DataFrame:
-    """Reduce ``value_ranks`` to the columns of ``grouped_stats``."""
-    squares = "sum(frequency * (double(value) - mean) * (double(value) - mean))"
+    """Reduce ``value_ranks``, all or those ``around`` the percentiles, to the columns of ``grouped_stats``."""
     return ranks.groupBy(*by).agg(
-        F.expr("coalesce(max(row_count), 0) AS row_count"),
-        F.expr("coalesce(max(value_count), 0) AS value_count"),
+        *(F.expr(f"coalesce(max({name}), 0) AS {name}") for name in ("row_count", "value_count")),
         F.expr("max(mean) AS mean"),
         _percentile(0.5).alias("median"),
-        F.expr(f"sqrt(try_divide({squares}, max(value_count) - 1)) AS stddev"),
+        F.expr("max(stddev) AS stddev"),
         *(_percentile(fraction).alias(name) for name, fraction in (percentiles or {}).items()),
     )
 
@@ -93,23 +100,23 @@ def grouped_stats(
     """Per group: ``row_count``, ``value_count``, ``mean``, exact ``median`` and sample ``stddev`` of a column.
 
     Null values are skipped and null keys form groups. Without ``by`` there is always one row. ``percentiles``
-    maps further column names to fractions, which are interpolated linearly. Statistics that the caller does
-    not select are not computed.
+    maps further column names to fractions, which are interpolated linearly.
     """
-    return summarise_ranks(value_ranks(rows, column, by, weight, bands), by, percentiles)
+    wanted = around(0.5, *(percentiles or {}).values())
+    return summarise_ranks(value_ranks(rows, column, by, weight, wanted, bands), by, percentiles)
 
 
 def filtered_stats(rows: DataFrame, column: str, subsets: Mapping[str, Column]) -> DataFrame:
     """``grouped_stats`` of named subsets, which may overlap or be empty: one row for each, named in ``measure``."""
     measures = {name: F.when(condition, F.col(column)) for name, condition in subsets.items()}
-    return grouped_stats(measures_as_rows(rows, measures), "value", ["measure"])
+    return grouped_stats(measures_as_rows(rows, measures), "value", ["measure"]).drop("row_count")
 
 
 def middle_values(ranks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From ``value_ranks``, each group's middle non-null value, or the middle two, with their ``row_position``."""
     return (
         ranks.withColumn("row_position", F.expr("explode(sequence((value_count + 1) div 2, value_count div 2 + 1))"))
-        .where("value IS NOT NULL AND row_position + (row_count - value_count) - rows_before BETWEEN 1 AND frequency")
+        .where(f"value IS NOT NULL AND row_position - {_VALUES_BEFORE} BETWEEN 1 AND frequency")
         .select(*by, "row_position", "value")
     )
 
@@ -119,17 +126,53 @@ def positional_median(middle: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return middle.groupBy(*by).agg(F.avg("value").alias("positional_median"))
 
 
-def _sum_before(column: str, window: Window) -> Column:
-    return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+def _band_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per band, the same columns as ``value_ranks`` has per value.
 
+    Squares are summed about a round number near the band, and then about the group's mean, so that large values
+    close together lose no precision.
+    """
+    anchor = f"_band._step * {_WIDEST_BAND}D"
+    group = "PARTITION BY " + ", ".join(f"_band.{name}" for name in by) if by else ""
+    so_far = f"{group} ORDER BY _band._magnitude, _band._step"
+    whole = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return (
+        counts.selectExpr("*", f"value - {anchor} AS _offset")
+        .groupBy("_band")
+        .agg(
+            F.expr("sum(frequency) AS frequency"),
+            F.expr("sum(if(value IS NULL, 0, frequency)) AS _values"),
+            F.expr("sum(frequency * _offset) AS _offsets"),
+            F.expr("sum(frequency * _offset * _offset) AS _squares"),
+            F.expr("count(value) > 1 AS _varies"),
+        )
+        .selectExpr(
+            "_band",
+            "frequency",
+            "_values",
+            f"{anchor} + try_divide(_offsets, _values) AS _mean",
+            "if(_varies, greatest(_squares - _offsets * _offsets / _values, 0), 0) AS _scatter",
+            f"sum(frequency) OVER ({so_far}) - frequency AS rows_before",
+            f"sum(frequency) OVER ({whole}) AS row_count",
+            f"sum(_values) OVER ({whole}) AS value_count",
+            f"try_divide(sum({anchor} * _values + _offsets) OVER ({whole}), sum(_values) OVER ({whole})) AS mean",
+        )
+        .selectExpr(
+            *("_band", "frequency", "rows_before", "row_count", "value_count", "mean"),
+            f"sqrt(try_divide(sum(_scatter + _values * pow(_mean - mean, 2)) OVER ({whole}), value_count - 1)) AS stddev",
+        )
+    )
 
-def _percentile(fraction: float) -> Column:
-    """The value at a place in the order is the greatest one whose first row is not beyond that place."""
+
+def _place(fraction: float) -> str:
+    """Where a percentile lies among the sorted non-null values, counted from 0."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"a percentile needs a fraction from 0 to 1, not {fraction}")
-    place = f"{float(fraction)}D * (value_count - 1)"
-    lower, upper = (
-        f"max(if(rows_before - (row_count - value_count) <= {whole}({place}), double(value), NULL))"
-        for whole in ("floor", "ceil")
-    )
+    return f"{float(fraction)}D * (value_count - 1)"
+
+
+def _percentile(fraction: float) -> Column:
+    """The value at a place in the order is the greatest one whose first row is not beyond that place."""
+    place = _place(fraction)
+    lower, upper = (f"max(if({_VALUES_BEFORE} <= {whole}({place}), double(value), NULL))" for whole in ("floor", "ceil"))
     return F.expr(f"{lower} + ({upper} - {lower}) * max({place} - floor({place}))")

@@ -37,8 +37,7 @@ def sorted_salary_export(spark: SparkSession, source_dir: str, output_dir: str |
 
 def salary_middle_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give the two rows from the middle of the whole salary history in order of amount, nulls first."""
-    offset = F.expr("(row_count - 1) div 2")
-    return ordered_slice(Extracts(spark, source_dir)["salaries"], "salary", offset, limit=2)
+    return ordered_slice(Extracts(spark, source_dir)["salaries"], "salary", offset="(row_count - 1) div 2", limit=2)
 
 
 def captioned_gender_extract(

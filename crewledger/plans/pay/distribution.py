@@ -125,8 +125,8 @@ def hire_cohort_stats(spark: SparkSession, source_dir: str) -> DataFrame:
         tables["employees"]
         .join(starting, "emp_no", "left")
         .select(F.year("hire_date"), gender_group(), age.cast("double"), F.col("salary").cast("double"))
-        .toDF(*cohort, "age", "starting_salary")
-        .unpivot(cohort, ["age", "starting_salary"], "measure", "value")
+        .toDF(*cohort, "age", "salary")
+        .selectExpr(*cohort, "explode(map('age', age, 'starting_salary', salary)) AS (measure, value)")
     )
     return (
         grouped_stats(values, "value", [*cohort, "measure"])

@@ -15,6 +15,7 @@ from crewledger.functions.text import is_gender
 from crewledger.operators.constraints import ColumnSpec, TableSpec
 from crewledger.operators.reshape import combine_scalars, measures_as_rows
 from crewledger.operators.statistics import (
+    around,
     filtered_stats,
     grouped_stats,
     middle_values,
@@ -53,7 +54,7 @@ def age_statistics(ages: DataFrame, store: Store) -> DataFrame:
     """One row of statistics per year length. The middle ages are stored, and the first median is taken from them."""
     lengths = {"365": F.col("age_at_hire_years"), "365.25": F.col("age_at_hire_years_365_25")}
     by = ["days_per_year"]
-    ranks = stage(value_ranks(measures_as_rows(ages, lengths).toDF(*by, "age"), "age", by))
+    ranks = stage(value_ranks(measures_as_rows(ages, lengths).toDF(*by, "age"), "age", by, wanted=around(0.5)))
     middle = store["middle_ages"].replace(middle_values(ranks, by))
     names = {
         "mean": "average_age",
@@ -63,14 +64,14 @@ def age_statistics(ages: DataFrame, store: Store) -> DataFrame:
     }
     return (
         summarise_ranks(ranks, by)
-        .join(positional_median(middle, by), by)
+        .join(positional_median(middle, by), by, "left")
         .select(*by, *(_rounded(statistic, digits=9).alias(name) for statistic, name in names.items()))
     )
 
 
 def salary_statistics(latest_salaries: DataFrame, store: Store) -> DataFrame:
     """One row of statistics. The middle salaries are stored, and the first median is taken from them."""
-    ranks = stage(value_ranks(latest_salaries, "salary"))
+    ranks = stage(value_ranks(latest_salaries, "salary", wanted=around(0.5)))
     middle = store["middle_salaries"].replace(middle_values(ranks))
     return combine_scalars(summarise_ranks(ranks), positional_median(middle)).select(
         _rounded("mean").alias("avg_salary_all"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import any_of
-from crewledger.functions.dates import Calendar, in_force
+from crewledger.functions.dates import Calendar, claim, in_force
 from crewledger.functions.numbers import pct_change
 from crewledger.operators.joins import broadcast_if_small, enrich
 from crewledger.operators.latest import one_row_per_key
@@ -27,8 +27,7 @@ HISTORY_VALUES = {"dept_emp": "dept_no", "titles": "title", "salaries": "salary"
 
 def prevailing(column: str, among: Column | None = None) -> Column:
     """An aggregate for the prevailing row: a struct with its ``value``, or null if no row meets ``among``."""
-    preference = "-bigint(salary)" if column == "salary" else "0"
-    row = F.expr(f"struct(-unix_date(from_date), {column} IS NULL, {preference}, {column} AS value)")
+    row = claim(column, highest=column == "salary")
     return F.min(row if among is None else F.when(among, row))
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import DAYS_PER_YEAR, Calendar
-from crewledger.operators.periods import COVERS_A_DAY, merge_periods, overlap_join, resolve_overlaps
+from crewledger.functions.dates import DAYS_PER_YEAR, Calendar, claim
+from crewledger.operators.overlaps import overlap_join, resolve_overlaps
+from crewledger.operators.periods import COVERS_A_DAY, merge_periods
 from crewledger.operators.reshape import stack
 from crewledger.sources.extracts import FIRST_YEAR, LAST_YEAR, Extracts
 from crewledger.sources.scratch import stage
@@ -39,8 +40,13 @@ def yearly_payroll_cost(
     tables = Extracts(spark, source_dir)
     years = Calendar(first_year, last_year, step_months=12)
     rates = tables["salaries"].where(f"emp_no IS NOT NULL AND salary IS NOT NULL AND {COVERS_A_DAY}").distinct()
-    posts = stage(resolve_overlaps(tables["dept_emp"], "emp_no", "dept_no").where("dept_no IS NOT NULL"))
-    moved = _yearly_totals(overlap_join(rates, posts, "emp_no"), years, "dept_no").selectExpr(
+    rates = rates.withColumn("salary_rows", F.lit(1))
+    posts = stage(
+        resolve_overlaps(tables["dept_emp"].withColumn("post", claim("dept_no")), "emp_no", "post")
+        .selectExpr("emp_no", "post.value AS dept_no", "from_date", "to_date")
+    )
+    in_post = overlap_join(rates, posts, "emp_no", [F.sum(name).alias(name) for name in ("salary", "salary_rows")])
+    moved = _yearly_totals(in_post, years, "dept_no").selectExpr(
         "pay_year",
         "stack(2, dept_no, paid_days, salary_days, NULL, -paid_days, -salary_days) AS (dept_no, paid_days, salary_days)",
     )
@@ -63,5 +69,5 @@ def _yearly_totals(rates: DataFrame, years: Calendar, *by: str) -> DataFrame:
         .withColumn("pay_year", F.expr(f"explode(if({COVERS_A_DAY}, sequence(year(from_date), year(to_date - 1)), NULL))"))
         .withColumn("days", F.expr(days_in_year))
         .groupBy("pay_year", *by)
-        .agg(F.sum("days").alias("paid_days"), F.expr("sum(double(salary) * days) AS salary_days"))
+        .agg(F.expr("sum(salary_rows * days) AS paid_days"), F.expr("sum(double(salary) * days) AS salary_days"))
     )
