@@ -6,12 +6,13 @@ the calendar, and leaves the window a few thousand rows at most, however many th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import Calendar
+from crewledger.operators.reshape import stack
 
 COVERS_A_DAY = "from_date < to_date"
 
@@ -62,6 +63,34 @@ def steps(rows: DataFrame, key: str, column: str, choice: Column) -> DataFrame:
     )
 
 
+def rows_in_force(histories: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """For each key and ``from_date`` on which a period starts or ends, how many rows of each history are in force."""
+    moves = stack(
+        history.where(COVERS_A_DAY).selectExpr(key, f"stack(2, from_date, 1, to_date, -1) AS (from_date, {name})")
+        for name, history in histories.items()
+    )
+    so_far = Window.partitionBy(key).orderBy("from_date")
+    return (
+        moves.groupBy(key, "from_date")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in histories))
+        .withColumns({name: F.sum(name).over(so_far) for name in histories})
+    )
+
+
+def unchanged_periods(states: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Turn one state per key and ``from_date`` into the longest periods in which the ``columns`` stay the same.
+
+    A key's last period has a null ``to_date``.
+    """
+    in_order = Window.partitionBy(key).orderBy("from_date")
+    state = F.struct(*columns)
+    return (
+        states.withColumn("_repeats", state.eqNullSafe(F.lag(state).over(in_order)))
+        .where("NOT _repeats")
+        .select(key, *columns, "from_date", F.lead("from_date").over(in_order).alias("to_date"))
+    )
+
+
 def in_ticks(rows: DataFrame, calendar: Calendar) -> DataFrame:
     """The rows in force on any day of the calendar, with ticks in place of their two dates."""
     return (

@@ -9,6 +9,7 @@ from crewledger.plans.pay.distribution import (
     salary_histogram,
     salary_history_stats_by_year,
 )
+from crewledger.plans.pay.equity import overdue_raises, pay_compression, pay_inequality_by_department
 from crewledger.plans.pay.raises import salary_raises, title_change_raises
 from crewledger.plans.pay.ranking import employee_pay_position, top_earners_by_department
 from crewledger.plans.pay.robust import clipped_salary_stats, pay_effects_median_polish
@@ -23,8 +24,11 @@ __all__ = [
     "employee_pay_position",
     "gender_pay_gap_by_department",
     "hire_cohort_stats",
+    "overdue_raises",
     "pay_bands_by_title",
+    "pay_compression",
     "pay_effects_median_polish",
+    "pay_inequality_by_department",
     "salary_cube",
     "salary_histogram",
     "salary_history_stats_by_year",

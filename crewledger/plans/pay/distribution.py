@@ -12,7 +12,7 @@ from crewledger.functions.numbers import pct_change
 from crewledger.functions.text import folded, gender_group
 from crewledger.operators.statistics import grouped_stats
 from crewledger.plans.records.snapshot import with_latest
-from crewledger.sources.extracts import LAST_YEAR, Extracts
+from crewledger.sources.extracts import LAST_DAY, Extracts
 
 PAY_BAND_PERCENTILES = {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90}
 
@@ -30,7 +30,7 @@ def salary_history_stats_by_year(spark: SparkSession, source_dir: str) -> DataFr
     return grouped_stats(salaries, "salary", ["from_year"]).selectExpr("from_year", "row_count", *_SALARY_STATISTICS)
 
 
-def active_vs_leaver_pay(spark: SparkSession, source_dir: str, day: date = date(LAST_YEAR, 12, 31)) -> DataFrame:
+def active_vs_leaver_pay(spark: SparkSession, source_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Split each department's salary statistics into those whose last post outlasts ``day`` and those who left."""
     end = F.col("dept_to_date")
     status = F.when(end > day, "active").when(end <= day, "left").otherwise("unknown")

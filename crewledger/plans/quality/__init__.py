@@ -1,6 +1,7 @@
 """Checks on the source tables: what is repeated, missing or ambiguous, and so distorts the reports."""
 
 from crewledger.plans.quality.census import table_census
+from crewledger.plans.quality.coverage import manager_coverage_gaps, payroll_coverage_gaps
 from crewledger.plans.quality.histories import history_period_audit, latest_department_ties, salary_date_maxima
 from crewledger.plans.quality.keys import duplicate_employees, orphan_references, source_key_violations
 
@@ -8,7 +9,9 @@ __all__ = [
     "duplicate_employees",
     "history_period_audit",
     "latest_department_ties",
+    "manager_coverage_gaps",
     "orphan_references",
+    "payroll_coverage_gaps",
     "salary_date_maxima",
     "source_key_violations",
     "table_census",

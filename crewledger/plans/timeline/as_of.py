@@ -6,7 +6,7 @@ salary, or the lowest department code or title, with null last. Someone is prese
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,33 +25,36 @@ from crewledger.sources.extracts import FIRST_YEAR, LAST_YEAR, Extracts, Tables
 HISTORY_VALUES = {"dept_emp": "dept_no", "titles": "title", "salaries": "salary"}
 
 
+def claim_on(column: str) -> Column:
+    """A history row's claim to prevail, by the rule for its value column."""
+    return claim(column, highest=column == "salary")
+
+
 def prevailing(column: str, among: Column | None = None) -> Column:
     """An aggregate for the prevailing row: a struct with its ``value``, or null if no row meets ``among``."""
-    row = claim(column, highest=column == "salary")
+    row = claim_on(column)
     return F.min(row if among is None else F.when(among, row))
 
 
-def states_on(tables: Tables, days: Mapping[str, date]) -> DataFrame:
-    """The employees present on any of the days, from one pass over each history.
+def states_on(tables: Tables, days: Mapping[str, date], histories: Sequence[str] = ("titles", "salaries")) -> DataFrame:
+    """The employees present on any of the days, from one pass over the posts and over each of the ``histories``.
 
-    Under each day's prefix come ``present``, ``dept_no``, ``title`` and ``salary``; null for someone not present.
+    Under each day's prefix come ``present``, ``dept_no`` and the histories' values, null for someone not present.
     """
     covers = {prefix: in_force(day) for prefix, day in days.items()}
     states = tables["employees"]
-    for history, column in HISTORY_VALUES.items():
+    values = {f"{prefix}present": F.isnotnull(f"{prefix}dept_no") for prefix in days}
+    for history in ("dept_emp", *histories):
+        column = HISTORY_VALUES[history]
         rows = (
             tables[history]
             .where(any_of(covers.values()))
             .groupBy("emp_no")
             .agg(*(prevailing(column, covers[prefix]).alias(prefix + column) for prefix in days))
         )
-        states = states.join(rows, "emp_no", "inner" if history == "dept_emp" else "left")
-    values = {}
-    for prefix in days:
-        present = f"{prefix}dept_no IS NOT NULL"
-        values[f"{prefix}present"] = F.expr(present)
-        for column in HISTORY_VALUES.values():
-            values[prefix + column] = F.expr(f"if({present}, {prefix}{column}.value, NULL)")
+        states = states.join(rows.hint("merge"), "emp_no", "inner" if history == "dept_emp" else "left")
+        for prefix in days:
+            values[prefix + column] = F.when(values[f"{prefix}present"], F.col(f"{prefix}{column}.value"))
     return states.withColumns(values)
 
 

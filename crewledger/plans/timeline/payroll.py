@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from crewledger.functions.dates import DAYS_PER_YEAR, Calendar, claim
 from crewledger.operators.overlaps import overlap_join, resolve_overlaps
 from crewledger.operators.periods import COVERS_A_DAY, merge_periods
 from crewledger.operators.reshape import stack
-from crewledger.sources.extracts import FIRST_YEAR, LAST_YEAR, Extracts
+from crewledger.plans.timeline.as_of import states_on
+from crewledger.sources.extracts import FIRST_YEAR, LAST_DAY, LAST_YEAR, Extracts
 from crewledger.sources.scratch import stage
 
 
@@ -58,6 +61,35 @@ def yearly_payroll_cost(
     )
 
 
+def payroll_bridge(
+    spark: SparkSession, source_dir: str, old_day: date = date(LAST_YEAR, 1, 1), new_day: date = LAST_DAY
+) -> DataFrame:
+    """Explain the change in each department's yearly payroll between two days by who came, went or got other pay.
+
+    The five movements are signed and lead exactly from ``opening`` to ``closing``. People transfer at their old
+    salary, and any change of pay falls to their new department. A missing salary counts as 0.
+    """
+    stays = "old_present AND new_present"
+    moves = f"{stays} AND old_dept_no IS DISTINCT FROM new_dept_no"
+    amounts = {
+        "opening": "if(is_old, old_salary, 0)",
+        "joiners": "if(NOT old_present, new_salary, 0)",
+        "leavers": "if(NOT new_present, -old_salary, 0)",
+        "transfers_in": f"if(NOT is_old AND {moves}, old_salary, 0)",
+        "transfers_out": f"if(is_old AND {moves}, -old_salary, 0)",
+        "pay_changes": f"if(NOT is_old AND {stays}, new_salary - old_salary, 0)",
+        "closing": "if(NOT is_old, new_salary, 0)",
+    }
+    return (
+        states_on(Extracts(spark, source_dir), {"old_": old_day, "new_": new_day}, ["salaries"])
+        .withColumns({name: F.expr(f"coalesce({name}, 0L)") for name in ("old_salary", "new_salary")})
+        .withColumn("is_old", F.expr("explode(array(true, false))"))
+        .where("if(is_old, old_present, new_present)")
+        .groupBy(F.expr("if(is_old, old_dept_no, new_dept_no) AS dept_no"))
+        .agg(*(F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()))
+    )
+
+
 def _yearly_totals(rates: DataFrame, years: Calendar, *by: str) -> DataFrame:
     """Per ``pay_year``, the ``paid_days`` of the periods and their ``salary_days``, the sum of salary times days."""
     days_in_year = (

@@ -1,6 +1,6 @@
 -- Who was present on each of the days that the jobs look at by default, with that day's department, title and salary.
 WITH days(day) AS (
-    VALUES (DATE '2020-01-01'), (DATE '2024-01-01'), (DATE '2024-07-01')
+    VALUES (DATE '2020-01-01'), (DATE '2024-01-01'), (DATE '2024-07-01'), (DATE '2024-12-31')
 ), posts AS (
     SELECT DISTINCT ON (emp_no, day) emp_no, day, dept_no
     FROM dept_emp JOIN days ON from_date <= day AND day < to_date

@@ -17,6 +17,7 @@ from crewledger.sources.scratch import stage, stage_and_count
 from crewledger.sources.store import Store, Table
 
 CHANGE_KEY = INTENDED_KEYS["salaries"]
+REFRESHED = "refreshed_employees"
 
 _PAY_COLUMNS = ("salary", "salary_from_date", "salary_to_date")
 
@@ -31,10 +32,11 @@ def merge_salary_changes(history: Table, changes: DataFrame) -> DataFrame:
     return history.replace(apply_changes(history.read(), winners, CHANGE_KEY, "is_delete"))
 
 
-def refresh_snapshot(snapshot: Table, salaries: DataFrame, changes: DataFrame) -> DataFrame:
-    """Give the employees that the changes touch their new latest salary, and return the numbers whose row changed.
+def refresh_snapshot(snapshot: Table, salaries: DataFrame, changes: DataFrame) -> None:
+    """Give the employees that the changes touch their new latest salary.
 
-    Only the touched employees' histories are shuffled. ``salaries`` may or may not hold the changes already.
+    Only the touched employees' histories are shuffled. ``salaries`` may or may not hold the changes already. The
+    numbers whose row changes are committed with the table as the part ``REFRESHED``; if none does, nothing is written.
     """
     winners, count = stage_and_count(winning_salary_changes(changes))
     touched = winners.select("emp_no").distinct()
@@ -48,10 +50,10 @@ def refresh_snapshot(snapshot: Table, salaries: DataFrame, changes: DataFrame) -
         .where(" OR ".join(f"{name} IS DISTINCT FROM new_{name}" for name in _PAY_COLUMNS))
         .selectExpr(*(f"new_{name} AS {name}" if name in _PAY_COLUMNS else name for name in before.columns))
     )
-    numbers = broadcast_if_small(updated.select("emp_no"), updated_count)
     if updated_count:
-        snapshot.replace(before.join(numbers, "emp_no", "left_anti").unionByName(updated))
-    return numbers
+        with snapshot.writing(replace=True) as write:
+            numbers = broadcast_if_small(write.put(updated.select("emp_no"), REFRESHED), updated_count)
+            write.put(before.join(numbers, "emp_no", "left_anti").unionByName(updated))
 
 
 def salary_changes_merge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,15 +71,15 @@ def salary_changes_merge(spark: SparkSession, source_dir: str, output_dir: str |
 def snapshot_incremental_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored employee snapshot up to date with salary changes, recomputing only the employees they touch.
 
-    The snapshot is built first if none is stored. ``changed`` marks the rows that this run altered.
+    The snapshot is built first if none is stored. ``changed`` marks the rows that its last refresh altered.
     """
     tables = Extracts(spark, source_dir)
     snapshot = Store(spark, output_dir)["employee_snapshot"]
     if not snapshot.exists():
         snapshot.replace(build_snapshot(tables))
-    altered = refresh_snapshot(snapshot, tables["salaries"], tables["salary_changes"])
-    return (
-        snapshot.read()
-        .join(altered.selectExpr("emp_no", "true AS altered"), "emp_no", "left")
-        .selectExpr("emp_no", "dept_no", *_PAY_COLUMNS, "altered IS TRUE AS changed")
+    refresh_snapshot(snapshot, tables["salaries"], tables["salary_changes"])
+    people = snapshot.read()
+    altered = snapshot.read(REFRESHED) if snapshot.has_part(REFRESHED) else people.limit(0)
+    return people.join(altered.selectExpr("emp_no", "true AS altered"), "emp_no", "left").selectExpr(
+        "emp_no", "dept_no", *_PAY_COLUMNS, "altered IS TRUE AS changed"
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,7 @@ INTENDED_KEYS = {
 # The years that the histories cover; the default span of every report over time.
 FIRST_YEAR = 1995
 LAST_YEAR = 2024
+LAST_DAY = date(LAST_YEAR, 12, 31)
 
 
 @dataclass(frozen=True)

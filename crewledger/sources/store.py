@@ -80,6 +80,10 @@ class Table:
         """The folders that make up the current contents, for any Parquet reader."""
         return [(self.folder / name / part).path for name in _current(self._commits.data_names())]
 
+    def has_part(self, part: str) -> bool:
+        paths = self.paths(part)
+        return bool(paths) and all(Folder(self.folder.spark, path).names() for path in paths)
+
     def read(self, part: str = ROWS) -> DataFrame:
         paths = self.paths(part)
         if not paths:

@@ -7,6 +7,7 @@ Lines end at a line feed only, so a carriage return stays part of its line.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote, unquote_plus
 
@@ -28,7 +29,10 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_text_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write numbered lines into a new export folder, each file in parts of bounded size."""
+    """Write numbered lines into a new export folder, each file in parts of bounded size.
+
+    A text file cannot skip a line, so gaps in the numbers close up within a part; the order is always kept.
+    """
     part = F.expr(f"floor((line_no - 1) / {int(lines_per_part)})")
     (
         lines.select(
@@ -52,13 +56,13 @@ def list_text_files(folder: Folder) -> dict[str, str]:
 
 def scan_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every ``raw_line`` of the files at or under ``paths``, with the hidden columns that ``number_lines`` needs."""
-    return spark.read.options(**_READ_OPTIONS).text(list(paths)).selectExpr(*_SCAN_COLUMNS)
+    return spark.read.options(**_READ_OPTIONS).text([_literal(path) for path in paths]).selectExpr(*_SCAN_COLUMNS)
 
 
 def watch_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """``scan_text`` as a stream of the files that appear in ``folder``."""
     reader = spark.readStream.options(**_READ_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.text(folder).selectExpr(*_SCAN_COLUMNS)
+    return reader.text(_literal(folder)).selectExpr(*_SCAN_COLUMNS)
 
 
 def number_lines(spark: SparkSession, scanned: DataFrame) -> DataFrame:
@@ -90,6 +94,11 @@ def number_lines(spark: SparkSession, scanned: DataFrame) -> DataFrame:
     )
 
 
+def _literal(path: str) -> str:
+    """Keep Spark from reading the characters of a file's name as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _file_name(entry: str) -> str:
     """A folder of parts has its name escaped twice: by ``write_text_files`` and by Spark."""
     if not entry.startswith(_PART_PREFIX):
