@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.functions.dates import OPEN_END
 from crewledger.jobs import defining_sql
 from crewledger.sources.extracts import SCHEMAS
+from crewledger.sources.folders import Folder
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -50,6 +53,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stop_at_commit(table: str, number: int = 1, after: bool = False) -> Iterator[None]:
+    """Raise ``Stopped`` just before, or just ``after``, the table's commit with that number within the block."""
+    mark, commits = Folder.mark, itertools.count(1)
+
+    def mark_or_stop(folder: Folder, name: str) -> None:
+        stops = folder.path.endswith(f"/{table}/_commits") and next(commits) == number
+        if after or not stops:
+            mark(folder, name)
+        if stops:
+            raise Stopped
+
+    with mock.patch.object(Folder, "mark", mark_or_stop):
+        yield
+
+
 def day(text: str) -> date:
     return OPEN_END if text == "open" else date.fromisoformat(text)
 
