@@ -17,7 +17,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("source_dir", help="folder that holds the source tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print (default: 50)")

@@ -19,3 +19,8 @@ def as_column(value: ColumnOrName) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one condition holds; false if there are none."""
     return reduce(operator.or_, list(conditions) or [F.lit(False)])
+
+
+def quoted(*parts: str) -> str:
+    """A name, or the parts of a qualified name, made safe for SQL text."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)

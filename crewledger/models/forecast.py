@@ -11,6 +11,7 @@ from crewledger.operators.periods import in_ticks, totals_in_force
 from crewledger.operators.reshape import stack
 from crewledger.plans.records.latest import last_ending_rows
 from crewledger.sources.extracts import LAST_YEAR, Extracts, Tables
+from crewledger.sources.scratch import stage
 
 # How much of a department's trend is its own; the rest is the whole company's, which is far less noisy.
 _OWN_TREND_SHARE = 0.5
@@ -18,7 +19,7 @@ _OWN_TREND_SHARE = 0.5
 
 def monthly_payroll(tables: Tables, months: Calendar) -> DataFrame:
     """Per department and ``tick``, the ``total`` of the distinct salaries in force, by everyone's latest department."""
-    members = last_ending_rows(tables["dept_emp"], "dept_no").select("emp_no", "dept_no").dropna()
+    members = stage(last_ending_rows(tables["dept_emp"], "dept_no").select("emp_no", "dept_no").dropna())
     recent = tables["salaries"].where(F.isnotnull("salary") & (F.col("to_date") > months.start)).distinct()
     rates = salted_join(in_ticks(recent, months), members, ["emp_no"])
     return totals_in_force(stack([rates, members.select("dept_no")]), ["dept_no"], F.col("salary"), months)

@@ -7,6 +7,7 @@ combination of department and title in one pass, and both regressions are solved
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -66,11 +67,11 @@ def adjusted_gender_gap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _collect_cells(people: DataFrame) -> _Cells | None:
-    means = ", ".join(f"avg({name})" for name in _VARIABLES)
-    covariances = ", ".join("covar_pop({}, {})".format(*sorted((a, b))) for a in _VARIABLES for b in _VARIABLES)
+    means = [F.avg(name) for name in _VARIABLES]
+    covariances = [F.covar_pop(*sorted(pair)) for pair in product(_VARIABLES, repeat=2)]
     cells = (
         people.groupBy("dept_no", "title")
-        .agg(F.expr("count(*) AS people"), F.expr(f"array({means}) AS means"), F.expr(f"array({covariances}) AS spread"))
+        .agg(F.count("*").alias("people"), F.array(*means).alias("means"), F.array(*covariances).alias("spread"))
         .limit(MAX_CELLS + 1)
         .toArrow()
         .to_pandas()

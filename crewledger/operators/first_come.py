@@ -88,5 +88,5 @@ def _admit_in_order(undecided: DataFrame, keys: Keys, limit: int) -> DataFrame:
                     taken.update(wanted)
             yield batch.filter(pa.array(verdicts, pa.bool_()))
 
-    earliest = undecided.orderBy("_turn").limit(limit).coalesce(1).sortWithinPartitions("_turn")
+    earliest = undecided.orderBy("_turn").limit(limit).sortWithinPartitions("_turn")
     return earliest.mapInArrow(admit, undecided.schema)

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.latest import one_row_per_key
-from crewledger.session import broadcast_rows, slice_rows
+from crewledger.session import SHUFFLE_PARTITIONS, broadcast_rows, slice_rows
 from crewledger.sources.scratch import stage_and_count
 
-# Lists of heavy keys are broadcast, so they are cut to this length. A key that misses the list holds under
+# The list of heavy keys is broadcast, so it is cut to this length. A key that misses the list holds under
 # a ten-thousandth of the rows, and is joined in full like any other.
-MAX_HEAVY_KEYS = 10_000
-
+_MAX_HEAVY_KEYS = 10_000
+# How many of a slice's rows are looked at to estimate the size of its key.
 _PROBES_PER_SLICE = 50
 
 # What is known of a table's size: its row count, or a cheaper table with at least as many rows.
@@ -85,7 +85,7 @@ def _slices_of_heavy_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     """
     spark = rows.sparkSession
     share = min(0.5, _PROBES_PER_SLICE / slice_rows(spark))
-    most_slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_slices = 4 * int(spark.conf.get(SHUFFLE_PARTITIONS))
     slices = F.expr(f"least(ceil(count(*) / {share * slice_rows(spark)}D), {most_slices})")
     return (
         rows.where(F.xxhash64(*rows.columns) < int(share * 2**64) - 2**63)
@@ -93,5 +93,5 @@ def _slices_of_heavy_keys(rows: DataFrame, on: list[str]) -> DataFrame:
         .agg(slices.cast("int").alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), *on)
-        .limit(MAX_HEAVY_KEYS)
+        .limit(_MAX_HEAVY_KEYS)
     )

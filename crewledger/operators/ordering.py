@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.operators.statistics import value_ranks
+from crewledger.session import SHUFFLE_PARTITIONS
 from crewledger.sources.scratch import freeze_partitions
 
 # Spark numbers its output files with five digits, so only this many sort by name in partition order.
@@ -22,7 +23,7 @@ def sort_with_positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     keys = [*order, "_origin"]
     ordered = rows.withColumn("_origin", F.monotonically_increasing_id())
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_ORDERED_PARTITIONS:
+    if int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)) > MAX_ORDERED_PARTITIONS:
         ordered = ordered.repartitionByRange(MAX_ORDERED_PARTITIONS, *keys).sortWithinPartitions(*keys)
     else:
         ordered = ordered.orderBy(*keys)

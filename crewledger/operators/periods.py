@@ -118,7 +118,7 @@ def totals_in_force(periods: DataFrame, by: Sequence[str], amount: Column, calen
     """
     moves = (
         periods.withColumn("_amount", amount.cast("bigint"))
-        .select(*by, F.expr("inline(array((from_date AS tick, _amount AS change), (to_date AS tick, -_amount AS change)))"))
+        .select(*by, F.expr("stack(2, from_date, _amount, to_date, -_amount) AS (tick, change)"))
         .groupBy(*by, F.expr("coalesce(tick, -1) AS tick"))
         .agg(F.sum("change").alias("change"))
     )

@@ -1,7 +1,7 @@
 """Iterative statistics that resist outliers.
 
 Both operators first reduce the rows to counts per distinct value, and iterate on those. Their state is one row per
-group, staged between passes.
+group.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.reshape import stack, stack_labelled
 from crewledger.operators.statistics import grouped_stats
+from crewledger.session import slice_rows
 from crewledger.sources.scratch import stage, stage_and_count
 
 # A pass over a settled group changes nothing, so several can be planned together between two writes.
@@ -74,19 +75,29 @@ def median_polish(rows: DataFrame, column: str, first: str, second: str, passes:
     if passes < 1:
         raise ValueError("median polish needs at least one pass")
     cells = stage(rows.dropna(subset=[first, second, column]).groupBy(first, second, column).count())
+    level_sizes = stack(cells.groupBy(factor).count().select("count") for factor in (first, second))
+    levels, largest = level_sizes.agg(F.count("*"), F.max("count")).first()
+    fits_one_task = not levels or largest <= slice_rows(rows.sparkSession)
+
     residuals = cells.withColumn("residual", F.col(column).cast("double"))
     effects = {}
     for factor in (first, second) * passes:
-        medians = grouped_stats(residuals.withColumnRenamed(factor, "factor_value"), "residual", ["factor_value"], "count")
-        effects[factor], levels = stage_and_count(
-            medians.selectExpr("factor_value", "row_count AS headcount", "median AS effect")
-        )
+        effects[factor] = _median_residuals(residuals.withColumnRenamed(factor, "factor_value"), fits_one_task)
         known = effects[factor].select(F.col("factor_value").alias(factor), "effect")
         residuals = lookup_join(cells, known, [factor], "left", levels)
         residuals = residuals.withColumn("residual", F.col(column) - F.col("effect"))
     return stack_labelled(effects, "factor")
 
 
+def _median_residuals(residuals: DataFrame, fits_one_task: bool) -> DataFrame:
+    """Spark's own median takes one shuffle, but is safe only while a level's distinct values fit one task."""
+    if fits_one_task:
+        median = F.percentile("residual", 0.5, F.col("count"))
+        return residuals.groupBy("factor_value").agg(F.sum("count").alias("headcount"), median.alias("effect"))
+    medians = grouped_stats(residuals, "residual", ["factor_value"], weight="count")
+    return stage(medians.selectExpr("factor_value", "row_count AS headcount", "median AS effect"))
+
+
 def _clip_once(counts_with_state: DataFrame, deviations: float) -> DataFrame:
     """The state after one pass.
 

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import quoted
 from crewledger.operators.reshape import measures_as_rows
 
 # Bands per factor of e in magnitude: at 128, a band spans 0.8% of its values. Ratios repeat far less often than
@@ -45,10 +46,10 @@ def value_ranks(
     """
     step = f"rint(double(value) / {_WIDEST_BAND})"
     magnitude = f"floor(nanvl(signum(value) * log1p(abs(double(value))), double('inf')) * {bands})"
-    band = ", ".join([*by, f"{magnitude} AS _magnitude", f"floor({step}) AS _step"])
+    band = ", ".join([*map(quoted, by), f"{magnitude} AS _magnitude", f"floor({step}) AS _step"])
     counts = (
         rows.groupBy(*by, F.col(column).alias("value"))
-        .agg(F.expr(f"sum({weight or 1}) AS frequency"))
+        .agg(F.sum(weight or F.lit(1)).alias("frequency"))
         # Inside a struct null keys are equal, so the null group survives the join below.
         .selectExpr(f"struct({band}) AS _band", "value", "frequency")
         .repartition("_band")
@@ -57,7 +58,7 @@ def value_ranks(
     return (
         counts.join(wanted_bands.hint("shuffle_hash"), "_band")
         .selectExpr(
-            *(f"_band.{name}" for name in by),
+            *(quoted("_band", name) for name in by),
             "value",
             "frequency",
             "rows_before + sum(frequency) OVER (PARTITION BY _band ORDER BY value) - frequency AS rows_before",
@@ -68,7 +69,7 @@ def value_ranks(
 
 
 def around(*fractions: float) -> str:
-    """The ``wanted`` condition for the values that these percentiles lie between; a group without any keeps its null."""
+    """The ``wanted`` condition for the values next to these percentiles. A group without values keeps its null."""
     holds_a_neighbour = (
         f"{_VALUES_BEFORE} <= ceil({place}) AND floor({place}) < {_VALUES_BEFORE} + frequency"
         for place in map(_place, fractions)
@@ -133,9 +134,10 @@ def _band_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     close together lose no precision.
     """
     anchor = f"_band._step * {_WIDEST_BAND}D"
-    group = "PARTITION BY " + ", ".join(f"_band.{name}" for name in by) if by else ""
+    group = "PARTITION BY " + ", ".join(quoted("_band", name) for name in by) if by else ""
     so_far = f"{group} ORDER BY _band._magnitude, _band._step"
     whole = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    group_scatter = f"sum(_scatter + _values * pow(_mean - mean, 2)) OVER ({whole})"
     return (
         counts.selectExpr("*", f"value - {anchor} AS _offset")
         .groupBy("_band")
@@ -159,7 +161,7 @@ def _band_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         )
         .selectExpr(
             *("_band", "frequency", "rows_before", "row_count", "value_count", "mean"),
-            f"sqrt(try_divide(sum(_scatter + _values * pow(_mean - mean, 2)) OVER ({whole}), value_count - 1)) AS stddev",
+            f"sqrt(try_divide({group_scatter}, value_count - 1)) AS stddev",
         )
     )
 
@@ -174,5 +176,7 @@ def _place(fraction: float) -> str:
 def _percentile(fraction: float) -> Column:
     """The value at a place in the order is the greatest one whose first row is not beyond that place."""
     place = _place(fraction)
-    lower, upper = (f"max(if({_VALUES_BEFORE} <= {whole}({place}), double(value), NULL))" for whole in ("floor", "ceil"))
+    lower, upper = (
+        f"max(if({_VALUES_BEFORE} <= {rounded}({place}), double(value), NULL))" for rounded in ("floor", "ceil")
+    )
     return F.expr(f"{lower} + ({upper} - {lower}) * max({place} - floor({place}))")

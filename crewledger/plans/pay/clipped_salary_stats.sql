@@ -3,7 +3,8 @@ WITH RECURSIVE clipping(dept_no, total, rounds, amounts) AS (
     UNION ALL
     SELECT dept_no, total, rounds + 1, list(salary) FILTER (abs(salary - mean) <= 3 * deviation)
     FROM (
-        SELECT dept_no, total, rounds, salary, avg(salary) OVER peers AS mean, stddev_samp(salary) OVER peers AS deviation
+        SELECT dept_no, total, rounds, salary,
+            avg(salary) OVER peers AS mean, stddev_samp(salary) OVER peers AS deviation
         FROM (SELECT dept_no, total, rounds, unnest(amounts) AS salary FROM clipping)
         WINDOW peers AS (PARTITION BY dept_no)
     )

@@ -6,6 +6,7 @@ WITH steps AS (
 )
 SELECT step.*, earlier.salary AS previous_salary, (step.from_date - earlier.from_date)::INTEGER AS days_since,
     100 * (step.salary::DOUBLE - earlier.salary) / nullif(abs(earlier.salary::DOUBLE), 0) AS pct_change,
-    100 * abs((step.salary::DOUBLE - earlier.salary) / nullif((step.salary::DOUBLE + earlier.salary) / 2, 0)) AS pct_diff
+    100 * abs((step.salary::DOUBLE - earlier.salary) / nullif((step.salary::DOUBLE + earlier.salary) / 2, 0))
+        AS pct_diff
 FROM steps AS step
 ASOF JOIN steps AS earlier ON step.emp_no = earlier.emp_no AND step.from_date > earlier.from_date

@@ -48,7 +48,7 @@ def duplicate_employees(spark: SparkSession, source_dir: str) -> DataFrame:
     people = (
         Extracts(spark, source_dir)["employees"]
         .where("birth_date IS NOT NULL AND trim(first_name) <> '' AND trim(last_name) <> ''")
-        .select("emp_no", "birth_date", folded("first_name").alias("first_name"), folded("last_name").alias("last_name"))
+        .select("emp_no", "birth_date", *(folded(name).alias(name) for name in ("first_name", "last_name")))
     )
     groups, count = stage_and_count(
         people.groupBy(*identity)

@@ -6,8 +6,10 @@ WITH days AS (
 ), states AS (
     SELECT *,
         EXISTS (FROM dept_emp WHERE dept_no = days.dept_no AND from_date <= day AND day < to_date) AS staffed,
-        (SELECT count(DISTINCT emp_no) FROM dept_manager WHERE dept_no = days.dept_no AND from_date <= day AND day < to_date)
-            AS managers
+        (
+            SELECT count(DISTINCT emp_no) FROM dept_manager
+            WHERE dept_no = days.dept_no AND from_date <= day AND day < to_date
+        ) AS managers
     FROM days
 ), turns AS (
     SELECT dept_no, day,

@@ -9,7 +9,8 @@ WITH days AS (
         EXISTS (FROM salaries WHERE emp_no = days.emp_no AND from_date <= day AND day < to_date) AS paid
     FROM days
 ), turns AS (
-    SELECT emp_no, day, CASE WHEN paid > in_post THEN 'paid_without_post' WHEN in_post > paid THEN 'unpaid_post' END AS problem
+    SELECT emp_no, day,
+        CASE WHEN paid > in_post THEN 'paid_without_post' WHEN in_post > paid THEN 'unpaid_post' END AS problem
     FROM states
     QUALIFY problem IS DISTINCT FROM lag(problem) OVER (PARTITION BY emp_no ORDER BY day)
 )

@@ -1,5 +1,6 @@
 WITH roles AS (
-    SELECT DISTINCT ON (emp_no) emp_no, dept_no AS mgr_dept, from_date AS mgr_dept_from_date, to_date AS mgr_dept_to_date
+    SELECT DISTINCT ON (emp_no) emp_no,
+        dept_no AS mgr_dept, from_date AS mgr_dept_from_date, to_date AS mgr_dept_to_date
     FROM {{latest_terms}}
     ORDER BY emp_no, dept_no, from_date DESC NULLS LAST
 ), posts AS (

@@ -1,5 +1,5 @@
 -- One manager per department, among the latest ones who are employees.
-SELECT DISTINCT ON (dept_no) dept_no, emp_no
+SELECT dept_no, emp_no
 FROM {{latest_terms}}
 WHERE emp_no IN (SELECT emp_no FROM employees)
-ORDER BY dept_no, from_date DESC NULLS LAST, emp_no
+QUALIFY row_number() OVER (PARTITION BY dept_no ORDER BY from_date DESC NULLS LAST, emp_no) = 1

@@ -1,5 +1,6 @@
 WITH stats AS (
-    SELECT dept_no, dept_name, avg(salary) AS dept_avg, median(salary) AS dept_median, stddev_samp(salary) AS dept_stddev
+    SELECT dept_no, dept_name,
+        avg(salary) AS dept_avg, median(salary) AS dept_median, stddev_samp(salary) AS dept_stddev
     FROM {{employee_snapshot}}
     GROUP BY ALL
 )

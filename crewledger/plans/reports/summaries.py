@@ -115,7 +115,7 @@ def department_statistics(people: DataFrame, departments: DataFrame) -> DataFram
 def store_summary(table: Table, ages: DataFrame, latest_salaries: DataFrame) -> DataFrame:
     """Recreate the summary table and append its five lines, all computed in one pass.
 
-    An undefined statistic or an over-long value is logged, and does not keep the other lines out.
+    An undefined statistic or an over-long value is reported beside the table, and does not keep the other lines out.
     """
     salary = F.col("salary")
     age_measures = [F.col("age_at_hire_years"), F.col("age_at_hire_years_365_25")]

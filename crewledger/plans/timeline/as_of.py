@@ -87,7 +87,7 @@ def snapshot_diff(
         .where(f"NOT (old_present AND new_present AND {unchanged})")
         .selectExpr(
             "emp_no",
-            "CASE WHEN NOT old_present THEN 'joined' WHEN NOT new_present THEN 'left' ELSE 'changed' END AS change_kind",
+            "if(old_present, if(new_present, 'changed', 'left'), 'joined') AS change_kind",
             *(f"{side}_{column}" for column in HISTORY_VALUES.values() for side in ("old", "new")),
         )
     )

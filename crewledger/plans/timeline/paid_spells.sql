@@ -1,6 +1,8 @@
 -- Counts the periods open after each day on which one starts or ends; a spell ends where none is.
 WITH moves AS (
-    SELECT emp_no, unnest([from_date, to_date]) AS day, unnest([1, -1]) AS change FROM salaries WHERE from_date < to_date
+    SELECT emp_no, unnest([from_date, to_date]) AS day, unnest([1, -1]) AS change
+    FROM salaries
+    WHERE from_date < to_date
 ), days AS (
     SELECT emp_no, day, count(*) FILTER (change = 1) AS started,
         sum(sum(change)) OVER (PARTITION BY emp_no ORDER BY day) = 0 AS closes

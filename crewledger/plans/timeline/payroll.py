@@ -49,10 +49,10 @@ def yearly_payroll_cost(
         .selectExpr("emp_no", "post.value AS dept_no", "from_date", "to_date")
     )
     in_post = overlap_join(rates, posts, "emp_no", [F.sum(name).alias(name) for name in ("salary", "salary_rows")])
-    moved = _yearly_totals(in_post, years, "dept_no").selectExpr(
-        "pay_year",
-        "stack(2, dept_no, paid_days, salary_days, NULL, -paid_days, -salary_days) AS (dept_no, paid_days, salary_days)",
-    )
+    charged = _yearly_totals(in_post, years, "dept_no")
+    moved = charged.selectExpr(
+        "pay_year", "stack(2, dept_no, paid_days, salary_days, NULL, -paid_days, -salary_days)"
+    ).toDF(*charged.columns)
     return (
         stack([moved, _yearly_totals(rates, years)])
         .groupBy("pay_year", "dept_no")
@@ -92,13 +92,14 @@ def payroll_bridge(
 
 def _yearly_totals(rates: DataFrame, years: Calendar, *by: str) -> DataFrame:
     """Per ``pay_year``, the ``paid_days`` of the periods and their ``salary_days``, the sum of salary times days."""
+    years_touched = "sequence(year(from_date), year(to_date - 1))"
     days_in_year = (
         "datediff(least(to_date, make_date(pay_year + 1, 1, 1)), greatest(from_date, make_date(pay_year, 1, 1)))"
     )
     return (
         rates.withColumn("from_date", F.greatest("from_date", F.lit(years.start)))
         .withColumn("to_date", F.least("to_date", F.lit(years.end)))
-        .withColumn("pay_year", F.expr(f"explode(if({COVERS_A_DAY}, sequence(year(from_date), year(to_date - 1)), NULL))"))
+        .withColumn("pay_year", F.expr(f"explode(if({COVERS_A_DAY}, {years_touched}, NULL))"))
         .withColumn("days", F.expr(days_in_year))
         .groupBy("pay_year", *by)
         .agg(F.expr("sum(salary_rows * days) AS paid_days"), F.expr("sum(double(salary) * days) AS salary_days"))

@@ -14,4 +14,5 @@ WITH days(day) AS (
     FROM salaries JOIN days ON from_date <= day AND day < to_date
     ORDER BY emp_no, day, from_date DESC, salary DESC NULLS LAST
 )
-SELECT * FROM posts SEMI JOIN employees USING (emp_no) LEFT JOIN held USING (emp_no, day) LEFT JOIN pay USING (emp_no, day)
+SELECT *
+FROM posts SEMI JOIN employees USING (emp_no) LEFT JOIN held USING (emp_no, day) LEFT JOIN pay USING (emp_no, day)

@@ -79,7 +79,7 @@ def snapshot_incremental_refresh(spark: SparkSession, source_dir: str, output_di
         snapshot.replace(build_snapshot(tables))
     refresh_snapshot(snapshot, tables["salaries"], tables["salary_changes"])
     people = snapshot.read()
-    altered = snapshot.read(REFRESHED) if snapshot.has_part(REFRESHED) else people.limit(0)
+    altered = snapshot.read(REFRESHED) if snapshot.paths(REFRESHED) else people.limit(0)
     return people.join(altered.selectExpr("emp_no", "true AS altered"), "emp_no", "left").selectExpr(
         "emp_no", "dept_no", *_PAY_COLUMNS, "altered IS TRUE AS changed"
     )

@@ -23,7 +23,8 @@ def repair_salaries(salaries: DataFrame) -> DataFrame:
         .agg(F.expr("max(struct(salary, to_date)) AS kept"))
         .withColumn("latest_end", F.coalesce(next_start, F.lit(OPEN_END)))
         .withColumn("repaired", F.expr("(kept.to_date BETWEEN from_date AND latest_end) IS NOT TRUE"))
-        .selectExpr("emp_no", "kept.salary", "from_date", "if(repaired, latest_end, kept.to_date) AS to_date", "repaired")
+        .withColumn("to_date", F.expr("if(repaired, latest_end, kept.to_date)"))
+        .select("emp_no", "kept.salary", "from_date", "to_date", "repaired")
     )
 
 

@@ -7,7 +7,8 @@ WITH numbers AS (
 )
 SELECT table_name, coalesce(len(numbers), 0) AS row_count,
     coalesce(len(numbers), 0) - (
-        SELECT count(emp_no) FROM (SELECT emp_no FROM unnest(numbers) AS stored(emp_no) GROUP BY emp_no HAVING count(*) = 1)
+        SELECT count(emp_no)
+        FROM (SELECT emp_no FROM unnest(numbers) AS stored(emp_no) GROUP BY emp_no HAVING count(*) = 1)
     ) AS bad_key_rows
 FROM numbers
 UNION ALL SELECT 'statement_file_load', count(*), NULL FROM {{statement_file_load}}

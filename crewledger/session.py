@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 BROADCAST_ROWS = "spark.crewledger.broadcastRows"
 SLICE_ROWS = "spark.crewledger.sliceRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    # Split a skewed join even where that costs a later step its partitioning.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams keep one state row per key for good, so the state belongs on disk and not on the heap.
+# Streams keep one state row per key for good, so the state belongs on disk and not on the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+RECOMMENDED_SETTINGS = {
+    **STATE_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Split a skewed join even where that costs a later step its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs share most of their stages; a larger cache compiles each of them once per application.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
@@ -33,6 +40,22 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a lookup table may have and still be sent to every executor."""
     return int(spark.conf.get(BROADCAST_ROWS, "250000"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import quoted
 from crewledger.operators.reshape import stack
 from crewledger.sources.folders import Folder
 from crewledger.sources.store import Store
@@ -14,13 +15,13 @@ from crewledger.sources.store import Store
 
 def create_namespace(spark: SparkSession, namespace: str, location: Folder) -> None:
     """Create the namespace unless it exists."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION :path", {"path": location.absolute()})
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION :path", {"path": location.absolute()})
 
 
 def register_table(spark: SparkSession, namespace: str, name: str, path: str, schema: str) -> None:
     """Give Parquet data a name without copying it. Dropping the name leaves the data alone."""
     spark.sql(
-        f"CREATE TABLE {_quoted(namespace, name)} ({schema}) USING parquet LOCATION :path",
+        f"CREATE TABLE {quoted(namespace, name)} ({schema}) USING parquet LOCATION :path",
         {"path": Folder(spark, path).absolute()},
     )
 
@@ -31,12 +32,12 @@ def publish_store(store: Store, namespace: str) -> None:
     create_namespace(spark, namespace, store.folder / "_namespace")
     for name in store.names():
         paths = (Folder(spark, path).absolute() for path in store[name].paths())
-        contents = " UNION ALL ".join(f"SELECT * FROM {_quoted('parquet', path)}" for path in paths)
-        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(namespace, name)} AS {contents}")
+        contents = " UNION ALL ".join(f"SELECT * FROM {quoted('parquet', path)}" for path in paths)
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace, name)} AS {contents}")
 
 
 def scan_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
-    return spark.table(_quoted(namespace, name))
+    return spark.table(quoted(namespace, name))
 
 
 def count_tables(spark: SparkSession, namespaces: Sequence[str]) -> DataFrame:
@@ -47,11 +48,7 @@ def count_tables(spark: SparkSession, namespaces: Sequence[str]) -> DataFrame:
         .select(F.lit(namespace), F.lit(table.tableName), F.count("*"))
         .toDF(*no_tables.columns)
         for namespace in namespaces
-        for table in spark.sql(f"SHOW TABLES IN {_quoted(namespace)}").collect()
+        for table in spark.sql(f"SHOW TABLES IN {quoted(namespace)}").collect()
         if not table.isTemporary
     ]
     return stack([no_tables, *counts])
-
-
-def _quoted(*parts: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)

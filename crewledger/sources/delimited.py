@@ -11,13 +11,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import any_of
+from crewledger.functions.columns import any_of, quoted
 from crewledger.functions.text import decode_field, parse_strictly
 from crewledger.operators.constraints import TableSpec
 from crewledger.operators.first_come import refused_rows
 from crewledger.operators.joins import broadcast_if_small
 from crewledger.operators.reshape import stack
-from crewledger.sources.scratch import stage_and_count
+from crewledger.sources.scratch import stage_and_count, temporary_scratch
 from crewledger.sources.store import Table
 from crewledger.sources.text_files import number_lines, scan_text
 
@@ -35,16 +35,14 @@ _RULE_REASONS = {"not_null": "null_value", "type": "bad_type", "max_length": "to
 
 def split_fields(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Add ``field_count`` and one column of decoded text per declared column, null unless the count is right."""
-    line = F.expr(r"if(endswith(raw_line, chr(13)), left(raw_line, length(raw_line) - 1), raw_line)")
-    complete = F.expr(f"if(size(_fields) = {len(spec.columns)}, _fields, NULL)")
-    return (
-        # Coming out of a generator, the pieces are computed once, whatever filters Spark later pushes down.
-        lines.withColumn("_fields", F.explode(F.array(F.split(line, "\t"))))
-        .withColumns(
-            {"field_count": F.size("_fields"), **{name: F.get(complete, at) for at, name in enumerate(spec.names)}}
-        )
-        .withColumns({name: decode_field(name) for name in spec.names})
-        .drop("_fields")
+    line = F.expr("if(endswith(raw_line, chr(13)), left(raw_line, length(raw_line) - 1), raw_line)")
+    # Coming out of a generator, the fields are decoded once, whatever filters Spark later pushes down.
+    fields = F.explode(F.array(F.transform(F.split(line, "\t"), decode_field)))
+    complete = f"size(_fields) = {len(spec.columns)}"
+    return lines.withColumn("_fields", fields).selectExpr(
+        *lines.columns,
+        "size(_fields) AS field_count",
+        *(f"if({complete}, _fields[{at}], NULL) AS {quoted(name)}" for at, name in enumerate(spec.names)),
     )
 
 
@@ -110,8 +108,8 @@ def load_delimited(table: Table, paths: Sequence[str], spec: TableSpec, replace:
     One commit holds the loaded rows, the ``REJECTS`` with their reasons, and the ``ACCOUNTS`` of each file's lines.
     """
     stored = table.read() if not replace and table.exists() else None
-    judged = judge_keys(read_delimited(table.folder.spark, paths, spec), spec, stored)
-    with table.writing(replace=replace) as write:
+    with temporary_scratch(table.spark), table.writing(replace=replace) as write:
+        judged = judge_keys(read_delimited(table.spark, paths, spec), spec, stored)
         write.put(accepted_rows(judged).select(*spec.names))
         write.put(rejected_lines(judged), REJECTS)
         write.put(_accounts(judged), ACCOUNTS)

@@ -32,13 +32,15 @@ class Folder:
         """Like ``names``, without the markers and checksums that Spark's readers skip."""
         return [name for name in self.names() if not name.startswith(("_", "."))]
 
-    def mark(self, name: str) -> None:
+    def mark(self, name: str) -> OwnPath:
         """Create an empty file in the folder; fails if it exists."""
-        self._file_system.create((self / name)._hadoop_path, False).close()
+        marker = OwnPath(self.spark, (self / name).path)
+        self._file_system.create(marker._hadoop_path, False).close()
+        return marker
 
-    def make_child(self, name: str) -> OwnFolder:
+    def make_child(self, name: str) -> OwnPath:
         """Create a new folder inside this one; fails if it exists."""
-        child = OwnFolder(self.spark, (self / name).path)
+        child = OwnPath(self.spark, (self / name).path)
         if self._file_system.exists(child._hadoop_path):
             raise FileExistsError(child.path)
         self._file_system.mkdirs(child._hadoop_path)
@@ -53,8 +55,8 @@ class Folder:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-class OwnFolder(Folder):
-    """A folder that this process created with ``make_child``. No other kind can be removed."""
+class OwnPath(Folder):
+    """A folder or marker that this process has created. No other kind of path can be removed."""
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,7 +13,9 @@ from pyspark.sql import functions as F
 
 from crewledger.sources.folders import Folder
 
-_scratch_roots: dict[str, str] = {}
+# This application's scratch folder within each shared folder it has used.
+_roots: dict[str, str] = {}
+_temporary: ContextVar[Folder | None] = ContextVar("temporary_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -27,20 +32,27 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """An unused path whose contents last until the application ends."""
-    shared = shared_folder(spark)
-    if shared.path not in _scratch_roots:
-        root = shared.make_child(f"crewledger-scratch-{uuid4().hex}")
-        root.remove_at_exit()
-        _scratch_roots[shared.path] = root.path
-    return Folder(spark, _scratch_roots[shared.path]) / uuid4().hex
+    """An unused path whose contents last until the application, or the enclosing ``temporary_scratch``, ends."""
+    return (_temporary.get() or _root(spark)) / uuid4().hex
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread stages within the block at its end. Nothing that reads it may outlive the block."""
+    folder = _root(spark).make_child(uuid4().hex)
+    outer = _temporary.set(folder)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        folder.remove()
 
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` now and read them back from Parquet, in their own session or in ``spark``.
+    """Compute ``rows`` now and read them back from Parquet.
 
-    This cuts the lineage, saves later readers from computing them again, and lets Spark plan joins by
-    their real size.
+    This cuts the lineage, saves later readers from computing them again, and lets Spark plan joins by their real
+    size. A stream's batch belongs to a session without adaptive planning; pass ``spark`` to read it back in another.
     """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark).path
@@ -59,3 +71,12 @@ def freeze_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``. Unlike ``stage``, this keeps the partitions and the order within them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _root(spark: SparkSession) -> Folder:
+    shared = shared_folder(spark)
+    if shared.path not in _roots:
+        root = shared.make_child(f"crewledger-scratch-{uuid4().hex}")
+        root.remove_at_exit()
+        _roots[shared.path] = root.path
+    return Folder(spark, _roots[shared.path])

@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewledger.operators.constraints import key_violations, require_key
-from crewledger.sources.folders import Folder, OwnFolder
+from crewledger.sources.folders import Folder, OwnPath
 from crewledger.sources.scratch import shared_folder
 
 ROWS = "rows"
 KEY_VIOLATIONS = "key_violations"
+COLUMN_VIOLATIONS = "column_violations"
 
 log = logging.getLogger(__name__)
 
@@ -68,27 +69,25 @@ class Table:
     """One stored table."""
 
     def __init__(self, folder: Folder) -> None:
+        self.spark = folder.spark
         self.folder = folder
         self._commits = folder / "_commits"
         self._schemas: dict[str, StructType] = {}
-        self._own_writes: dict[str, OwnFolder] = {}
+        self._own_writes: dict[str, tuple[OwnPath, OwnPath]] = {}
 
     def exists(self) -> bool:
         return bool(self._commits.data_names())
 
     def paths(self, part: str = ROWS) -> list[str]:
-        """The folders that make up the current contents, for any Parquet reader."""
-        return [(self.folder / name / part).path for name in _current(self._commits.data_names())]
-
-    def has_part(self, part: str) -> bool:
-        paths = self.paths(part)
-        return bool(paths) and all(Folder(self.folder.spark, path).names() for path in paths)
+        """The folders that make up the current contents of a part, for any Parquet reader."""
+        writes = (self.folder / name for name in _current(self._commits.data_names()))
+        return [(write / part).path for write in writes if part == ROWS or part in write.names()]
 
     def read(self, part: str = ROWS) -> DataFrame:
         paths = self.paths(part)
         if not paths:
-            raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        reader = self.folder.spark.read
+            raise FileNotFoundError(f"no {part} have been stored in {self.folder.path}")
+        reader = self.spark.read
         if part in self._schemas:
             reader = reader.schema(self._schemas[part])
         return reader.parquet(*paths)
@@ -120,11 +119,11 @@ class Table:
         folder = self.folder.make_child(name)
         write = Write(folder)
         yield write
-        self._commits.mark(name)
+        marker = self._commits.mark(name)
         self._schemas.update(write.schemas)
         if replace:
             self._remove_own_writes(keep=_current(earlier))
-        self._own_writes[name] = folder
+        self._own_writes[name] = (marker, folder)
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is committed, so that it can be skipped when a restart delivers it again."""
@@ -138,7 +137,8 @@ class Table:
     def _remove_own_writes(self, keep: Sequence[str]) -> None:
         """Stop a long-lived writer from piling up versions. The one just replaced is kept for its readers."""
         for name in self._own_writes.keys() - set(keep):
-            self._own_writes.pop(name).remove()
+            for path in self._own_writes.pop(name):
+                path.remove()
 
 
 class Store:

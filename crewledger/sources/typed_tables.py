@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from crewledger.operators.constraints import ConstraintError, TableSpec, column_violations, conform, require_key
 from crewledger.sources.scratch import stage
-from crewledger.sources.store import Table
-
-log = logging.getLogger(__name__)
+from crewledger.sources.store import COLUMN_VIOLATIONS, Table
 
 
 def recreate_table(table: Table, spec: TableSpec) -> None:
     """Replace the table with an empty one of the declared columns."""
-    table.replace(conform(table.folder.spark.range(0).drop("id"), spec))
+    table.replace(conform(table.spark.range(0).drop("id"), spec))
 
 
 def write_typed_table(table: Table, rows: DataFrame, spec: TableSpec, strict: bool = True) -> None:
     """Replace the table with ``rows``, matched to the declared columns by name; omitted columns are null.
 
-    A broken key refuses the write. So does a broken column rule, unless ``strict`` is off: then it is logged.
+    A broken key refuses the write. So does a broken column rule, unless ``strict`` is off: then the
+    counts are stored beside the rows, as the part ``COLUMN_VIOLATIONS``.
     """
     _write(table, rows, spec, strict, replace=True)
 
@@ -39,12 +36,11 @@ def _write(table: Table, rows: DataFrame, spec: TableSpec, strict: bool, replace
         rows = stage(rows)
     with table.writing(replace=replace) as write:
         written = write.put(conform(rows, spec))
-        findings = column_violations(rows if converts else written, spec).where("violations > 0").collect()
-        if findings:
-            message = "; ".join(f"{count} rows break {rule} of {column}" for column, rule, count in findings)
-            if strict:
-                raise ConstraintError(message)
-            log.warning("%s: %s", table.folder.path, message)
+        findings = column_violations(rows if converts else written, spec).where("violations > 0")
+        if not strict:
+            write.report(findings, COLUMN_VIOLATIONS)
+        elif broken := findings.collect():
+            raise ConstraintError("; ".join(f"{count} rows break {rule} of {name}" for name, rule, count in broken))
         contents = written.unionByName(table.read()) if spec.keys and not replace and table.exists() else written
         for key in spec.keys:
             require_key(contents, key, primary=key == spec.primary_key)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,8 @@ BACKDATED_AFTER_DAYS = 30
 ALERT_ABOVE_PCT = 20
 VOLUME_KEY = ("entry_day", "emp_no")
 
+_FEED = "salary_changes_feed"
+
 
 def start_change_upsert(changes: DataFrame, winners: KeyedTable, interval: str | None = None) -> StreamingQuery:
     """Keep each key's winning change. A deletion stays as a row, so that an older change cannot revive its key."""
@@ -82,7 +86,7 @@ def stream_salary_change_upsert(spark: SparkSession, source_dir: str, output_dir
     """Stream the change feed into a keyed table, in which late or repeated changes never undo newer ones."""
     store = Store(spark, output_dir)
     winners = KeyedTable(store["stream_salary_change_upsert"], CHANGE_KEY)
-    start_change_upsert(_replayed_changes(spark, source_dir, store), winners).awaitTermination()
+    replay(Extracts(spark, source_dir)["salary_changes"], store[_FEED], partial(start_change_upsert, winners=winners))
     return winners.read().select(*CHANGE_KEY, "change_id", "salary", "to_date", "is_delete", "changed_at")
 
 
@@ -90,7 +94,7 @@ def stream_daily_change_volume(spark: SparkSession, source_dir: str, output_dir:
     """Stream the change feed and count, per day of entry, its changes, deletions, backdated changes and people."""
     store = Store(spark, output_dir)
     volumes = KeyedTable(store["change_volumes"], VOLUME_KEY)
-    start_change_volume(_replayed_changes(spark, source_dir, store), volumes).awaitTermination()
+    replay(Extracts(spark, source_dir)["salary_changes"], store[_FEED], partial(start_change_volume, volumes=volumes))
     return daily_volume(volumes)
 
 
@@ -98,14 +102,11 @@ def stream_pay_change_alerts(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, above_pct: int = ALERT_ABOVE_PCT
 ) -> DataFrame:
     """Stream the change feed and store an alert for each new salary that is far from the employee's latest one."""
+    tables = Extracts(spark, source_dir)
     store = Store(spark, output_dir)
     baselines, alerts = store["alert_baselines"], store["stream_pay_change_alerts"]
     if not baselines.exists():
-        baselines.replace(latest_salary_rows(Extracts(spark, source_dir)["salaries"]))
-    changes = _replayed_changes(spark, source_dir, store)
-    start_pay_alerts(changes, baselines.read(), alerts, above_pct).awaitTermination()
+        baselines.replace(latest_salary_rows(tables["salaries"]))
+    start = partial(start_pay_alerts, baselines=baselines.read(), alerts=alerts, above_pct=above_pct)
+    replay(tables["salary_changes"], store[_FEED], start)
     return alerts.read()
-
-
-def _replayed_changes(spark: SparkSession, source_dir: str, store: Store) -> DataFrame:
-    return replay(Extracts(spark, source_dir)["salary_changes"], store["salary_changes_feed"])

@@ -5,13 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from crewledger.session import SHUFFLE_PARTITIONS, STATE_SETTINGS, temporary_settings
+from crewledger.sources.scratch import temporary_scratch
 from crewledger.sources.store import Table
 
 REPLAY_BATCHES = 3
 
+_ROWS_PER_STATE_PARTITION = 1_000_000
+
 
 def start_stream(
     stream: DataFrame, table: Table, store_batch: Callable[[DataFrame, int], None], interval: str | None = None
@@ -27,7 +31,8 @@ def start_stream(
             # The stream's own state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            store_batch(batch, batch_id)
+            with temporary_scratch(table.spark):
+                store_batch(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -39,13 +44,32 @@ def start_stream(
     )
 
 
-def replay(rows: DataFrame, feed: Table, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stream of all ``rows`` in about that many batches, for backfilling a table that a stream maintains.
+def replay(
+    rows: DataFrame, feed: Table, start: Callable[[DataFrame], StreamingQuery], batches: int = REPLAY_BATCHES
+) -> None:
+    """Backfill a stream's table: send all ``rows`` through the query that ``start`` makes, in about that many batches.
 
     The rows are copied to ``feed`` only once, so that a restarted stream finds the files it has already counted.
     """
+    spark, row_count = rows.sparkSession, rows.count()
     if not feed.exists():
-        feed.replace(rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
-    files_per_batch = math.ceil(len(feed.read().inputFiles()) / batches)
-    reader = rows.sparkSession.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(feed.paths()[0])
+        feed.replace(rows, maxRecordsPerFile=math.ceil(row_count / batches))
+    files_per_batch = replay_batch_size(len(feed.read().inputFiles()), batches)
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(feed.paths()[0])
+    # A query keeps the settings that it was started under.
+    with temporary_settings(spark, _state_settings(spark, row_count)):
+        query = start(stream)
+    query.awaitTermination()
+
+
+def replay_batch_size(files: int, batches: int = REPLAY_BATCHES) -> int:
+    """The files per batch that give at least that many batches, if there are enough files."""
+    even_share = math.ceil(files / batches)
+    return even_share if even_share * (batches - 1) < files else max(even_share - 1, 1)
+
+
+def _state_settings(spark: SparkSession, row_count: int) -> dict[str, str]:
+    """Each partition writes state in every batch, and Spark never merges small ones, so take no more than needed."""
+    needed = max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_STATE_PARTITION)
+    settings = {name: spark.conf.get(name, None) or default for name, default in STATE_SETTINGS.items()}
+    return {**settings, SHUFFLE_PARTITIONS: str(min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS))))}

@@ -57,8 +57,8 @@ def stream_latest_salary(spark: SparkSession, source_dir: str, output_dir: str |
     """Stream the salary history into a table of latest salaries, which ends up equal to the batch result."""
     store = Store(spark, output_dir)
     latest = KeyedTable(store["stream_latest_salary"], EMPLOYEE_KEY)
-    salaries = replay(Extracts(spark, source_dir)["salaries"], store["salaries_feed"])
-    start_latest_salaries(salaries, latest).awaitTermination()
+    salaries = Extracts(spark, source_dir)["salaries"]
+    replay(salaries, store["salaries_feed"], partial(start_latest_salaries, latest=latest))
     return latest.read()
 
 
@@ -70,8 +70,8 @@ def stream_salary_by_department(spark: SparkSession, source_dir: str, output_dir
     if not members.exists():
         members.replace(with_latest(tables, "dept_emp").select("emp_no", "dept_no"))
     latest = KeyedTable(store["department_member_salaries"], EMPLOYEE_KEY)
-    salaries = replay(tables["salaries"], store["salaries_feed"])
-    start_department_statistics(salaries, members.read(), latest, report).awaitTermination()
+    start = partial(start_department_statistics, members=members.read(), latest=latest, report=report)
+    replay(tables["salaries"], store["salaries_feed"], start)
     return report.read()
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +12,7 @@ from crewledger.sources.delimited import LINE_KEY, REJECTS, accepted_rows, parse
 from crewledger.sources.extracts import Extracts
 from crewledger.sources.store import Store, Table
 from crewledger.sources.text_files import number_lines, scan_text, watch_text, write_text_files
-from crewledger.streaming.runner import REPLAY_BATCHES, start_stream
+from crewledger.streaming.runner import replay_batch_size, start_stream
 
 _FILES = "files"
 
@@ -26,8 +24,7 @@ def start_statement_ingest(
 
     Both go into one commit per batch. Keys are not checked, because files may arrive in any order.
     """
-    spark = staging.folder.spark
-    parsed = parse_lines(watch_text(spark, folder, files_per_batch), STATEMENT_TABLE)
+    parsed = parse_lines(watch_text(staging.spark, folder, files_per_batch), STATEMENT_TABLE)
     return start_stream(parsed, staging, lambda batch, batch_id: _stage_lines(staging, batch, batch_id), interval)
 
 
@@ -44,7 +41,7 @@ def stream_statement_ingest(
     present = scan_text(spark, [folder])
     file_count = len(present.inputFiles())
     if file_count:
-        start_statement_ingest(folder, staging, math.ceil(file_count / REPLAY_BATCHES)).awaitTermination()
+        start_statement_ingest(folder, staging, replay_batch_size(file_count)).awaitTermination()
     elif not staging.exists():
         _stage_lines(staging, parse_lines(present, STATEMENT_TABLE))
     return (
@@ -59,7 +56,7 @@ def stream_statement_ingest(
 
 
 def _stage_lines(staging: Table, parsed: DataFrame, batch_id: int | None = None) -> None:
-    lines = number_lines(staging.folder.spark, parsed)
+    lines = number_lines(staging.spark, parsed)
     with staging.writing(replace=False, batch_id=batch_id) as write:
         write.put(accepted_rows(lines).select(*LINE_KEY, *STATEMENT_TABLE.names))
         write.put(rejected_lines(lines), REJECTS)

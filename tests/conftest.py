@@ -2,9 +2,9 @@ from __future__ import annotations
 
 import pytest
 
-from crewledger.session import BROADCAST_ROWS, SLICE_ROWS, build_session
+from crewledger.session import BROADCAST_ROWS, SLICE_ROWS, build_session, temporary_settings
 from tests.datasets import awkward_company, small_company
-from tests.support import settings, write_extracts
+from tests.support import write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +26,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_if_huge(spark):
     """Make the jobs treat a few rows as they would treat billions: no broadcasts, and salt for every busy key."""
-    with settings(spark, {BROADCAST_ROWS: "0", SLICE_ROWS: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    limits = {BROADCAST_ROWS: "0", SLICE_ROWS: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, limits):
         yield
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.functions.dates import OPEN_END
 from crewledger.jobs import defining_sql
 from crewledger.sources.extracts import SCHEMAS
-from crewledger.sources.folders import Folder
+from crewledger.sources.folders import Folder, OwnPath
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -37,22 +37,6 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands for the application being killed."""
 
@@ -62,12 +46,13 @@ def stop_at_commit(table: str, number: int = 1, after: bool = False) -> Iterator
     """Raise ``Stopped`` just before, or just ``after``, the table's commit with that number within the block."""
     mark, commits = Folder.mark, itertools.count(1)
 
-    def mark_or_stop(folder: Folder, name: str) -> None:
+    def mark_or_stop(folder: Folder, name: str) -> OwnPath:
         stops = folder.path.endswith(f"/{table}/_commits") and next(commits) == number
-        if after or not stops:
+        if not stops:
+            return mark(folder, name)
+        if after:
             mark(folder, name)
-        if stops:
-            raise Stopped
+        raise Stopped
 
     with mock.patch.object(Folder, "mark", mark_or_stop):
         yield

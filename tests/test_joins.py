@@ -10,8 +10,8 @@ from crewledger.operators.chains import follow_links
 from crewledger.operators.first_come import refused_rows
 from crewledger.operators.joins import enrich, fits_broadcast, salted_join
 from crewledger.operators.latest import group_max, one_row_per_key, rows_at_group_max
-from crewledger.session import BROADCAST_ROWS, SLICE_ROWS
-from tests.support import assert_same_rows, frame, rows_of, settings
+from crewledger.session import BROADCAST_ROWS, SLICE_ROWS, temporary_settings
+from tests.support import assert_same_rows, frame, rows_of
 
 
 @pytest.fixture
@@ -28,7 +28,7 @@ def test_salted_join_equals_the_plain_join(spark, skewed, how):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_salted_join_spreads_the_hot_key(spark, skewed):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = salted_join(skewed, spark.range(50).toDF("code"), ["code"]).withColumn("part", F.spark_partition_id())
         sizes = Counter(row.part for row in joined.collect() if row.code == 7)
     assert max(sizes.values()) < sum(sizes.values()) / 3
@@ -40,7 +40,7 @@ def test_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
 
 
 def test_broadcast_limit_is_checked(spark):
-    with settings(spark, {BROADCAST_ROWS: "10"}):
+    with temporary_settings(spark, {BROADCAST_ROWS: "10"}):
         assert fits_broadcast(spark.range(10))
         assert not fits_broadcast(spark.range(11))
         assert not fits_broadcast(spark.range(1), at_most=spark.range(11))
@@ -82,7 +82,7 @@ def test_first_come_handles_long_chains_hot_keys_and_composite_keys(spark, slice
     others += [(draw.randrange(60), draw.randrange(30), draw.randrange(2)) for _ in range(120)]
     rows = [(turn, *keys) for turn, keys in enumerate(draw.sample(others, len(others)) + chain)]
     claims = frame(spark, draw.sample(rows, len(rows)), "turn int, a int, b int, c int")
-    with settings(spark, {SLICE_ROWS: slice_rows}):
+    with temporary_settings(spark, {SLICE_ROWS: slice_rows}):
         refused = refused_rows(claims, [["a"], ["b", "c"]], ["turn"])
     assert_same_rows(refused, refuse_one_by_one(rows, [[1], [2, 3]]))
 

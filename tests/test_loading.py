@@ -9,13 +9,14 @@ import pytest
 
 from crewledger.jobs import defining_sql
 from crewledger.plans.statements import statement_append_load, statement_file_load
+from crewledger.session import temporary_settings
 from crewledger.sources.delimited import ACCOUNTS, REJECTS
 from crewledger.sources.extracts import SCHEMAS
 from crewledger.sources.folders import Folder
 from crewledger.sources.store import Store
 from crewledger.sources.text_files import list_text_files, number_lines, scan_text, write_text_files
 from tests.datasets import HEADER, statement_line
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, frame, query, settings, stop_at_commit
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, frame, query, stop_at_commit
 
 
 def read_lines(spark, folder):
@@ -35,7 +36,7 @@ def test_a_large_plain_file_is_numbered_across_its_splits(spark, tmp_path):
     texts = [f"line {number}" * (number % 4) for number in range(1, 3001)]
     (tmp_path / "big +%.txt").write_text("\n".join(texts) + "\n")
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"one\r\nlast without line feed"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         assert scan_text(spark, [str(tmp_path)]).select("_split").distinct().count() > 10
         lines = read_lines(spark, tmp_path)
     expected = [("big +%.txt", number, text) for number, text in enumerate(texts, 1)]
@@ -85,6 +86,6 @@ def test_append_load_survives_a_stop_and_a_repeat(spark, awkward, tmp_path):
     assert len(table.paths()) == 2 and table.paths()[0] == first_run
     assert_matches_sql(table.read(), awkward, "statement_file_load")
     # The one archived file with gaps in its line numbers has none once it is a text file.
-    place = "if(file_name LIKE '%gaps.txt', NULL, line_no)"
-    expected = query(awkward, f"SELECT file_name, {place}, raw_line, reason FROM ({defining_sql('statement_load_rejects')})")
-    assert_same_rows(table.read(REJECTS).selectExpr("file_name", place, "raw_line", "reason"), expected.fetchall())
+    columns = ["file_name", "if(file_name LIKE '%gaps.txt', NULL, line_no)", "raw_line", "reason"]
+    expected = query(awkward, f"SELECT {', '.join(columns)} FROM ({defining_sql('statement_load_rejects')})")
+    assert_same_rows(table.read(REJECTS).selectExpr(*columns), expected.fetchall())

@@ -22,7 +22,8 @@ def sample():
 
 def altered_copy(folder, target, **replacements):
     """A copy of a source folder in which some tables are replaced by queries over the original."""
-    return write_extracts(target, {name: query(folder, replacements.get(name, f"FROM {name}")).fetchall() for name in SCHEMAS})
+    tables = {name: query(folder, replacements.get(name, f"FROM {name}")).fetchall() for name in SCHEMAS}
+    return write_extracts(target, tables)
 
 
 @pytest.mark.parametrize("job", models.__all__)
@@ -135,7 +136,7 @@ def test_forecast_beats_repeating_the_last_payroll(spark, scale, most_error):
     """
     payrolls = {(dept_no, month): total or 0 for dept_no, month, total in query(data_folder(scale), sql).fetchall()}
     rows = models.payroll_forecast(spark, data_folder(scale)).collect()
-    assert {row[:2]: row.payroll for row in rows} == {key: total for key, total in payrolls.items() if key[1].year == 2024}
+    assert_same_rows([row[:3] for row in rows], [(*key, payrolls[key]) for key in payrolls if key[1].year == 2024])
     naive_error = sum(abs(row.payroll - payrolls[row.dept_no, date(2023, 12, 1)]) for row in rows)
     assert sum(abs(row.payroll - row.forecast) for row in rows) < most_error * naive_error
 

@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 
 from crewledger.plans import exports, records, reports
 from crewledger.plans.records.snapshot import MULTIPLE_MANAGER_ROLES
-from crewledger.sources.store import KEY_VIOLATIONS, Store
+from crewledger.session import temporary_settings
+from crewledger.sources.store import COLUMN_VIOLATIONS, KEY_VIOLATIONS, Store
 from tests.datasets import small_company
-from tests.support import assert_same_rows, data_folder, day, query, rows_of, settings, write_extracts
+from tests.support import assert_same_rows, data_folder, day, query, rows_of, write_extracts
 
 
 def test_summary(spark, small):
@@ -24,10 +25,13 @@ def test_summary(spark, small):
     ]
 
 
-def test_summary_logs_undefined_statistics(spark, empty, caplog):
-    assert reports.summary_report(spark, empty).count() == 5
-    assert "5 rows break not_null of avg_formatted_value" in caplog.text
-    assert "median_formatted_value" not in caplog.text
+def test_summary_reports_undefined_statistics_outside_the_median_column(spark, empty, tmp_path, caplog):
+    assert reports.summary_report(spark, empty, tmp_path).count() == 5
+    assert_same_rows(
+        Store(spark, tmp_path)["summary_report"].read(COLUMN_VIOLATIONS),
+        [("avg_formatted_value", "not_null", 5), ("stddev_formatted_value", "not_null", 5)],
+    )
+    assert "2 findings" in caplog.text
 
 
 def test_salary_by_department(spark, small):
@@ -92,7 +96,7 @@ def test_extract_is_written_under_its_caption(spark, small, tmp_path):
 
 
 def test_sorted_export_is_in_order_by_file_name(spark, awkward, tmp_path):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         returned = exports.sorted_salary_export(spark, awkward, tmp_path)
     files = sorted(Path(Store(spark, tmp_path)["sorted_salary_export"].paths()[0]).glob("*.parquet"))
     written = [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]

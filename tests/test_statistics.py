@@ -19,8 +19,9 @@ from crewledger.operators.statistics import (
     positional_median,
     value_ranks,
 )
+from crewledger.session import temporary_settings
 from tests.datasets import INT_MAX
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, frame, rows_of
 
 SCHEMA = "team string, amount double"
 
@@ -102,7 +103,7 @@ def test_top_ranks_count_ties(spark):
 
 def test_sorting_spreads_copies_of_one_row_over_partitions(spark):
     rows = spark.range(9000).selectExpr("CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN id ELSE 4000 END AS amount")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = sort_with_positions(rows, ["amount"]).withColumn("part", F.spark_partition_id()).collect()
     assert [row.row_position for row in placed] == list(range(1, 9001))
     assert [row.amount for row in placed] == [None] * 1500 + sorted([*range(1, 9000, 6)] + [4000] * 6000)
