@@ -36,15 +36,6 @@ def in_force(day: Column | date) -> Column:
     return (F.col("from_date") <= day) & (F.col("to_date") > day)
 
 
-def claim(column: str, highest: bool = False) -> Column:
-    """A row's ``value`` in a struct that is least for the row that prevails among those in force on one day.
-
-    The row that started last prevails, then the one with the lowest value, or the ``highest`` number; null is last.
-    """
-    preference = f"-bigint({column}) AS shortfall, " if highest else ""
-    return F.expr(f"struct(-unix_date(from_date) AS age, {column} IS NULL AS missing, {preference}{column} AS value)")
-
-
 @dataclass(frozen=True)
 class Calendar:
     """The reporting days from ``first_year`` to ``last_year``: every ``step_months`` months, from 1 January.

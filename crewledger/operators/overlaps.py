@@ -51,22 +51,25 @@ def overlap_join(
     )
 
 
-def resolve_overlaps(rows: DataFrame, key: str, claim: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+def resolve_overlaps(
+    rows: DataFrame, key: str, claim: str, with_ends: bool = False, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Cut a history into periods that do not overlap, each with the least ``claim`` of the rows in force.
 
-    Gives the key, the claim and the two dates. Neighbouring periods may have the same claim.
+    Gives the key, the claim, which must not be null, and the two dates. Neighbouring periods may have the same claim.
+    ``with_ends`` adds a row with a null claim on each day from which, unless another row starts then, none is in force.
     """
     pieces = _Blocks.of(rows, key, block_size).pieces(rows, [F.min(claim).alias("claim")])
+    in_force = "filter(pieces, piece -> piece.from_date <= day AND day < piece.to_date)"
+    stretch = f"struct(array_min({in_force}.claim) AS claim, day AS from_date, get(days, place + 1) AS to_date)"
     # A block's pieces differ in their dates, of which it has a bounded number, so the list is bounded too.
     return (
         pieces.groupBy(key, "_block")
         .agg(F.expr("collect_list(struct(from_date, to_date, claim)) AS pieces"))
         .withColumn("days", F.expr("sort_array(array_union(pieces.from_date, pieces.to_date))"))
-        .selectExpr(key, "pieces", "days", "posexplode(slice(days, 2, size(days))) AS (place, to_date)")
-        .withColumn("from_date", F.expr("days[place]"))
-        .withColumn("claims", F.expr("filter(pieces, p -> p.from_date < to_date AND from_date < p.to_date).claim"))
-        .where("size(claims) > 0")
-        .select(key, F.array_min("claims").alias(claim), "from_date", "to_date")
+        .selectExpr(key, f"inline(transform(days, (day, place) -> {stretch}))")
+        .where(F.isnotnull("claim") | with_ends)
+        .withColumnRenamed("claim", claim)
     )
 
 

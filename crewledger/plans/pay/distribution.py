@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import years_between
 from crewledger.functions.numbers import pct_change
+from crewledger.functions.packing import DAYS_THEN_AMOUNT
 from crewledger.functions.text import folded, gender_group
 from crewledger.operators.statistics import grouped_stats
 from crewledger.plans.records.snapshot import with_latest
@@ -113,11 +114,12 @@ def salary_histogram(spark: SparkSession, source_dir: str, band_width: int = 500
 def hire_cohort_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Track age at hire and starting salary, the highest of the first day on record, by hire year and gender."""
     tables = Extracts(spark, source_dir)
+    earliest_then_highest = DAYS_THEN_AMOUNT.pack(-F.unix_date("from_date"), "salary")
     starting = (
         tables["salaries"]
         .where("from_date IS NOT NULL")
         .groupBy("emp_no")
-        .agg(F.expr("max(struct(-unix_date(from_date), salary)).salary AS salary"))
+        .agg(DAYS_THEN_AMOUNT.second(F.max(earliest_then_highest)).alias("salary"))
     )
     age = years_between("hire_date", "birth_date")
     cohort = ["hire_year", "gender_group"]

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import claim, days_between
+from crewledger.functions.dates import days_between
 from crewledger.functions.numbers import pct_change, pct_difference
 from crewledger.operators.overlaps import overlap_join
 from crewledger.operators.periods import steps
 from crewledger.operators.reshape import stack
 from crewledger.operators.statistics import RATIO_BANDS, grouped_stats
+from crewledger.plans.records.prevailing import claim, claimed_value
 from crewledger.sources.extracts import Extracts
 from crewledger.sources.scratch import stage
 
@@ -45,14 +46,14 @@ def title_change_raises(spark: SparkSession, source_dir: str) -> DataFrame:
         .selectExpr("emp_no", "from_date AS day", "previous_value AS old_title", "title AS new_title")
     )
     both_days = changes.selectExpr("*", "day - 1 AS from_date", "day + 1 AS to_date")
-    rates = tables["salaries"].withColumn("rate", claim("salary", highest=True)).drop("salary")
+    rates = tables["salaries"].withColumn("rate", claim("salary")).drop("salary")
     paid = overlap_join(rates, both_days, "emp_no", combine=[F.min("rate").alias("rate")])
     raises = (
         stack([paid, changes])
         .groupBy(*changes.columns)
         .agg(
-            F.expr("min(if(from_date < day, rate, NULL)).value AS before"),
-            F.expr("min(if(to_date > day, rate, NULL)).value AS after"),
+            claimed_value("salary", F.expr("min(if(from_date < day, rate, NULL))")).alias("before"),
+            claimed_value("salary", F.expr("min(if(to_date > day, rate, NULL))")).alias("after"),
         )
         .withColumn("raise_pct", pct_change("after", base="before"))
     )

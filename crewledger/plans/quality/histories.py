@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crewledger.operators.joins import salted_join
 from crewledger.operators.periods import COVERS_A_DAY, starts_with_reach
 from crewledger.operators.reshape import stack_labelled
+from crewledger.plans.records.latest import lateness
 from crewledger.sources.extracts import Extracts
 
 
@@ -65,25 +66,23 @@ def latest_department_ties(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def salary_date_maxima(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each employee's greatest salary start and end, and show who has no latest salary as no row holds both."""
-    # Only the period that is greatest by start and then by end can hold both maxima. With both dates in one
-    # number, Spark can find it by hashing instead of sorting.
-    period = "shiftleft(bigint(unix_date(from_date)), 32) + unix_date(to_date)"
+    maxima = [F.max(name).alias(name) for name in ("from_date", "to_date")]
     return (
         Extracts(spark, source_dir)["salaries"]
-        .groupBy("emp_no", "from_date", "to_date")
-        .count()
-        .withColumn("period", F.expr(period))
+        .groupBy("emp_no", lateness().alias("lateness"))
+        .agg(*maxima, F.count("*").alias("rows"))
         .groupBy("emp_no")
         .agg(
-            *(F.max(name).alias(name) for name in ("from_date", "to_date", "period")),
-            F.sum("count").alias("history_rows"),
-            F.max_by("count", "period").alias("rows_of_period"),
+            *maxima,
+            F.sum("rows").alias("history_rows"),
+            F.max("lateness").alias("latest"),
+            F.max_by("rows", "lateness").alias("latest_rows"),
         )
-        .selectExpr(
+        .select(
             "emp_no",
-            "from_date AS max_from_date",
-            "to_date AS max_to_date",
+            F.col("from_date").alias("max_from_date"),
+            F.col("to_date").alias("max_to_date"),
             "history_rows",
-            f"if(period = {period}, rows_of_period, 0) AS rows_at_both",
+            F.when(F.col("latest") == lateness(), F.col("latest_rows")).otherwise(0).alias("rows_at_both"),
         )
     )

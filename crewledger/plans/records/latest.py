@@ -7,9 +7,10 @@ date, so leavers keep their last record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions.packing import DAYS_THEN_AMOUNT
 from crewledger.operators.latest import group_max, one_row_per_key, rows_at_group_max
 from crewledger.sources.extracts import Extracts
 from crewledger.sources.store import Store
@@ -23,21 +24,26 @@ def last_ending_rows(history: DataFrame, column: str) -> DataFrame:
     return one_row_per_key(history.where("to_date IS NOT NULL"), EMPLOYEE_KEY, order)
 
 
+def lateness() -> Column:
+    """A period's start plus its end, in days. Only a row that holds both greatest dates reaches the sum of the two."""
+    return F.expr("unix_date(from_date) + unix_date(to_date)")
+
+
 def latest_salary_candidates(salaries: DataFrame) -> DataFrame:
-    """Per employee, the only row that can be the latest salary, and in ``is_latest`` whether it is.
+    """Per employee, the greatest start and end, whether a row holds both (``is_latest``), and if so its salary.
 
-    A row that holds both greatest dates is also the greatest by start and then end. One aggregation therefore
-    finds it, with no join back to the history, and it works on a stream as well.
+    This is one aggregation, with no join back to the history, and it works on a stream as well.
     """
+    best = F.max(DAYS_THEN_AMOUNT.pack(lateness(), "salary")).alias("best")
     return (
         salaries.groupBy("emp_no")
-        .agg(F.expr("max(struct(from_date, to_date, salary)) AS newest"), F.expr("max(to_date) AS last_end"))
-        .selectExpr(
+        .agg(F.max("from_date").alias("from_date"), F.max("to_date").alias("to_date"), best)
+        .select(
             "emp_no",
-            "newest.salary",
-            "newest.from_date",
-            "newest.to_date",
-            "newest.from_date IS NOT NULL AND (newest.to_date = last_end) IS TRUE AS is_latest",
+            DAYS_THEN_AMOUNT.second("best").alias("salary"),
+            "from_date",
+            "to_date",
+            F.coalesce(DAYS_THEN_AMOUNT.first("best") == lateness(), F.lit(False)).alias("is_latest"),
         )
     )
 

@@ -51,7 +51,7 @@ def with_age_at_hire(employees: DataFrame) -> DataFrame:
 def latest_records(tables: Tables, *histories: str) -> dict[str, DataFrame]:
     """Each named history reduced to one row per employee by its own rule.
 
-    The results come out partitioned and sorted by employee, so a merge join takes them as they are. The hint keeps
+    The results come out partitioned by employee, so a merge join needs no further shuffle. The hint keeps
     Spark from broadcasting them instead, as it would when the compressed history looks small.
     """
     return {name: _LATEST_RULES[name](tables[name]).hint("merge") for name in histories}

@@ -1,40 +1,24 @@
-"""The workforce as it stood on given days.
-
-Several rows of a history may be in force on one day. The one that started last prevails; of those, the highest
-salary, or the lowest department code or title, with null last. Someone is present while any post of theirs is in force.
-"""
+"""The workforce as it stood on given days. Someone is present while any post of theirs is in force."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import any_of
-from crewledger.functions.dates import Calendar, claim, in_force
+from crewledger.functions.dates import Calendar, in_force
 from crewledger.functions.numbers import pct_change
 from crewledger.operators.joins import broadcast_if_small, enrich
 from crewledger.operators.latest import one_row_per_key
 from crewledger.operators.periods import on_each_tick
 from crewledger.operators.statistics import grouped_stats
+from crewledger.plans.records.prevailing import HISTORY_VALUES, claim, claimed_value, prevailing_periods
 from crewledger.plans.reports.managers import of_managers
 from crewledger.sources.extracts import FIRST_YEAR, LAST_YEAR, Extracts, Tables
 
-HISTORY_VALUES = {"dept_emp": "dept_no", "titles": "title", "salaries": "salary"}
-
-
-def claim_on(column: str) -> Column:
-    """A history row's claim to prevail, by the rule for its value column."""
-    return claim(column, highest=column == "salary")
-
-
-def prevailing(column: str, among: Column | None = None) -> Column:
-    """An aggregate for the prevailing row: a struct with its ``value``, or null if no row meets ``among``."""
-    row = claim_on(column)
-    return F.min(row if among is None else F.when(among, row))
-
 
 def states_on(tables: Tables, days: Mapping[str, date], histories: Sequence[str] = ("titles", "salaries")) -> DataFrame:
     """The employees present on any of the days, from one pass over the posts and over each of the ``histories``.
@@ -50,17 +34,18 @@ def states_on(tables: Tables, days: Mapping[str, date], histories: Sequence[str]
             tables[history]
             .where(any_of(covers.values()))
             .groupBy("emp_no")
-            .agg(*(prevailing(column, covers[prefix]).alias(prefix + column) for prefix in days))
+            .agg(*(F.min(F.when(covers[prefix], claim(column))).alias(prefix + column) for prefix in days))
         )
         states = states.join(rows.hint("merge"), "emp_no", "inner" if history == "dept_emp" else "left")
         for prefix in days:
-            values[prefix + column] = F.when(values[f"{prefix}present"], F.col(f"{prefix}{column}.value"))
+            values[prefix + column] = F.when(values[f"{prefix}present"], claimed_value(column, prefix + column))
     return states.withColumns(values)
 
 
-def values_on_ticks(history: DataFrame, column: str, calendar: Calendar) -> DataFrame:
-    """The prevailing value for each ``emp_no`` and ``tick`` on which the history has a row in force."""
-    return on_each_tick(history, calendar).groupBy("emp_no", "tick").agg(prevailing(column)["value"].alias(column))
+def salaries_on_ticks(salaries: DataFrame, calendar: Calendar) -> DataFrame:
+    """The prevailing salary for each ``emp_no`` and ``tick`` on which any is in force."""
+    salary = claimed_value("salary", F.min(claim("salary")))
+    return on_each_tick(salaries, calendar).groupBy("emp_no", "tick").agg(salary.alias("salary"))
 
 
 def snapshot_as_of(spark: SparkSession, source_dir: str, day: date = date(2020, 1, 1)) -> DataFrame:
@@ -102,13 +87,13 @@ def manager_vs_department_by_year(
     person, department = ["emp_no", "tick"], ["tick", "dept_no"]
     terms = on_each_tick(tables["dept_manager"], years)
     heads = one_row_per_key(terms, department, [F.desc("from_date"), F.asc("emp_no")]).join(
-        values_on_ticks(of_managers(tables, "salaries")["salaries"], "salary", years), person, "left"
+        salaries_on_ticks(of_managers(tables, "salaries")["salaries"], years), person, "left"
     )
     staff = (
-        values_on_ticks(tables["dept_emp"], "dept_no", years)
+        on_each_tick(prevailing_periods(tables["dept_emp"], "dept_no"), years)
         .where("dept_no IS NOT NULL")
         .join(broadcast_if_small(terms), person, "left_anti")
-        .join(values_on_ticks(tables["salaries"], "salary", years), person, "left")
+        .join(salaries_on_ticks(tables["salaries"], years), person, "left")
     )
     return (
         grouped_stats(staff, "salary", department)

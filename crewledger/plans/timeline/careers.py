@@ -12,30 +12,27 @@ from crewledger.functions.text import folded, gender_group
 from crewledger.operators.overlaps import resolve_overlaps
 from crewledger.operators.periods import unchanged_periods
 from crewledger.operators.reshape import stack
-from crewledger.plans.timeline.as_of import HISTORY_VALUES, claim_on
+from crewledger.plans.records.prevailing import HISTORY_VALUES, claim, claimed_value
 from crewledger.sources.extracts import LAST_YEAR, Extracts, Tables
 from crewledger.sources.store import Store
 
 
 def turning_points(tables: Tables, *histories: str) -> DataFrame:
-    """For each number and ``from_date`` on which a history may change, every history's prevailing row.
-
-    Each history's column is a struct that says whether any row is ``in_force``, and holds its ``value``.
-    """
+    """For each number and ``from_date`` on which a history may change, every history's prevailing claim or null."""
     columns = [HISTORY_VALUES[name] for name in histories]
-    edges = stack(
-        resolve_overlaps(tables[name].withColumn("claim", claim_on(column)), "emp_no", "claim")
-        .selectExpr("emp_no", "stack(2, from_date, true, claim.value, to_date, false, NULL) AS (day, in_force, value)")
-        .selectExpr("emp_no", "day AS from_date", f"struct(in_force, value) AS {column}")
+    changes = stack(
+        resolve_overlaps(tables[name].withColumn("claim", claim(column)), "emp_no", "claim", with_ends=True)
+        # The struct tells "no claim from this day on" from "no change in this history".
+        .selectExpr("emp_no", "from_date", f"struct(claim) AS {column}")
         for name, column in zip(histories, columns)
     )
     so_far = Window.partitionBy("emp_no").orderBy("from_date")
     return (
         # Resolved periods do not overlap, so even a hot key has only a few rows per day, and one shuffle will do.
-        edges.repartition("emp_no")
+        changes.repartition("emp_no")
         .groupBy("emp_no", "from_date")
         .agg(*(F.max(column).alias(column) for column in columns))
-        .withColumns({column: F.last(column, ignorenulls=True).over(so_far) for column in columns})
+        .withColumns({column: F.last(column, ignorenulls=True).over(so_far)["claim"] for column in columns})
     )
 
 
@@ -46,8 +43,8 @@ def employee_timeline(spark: SparkSession, source_dir: str, output_dir: str | No
     other facts can be joined to it without being multiplied by overlapping rows.
     """
     columns = list(HISTORY_VALUES.values())
-    states = turning_points(Extracts(spark, source_dir), *HISTORY_VALUES).selectExpr(
-        "emp_no", "from_date", "dept_no.in_force AS present", *(f"{name}.value AS {name}" for name in columns)
+    states = turning_points(Extracts(spark, source_dir), *HISTORY_VALUES).withColumns(
+        {"present": F.isnotnull("dept_no"), **{name: claimed_value(name, name) for name in columns}}
     )
     timeline = unchanged_periods(states, "emp_no", ["present", *columns]).where("present").drop("present")
     return Store(spark, output_dir)["employee_timeline"].replace(timeline)
@@ -62,7 +59,7 @@ def title_change_rates(
     comparison. Titles are matched without regard to case and padding.
     """
     tables = Extracts(spark, source_dir)
-    states = turning_points(tables, "titles").withColumn("title_group", folded("title.value"))
+    states = turning_points(tables, "titles").withColumn("title_group", folded(claimed_value("title", "title")))
     next_title = F.lead("title_group").over(Window.partitionBy("emp_no").orderBy("from_date"))
     observed_days = days_between(F.least("to_date", F.lit(observed_until)), "from_date")
     return (

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import DAYS_PER_YEAR, Calendar, claim
-from crewledger.operators.overlaps import overlap_join, resolve_overlaps
+from crewledger.functions.dates import DAYS_PER_YEAR, Calendar
+from crewledger.operators.overlaps import overlap_join
 from crewledger.operators.periods import COVERS_A_DAY, merge_periods
 from crewledger.operators.reshape import stack
+from crewledger.plans.records.prevailing import prevailing_periods
 from crewledger.plans.timeline.as_of import states_on
 from crewledger.sources.extracts import FIRST_YEAR, LAST_DAY, LAST_YEAR, Extracts
 from crewledger.sources.scratch import stage
@@ -44,10 +45,7 @@ def yearly_payroll_cost(
     years = Calendar(first_year, last_year, step_months=12)
     rates = tables["salaries"].where(f"emp_no IS NOT NULL AND salary IS NOT NULL AND {COVERS_A_DAY}").distinct()
     rates = rates.withColumn("salary_rows", F.lit(1))
-    posts = stage(
-        resolve_overlaps(tables["dept_emp"].withColumn("post", claim("dept_no")), "emp_no", "post")
-        .selectExpr("emp_no", "post.value AS dept_no", "from_date", "to_date")
-    )
+    posts = stage(prevailing_periods(tables["dept_emp"], "dept_no"))
     in_post = overlap_join(rates, posts, "emp_no", [F.sum(name).alias(name) for name in ("salary", "salary_rows")])
     charged = _yearly_totals(in_post, years, "dept_no")
     moved = charged.selectExpr(

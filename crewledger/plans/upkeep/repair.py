@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import OPEN_END
+from crewledger.functions.packing import AMOUNT_THEN_DAYS
 from crewledger.sources.extracts import INTENDED_KEYS, Extracts
 from crewledger.sources.store import Store
 
@@ -16,15 +17,19 @@ def repair_salaries(salaries: DataFrame) -> DataFrame:
     Rows without a start or an amount are dropped. An end that is missing, reversed or too late is replaced and the
     row marked ``repaired``; gaps stay.
     """
+    kept = F.max(AMOUNT_THEN_DAYS.pack("salary", F.unix_date("to_date")))
     next_start = F.lead("from_date").over(Window.partitionBy("emp_no").orderBy("from_date"))
     return (
         salaries.where("from_date IS NOT NULL AND salary IS NOT NULL")
         .groupBy("emp_no", "from_date")
-        .agg(F.expr("max(struct(salary, to_date)) AS kept"))
+        .agg(
+            AMOUNT_THEN_DAYS.first(kept).alias("salary"),
+            F.date_from_unix_date(AMOUNT_THEN_DAYS.second(kept)).alias("to_date"),
+        )
         .withColumn("latest_end", F.coalesce(next_start, F.lit(OPEN_END)))
-        .withColumn("repaired", F.expr("(kept.to_date BETWEEN from_date AND latest_end) IS NOT TRUE"))
-        .withColumn("to_date", F.expr("if(repaired, latest_end, kept.to_date)"))
-        .select("emp_no", "kept.salary", "from_date", "to_date", "repaired")
+        .withColumn("repaired", F.expr("(to_date BETWEEN from_date AND latest_end) IS NOT TRUE"))
+        .withColumn("to_date", F.expr("if(repaired, latest_end, to_date)"))
+        .select("emp_no", "salary", "from_date", "to_date", "repaired")
     )
 
 

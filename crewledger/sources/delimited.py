@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,9 +121,8 @@ def append_new_files(table: Table, files: Mapping[str, str], spec: TableSpec) ->
     if not table.exists():
         load_delimited(table, list(files.values()), spec)
         return
-    offered = table.read(ACCOUNTS).where(F.col("file_name").isin(list(files)))
-    loaded = {row.file_name for row in offered.select("file_name").collect()}
-    paths = [path for name, path in files.items() if name not in loaded]
+    offered = table.spark.createDataFrame(pa.table({"file_name": pa.array(list(files), pa.string())}))
+    paths = [files[name] for (name,) in offered.join(table.read(ACCOUNTS), "file_name", "left_anti").collect()]
     if paths:
         load_delimited(table, paths, spec, replace=False)
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "employees": "emp_no bigint, birth_date date, first_name string, last_name string, gender string, hire_date date",
@@ -42,6 +43,7 @@ LAST_DAY = date(LAST_YEAR, 12, 31)
 class Extracts:
     """A folder that holds each table as ``<name>.parquet``: ``Extracts(spark, folder)["salaries"]``.
 
+    In place of a folder, ``catalog:<namespace>`` reads the tables of those names from any catalog of the session.
     A table is opened only when asked for, so a job needs no more tables than it reads.
     """
 
@@ -52,6 +54,9 @@ class Extracts:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
+        scheme, _, namespace = str(self.folder).partition(":")
+        if scheme == "catalog":
+            return self.spark.table(f"{namespace}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
 

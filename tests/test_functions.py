@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.dates import Calendar, days_between, years_between
 from crewledger.functions.formatting import format_grouped, register_sql_functions, to_currency, to_percent
 from crewledger.functions.numbers import pct_change, pct_difference, round_half_up
+from crewledger.functions.packing import AMOUNT_THEN_DAYS, DAYS_THEN_AMOUNT
 from crewledger.functions.text import CONTROL_ESCAPES, decode_field, full_name, gender_group, parse_strictly
 from tests.datasets import INT_MAX
 from tests.support import assert_same_rows, frame, rows_of
@@ -80,6 +81,14 @@ def test_percentages_survive_zero_divisors_and_extreme_amounts(spark):
     )
 
 
+def test_packed_pairs_sort_like_the_pairs_and_come_back_whole(spark):
+    days, amounts = [-1_500_000, -1, 0, 1, 6_000_000], [-INT_MAX - 1, -1, 0, 1, INT_MAX]
+    for packing, firsts, seconds in ((DAYS_THEN_AMOUNT, days, amounts), (AMOUNT_THEN_DAYS, amounts, days)):
+        pairs = list(itertools.product(firsts, [None, *seconds]))
+        packed = frame(spark, pairs[::-1], "a int, b int").select(packing.pack("a", "b").alias("packed"))
+        assert rows_of(packed.orderBy("packed").select(packing.first("packed"), packing.second("packed"))) == pairs
+
+
 def test_names_and_genders(spark):
     people = [("Ada ", "Ames", "f"), (None, "Bell", "M"), ("", "", " F"), ("Cy", None, None)]
     rows = frame(spark, people, "first_name string, last_name string, gender string")

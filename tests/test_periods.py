@@ -75,7 +75,7 @@ def test_combining_before_the_join_keeps_the_daily_totals(spark):
 def test_resolved_history_has_the_least_claim_once_per_day(spark, block_size):
     rows = history(4, 300)
     least = {(key, day): value for key, day, value in sorted(values_by_day(rows), reverse=True)}
-    resolved = resolve_overlaps(frame(spark, rows, schema("claim")), "key", "claim", block_size)
+    resolved = resolve_overlaps(frame(spark, rows, schema("claim")), "key", "claim", block_size=block_size)
     assert_same_rows(values_by_day(rows_of(resolved)), [(*where, value) for where, value in least.items()])
 
 

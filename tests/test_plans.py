@@ -51,7 +51,7 @@ def test_each_history_is_reduced_before_its_only_shuffle(plan_of):
     plan = plan_of("salary_by_department")
     assert plan.count("Exchange hashpartitioning(emp_no") == 3
     assert re.search(r"WindowGroupLimit \[emp_no.*Partial", plan)
-    assert "partial_max(struct(from_date" in plan
+    assert re.search(r"HashAggregate\(keys=\[emp_no.*partial_max\(from_date", plan)
 
 
 def test_managers_are_picked_out_before_any_history_is_shuffled(plan_of):

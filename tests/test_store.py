@@ -2,17 +2,20 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from crewledger.operators.constraints import ColumnSpec, ConstraintError, TableSpec, column_violations, key_violations
 from crewledger.plans.quality import table_census
+from crewledger.plans.records import latest_salary
 from crewledger.sources.catalog import count_tables, publish_store, scan_table
-from crewledger.sources.scratch import shared_folder, stage
+from crewledger.sources.extracts import Extracts
+from crewledger.sources.scratch import shared_folder, stage, temporary_scratch
 from crewledger.sources.store import KEY_VIOLATIONS, Store
 from crewledger.sources.typed_tables import append_rows, recreate_table, write_typed_table
 from tests.datasets import small_company
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
 
 NOTES = TableSpec(
     (ColumnSpec("id", "int"), ColumnSpec("text", max_length=3), ColumnSpec("tag", required=False)),
@@ -106,6 +109,15 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).path in name for name in stage(spark.range(3)).inputFiles())
 
 
+def test_temporary_scratch_frees_only_what_was_staged_within_it(spark):
+    kept = stage(spark.range(3))
+    with temporary_scratch(spark):
+        files = [Path(urlparse(name).path) for name in stage(kept).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -122,6 +134,14 @@ def test_census_counts_the_tables_of_two_namespaces(spark, small):
     assert personnel != statements
 
 
+def test_jobs_read_a_namespace_as_they_read_a_folder(spark, small, tmp_path):
+    store = Store(spark, tmp_path)
+    narrower = Extracts(spark, small)["salaries"].selectExpr("to_date", "from_date", "salary", "int(emp_no) AS emp_no")
+    store["salaries"].replace(narrower)
+    publish_store(store, "personnel")
+    assert_matches_sql(latest_salary(spark, "catalog:spark_catalog.personnel"), small, "latest_salary")
+
+
 def test_a_published_store_can_be_queried_by_name(spark, tmp_path):
     store = Store(spark, tmp_path / "with space")
     store["numbers"].replace(spark.range(2))
