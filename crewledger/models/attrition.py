@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.text import folded
+from crewledger.models.expected_salary import fit_pay_model
 from crewledger.models.features import Encoder
 from crewledger.operators.latest import group_max
 from crewledger.plans.timeline.as_of import states_on
@@ -18,10 +19,10 @@ from crewledger.sources.scratch import stage
 HORIZON_MONTHS = 24
 
 # The ridge penalty, in rows: a category needs about this many people to get half of its own effect.
-_PRIOR_ROWS = 60
+_PRIOR_ROWS = 150
 
-_NUMBERS = ("age", "log_service", "relative_pay")
-_CATEGORIES = ("dept_no", "title", "retirement_stage")
+_EXPERIENCE = ("age", "log_service")
+_POST = ("dept_no", "grade", "trade")
 
 
 def attrition_risk_model(
@@ -30,7 +31,8 @@ def attrition_risk_model(
     """Estimate each present employee's risk of leaving within two years, beside whether they then did.
 
     A logistic regression learns from those present on ``learn_on`` and scores those present on ``score_on``.
-    It sees only age, service, and the department, title and salary of the day.
+    It sees only age, service, the department and title of the day, and how that day's salary compares with what
+    those four would lead one to expect.
     """
     tables = Extracts(spark, source_dir)
     last_ends = group_max(tables["dept_emp"], ["emp_no"], ["to_date"])
@@ -41,7 +43,12 @@ def attrition_risk_model(
     count, leavers = training.agg(F.count("*"), F.count_if("has_left")).first()
     if leavers in (0, count):
         return scored.select("emp_no", "has_left", F.lit((leavers + 0.5) / (count + 1)).alias("risk"))
-    encoder = Encoder.fit(training, _NUMBERS, _CATEGORIES)
+    expect_pay = fit_pay_model(training, _EXPERIENCE, _POST)
+    training, scored = (
+        expect_pay(cohort).withColumn("pay_premium", F.expr("log_pay - expected_log_pay"))
+        for cohort in (training, scored)
+    )
+    encoder = Encoder.fit(training, (*_EXPERIENCE, "retirement_years", "pay_premium"), _POST)
     # Reweighted least squares needs about five passes over the rows, where a gradient method needs dozens.
     regression = GeneralizedLinearRegression(
         family="binomial", regParam=_PRIOR_ROWS / count, tol=1e-3, predictionCol="risk"
@@ -53,17 +60,19 @@ def attrition_risk_model(
 def _cohort(states: DataFrame, prefix: str, day: date) -> DataFrame:
     """Those present on the day. Pay is relative to the day's level, so that inflation does not pass for a raise."""
     present = states.where(f"{prefix}present")
-    log_pay = F.log(f"{prefix}salary")
+    title, log_pay = folded(f"{prefix}title"), F.log(f"{prefix}salary")
     pay_level = present.agg(F.avg(log_pay)).first()[0] or 0.0
     age, service = (F.datediff(F.lit(day), start) / 365.25 for start in ("birth_date", "hire_date"))
     return present.select(
         "emp_no",
         (F.col("to_date") <= F.add_months(F.lit(day), HORIZON_MONTHS)).alias("has_left"),
         F.col(f"{prefix}dept_no").alias("dept_no"),
-        folded(f"{prefix}title").alias("title"),
+        # A title's first and last words are shared by many more people than the whole title is.
+        F.substring_index(title, " ", 1).alias("grade"),
+        F.substring_index(title, " ", -1).alias("trade"),
         age.alias("age"),
-        # The risk falls with age and then climbs towards retirement, which one slope cannot express.
-        F.width_bucket(age, F.lit(54), F.lit(63), 3).alias("retirement_stage"),
+        # The risk falls with age and then climbs from 58 to 65, which one slope cannot express.
+        F.least(F.greatest(age - 58, F.lit(0)), F.lit(7)).alias("retirement_years"),
         F.log1p(F.abs(service)).alias("log_service"),
-        (log_pay - pay_level).alias("relative_pay"),
+        (log_pay - pay_level).alias("log_pay"),
     )

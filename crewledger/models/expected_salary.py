@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,24 @@ _NUMBERS = {
 }
 
 
+def fit_pay_model(
+    training: DataFrame, numbers: Sequence[str], categories: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """Fit a ridge regression to the non-null ``log_pay``, and return a function that adds ``expected_log_pay``.
+
+    Predictions stay within the range that was learnt from, and are 0 if there was nothing to learn from.
+    """
+    training = training.where("log_pay IS NOT NULL")
+    count, lowest, highest = training.agg(F.count("*"), F.min("log_pay"), F.max("log_pay")).first()
+    if lowest == highest:
+        return lambda rows: rows.withColumn("expected_log_pay", F.lit(lowest or 0.0))
+    encoder = Encoder.fit(training, numbers, categories)
+    ridge = LinearRegression(labelCol="log_pay", solver="normal", regParam=_PRIOR_ROWS / count, standardization=False)
+    model = ridge.fit(encoder.transform(training))
+    in_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)).alias("expected_log_pay")
+    return lambda rows: model.transform(encoder.transform(rows)).select(*rows.columns, in_range)
+
+
 def expected_salary_model(spark: SparkSession, source_dir: str, held_out_days: int = 6) -> DataFrame:
     """Predict everyone's latest salary from department, title, age, service and date, to benchmark or fill in pay.
 
@@ -44,13 +64,7 @@ def expected_salary_model(spark: SparkSession, source_dir: str, held_out_days: i
             *(F.expr(number).alias(name) for name, number in _NUMBERS.items()),
         )
     )
-    training = people.where("NOT held_out AND salary > 0").withColumn("label", F.log("salary"))
-    count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        predicted = people.withColumn("prediction", F.lit(lowest or 0.0))
-    else:
-        encoder = Encoder.fit(training, list(_NUMBERS), ["dept_no", "title"])
-        regression = LinearRegression(solver="normal", regParam=_PRIOR_ROWS / count, standardization=False)
-        predicted = regression.fit(encoder.transform(training)).transform(encoder.transform(people))
-        predicted = predicted.withColumn("prediction", F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
-    return predicted.select("emp_no", "salary", "held_out", F.round(F.exp("prediction"), 2).alias("expected_salary"))
+    training = people.where("NOT held_out").withColumn("log_pay", F.log("salary"))
+    predict = fit_pay_model(training, list(_NUMBERS), ["dept_no", "title"])
+    expected_salary = F.round(F.exp("expected_log_pay"), 2)
+    return predict(people).select("emp_no", "salary", "held_out", expected_salary.alias("expected_salary"))

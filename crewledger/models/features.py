@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # The most frequent categories get an indicator each; rarer ones share the intercept. This bounds the model's size.
 _MAX_INDICATORS = 2000
 # A number further than this from its mean, in deviations, is more likely a slip than a fact, and is pulled in.
-_MAX_SCORE = 4.0
+_MAX_SCORE = 6.0
 
 
 @dataclass(frozen=True)
