@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import OPEN_END
 from crewledger.functions.text import folded
-from crewledger.operators.joins import lookup_join
+from crewledger.operators.joins import lookup_join, salted_join
 from crewledger.operators.reshape import stack
 from crewledger.sources.extracts import Extracts, Tables
 from crewledger.sources.scratch import stage, stage_and_count
@@ -43,7 +43,7 @@ def pay_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     usual_own, usual_peer = (max(round(median or 0.0, 2), _SMALLEST_USUAL_DISTANCE) for median in medians)
     own_distance, peer_distance = _distances(F.expr("ln(greatest(salary, 1))"))
     return (
-        rows.join(compared, ["emp_no", "day"])
+        salted_join(rows, compared, ["emp_no", "day"])
         .select(
             *tables["salaries"].columns,
             F.exp("peer_level").alias("peer_salary"),

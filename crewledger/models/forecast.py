@@ -20,8 +20,8 @@ _OWN_TREND_SHARE = 0.5
 def monthly_payroll(tables: Tables, months: Calendar) -> DataFrame:
     """Per department and ``tick``, the ``total`` of the distinct salaries in force, by everyone's latest department."""
     members = stage(last_ending_rows(tables["dept_emp"], "dept_no").select("emp_no", "dept_no").dropna())
-    recent = tables["salaries"].where(F.isnotnull("salary") & (F.col("to_date") > months.start)).distinct()
-    rates = salted_join(in_ticks(recent, months), members, ["emp_no"])
+    recent = tables["salaries"].where(F.isnotnull("salary") & (F.col("to_date") > months.start))
+    rates = salted_join(in_ticks(recent.distinct(), months), members, ["emp_no"], skewed_like=recent)
     return totals_in_force(stack([rates, members.select("dept_no")]), ["dept_no"], F.col("salary"), months)
 
 

@@ -16,10 +16,12 @@ def winning_changes(changes: DataFrame, key: Sequence[str], precedence: Sequence
     return changes.groupBy(*key).agg(F.max(F.struct(*precedence, *others)).alias("_winner")).select(*key, "_winner.*")
 
 
-def apply_changes(rows: DataFrame, winners: DataFrame, key: Sequence[str], is_delete: str) -> DataFrame:
+def apply_changes(
+    rows: DataFrame, winners: DataFrame, key: Sequence[str], is_delete: str, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Remove all rows of each winner's key, and add the winner's own row unless it is a deletion.
 
-    ``winners`` is read more than once, so it should be stored or staged.
+    ``winners`` is read more than once, so it should be stored or staged. ``skewed_like`` is as in ``salted_join``.
     """
-    untouched = lookup_join(rows, winners.select(*key), key, "left_anti")
+    untouched = lookup_join(rows, winners.select(*key), key, "left_anti", skewed_like=skewed_like)
     return winners.where(~F.col(is_delete)).select(*rows.columns).unionByName(untouched)

@@ -32,7 +32,7 @@ def refused_rows(rows: DataFrame, keys: Keys, order: Sequence[str]) -> DataFrame
     verdicts = contested
     for index, key in enumerate(keys):
         holders = admitted.select(*key, F.col("_turn").alias(f"_holder_{index}"))
-        verdicts = lookup_join(verdicts, holders, key, "left", at_most=count)
+        verdicts = lookup_join(verdicts, holders, key, "left", count, skewed_like=contested)
     taken_key = F.coalesce(*(F.expr(f"if(_holder_{index} < _turn, {index}, NULL)") for index in range(len(keys))))
     return verdicts.select("_turn.*", taken_key.alias("taken_key")).where("taken_key IS NOT NULL")
 
@@ -61,9 +61,10 @@ def _admitted(undecided: DataFrame, count: int, keys: Keys) -> DataFrame:
         admitted.append(certain)
         if count <= limit:
             break
+        unblocked = undecided
         for key in keys:
-            undecided = lookup_join(undecided, certain.select(*key), key, "left_anti", certain_count)
-        undecided, remaining = stage_and_count(undecided)
+            unblocked = lookup_join(unblocked, certain.select(*key), key, "left_anti", certain_count, undecided)
+        undecided, remaining = stage_and_count(unblocked)
         stalled, count = not in_order and 2 * remaining > count, remaining
     return stack(admitted)
 

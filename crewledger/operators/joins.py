@@ -33,27 +33,38 @@ def broadcast_if_small(lookup: DataFrame, at_most: SizeBound = None) -> DataFram
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", at_most: SizeBound = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    at_most: SizeBound = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` to a table with few rows per key: by broadcast if it is small, else with salt."""
     if fits_broadcast(lookup, at_most):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    return salted_join(rows, lookup, on, how, skewed_like)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join that spreads each heavy key of ``rows`` over several tasks.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """An equi-join that spreads each heavy key of ``rows`` over several tasks; the result is that of the plain join.
 
-    A heavy key's rows are dealt into slices by their hash, and its ``lookup`` rows are repeated once per
-    slice; other keys have one slice. The result is that of the plain join. Rows that are exact copies share
-    a slice, and are left to Spark's adaptive skew handling.
+    A heavy key's rows are dealt into slices, and its ``lookup`` rows are repeated once per slice. Finding the heavy
+    keys takes a pass over ``rows``. If those are costly to compute, name the table they come from as ``skewed_like``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: unmatched lookup rows would come once per slice")
     on = list(on)
-    heavy = F.broadcast(_slices_of_heavy_keys(rows, on))
+    heavy, count = stage_and_count(_slices_of_heavy_keys(rows if skewed_like is None else skewed_like, on))
+    if not count:
+        return rows.join(lookup, on, how)
+    heavy = F.broadcast(heavy.orderBy(F.desc("_slices"), *on).limit(_MAX_HEAVY_KEYS))
     slices = F.expr("coalesce(_slices, 1)")
-    dealt = rows.join(heavy, on, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), slices) + 1)
+    # The partition number parts exact copies too. Unlike a random salt, it is the same when a lost task is redone.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices) + 1
+    dealt = rows.join(heavy, on, "left").withColumn("_salt", salt)
     repeated = lookup.join(heavy, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(1), slices)))
     return dealt.drop("_slices").join(repeated.drop("_slices"), [*on, "_salt"], how).drop("_salt")
 
@@ -80,18 +91,11 @@ def attach_group_leader(members: DataFrame, leaders: DataFrame, group: str, pref
 def _slices_of_heavy_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     """The keys that need more than one slice, and how many.
 
-    Sizes are estimated from the rows with the lowest hashes, which spares a shuffle of every key and gives
-    the same answer on every retry. The estimate steers only how work is divided, never which rows are joined.
+    Sizes are estimated from a sample, which spares a shuffle of every key. The estimate steers only how the work is
+    divided, never which rows are joined.
     """
     spark = rows.sparkSession
-    share = min(0.5, _PROBES_PER_SLICE / slice_rows(spark))
+    share = min(1.0, _PROBES_PER_SLICE / slice_rows(spark))
     most_slices = 4 * int(spark.conf.get(SHUFFLE_PARTITIONS))
-    slices = F.expr(f"least(ceil(count(*) / {share * slice_rows(spark)}D), {most_slices})")
-    return (
-        rows.where(F.xxhash64(*rows.columns) < int(share * 2**64) - 2**63)
-        .groupBy(*on)
-        .agg(slices.cast("int").alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), *on)
-        .limit(_MAX_HEAVY_KEYS)
-    )
+    slices = F.expr(f"int(least(ceil(count(*) / {share * slice_rows(spark)}D), {most_slices})) AS _slices")
+    return rows.select(*on).sample(share, seed=0).groupBy(*on).agg(slices).where("_slices > 1")

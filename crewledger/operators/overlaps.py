@@ -22,11 +22,16 @@ BLOCK_SIZE = 100
 
 
 def overlap_join(
-    left: DataFrame, right: DataFrame, key: str, combine: Sequence[Column] = (), block_size: int = BLOCK_SIZE
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    combine: Sequence[Column] = (),
+    skewed_like: DataFrame | None = None,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Pair the rows of one key that share a day; ``from_date`` and ``to_date`` become the shared period.
 
-    Put the larger history on the left, where heavy keys are salted.
+    Put the larger history on the left, where heavy keys are salted; ``skewed_like`` is as in ``salted_join``.
 
     A caller who only aggregates the left values day by day can pass those aggregates as ``combine``, one for each
     value column and under its name. A crowded key's left rows are then cut at the edges of its blocks, and pieces
@@ -34,6 +39,7 @@ def overlap_join(
     """
     blocks = _Blocks.of(right, key, block_size)
     values = [name for name in (*left.columns, *right.columns) if name not in (key, "from_date", "to_date")]
+    skewed_like = blocks.spread(left if skewed_like is None else skewed_like)
     if combine and blocks.count:
         crowded, ordinary = (blocks.match(left, how) for how in ("left_semi", "left_anti"))
         left = ordinary.unionByName(blocks.pieces(crowded, combine).drop("_block"))
@@ -43,7 +49,7 @@ def overlap_join(
         .withColumnsRenamed({"from_date": "_right_from", "to_date": "_right_to"})
     )
     return (
-        salted_join(blocks.spread(left), right, [key, "_block"])
+        salted_join(blocks.spread(left), right, [key, "_block"], skewed_like=skewed_like)
         .withColumns({"from_date": F.greatest("from_date", "_right_from"), "to_date": F.least("to_date", "_right_to")})
         # Two rows may meet in several blocks. They count only in the one where their shared period starts.
         .where(f"{COVERS_A_DAY} AND (_block_from IS NULL OR from_date >= _block_from)")

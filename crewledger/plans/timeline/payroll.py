@@ -29,7 +29,8 @@ def salary_department_periods(spark: SparkSession, source_dir: str) -> DataFrame
     Exact repeats count once; overlaps within either history are kept.
     """
     tables = Extracts(spark, source_dir)
-    pairs = overlap_join(tables["salaries"].distinct(), tables["dept_emp"].distinct(), "emp_no")
+    salaries = tables["salaries"]
+    pairs = overlap_join(salaries.distinct(), stage(tables["dept_emp"].distinct()), "emp_no", skewed_like=salaries)
     return pairs.select("emp_no", "dept_no", "salary", "from_date", "to_date")
 
 
@@ -46,7 +47,8 @@ def yearly_payroll_cost(
     rates = tables["salaries"].where(f"emp_no IS NOT NULL AND salary IS NOT NULL AND {COVERS_A_DAY}").distinct()
     rates = rates.withColumn("salary_rows", F.lit(1))
     posts = stage(prevailing_periods(tables["dept_emp"], "dept_no"))
-    in_post = overlap_join(rates, posts, "emp_no", [F.sum(name).alias(name) for name in ("salary", "salary_rows")])
+    sums = [F.sum(name).alias(name) for name in ("salary", "salary_rows")]
+    in_post = overlap_join(rates, posts, "emp_no", combine=sums, skewed_like=tables["salaries"])
     charged = _yearly_totals(in_post, years, "dept_no")
     moved = charged.selectExpr(
         "pay_year", "stack(2, dept_no, paid_days, salary_days, NULL, -paid_days, -salary_days)"

@@ -41,7 +41,7 @@ def refresh_snapshot(snapshot: Table, salaries: DataFrame, changes: DataFrame) -
     winners, count = stage_and_count(winning_salary_changes(changes))
     touched = winners.select("emp_no").distinct()
     histories = lookup_join(salaries, touched, ["emp_no"], "left_semi", at_most=count)
-    latest = latest_salary_rows(apply_changes(histories, winners, CHANGE_KEY, "is_delete"))
+    latest = latest_salary_rows(apply_changes(histories, winners, CHANGE_KEY, "is_delete", skewed_like=salaries))
     new_pay = touched.join(latest.toDF("emp_no", *(f"new_{name}" for name in _PAY_COLUMNS)), "emp_no", "left")
 
     before = snapshot.read()

@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, frame, rows_of
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 50 END AS code", "id")
+    return spark.range(0, 3000, 1, 40).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 50 END AS code", "id")
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -27,7 +27,9 @@ def test_salted_join_equals_the_plain_join(spark, skewed, how):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_salted_join_spreads_the_hot_key(spark, skewed):
+@pytest.mark.parametrize("columns", [["code", "id"], ["code"]], ids=["different rows", "exact copies"])
+def test_salted_join_spreads_the_hot_key(spark, skewed, columns):
+    skewed = skewed.select(*columns)
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = salted_join(skewed, spark.range(50).toDF("code"), ["code"]).withColumn("part", F.spark_partition_id())
         sizes = Counter(row.part for row in joined.collect() if row.code == 7)
