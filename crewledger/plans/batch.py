@@ -86,4 +86,5 @@ def _inventory(store: Store, stored: dict[str, DataFrame]) -> DataFrame:
         stack([names, stack_labelled(rows, "table_name"), stack_labelled(violations, "table_name")])
         .groupBy("table_name")
         .agg(F.count("stored_row").alias("row_count"), bad_key_rows.alias("bad_key_rows"))
+        .orderBy("table_name")
     )

@@ -76,7 +76,7 @@ def pay_compression(spark: SparkSession, source_dir: str, day: date = LAST_DAY,
 def overdue_raises(spark: SparkSession, source_dir: str, day: date = LAST_DAY, after_days: int = 455) -> DataFrame:
     """List the people present and paid on ``day`` whose salary has not risen for more than ``after_days``.
 
-    The default allows a yearly review to be a quarter late. ``waiting_since`` is the day of the last raise or, if
+    The default allows a yearly raise to be a quarter late. ``waiting_since`` is the day of the last raise or, if
     there never was one, of the first salary.
     """
     tables = Extracts(spark, source_dir)

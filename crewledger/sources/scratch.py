@@ -8,8 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.sources.folders import Folder
 
@@ -61,10 +60,9 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 
 def stage_and_count(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
-    """``stage`` the rows, and count those that meet the SQL condition in the same pass."""
-    seen = Observation()
-    staged = stage(rows.observe(seen, F.count_if(F.expr(where)).alias("rows")))
-    return staged, seen.get["rows"]
+    """``stage`` the rows, and count those that meet the SQL condition. Without one, only file footers are read."""
+    staged = stage(rows)
+    return staged, staged.where(where).count()
 
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:

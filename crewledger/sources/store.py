@@ -18,8 +18,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crewledger.operators.constraints import key_violations, require_key
@@ -52,10 +51,8 @@ class Write:
 
     def report(self, findings: DataFrame, part: str) -> None:
         """Write the findings of a check as a part, and log a warning if there are any."""
-        seen = Observation()
-        self.put(findings.observe(seen, F.count("*").alias("findings")), part)
-        if seen.get["findings"]:
-            log.warning("%d findings in %s", seen.get["findings"], self.path(part))
+        if count := self.put(findings, part).count():
+            log.warning("%d findings in %s", count, self.path(part))
 
     def check_key(self, rows: DataFrame, key: Sequence[str], strict: bool = True) -> None:
         """Refuse the write if ``key`` is null or repeated; with ``strict`` off, report such keys instead."""
