@@ -17,6 +17,8 @@ _MAX_SCORE = 6.0
 
 @dataclass(frozen=True)
 class Scale:
+    """The centre and spread of a numeric column."""
+
     mean: float
     stddev: float
 
@@ -28,6 +30,7 @@ class Scale:
 
 
 def measure_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
+    """Each column's scale, from one pass; zeros where it is undefined."""
     moments = rows.agg(*(F.struct(F.avg(name), F.stddev_samp(name)) for name in columns)).first()
     return {name: Scale(mean or 0.0, stddev or 0.0) for name, (mean, stddev) in zip(columns, moments)}
 

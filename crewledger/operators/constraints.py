@@ -18,6 +18,8 @@ class ConstraintError(ValueError):
 
 @dataclass(frozen=True)
 class ColumnSpec:
+    """A declared column. ``max_length`` counts code points."""
+
     name: str
     data_type: str = "string"
     max_length: int | None = None
@@ -37,6 +39,8 @@ class ColumnSpec:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A declared table: its columns in order, and its keys."""
+
     columns: tuple[ColumnSpec, ...]
     primary_key: tuple[str, ...] = ()
     unique_keys: tuple[tuple[str, ...], ...] = ()

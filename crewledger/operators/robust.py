@@ -43,10 +43,10 @@ def sigma_clip(rows: DataFrame, column: str, by: Sequence[str], deviations: floa
             F.expr("max(value) AS high"),
             F.expr("rint(sum(value * count) / sum(count)) AS pivot"),
             F.expr("0D AS offsets"),
-            # With no spread known yet, the first pass keeps everything and only measures it.
-            F.expr("double('inf') AS squares"),
+            F.expr("0D AS squares"),
             F.expr("0 AS passes"),
             F.expr("false AS settled"),
+            F.expr("false AS measured"),
         )
     )
     finished = [state.limit(0)]
@@ -101,14 +101,15 @@ def _median_residuals(residuals: DataFrame, fits_one_task: bool) -> DataFrame:
 def _clip_once(counts_with_state: DataFrame, deviations: float) -> DataFrame:
     """The state after one pass.
 
-    Sums are taken about a whole number near the mean, and the test is multiplied out. For whole amounts nothing is
-    then rounded, and a value exactly on the limit stays.
+    Sums are taken about a whole number near the mean, the pivot, and the test is multiplied out. For whole amounts
+    nothing is then rounded, and a value exactly on the limit stays. A pass only measures, and removes nothing, if
+    there are no sums yet, or if an outlier had drawn the pivot so far off that they lost precision.
     """
     distance = "(kept * (value - pivot) - offsets)"
     spread = "kept * greatest(kept * squares - offsets * offsets, 0)"
     return (
         counts_with_state.where("value BETWEEN low AND high")
-        .where(f"low = high OR {distance} * {distance} * (kept - 1) <= {float(deviations) ** 2}D * {spread}")
+        .where(f"NOT measured OR {distance} * {distance} * (kept - 1) <= {float(deviations) ** 2}D * {spread}")
         .withColumn("pivot", F.expr("rint(pivot + offsets / kept)"))
         .groupBy("_group")
         .agg(
@@ -120,6 +121,7 @@ def _clip_once(counts_with_state: DataFrame, deviations: float) -> DataFrame:
             F.expr("sum(count * (value - pivot)) AS offsets"),
             F.expr("sum(count * (value - pivot) * (value - pivot)) AS squares"),
             F.expr("max(passes) + int(sum(count) < max(kept)) AS passes"),
-            F.expr("sum(count) = max(kept) AND max(squares) < double('inf') AS settled"),
+            F.expr("sum(count) = max(kept) AND max(measured) AS settled"),
         )
+        .withColumn("measured", F.expr("abs(offsets) <= kept OR offsets * offsets <= 0.99 * kept * squares"))
     )

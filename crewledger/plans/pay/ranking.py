@@ -25,8 +25,8 @@ def employee_pay_position(spark: SparkSession, source_dir: str) -> DataFrame:
     ranks, rank_count = stage_and_count(value_ranks(paid, "salary", ["dept_no"]))
     # As a struct, a null department matches itself in a join.
     peers = F.struct("dept_no").alias("peers")
-    medians = summarise_ranks(ranks, ["dept_no"]).select(peers, "median")
-    positions = lookup_join(ranks.select("*", peers), medians, ["peers"], at_most=rank_count).select(
+    medians, group_count = stage_and_count(summarise_ranks(ranks, ["dept_no"]).select(peers, "median"))
+    positions = lookup_join(ranks.select("*", peers), medians, ["peers"], at_most=group_count).select(
         "peers",
         F.col("value").alias("salary"),
         F.expr("row_count - rows_before - frequency + 1 AS pay_rank"),

@@ -39,6 +39,7 @@ _LATEST_RULES = {
 
 
 def with_age_at_hire(employees: DataFrame) -> DataFrame:
+    """Add the age at hire in days and in years of both lengths. Implausible ages are kept as they are."""
     return employees.withColumns(
         {
             "age_at_hire_days": days_between("hire_date", "birth_date"),

@@ -23,6 +23,7 @@ _PAY_COLUMNS = ("salary", "salary_from_date", "salary_to_date")
 
 
 def winning_salary_changes(changes: DataFrame) -> DataFrame:
+    """The one change that counts for each employee and start day."""
     return winning_changes(changes, CHANGE_KEY, precedence=["changed_at", "change_id"])
 
 

@@ -37,6 +37,7 @@ def publish_store(store: Store, namespace: str) -> None:
 
 
 def scan_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
+    """A table by its qualified name, which no temporary view can shadow."""
     return spark.table(quoted(namespace, name))
 
 

@@ -96,10 +96,12 @@ def judge_keys(parsed: DataFrame, spec: TableSpec, stored: DataFrame | None = No
 
 
 def accepted_rows(judged: DataFrame) -> DataFrame:
+    """The lines, headers aside, that have no ``reason`` against them."""
     return judged.where(f"{IS_RECORD} AND reason IS NULL")
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The lines, headers aside, that have a ``reason``, as they stood in their file."""
     return judged.where(f"{IS_RECORD} AND reason IS NOT NULL").select(*REJECT_COLUMNS)
 
 

@@ -24,6 +24,8 @@ ALERT_ABOVE_PCT = 20
 VOLUME_KEY = ("entry_day", "emp_no")
 
 _FEED = "salary_changes_feed"
+# Every batch reads the earlier alerts, so their small appends are merged once there are this many.
+_MERGE_ALERTS_AFTER = 100
 
 
 def start_change_upsert(changes: DataFrame, winners: KeyedTable, interval: str | None = None) -> StreamingQuery:
@@ -47,6 +49,7 @@ def start_change_volume(changes: DataFrame, volumes: KeyedTable, interval: str |
 
 
 def daily_volume(volumes: KeyedTable) -> DataFrame:
+    """Each day's changes, deletions, backdated changes and distinct people so far."""
     sums = (F.sum(name).alias(name) for name in ("changes", "deletions", "backdated"))
     return volumes.read().groupBy("entry_day").agg(*sums, F.count("*").alias("people"))
 
@@ -76,6 +79,8 @@ def start_pay_alerts(
             .where(F.expr("100 * abs(bigint(salary) - baseline)") > F.expr("abs(bigint(baseline))") * above_pct)
             .select(*rates.columns, "baseline", pct_change("salary", base="baseline").alias("pct_change"))
         )
+        if len(alerts.paths()) >= _MERGE_ALERTS_AFTER:
+            alerts.replace(alerts.read())
         alerts.append(raised.join(alerts.read(), "change_id", "left_anti") if alerts.exists() else raised, batch_id)
 
     new_rates = changes.where("NOT is_delete AND salary IS NOT NULL")

@@ -14,6 +14,8 @@ from crewledger.sources.store import Table
 
 REPLAY_BATCHES = 3
 
+# The fewest files per batch, so that even a small replay's batches are of equal size and are read in parallel.
+_FILES_PER_BATCH = 4
 _ROWS_PER_STATE_PARTITION = 1_000_000
 
 
@@ -53,7 +55,7 @@ def replay(
     """
     spark, row_count = rows.sparkSession, rows.count()
     if not feed.exists():
-        feed.replace(rows, maxRecordsPerFile=math.ceil(row_count / batches))
+        feed.replace(rows, maxRecordsPerFile=math.ceil(row_count / (batches * _FILES_PER_BATCH)))
     files_per_batch = replay_batch_size(len(feed.read().inputFiles()), batches)
     stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(feed.paths()[0])
     # A query keeps the settings that it was started under.

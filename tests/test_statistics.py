@@ -114,11 +114,17 @@ def test_clipping_repeats_until_nothing_is_removed(spark):
     amounts = {
         "on the limit": [100] * 17 + [99, 101],
         "one by one": [100] * 30 + [10**power for power in range(3, 10)],
+        "dwarfed": [50_000, 50_001] * 6 + [INT_MAX],
         None: [5, None],
     }
     assert_same_rows(
         sigma_clip(frame(spark, as_rows(amounts), SCHEMA), "amount", ["team"]),
-        [("on the limit", 19, 0, 0, 100, 1 / 3), ("one by one", 30, 7, 7, 100, 0), (None, 1, 0, 0, 5, None)],
+        [
+            ("on the limit", 19, 0, 0, 100, 1 / 3),
+            ("one by one", 30, 7, 7, 100, 0),
+            ("dwarfed", 12, 1, 1, 50_000.5, (3 / 11) ** 0.5),
+            (None, 1, 0, 0, 5, None),
+        ],
     )
 
 

@@ -61,6 +61,12 @@ def test_compaction_changes_no_row(spark, tmp_path):
         assert len(keyed.table.paths()) <= 2
 
 
+def test_merging_stored_alerts_loses_and_doubles_none(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr("crewledger.streaming.change_feed._MERGE_ALERTS_AFTER", 2)
+    assert_matches_sql(JOBS["stream_pay_change_alerts"](spark, awkward, tmp_path), awkward, "pay_change_alerts")
+    assert len(Store(spark, tmp_path)["stream_pay_change_alerts"].paths()) == 2
+
+
 def test_ingest_picks_up_only_new_files(spark, empty, tmp_path):
     exports = tmp_path / "exports"
     exports.mkdir()
