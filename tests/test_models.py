@@ -11,7 +11,7 @@ import pytest
 from crewledger import models
 from crewledger.jobs import JOBS, defining_sql
 from crewledger.sources.extracts import SCHEMAS
-from tests.datasets import small_company
+from tests.datasets import awkward_company, small_company
 from tests.support import assert_same_rows, data_folder, query, rows_of, write_extracts
 
 
@@ -43,21 +43,25 @@ def test_predictions_stay_in_range_on_odd_rows(spark, request, tables):
     assert_same_rows([row[:4] for row in scored], query(folder, "FROM salaries").fetchall())
 
 
-def test_gender_gap_equals_least_squares_on_the_rows(spark, sample):
+@pytest.mark.parametrize("seed", [None, 7, 9, 10], ids=lambda seed: f"awkward {seed}" if seed else "sample")
+def test_gender_gap_equals_least_squares_on_the_rows(spark, sample, tmp_path, seed):
+    folder = write_extracts(tmp_path, awkward_company(seed)) if seed else sample
     sql = f"""
         SELECT gender_group = 'F' AS female, 1 AS intercept, epoch(birth_date) / 1e8, epoch(hire_date) / 1e8,
             epoch(salary_from_date) / 1e8, dept_no, title, ln(salary) AS outcome
         FROM ({defining_sql("paid_people")})
         WHERE salary > 0 AND birth_date IS NOT NULL AND hire_date IS NOT NULL AND gender_group <> 'other'
     """
-    people = query(sample, sql).df()
+    people = query(folder, sql).df()
     outcome = people.pop("outcome")
     design = pd.get_dummies(people, columns=["dept_no", "title"], dummy_na=True).to_numpy(float)
     expected = []
     for model, columns in (("raw", design[:, :2]), ("adjusted", design)):
         coefficient = np.linalg.lstsq(columns, outcome, rcond=None)[0][0]
-        expected.append((model, len(people), coefficient, 100 * np.expm1(coefficient)))
-    assert_same_rows(models.adjusted_gender_gap(spark, sample), expected)
+        determined = np.linalg.matrix_rank(columns) > np.linalg.matrix_rank(columns[:, 1:])
+        gap = (coefficient, 100 * np.expm1(coefficient)) if determined else (None, None)
+        expected.append((model, len(people), *gap))
+    assert_same_rows(models.adjusted_gender_gap(spark, folder), expected)
 
 
 def test_gender_gap_is_undetermined_when_titles_give_the_gender_away(spark, tmp_path):
