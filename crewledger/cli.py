@@ -5,20 +5,22 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from crewledger.jobs import JOBS
 from crewledger.session import build_session
 
+DESCRIPTION = "Workforce analytics on Spark."
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="crewledger", description="Workforce analytics on Spark.")
+
+def build_parser(jobs: Mapping[str, Callable] = JOBS, description: str = DESCRIPTION) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="crewledger", description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+    for name, job in jobs.items():
+        details = inspect.getdoc(job)
+        summary = details.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=details)
         command.add_argument("source_dir", help="folder that holds the source tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print (default: 50)")
@@ -28,12 +30,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, description: str = DESCRIPTION
+) -> None:
+    options = vars(build_parser(jobs, description).parse_args(arguments))
     job, save, show, settings = (options.pop(name) for name in ("job", "save", "show", "conf"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = build_session(dict(setting.split("=", 1) for setting in settings))
-    result = JOBS[job](spark, **options)
+    result = jobs[job](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -32,10 +33,12 @@ class Folder:
         """Like ``names``, without the markers and checksums that Spark's readers skip."""
         return [name for name in self.names() if not name.startswith(("_", "."))]
 
-    def mark(self, name: str) -> OwnPath:
-        """Create an empty file in the folder; fails if it exists."""
+    def mark(self, name: str, content: bytes = b"") -> OwnPath:
+        """Create a small file in the folder; fails if it exists."""
         marker = OwnPath(self.spark, (self / name).path)
-        self._file_system.create(marker._hadoop_path, False).close()
+        with closing(self._file_system.create(marker._hadoop_path, False)) as stream:
+            if content:
+                stream.write(content)
         return marker
 
     def make_child(self, name: str) -> OwnPath:

@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.sources.folders import Folder
+from crewledger.sources.folders import Folder, OwnPath
 
 # This application's scratch folder within each shared folder it has used.
 _roots: dict[str, str] = {}
@@ -30,24 +30,53 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+def application_folder(spark: SparkSession) -> Folder:
+    """This application's own part of the shared folder, which is removed when the application ends."""
+    shared = shared_folder(spark)
+    if shared.path not in _roots:
+        root = shared.make_child(f"crewledger-scratch-{uuid4().hex}")
+        root.remove_at_exit()
+        _roots[shared.path] = root.path
+    return Folder(spark, _roots[shared.path])
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """An unused path whose contents last until the application, or the enclosing ``temporary_scratch``, ends."""
-    return (_temporary.get() or _root(spark)) / uuid4().hex
+    return (_temporary.get() or application_folder(spark)) / uuid4().hex
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Free what this thread stages within the block at its end. Nothing that reads it may outlive the block."""
-    folder = _root(spark).make_child(uuid4().hex)
-    outer = _temporary.set(folder)
+    folder = application_folder(spark).make_child(uuid4().hex)
     try:
-        yield
+        with _staging_in(folder):
+            yield
     finally:
-        _temporary.reset(outer)
         folder.remove()
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+class Passes:
+    """Scratch space for a loop in which each pass reads only the one before: ``with passes.next(): ...``.
+
+    When a pass ends, what the pass before it staged is freed. What the last one staged stays.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._parent = scratch_folder(spark)
+        self._last: OwnPath | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        folder = self._parent.make_child(uuid4().hex)
+        with _staging_in(folder):
+            yield
+        if self._last:
+            self._last.remove()
+        self._last = folder
+
+
+def stage(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now and read them back from Parquet.
 
     This cuts the lineage, saves later readers from computing them again, and lets Spark plan joins by their real
@@ -55,7 +84,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark).path
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -71,10 +100,10 @@ def freeze_partitions(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _root(spark: SparkSession) -> Folder:
-    shared = shared_folder(spark)
-    if shared.path not in _roots:
-        root = shared.make_child(f"crewledger-scratch-{uuid4().hex}")
-        root.remove_at_exit()
-        _roots[shared.path] = root.path
-    return Folder(spark, _roots[shared.path])
+@contextmanager
+def _staging_in(folder: Folder) -> Iterator[None]:
+    outer = _temporary.set(folder)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
