@@ -1,0 +1,50 @@
+"""Connected components of a graph whose nodes are integers."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crewledger.operators.joins import lookup_join
+from crewledger.sources.scratch import Passes, stage_and_count
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """Every ``node`` of links from a ``high`` node to a ``low`` one, with the least of its component as ``root``.
+
+    A node's parent is its least neighbour below it. Each pass hangs every node under its grandparent and hands its
+    other links to the two parents, which keeps components connected and about halves their depth. No pass adds
+    links, and the joins are salted, since a root gathers all nodes of its component.
+    """
+    passes = Passes(links.sparkSession)
+    with passes.next():
+        links, moved = stage_and_count(links.select("high", "low"))
+    while moved:
+        with passes.next():
+            parents, count = stage_and_count(links.groupBy("high").agg(F.min("low").alias("parent")))
+            known = lookup_join(links, parents, ["high"], at_most=count)
+            known = lookup_join(known, parents.toDF("low", "above"), ["low"], "left", at_most=count, skewed_like=links)
+            ends = F.expr("if(low = parent, high, parent)"), F.coalesce("above", "low")
+            changed = known.select(
+                F.greatest(*ends).alias("high"),
+                F.least(*ends).alias("low"),
+                F.expr("low != parent OR above IS NOT NULL AS moved"),
+            )
+            distinct = changed.where("high != low").groupBy("high", "low").agg(F.max("moved").alias("moved"))
+            links, moved = stage_and_count(distinct, "moved")
+    return links.select("high", "low").union(links.select("low").distinct().select("low", "low")).toDF("node", "root")
+
+
+def spanning_links(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Within a task, replace links by one from each node to the least that it reaches, as high and low ends."""
+    nodes, ends = np.unique(np.stack([one, other]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    linked = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[linked], nodes[root[linked]]
