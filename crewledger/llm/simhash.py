@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from crewledger.llm.components import component_roots, spanning_links
 from crewledger.llm.corpus import document_key, id_and_text, keyed_rows
 from crewledger.llm.gray_index import GrayIndex
 from crewledger.llm.tasks import map_batches, per_text
 from crewledger.llm.text_arrays import changes, flatten
+from crewledger.operators.components import component_roots, spanning_links
 from crewledger.operators.joins import lookup_join
 from crewledger.sources.scratch import stage, stage_and_count
 

@@ -1,14 +1,11 @@
-"""Running this package's Python in Spark tasks: shipping it, feeding it texts, and writing files from it."""
+"""Running this package's Python in Spark tasks: feeding it texts, and writing files from it."""
 
 from __future__ import annotations
 
-import io
 import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from pathlib import Path
 from uuid import uuid4
-from zipfile import ZipFile
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -18,27 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from crewledger.llm.text_arrays import SLICE_BYTES, slices
+from crewledger.shipping import ship_package
 from crewledger.sources.folders import Folder
-from crewledger.sources.scratch import application_folder, scratch_folder
+from crewledger.sources.scratch import scratch_folder
 
 # Takes a slice of texts, and gives one column per field of the result, each with a value per text.
 TextFunction = Callable[[pa.Array], Iterable]
 
-_supplied_applications: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on every executor, also on those that join later. Done once per application."""
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
-    package, archive = Path(__file__).resolve().parents[1], io.BytesIO()
-    with ZipFile(archive, "w") as zipped:
-        for module in sorted(package.rglob("*.py")):
-            zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    context.addPyFile(application_folder(spark).mark(f"code-{uuid4().hex}.zip", archive.getvalue()).absolute())
-    _supplied_applications.add(context.applicationId)
-
 
 def per_text(spark: SparkSession, function: TextFunction, fields: str, slice_bytes: int = SLICE_BYTES) -> Column:
     """A struct of ``fields`` computed from the column ``text``, a bounded slice of whole texts at a time."""

@@ -76,11 +76,15 @@ class CachingEncoder:
     """Encodes through a bounded cache of short pre-tokens. A full cache drops the least used quarter."""
 
     def __init__(self, library: _TokenizersLibrary | _SentencePieceLibrary, capacity: int = CACHE_ENTRIES):
-        self._library, self._capacity = library, capacity
+        self._library, self.capacity = library, capacity
         self._keys = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
         self._uses = np.zeros(0, np.int32)
 
+    @property
+    def cached(self) -> int:
+        return len(self._keys)
+
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All pre-tokens of the texts, and the offset of each text among them. A null text has none."""
         data, offsets = flatten(texts)
@@ -127,8 +131,8 @@ class CachingEncoder:
         self._keys = pa.concat_arrays([keys.take(short), self._keys])
         self._ids = pa.concat_arrays([ids.take(short), self._ids])
         self._uses = np.concatenate([np.zeros(len(short), np.int32), self._uses])
-        if len(self._keys) > self._capacity:
-            kept = np.sort(np.argsort(-self._uses, kind="stable")[: self._capacity * 3 // 4])
+        if self.cached > self.capacity:
+            kept = np.sort(np.argsort(-self._uses, kind="stable")[: self.capacity * 3 // 4])
             self._keys, self._ids, self._uses = self._keys.take(kept), self._ids.take(kept), self._uses[kept]
 
 
