@@ -18,16 +18,19 @@ _PEER_TRAITS = ("pay_year", "title", "dept_no", "service_decade")
 _PRIOR_ROWS = 5
 # Distances are in logarithms. However uniform the pay, one of under 2% is nothing unusual.
 _SMALLEST_USUAL_DISTANCE = 0.02
+# So many salaries before and after a row are its neighbours. Their median withstands a mistake that lasts three periods.
+_NEIGHBOURS = 5
 
 
 def pay_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every salary row by how far it is from the employee's own history and from their peers' pay.
 
-    ``own_score`` is the distance to the closest of the employee's two previous and two next salaries, so a
-    mistake does not make its neighbours look wrong; it is null without any. ``peer_score`` is the distance to
-    ``peer_salary``, the typical pay for that year, title, department and length of service. Both are multiples of
-    the usual such distance. ``anomaly_score`` is their geometric mean, which is high only where both are: about 1
-    for an ordinary row, and 20 or more for a slipped digit. Missing, zero and negative amounts score highest.
+    ``own_score`` is the distance to the median of the employee's five previous and five next salaries, so a mistake
+    neither makes its neighbours look wrong nor vouches for its own repetition; it is null without any.
+    ``peer_score`` is the distance to ``peer_salary``, the typical pay for that year, title, department and length of
+    service. Both are multiples of the usual such distance. ``anomaly_score`` is their mean, so that neither can cancel
+    the other: about 1 for an ordinary row, and 20 or more for a slipped digit. Missing, zero and negative amounts
+    score highest.
     """
     tables = Extracts(spark, source_dir)
     rows = tables["salaries"].withColumn("day", F.coalesce("from_date", F.lit(OPEN_END)))
@@ -50,12 +53,12 @@ def pay_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
             (own_distance / usual_own).alias("own_score"),
             (peer_distance / usual_peer).alias("peer_score"),
         )
-        .withColumn("anomaly_score", F.expr("coalesce(sqrt(own_score * peer_score), peer_score, own_score, 0D)"))
+        .withColumn("anomaly_score", F.expr("coalesce((own_score + peer_score) / 2, peer_score, own_score, 0D)"))
     )
 
 
 def _pay_days(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Per employee and day on which a salary starts: its ``level`` in logarithms, its neighbours and the peer traits.
+    """Per employee and day on which a salary starts: its ``level`` in logarithms, its neighbours' and the peer traits.
 
     The three histories are laid on one timeline, along which the last title and department are carried forward.
     """
@@ -67,18 +70,19 @@ def _pay_days(rows: DataFrame, tables: Tables) -> DataFrame:
         ]
     )
     timeline = Window.partitionBy("emp_no").orderBy("day")
+    sides = timeline.rowsBetween(-_NEIGHBOURS, -1), timeline.rowsBetween(1, _NEIGHBOURS)
     return (
         events.groupBy("emp_no", "day")
         .agg(F.avg("level").alias("level"), *(F.min(name).alias(name) for name in ("is_pay_day", "title", "dept_no")))
         .withColumns({name: F.last(name, ignorenulls=True).over(timeline) for name in ("title", "dept_no")})
         .where("is_pay_day")
-        .withColumn("neighbours", F.array(*(F.lag("level", back).over(timeline) for back in (2, 1, -1, -2))))
+        .withColumn("neighbours", F.sort_array(F.concat(*(F.collect_list("level").over(side) for side in sides))))
         .join(tables["employees"], "emp_no", "left")
         .selectExpr(
             "emp_no",
             "day",
             "level",
-            "neighbours",
+            "(get(neighbours, (size(neighbours) - 1) >> 1) + get(neighbours, size(neighbours) >> 1)) / 2 AS own_level",
             "year(day) AS pay_year",
             "coalesce(title, '') AS title",
             "coalesce(dept_no, '') AS dept_no",
@@ -99,5 +103,5 @@ def _peer_circles(pay_days: DataFrame) -> DataFrame:
 
 
 def _distances(level: Column) -> tuple[Column, Column]:
-    """How far ``level`` is from the closest neighbour, and from the peers."""
-    return F.least(*(F.abs(level - F.col("neighbours")[at]) for at in range(4))), F.abs(level - F.col("peer_level"))
+    """How far ``level`` is from the neighbours, and from the peers."""
+    return F.abs(level - F.col("own_level")), F.abs(level - F.col("peer_level"))

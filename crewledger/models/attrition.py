@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.text import folded
+from crewledger.models.additive import AdditiveModel
 from crewledger.models.expected_salary import fit_pay_model
-from crewledger.models.features import Encoder
 from crewledger.operators.latest import group_max
 from crewledger.plans.timeline.as_of import states_on
 from crewledger.sources.extracts import Extracts
@@ -18,9 +17,11 @@ from crewledger.sources.scratch import stage
 
 HORIZON_MONTHS = 24
 
-# The ridge penalty, in rows: a category needs about this many people to get half of its own effect.
-_PRIOR_ROWS = 150
+# The ridge penalty. It expects a level to change the odds of leaving by about a tenth.
+_PENALTY = 100
 
+# The risk need not follow age in a straight line, so each five years of later working life get a slope of their own.
+_AGE_BANDS = {f"years_past_{start}": start for start in range(50, 70, 5)}
 _EXPERIENCE = ("age", "log_service")
 _POST = ("dept_no", "grade", "trade")
 
@@ -48,13 +49,9 @@ def attrition_risk_model(
         expect_pay(cohort).withColumn("pay_premium", F.expr("log_pay - expected_log_pay"))
         for cohort in (training, scored)
     )
-    encoder = Encoder.fit(training, (*_EXPERIENCE, "retirement_years", "pay_premium"), _POST)
-    # Reweighted least squares needs about five passes over the rows, where a gradient method needs dozens.
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=_PRIOR_ROWS / count, tol=1e-3, predictionCol="risk"
-    )
-    model = regression.fit(stage(encoder.transform(training).selectExpr("features", "double(has_left) AS label")))
-    return model.transform(encoder.transform(scored)).select("emp_no", "has_left", "risk")
+    numbers = (*_EXPERIENCE, *_AGE_BANDS, "pay_premium")
+    model = AdditiveModel.fit(training, "has_left", numbers, _POST, _PENALTY, logistic=True)
+    return model.predict(scored, "risk").select("emp_no", "has_left", "risk")
 
 
 def _cohort(states: DataFrame, prefix: str, day: date) -> DataFrame:
@@ -71,8 +68,7 @@ def _cohort(states: DataFrame, prefix: str, day: date) -> DataFrame:
         F.substring_index(title, " ", 1).alias("grade"),
         F.substring_index(title, " ", -1).alias("trade"),
         age.alias("age"),
-        # The risk falls with age and then climbs from 58 to 65, which one slope cannot express.
-        F.least(F.greatest(age - 58, F.lit(0)), F.lit(7)).alias("retirement_years"),
+        *(F.least(F.greatest(age - start, F.lit(0)), F.lit(5)).alias(name) for name, start in _AGE_BANDS.items()),
         F.log1p(F.abs(service)).alias("log_service"),
         (log_pay - pay_level).alias("log_pay"),
     )

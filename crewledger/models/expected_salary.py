@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.text import folded
-from crewledger.models.features import Encoder
+from crewledger.models.additive import AdditiveModel
 from crewledger.plans.records.latest import latest_salary_candidates
 from crewledger.plans.records.snapshot import with_latest
 from crewledger.sources.extracts import Extracts
@@ -37,11 +36,9 @@ def fit_pay_model(
     count, lowest, highest = training.agg(F.count("*"), F.min("log_pay"), F.max("log_pay")).first()
     if lowest == highest:
         return lambda rows: rows.withColumn("expected_log_pay", F.lit(lowest or 0.0))
-    encoder = Encoder.fit(training, numbers, categories)
-    ridge = LinearRegression(labelCol="log_pay", solver="normal", regParam=_PRIOR_ROWS / count, standardization=False)
-    model = ridge.fit(encoder.transform(training))
-    in_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)).alias("expected_log_pay")
-    return lambda rows: model.transform(encoder.transform(rows)).select(*rows.columns, in_range)
+    model = AdditiveModel.fit(training, "log_pay", numbers, categories, _PRIOR_ROWS)
+    in_range = F.least(F.greatest("expected_log_pay", F.lit(lowest)), F.lit(highest))
+    return lambda rows: model.predict(rows, "expected_log_pay").withColumn("expected_log_pay", in_range)
 
 
 def expected_salary_model(spark: SparkSession, source_dir: str, held_out_days: int = 6) -> DataFrame:

@@ -1,19 +1,13 @@
-"""Feature vectors for linear models, from columns that may be missing, mistyped or never seen before."""
+"""Standard scores of numeric columns that may be missing or constant."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most frequent categories get an indicator each; rarer ones share the intercept. This bounds the model's size.
-_MAX_INDICATORS = 2000
-# A number further than this from its mean, in deviations, is more likely a slip than a fact, and is pulled in.
-_MAX_SCORE = 6.0
-
 
 @dataclass(frozen=True)
 class Scale:
@@ -33,33 +27,3 @@ def measure_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """Each column's scale, from one pass; zeros where it is undefined."""
     moments = rows.agg(*(F.struct(F.avg(name), F.stddev_samp(name)) for name in columns)).first()
     return {name: Scale(mean or 0.0, stddev or 0.0) for name, (mean, stddev) in zip(columns, moments)}
-
-
-@dataclass(frozen=True)
-class Encoder:
-    """Standard scores of numbers and indicators of categories, as learnt from the training rows alone."""
-
-    scales: dict[str, Scale]
-    categories: Sequence[str]
-    indicators: CountVectorizerModel
-
-    @classmethod
-    def fit(cls, training: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> Encoder:
-        vocabulary = CountVectorizer(inputCol="_levels", outputCol="_indicators", vocabSize=_MAX_INDICATORS)
-        indicators = vocabulary.fit(training.select(_levels(categories).alias("_levels")))
-        return cls(measure_scales(training, numbers), categories, indicators)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """The rows with a ``features`` vector added."""
-        scores = {
-            f"_score_{name}": F.least(F.greatest(scale.score(name), F.lit(-_MAX_SCORE)), F.lit(_MAX_SCORE))
-            for name, scale in self.scales.items()
-        }
-        encoded = self.indicators.transform(rows.withColumns({**scores, "_levels": _levels(self.categories)}))
-        assembler = VectorAssembler(inputCols=[*scores, "_indicators"], outputCol="features")
-        return assembler.transform(encoded).select(*rows.columns, "features")
-
-
-def _levels(categories: Sequence[str]) -> Column:
-    """Each category as ``name=value``, or just ``name`` where it is missing."""
-    return F.array(*(F.concat_ws("=", F.lit(name), name) for name in categories))

@@ -13,8 +13,8 @@ from crewledger.plans.records.latest import last_ending_rows
 from crewledger.sources.extracts import LAST_YEAR, Extracts, Tables
 from crewledger.sources.scratch import stage
 
-# How much of a department's trend is its own; the rest is the whole company's, which is far less noisy.
-_OWN_TREND_SHARE = 0.5
+# How much of a department's trend may be its own; the rest is the whole company's, which is far less noisy.
+_OWN_TREND_SHARES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
 def monthly_payroll(tables: Tables, months: Calendar) -> DataFrame:
@@ -25,31 +25,38 @@ def monthly_payroll(tables: Tables, months: Calendar) -> DataFrame:
     return totals_in_force(stack([rates, members.select("dept_no")]), ["dept_no"], F.col("salary"), months)
 
 
-def payroll_forecast(spark: SparkSession, source_dir: str, year: int = LAST_YEAR, trend_years: int = 3) -> DataFrame:
+def payroll_forecast(
+    spark: SparkSession, source_dir: str, year: int = LAST_YEAR, trend_years: int = 3, backtest_years: int = 3
+) -> DataFrame:
     """Forecast each department's payroll for every month of ``year`` from the years before, beside the true payroll.
 
     The forecast starts from the payroll of the December before and adds the mean monthly change of the last
-    ``trend_years``: partly the department's own, and partly its share of the company's.
+    ``trend_years``: partly the department's own, and partly its share of the company's. The mixture is the one
+    that would have forecast the ``backtest_years`` before ``year`` best.
     """
-    months = Calendar(year - trend_years, year)
-    known = months.size - 12
-    department, month = Window.partitionBy("dept_no"), Window.partitionBy("tick")
+    months = Calendar(year - backtest_years - trend_years, year)
+    payrolls = stage(monthly_payroll(Extracts(spark, source_dir), months))
+    trials = _trial_forecasts(payrolls, 12 * trend_years)
+    is_past = F.col("tick") < months.size - 12
+    errors = trials.where(is_past).groupBy("own_share").agg(F.expr("rint(sum(abs(forecast - total))) AS error"))
+    best = errors.orderBy("error", "own_share").first()
+    return trials.where(~is_past & (F.col("own_share") == (best.own_share if best else 0.0))).select(
+        "dept_no", months.day("tick").alias("month_start"), F.col("total").alias("payroll"), "forecast"
+    )
+
+
+def _trial_forecasts(payrolls: DataFrame, trend_months: int) -> DataFrame:
+    """Each month's ``forecast`` as of the December before, for each ``own_share`` of the trend."""
+    history, month = Window.partitionBy("dept_no").orderBy("tick"), Window.partitionBy("tick")
+    as_of_month = {"level": F.col("total"), "own_trend": F.avg("change").over(history.rowsBetween(2 - trend_months, 0))}
     company_rate = F.try_divide(F.sum("own_trend").over(month), F.sum(F.abs("level")).over(month))
-    shared_trend = F.abs("level") * F.coalesce(company_rate, F.lit(0.0))
-    trend = _OWN_TREND_SHARE * F.col("own_trend") + (1 - _OWN_TREND_SHARE) * shared_trend
+    trend = F.expr("own_share * own_trend + (1 - own_share) * shared_trend")
     return (
-        monthly_payroll(Extracts(spark, source_dir), months)
-        .withColumns(
-            {
-                "level": F.expr(f"max(if(tick = {known - 1}, total, NULL))").over(department),
-                "own_trend": F.expr(f"avg(if(tick BETWEEN 1 AND {known - 1}, change, NULL))").over(department),
-            }
-        )
-        .where(F.col("tick") >= known)
-        .select(
-            "dept_no",
-            months.day("tick").alias("month_start"),
-            F.col("total").alias("payroll"),
-            (F.col("level") + (F.col("tick") - known + 1) * trend).alias("forecast"),
-        )
+        payrolls.withColumns({name: F.when(F.col("tick") % 12 == 11, value) for name, value in as_of_month.items()})
+        .withColumns({name: F.lag(name, 1).over(history) for name in as_of_month})
+        .withColumns({name: F.last(name, ignorenulls=True).over(history) for name in as_of_month})
+        .where(F.col("tick") >= trend_months)
+        .withColumn("shared_trend", F.abs("level") * F.coalesce(company_rate, F.lit(0.0)))
+        .withColumn("own_share", F.explode(F.lit(list(_OWN_TREND_SHARES))))
+        .withColumn("forecast", F.col("level") + (F.col("tick") % 12 + 1) * trend)
     )

@@ -1,41 +1,31 @@
 """The gender pay gap, raw and adjusted, by exact least squares.
 
 Least squares needs only sums of products. Spark reduces the employees to the count, means and covariances of each
-combination of department and title in one pass, and both regressions are solved from those cells.
+combination of department and title. The factor with more levels is removed there, by centring within its levels. Only
+the normal equations of the variables and of the other factor's indicators are collected.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.text import is_gender
 from crewledger.plans.records.snapshot import with_latest
 from crewledger.sources.extracts import Extracts
-
-MAX_CELLS = 1_000_000
+from crewledger.sources.scratch import stage, temporary_scratch
 
 # The controls, then the variable of interest, then the outcome.
 _VARIABLES = ("born", "hired", "paid_from", "female", "log_salary")
+_PAIRS = list(product(_VARIABLES, repeat=2))
+_FACTORS = ("dept_no", "title")
 # A variable counts as explained by those before it once less than this share of its variation is left.
 _TOLERANCE = 1e-10
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """Per cell its size, the variables' means and the two factors' level numbers; and the scatter within all cells."""
-
-    sizes: np.ndarray
-    means: np.ndarray
-    factors: list[np.ndarray]
-    within: np.ndarray
-
-
 def adjusted_gender_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the gender pay gap before and after allowing for department, title, age, service and date.
 
@@ -47,86 +37,84 @@ def adjusted_gender_gap(spark: SparkSession, source_dir: str) -> DataFrame:
         .where("salary > 0 AND birth_date IS NOT NULL AND hire_date IS NOT NULL")
         .where(is_gender("F") | is_gender("M"))
         .select(
-            "dept_no",
-            "title",
+            *_FACTORS,
             *(F.unix_date(name) for name in ("birth_date", "hire_date", "salary_from_date")),
             is_gender("F").cast("int"),
             F.log("salary"),
         )
-        .toDF("dept_no", "title", *_VARIABLES)
+        .toDF(*_FACTORS, *_VARIABLES)
     )
-    cells = _collect_cells(people)
-    estimates = {"headcount": 0, "raw": None, "adjusted": None}
-    if cells:
-        estimates = {"headcount": int(cells.sizes.sum()), "raw": _raw_gap(cells), "adjusted": _adjusted_gap(cells)}
+    with temporary_scratch(spark):
+        cells = stage(_cells(people))
+        headcount, raw, *levels = _totals(cells)
+        kept, absorbed = (factor for _, factor in sorted(zip(levels, _FACTORS)))
+        adjusted = _last_coefficient(_normal_equations(cells, kept, absorbed)) if headcount else None
     return spark.sql(
         "SELECT model, bigint(:headcount) AS headcount, female_coefficient, 100 * expm1(female_coefficient) AS gap_pct "
         "FROM VALUES ('raw', double(:raw)), ('adjusted', double(:adjusted)) AS models(model, female_coefficient)",
-        estimates,
+        {"headcount": headcount or 0, "raw": raw, "adjusted": adjusted},
     )
 
 
-def _collect_cells(people: DataFrame) -> _Cells | None:
-    means = [F.avg(name) for name in _VARIABLES]
-    covariances = [F.covar_pop(*sorted(pair)) for pair in product(_VARIABLES, repeat=2)]
-    cells = (
-        people.groupBy("dept_no", "title")
-        .agg(F.count("*").alias("people"), F.array(*means).alias("means"), F.array(*covariances).alias("spread"))
-        .limit(MAX_CELLS + 1)
-        .toArrow()
-        .to_pandas()
+def _cells(people: DataFrame) -> DataFrame:
+    """Per department and title: the number of ``people``, the variables' means, and their covariances as ``spread``."""
+    return people.groupBy(*_FACTORS).agg(
+        F.count("*").alias("people"),
+        F.sum("female").alias("women"),
+        F.sum(F.expr("female * log_salary")).alias("womens_total"),
+        *(F.avg(name).alias(name) for name in _VARIABLES),
+        F.array(*(F.covar_pop(*sorted(pair)) for pair in _PAIRS)).alias("spread"),
     )
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"more than {MAX_CELLS:,} combinations of department and title; tidy the titles first")
-    if cells.empty:
-        return None
-    sizes = cells["people"].to_numpy(float)
-    return _Cells(
-        sizes=sizes,
-        means=np.stack(cells["means"]),
-        factors=[pd.factorize(cells[name], use_na_sentinel=False)[0] for name in ("dept_no", "title")],
-        within=(sizes @ np.stack(cells["spread"])).reshape(len(_VARIABLES), -1),
-    )
-
-
-def _raw_gap(cells: _Cells) -> float | None:
-    scatter = _total_scatter(cells)[-2:, -2:]
-    return _last_coefficient(scatter, np.diag(scatter))
 
 
-def _adjusted_gap(cells: _Cells) -> float | None:
-    """The factor with more levels is removed by centring within its levels, and only the other gets indicators."""
-    kept, absorbed = sorted(cells.factors, key=np.max)
-    centred, scatter = _centre_within(cells, absorbed)
-    table = np.zeros((absorbed.max() + 1, kept.max() + 1))
-    table[absorbed, kept] = cells.sizes
-    indicators = np.diag(table.sum(axis=0)) - table.T @ (table / table.sum(axis=1, keepdims=True))
-    cross = _sums_by_level(centred, cells.sizes, kept)
-    normal_equations = np.block([[indicators, cross], [cross.T, scatter]])
-    return _last_coefficient(normal_equations, np.concatenate([table.sum(axis=0), np.diag(_total_scatter(cells))]))
+def _totals(cells: DataFrame) -> tuple:
+    """The headcount, the raw gap between the two genders' means, and about how many levels each factor has."""
+    women = "try_divide(sum(womens_total), sum(women))"
+    men = "try_divide(sum(people * log_salary - womens_total), sum(people - women))"
+    levels = (f"approx_count_distinct({factor}, 0.1)" for factor in _FACTORS)
+    return cells.selectExpr("sum(people)", f"{women} - {men}", *levels).first()
 
 
-def _total_scatter(cells: _Cells) -> np.ndarray:
-    return _centre_within(cells, np.zeros(len(cells.sizes), int))[1]
+def _normal_equations(cells: DataFrame, kept: str, absorbed: str) -> np.ndarray:
+    """Sums of products of ``kept``'s indicators and the variables, all centred within the levels of ``absorbed``.
 
-
-def _centre_within(cells: _Cells, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cell means less their level's mean, and the sums of products of all rows about those level means."""
-    level_means = _sums_by_level(cells.means, cells.sizes, levels) / np.bincount(levels, cells.sizes)[:, None]
-    centred = cells.means - level_means[levels]
-    return centred, cells.within + centred.T @ (centred * cells.sizes[:, None])
-
-
-def _sums_by_level(values: np.ndarray, weights: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.bincount(levels, column * weights) for column in values.T])
+    A level of ``absorbed`` has at most one cell for each level of the smaller factor, which bounds its window.
+    """
+    within = Window.partitionBy(absorbed)
+    total = F.sum("people").over(within)
+    mate = F.struct(F.xxhash64(kept).alias("other"), F.col("people").alias("others"))
+    centred = cells.select(
+        F.xxhash64(kept).alias("level"),
+        "people",
+        "spread",
+        *((F.col(name) - F.sum(F.col(name) * F.col("people")).over(within) / total).alias(name) for name in _VARIABLES),
+        total.alias("total"),
+        F.collect_list(mate).over(within).alias("mates"),
+    )
+    scatter = (f"people * (spread[{at}] + {one} * {other})" for at, (one, other) in enumerate(_PAIRS))
+    once_per_cell = [*(f"people * {name}" for name in _VARIABLES), *scatter]
+    sums = (
+        centred.select("*", F.inline("mates"))
+        .groupBy("level", "other")
+        .agg(
+            F.expr("sum(people * (int(level = other) - others / total))"),
+            *(F.expr(f"sum(if(level = other, {term}, 0))") for term in once_per_cell),
+        )
+    )
+    level, other, indicators, *values = (column.to_numpy() for column in sums.toArrow().columns)
+    levels, values, size = np.unique(level), np.column_stack(values)[level == other], len(_VARIABLES)
+    products = np.zeros((len(levels), len(levels)))
+    products[np.searchsorted(levels, level), np.searchsorted(levels, other)] = indicators
+    cross = values[np.argsort(level[level == other]), :size]
+    return np.block([[products, cross], [cross.T, values[:, size:].sum(axis=0).reshape(size, size)]])
 
 
-def _last_coefficient(products: np.ndarray, variation: np.ndarray) -> float | None:
+def _last_coefficient(products: np.ndarray) -> float | None:
     """The coefficient of the last variable but one on the last, once all earlier ones are eliminated.
 
     Controls that repeat earlier ones are skipped; if the variable itself does, it has no coefficient.
     """
-    negligible = _TOLERANCE * np.maximum(variation, 1.0)
+    negligible = _TOLERANCE * np.maximum(np.diag(products), 1.0)
     for control in range(len(products) - 2):
         pivot, column, products = products[0, 0], products[1:, 0], products[1:, 1:]
         if pivot > negligible[control]:

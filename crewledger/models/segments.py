@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import DAYS_PER_YEAR, days_between
@@ -14,11 +16,13 @@ from crewledger.sources.extracts import Extracts
 from crewledger.sources.scratch import stage
 
 _TRAITS = ("age_years", "service_years", "log_salary")
-_SEEDS = (1, 2, 3)
 
 
 def workforce_segments(spark: SparkSession, source_dir: str, segments: int = 6) -> DataFrame:
-    """Group employees by k-means on the standard scores of age at hire, service and the logarithm of their pay."""
+    """Group employees by k-means on the standard scores of age at hire, service and the logarithm of their pay.
+
+    A segment stays empty only if there are fewer distinct points than segments.
+    """
     people = stage(
         with_latest(Extracts(spark, source_dir), "salaries")
         .where("salary > 0 AND birth_date IS NOT NULL AND hire_date IS NOT NULL")
@@ -34,9 +38,25 @@ def workforce_segments(spark: SparkSession, source_dir: str, segments: int = 6)
     if not scores:
         return people.withColumn("segment", F.lit(0))
     points = people.withColumn("features", array_to_vector(F.array(*scores)))
-    # An unlucky start can leave a segment empty; another seed then gets a try.
-    for seed in _SEEDS:
-        model = KMeans(k=segments, seed=seed, tol=0.02, predictionCol="segment").fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(points).drop("features")
+    model = KMeans(k=segments, seed=1, tol=0.02, predictionCol="segment").fit(points)
+    assigned, sizes = model.transform(points).drop("features"), dict(enumerate(model.summary.clusterSizes))
+    for segment in range(segments):
+        if not sizes.get(segment):
+            assigned = split_widest_segment(assigned, scores, segment)
+    return assigned
+
+
+def split_widest_segment(people: DataFrame, scores: Sequence[Column], new_segment: int) -> DataFrame:
+    """Take the segment that scatters most along one score, and move those above its mean there to ``new_segment``."""
+    widest = (
+        people.select("segment", F.posexplode(F.array(*scores)).alias("axis", "score"))
+        .groupBy("segment", "axis")
+        .agg(F.expr("var_pop(score) * count(*) AS scatter"), F.avg("score").alias("mean"))
+        .where("scatter > 0")
+        .orderBy(F.desc("scatter"), "segment", "axis")
+        .first()
+    )
+    if widest is None:
+        return people
+    moves = (F.col("segment") == widest.segment) & (scores[widest.axis] > widest.mean)
+    return people.withColumn("segment", F.when(moves, new_segment).otherwise(F.col("segment")))

@@ -7,12 +7,14 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from crewledger import models
 from crewledger.jobs import JOBS, defining_sql
+from crewledger.models.segments import split_widest_segment
 from crewledger.sources.extracts import SCHEMAS
 from tests.datasets import awkward_company, small_company
-from tests.support import assert_same_rows, data_folder, query, rows_of, write_extracts
+from tests.support import assert_same_rows, data_folder, frame, query, rows_of, write_extracts
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +28,20 @@ def altered_copy(folder, target, **replacements):
     return write_extracts(target, tables)
 
 
+def company_with_titles(titles, people_per_title):
+    """People made up for the tests, whose pay is set by their title, give or take 3%."""
+    rng, period = np.random.default_rng(0), ("2010-01-01", "open")
+    people = range(titles * people_per_title)
+    amounts = np.exp(rng.normal(11, 0.5, titles)[np.array(people) % titles] + rng.normal(0, 0.03, len(people)))
+    draws = rng.integers(0, [28, 2, 9], (len(people), 3)).tolist()
+    return {
+        "employees": [(at, date(1970, 1, 1 + draws[at][0]), "A", "B", "FM"[draws[at][1]], period[0]) for at in people],
+        "dept_emp": [(at, f"d{draws[at][2]}", *period) for at in people],
+        "titles": [(at, f"Title {at % titles}", *period) for at in people],
+        "salaries": [(at, int(amounts[at]), *period) for at in people],
+    }
+
+
 @pytest.mark.parametrize("job", models.__all__)
 def test_models_cope_with_empty_tables(spark, empty, job):
     assert JOBS[job](spark, empty).count() == (2 if job == "adjusted_gender_gap" else 0)
@@ -167,3 +183,43 @@ def test_planted_slips_score_above_ordinary_rows(spark, sample, tmp_path):
     in_top_two_percent = positive.anomaly_score > positive.anomaly_score.quantile(0.98)
     assert planted.sum() > 300 and in_top_two_percent[planted].mean() > 0.9
     assert rows.anomaly_score[~(rows.salary > 0)].min() > positive.anomaly_score.quantile(0.98)
+
+
+@pytest.mark.parametrize("periods", [1, 2, 3])
+def test_a_slip_that_is_carried_forward_still_comes_first(spark, tmp_path, periods):
+    # The salaries and the slip are made up for the test.
+    rng, slipped = np.random.default_rng(periods), [(7, 2004 + later) for later in range(periods)]
+    salaries = [
+        (emp_no, int(pay * 1.03 ** (year - 2000)) * (10 if (emp_no, year) in slipped else 1), f"{year}-01-01", "open")
+        for emp_no, pay in enumerate(rng.normal(50_000, 5_000, 160))
+        for year in range(2000, 2010)
+    ]
+    scored = models.pay_anomaly_scores(spark, write_extracts(tmp_path, {"salaries": salaries}))
+    first = scored.orderBy(F.desc("anomaly_score")).limit(periods)
+    assert_same_rows(first.select("emp_no", F.year("from_date")), slipped)
+
+
+def test_expected_salary_learns_every_one_of_thousands_of_titles(spark, tmp_path):
+    people = models.expected_salary_model(spark, write_extracts(tmp_path, company_with_titles(6_000, 10))).toPandas()
+    training, held_out = people.query("not held_out"), people.query("held_out")
+    error = np.log(held_out.expected_salary / held_out.salary).abs().mean()
+    assert error < 0.2 * np.log(training.salary.median() / held_out.salary).abs().mean()
+
+
+def test_gender_gap_with_thousands_of_titles(spark, tmp_path):
+    tables = company_with_titles(3_000, 4)
+    people = pd.DataFrame(
+        (person[4] == "F", person[1].day, post[1], title[1], np.log(pay[1]))
+        for person, post, title, pay in zip(*tables.values())
+    ).set_axis(["female", "born", "dept_no", "title", "outcome"], axis=1)
+    titles, variables = people.pop("title"), pd.get_dummies(people).astype(float)
+    centred = variables - variables.groupby(titles).transform("mean")
+    outcome = centred.pop("outcome")
+    _, adjusted = models.adjusted_gender_gap(spark, write_extracts(tmp_path, tables)).collect()
+    assert adjusted.female_coefficient == pytest.approx(np.linalg.lstsq(centred, outcome)[0][0], rel=1e-8)
+
+
+def test_an_empty_segment_takes_half_of_the_widest(spark):
+    people = frame(spark, [(0, 1.0), (0, 2.0), (1, 10.0), (1, 30.0), (1, 30.0)], "segment int, pay double")
+    split = split_widest_segment(people, [F.col("pay")], 2)
+    assert_same_rows(split, [(0, 1.0), (0, 2.0), (1, 10.0), (2, 30.0), (2, 30.0)])
