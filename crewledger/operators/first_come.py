@@ -7,18 +7,23 @@ two it is not: a row that loses on one key blocks nobody on the other, so verdic
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.operators.components import component_roots
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.reshape import stack
 from crewledger.session import slice_rows
-from crewledger.sources.scratch import stage_and_count
+from crewledger.sources.scratch import Passes, stage_and_count
 
 Keys = Sequence[Sequence[str]]
 
+# A group is searched for its earliest rows in this many parts, so that no task has to sort all of a huge one.
+_SEARCH_PARTS = 64
+
 
 def refused_rows(rows: DataFrame, keys: Keys, order: Sequence[str]) -> DataFrame:
     """The rows that are not admitted: their ``order`` columns and ``taken_key``, the index of their first taken key.
@@ -37,10 +42,13 @@ def refused_rows(rows: DataFrame, keys: Keys, order: Sequence[str]) -> DataFrame
     return verdicts.select("_turn.*", taken_key.alias("taken_key")).where("taken_key IS NOT NULL")
 
 
+def _key_hashes(keys: Keys) -> Column:
+    return F.array(*(F.xxhash64(F.lit(index), *key) for index, key in enumerate(keys)))
+
+
 def _contested(claims: DataFrame, keys: Keys) -> tuple[DataFrame, int]:
     """The rows that share a key with another row, usually few. A hash collision only adds a row that then wins."""
-    hashes = F.array(*(F.xxhash64(F.lit(index), *key) for index, key in enumerate(keys)))
-    by_key = claims.withColumn("_key_hash", F.explode(hashes))
+    by_key = claims.withColumn("_key_hash", F.explode(_key_hashes(keys)))
     shared, count = stage_and_count(by_key.groupBy("_key_hash").count().where("count > 1").select("_key_hash"))
     return stage_and_count(lookup_join(by_key, shared, ["_key_hash"], "left_semi", count).drop("_key_hash").distinct())
 
@@ -48,24 +56,20 @@ def _contested(claims: DataFrame, keys: Keys) -> tuple[DataFrame, int]:
 def _admitted(undecided: DataFrame, count: int, keys: Keys) -> DataFrame:
     """Alternate between admitting rows that are certain and dropping the rows they block, until none is left.
 
-    A parallel pass settles hot keys and short chains at once, but only two links of a long chain. Whenever it
-    fails to halve the rest, a slice of the earliest rows is settled in order, as is the last slice.
+    The first pass settles hot keys and plain repeats. What remains falls into groups that share no key, and these are
+    settled side by side, each in order. Only a group larger than a slice needs further passes.
     """
-    limit = slice_rows(undecided.sparkSession)
-    admitted = [undecided.limit(0)]
-    stalled = False
+    admitted, passes = [undecided.limit(0)], Passes(undecided.sparkSession)
+    admit = _earliest_on_every_key
     while count:
-        in_order = stalled or count <= limit
-        certain = _admit_in_order(undecided, keys, limit) if in_order else _earliest_on_every_key(undecided, keys)
-        certain, certain_count = stage_and_count(certain)
+        certain, certain_count = stage_and_count(admit(undecided, keys))
         admitted.append(certain)
-        if count <= limit:
-            break
-        unblocked = undecided
-        for key in keys:
-            unblocked = lookup_join(unblocked, certain.select(*key), key, "left_anti", certain_count, undecided)
-        undecided, remaining = stage_and_count(unblocked)
-        stalled, count = not in_order and 2 * remaining > count, remaining
+        with passes.next():
+            unblocked = undecided
+            for key in keys:
+                unblocked = lookup_join(unblocked, certain.select(*key), key, "left_anti", certain_count, undecided)
+            undecided, count = stage_and_count(unblocked)
+        admit = _admit_in_order
     return stack(admitted)
 
 
@@ -75,19 +79,29 @@ def _earliest_on_every_key(undecided: DataFrame, keys: Keys) -> DataFrame:
     return firsts.groupBy("_row").count().where(f"count = {len(keys)}").select("_row.*")
 
 
-def _admit_in_order(undecided: DataFrame, keys: Keys, limit: int) -> DataFrame:
-    """Settle the ``limit`` earliest rows one by one. Later rows cannot change these verdicts."""
+def _admit_in_order(undecided: DataFrame, keys: Keys) -> DataFrame:
+    """Settle the earliest slice of each connected group of rows. Later rows cannot change these verdicts."""
 
     def admit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = set()
+        current, taken = None, set()
         for batch in batches:
+            columns = batch.drop_columns("_turn").to_pydict()
+            claims = zip(*(zip(repeat(index), *(columns[name] for name in key)) for index, key in enumerate(keys)))
             verdicts = []
-            for row in batch.drop_columns("_turn").to_pylist():
-                wanted = [(index, *(row[name] for name in key)) for index, key in enumerate(keys)]
+            for group, wanted in zip(columns["_group"], claims):
+                if group != current:
+                    current, taken = group, set()
                 verdicts.append(taken.isdisjoint(wanted))
                 if verdicts[-1]:
                     taken.update(wanted)
-            yield batch.filter(pa.array(verdicts, pa.bool_()))
-
-    earliest = undecided.orderBy("_turn").limit(limit).sortWithinPartitions("_turn")
-    return earliest.mapInArrow(admit, undecided.schema)
+            yield batch.drop_columns("_group").filter(pa.array(verdicts, pa.bool_()))
+
+    hashes = _key_hashes(keys)
+    groups = component_roots(undecided.select(hashes[0], F.explode(hashes))).toDF("_key_hash", "_group")
+    rows = undecided.withColumn("_key_hash", hashes[0])
+    rows = lookup_join(rows, groups, ["_key_hash"], "left", at_most=len(keys) * undecided.count())
+    for parts in (f"_group, pmod(hash(_turn), {_SEARCH_PARTS})", "_group"):
+        place = F.expr(f"row_number() OVER (PARTITION BY {parts} ORDER BY _turn)")
+        rows = rows.withColumn("_place", place).where(F.col("_place") <= slice_rows(undecided.sparkSession))
+    in_order = rows.select(*undecided.columns, "_group").sortWithinPartitions("_group", "_turn")
+    return in_order.mapInArrow(admit, undecided.schema)

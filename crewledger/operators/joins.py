@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import any_of
 from crewledger.operators.latest import one_row_per_key
 from crewledger.session import SHUFFLE_PARTITIONS, broadcast_rows, slice_rows
 from crewledger.sources.scratch import stage_and_count
@@ -62,8 +63,10 @@ def salted_join(
         return rows.join(lookup, on, how)
     heavy = F.broadcast(heavy.orderBy(F.desc("_slices"), *on).limit(_MAX_HEAVY_KEYS))
     slices = F.expr("coalesce(_slices, 1)")
+    # A key that holds a null matches nothing, so its rows may go to any slice.
+    row_slices = F.when(any_of(map(F.isnull, on)), _most_slices(rows)).otherwise(slices)
     # The partition number parts exact copies too. Unlike a random salt, it is the same when a lost task is redone.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices) + 1
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), row_slices) + 1
     dealt = rows.join(heavy, on, "left").withColumn("_salt", salt)
     repeated = lookup.join(heavy, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(1), slices)))
     return dealt.drop("_slices").join(repeated.drop("_slices"), [*on, "_salt"], how).drop("_salt")
@@ -96,6 +99,9 @@ def _slices_of_heavy_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     """
     spark = rows.sparkSession
     share = min(1.0, _PROBES_PER_SLICE / slice_rows(spark))
-    most_slices = 4 * int(spark.conf.get(SHUFFLE_PARTITIONS))
-    slices = F.expr(f"int(least(ceil(count(*) / {share * slice_rows(spark)}D), {most_slices})) AS _slices")
+    slices = F.expr(f"int(least(ceil(count(*) / {share * slice_rows(spark)}D), {_most_slices(rows)})) AS _slices")
     return rows.select(*on).sample(share, seed=0).groupBy(*on).agg(slices).where("_slices > 1")
+
+
+def _most_slices(rows: DataFrame) -> int:
+    return 4 * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))

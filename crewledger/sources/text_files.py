@@ -1,7 +1,8 @@
 """Text files as rows of ``file_name``, ``line_no`` and ``raw_line``, and back.
 
 A file in an export folder is either a plain file, which Spark reads in parallel splits, or a folder of parts
-named ``file=<name>/first_line=<n>/``, which lets a large file be written and delivered in parallel too.
+named ``file=<id>/first_line=<n>/``, which lets a large file be written and delivered in parallel too. The id stands for
+the name, and lines count on from the first, unless the folder's table ``_labels`` says otherwise.
 Lines end at a line feed only, so a carriage return stays part of its line.
 """
 
@@ -9,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,35 +23,39 @@ LINES_PER_PART = 500_000
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _SCAN_COLUMNS = ("value AS raw_line", "_metadata.file_path AS _path", "_metadata.file_block_start AS _split")
 _PART_PREFIX = "file="
-_PART_PATH = f"/{_PART_PREFIX}([^/]*)/first_line=(-?[0-9]+)/[^/]*$"
-# What Spark calls the partition folder of an empty name.
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_PART_PATH = f"^(.*)/{_PART_PREFIX}([^/]+)/first_line=(-?[0-9]+)/[^/]*$"
+# A row for the first line of each part, and for each later line whose number is not the ``_counted`` one.
+_LABELS = "_labels/rows"
+_LABEL_COLUMNS = "file string, first_line bigint, _counted bigint, file_name string, line_no bigint"
 
 
 def write_text_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write numbered lines into a new export folder, each file in parts of bounded size.
+    """Add numbered lines to an export folder, each file in parts of bounded size.
 
-    A text file cannot skip a line, so gaps in the numbers close up within a part; the order is always kept.
+    Any name and any gaps in the numbers are kept, through the labels. Those are written first, so that a stream never
+    finds a part without them.
     """
-    part = F.expr(f"floor((line_no - 1) / {int(lines_per_part)})")
+    part = Window.partitionBy("file_name", F.expr(f"floor((line_no - 1) / {int(lines_per_part)})")).orderBy("line_no")
+    placed = lines.withColumns({"file": F.md5("file_name"), "first_line": F.first("line_no").over(part)})
+    labels = placed.withColumn("_counted", F.col("first_line") + F.row_number().over(part) - 1)
+    labels = labels.where("line_no = first_line OR line_no <> _counted").drop("raw_line")
+    labels.write.mode("append").parquet(f"{folder}/{_LABELS}")
     (
-        lines.select(
-            F.url_encode("file_name").alias("file"),
-            F.min("line_no").over(Window.partitionBy("file_name", part)).alias("first_line"),
-            "line_no",
-            "raw_line",
-        )
-        .sortWithinPartitions("file", "first_line", "line_no")
-        .drop("line_no")
+        placed.sortWithinPartitions("file", "first_line", "line_no")
+        .select("file", "first_line", "raw_line")
         .write.partitionBy("file", "first_line")
         .option("maxRecordsPerFile", 0)
+        .mode("append")
         .text(folder)
     )
 
 
 def list_text_files(folder: Folder) -> dict[str, str]:
     """The path of each file of an export folder by its name, in order of name."""
-    return dict(sorted((_file_name(entry), (folder / entry).path) for entry in folder.data_names()))
+    labels = _labels(folder.spark, [folder.path]).select(F.concat(F.lit(_PART_PREFIX), "file"), "file_name")
+    names = {entry: entry.removeprefix(_PART_PREFIX) for entry in folder.data_names()}
+    names |= {entry: name for entry, name in labels.distinct().collect() if entry in names}
+    return dict(sorted((name, (folder / entry).path) for entry, name in names.items()))
 
 
 def scan_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -73,34 +77,43 @@ def number_lines(spark: SparkSession, scanned: DataFrame) -> DataFrame:
     """
     lines = stage(scanned.withColumn("_id", F.monotonically_increasing_id()), spark)
     path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
-    is_part = path.rlike(_PART_PATH)
-    part_of = F.replace(F.url_decode(F.url_decode(F.regexp_extract(path, _PART_PATH, 1))), F.lit(_EMPTY_NAME))
-    first_line = F.when(is_part, F.regexp_extract(path, _PART_PATH, 2).cast("bigint")).otherwise(1)
-    last_line = first_line - 1 + F.sum("_lines").over(Window.partitionBy("_path").orderBy("_split"))
-    splits, count = stage_and_count(
-        lines.groupBy("_path", "_split")
-        .agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
-        .select(
-            "_path",
-            "_split",
-            F.when(is_part, part_of).otherwise(F.substring_index(path, "/", -1)).alias("file_name"),
-            (last_line - F.col("_last_id")).alias("_shift"),
+    root, file, first_line = (F.nullif(F.regexp_extract(path, _PART_PATH, group), F.lit("")) for group in (1, 2, 3))
+    splits = lines.groupBy("_path", "_split").agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
+    splits = stage(
+        splits.withColumns(
+            {
+                "root": root,
+                "file": F.coalesce(file, F.substring_index(path, "/", -1)),
+                "first_line": F.coalesce(first_line.cast("bigint"), F.lit(1)),
+                "_shift": F.sum("_lines").over(Window.partitionBy("_path").orderBy("_split")) - 1 - F.col("_last_id"),
+            }
         )
     )
-    return (
-        lines.join(broadcast_if_small(splits, count), ["_path", "_split"])
-        .withColumn("line_no", F.expr("_id + _shift"))
-        .drop("_path", "_split", "_id", "_shift")
+    count, roots = splits.agg(F.count("*"), F.collect_set("root")).first()
+    labels = _labels(spark, roots)
+    names = labels.where("line_no = first_line").select("file", "file_name").distinct()
+    renumbered = labels.where("line_no <> _counted").selectExpr("struct(file, first_line, _counted) _place", "line_no")
+    named = stage(
+        splits.join(names, "file", "left").selectExpr(
+            "_path", "_split", "_shift", "file _file", "first_line _first", "coalesce(file_name, file) file_name"
+        )
     )
+    numbered = lines.join(broadcast_if_small(named, count), ["_path", "_split"])
+    counted = "_first + _id + _shift"
+    if gaps := renumbered.count():
+        place = F.expr(f"struct(_file AS file, _first AS first_line, {counted} AS _counted)")
+        true_numbers = broadcast_if_small(renumbered.distinct(), gaps)
+        numbered = numbered.withColumn("_place", place).join(true_numbers, "_place", "left")
+        counted = f"coalesce(line_no, {counted})"
+    hidden = "_path", "_split", "_id", "_shift", "_file", "_first", "_place"
+    return numbered.withColumn("line_no", F.expr(counted)).drop(*hidden)
+
+
+def _labels(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    tables = (Folder(spark, folder) / _LABELS for folder in folders)
+    return spark.read.schema(_LABEL_COLUMNS).parquet(*(_literal(table.path) for table in tables if table.names()))
 
 
 def _literal(path: str) -> str:
     """Keep Spark from reading the characters of a file's name as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def _file_name(entry: str) -> str:
-    """A folder of parts has its name escaped twice: by ``write_text_files`` and by Spark."""
-    if not entry.startswith(_PART_PREFIX):
-        return entry
-    return unquote_plus(unquote(entry.removeprefix(_PART_PREFIX))).replace(_EMPTY_NAME, "")

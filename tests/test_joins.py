@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from crewledger.operators import first_come
 from crewledger.operators.chains import follow_links
 from crewledger.operators.first_come import refused_rows
 from crewledger.operators.joins import enrich, fits_broadcast, salted_join
@@ -36,6 +38,14 @@ def test_salted_join_spreads_the_hot_key(spark, skewed, columns):
     assert max(sizes.values()) < sum(sizes.values()) / 3
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_salted_join_spreads_null_keys(spark, skewed):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(skewed, spark.range(50).toDF("code"), ["code"], "left")
+        sizes = Counter(part for code, part in joined.select("code", F.spark_partition_id()).collect() if code is None)
+    assert max(sizes.values()) < sum(sizes.values()) / 3
+
+
 def test_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, skewed, ["code"], "full")
@@ -89,6 +99,16 @@ def test_first_come_handles_long_chains_hot_keys_and_composite_keys(spark, slice
     assert_same_rows(refused, refuse_one_by_one(rows, [[1], [2, 3]]))
 
 
+def test_independent_chains_are_settled_in_one_step_however_many_there_are(spark):
+    keys = [(100 * chain + link // 2, 100 * chain + (link + 1) // 2) for link in range(40) for chain in range(60)]
+    rows = [(turn, *pair) for turn, pair in enumerate(keys)]
+    counted = mock.patch.object(first_come, "_admit_in_order", wraps=first_come._admit_in_order)
+    with temporary_settings(spark, {SLICE_ROWS: "50"}), counted as in_order:
+        refused = refused_rows(frame(spark, rows, "turn int, a int, b int"), [["a"], ["b"]], ["turn"])
+    assert_same_rows(refused, refuse_one_by_one(rows, [[1], [2]]))
+    assert in_order.call_count == 1
+
+
 def test_links_are_followed_through_long_chains_and_loops(spark):
     draw = random.Random(5)
     parents = {node: draw.choice([None, *range(40)]) for node in range(40)}

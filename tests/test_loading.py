@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from crewledger.jobs import defining_sql
+from crewledger.jobs import JOBS
 from crewledger.plans.statements import statement_append_load, statement_file_load
 from crewledger.session import temporary_settings
 from crewledger.sources.delimited import ACCOUNTS, REJECTS
@@ -16,7 +16,7 @@ from crewledger.sources.folders import Folder
 from crewledger.sources.store import Store
 from crewledger.sources.text_files import list_text_files, number_lines, scan_text, write_text_files
 from tests.datasets import HEADER, statement_line
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, frame, query, stop_at_commit
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, frame, stop_at_commit, write_extracts
 
 
 def read_lines(spark, folder):
@@ -24,9 +24,9 @@ def read_lines(spark, folder):
 
 
 def test_lines_survive_being_written_in_parts_and_read_back(spark, tmp_path):
-    names = ["plain.txt", "a b+c%2F=é.txt", "../up/*[x]", "_hidden", ""]
+    names = ["plain.txt", "a b+c%2F=é.txt", "../up/*[x]", "_hidden", "", "я" * 300]
     texts = ["", "\r", "a\rb", ' "q"\t\\N ', "😀\0"]
-    lines = [(name, number, texts[number % 5]) for name in names for number in range(1, 12)]
+    lines = [(name, number, texts[number % 5]) for name in names for number in (*range(1, 12), 13, 16, 90)]
     write_text_files(frame(spark, lines[::-1], SCHEMAS["statement_lines"]), str(tmp_path / "out"), lines_per_part=4)
     assert_same_rows(read_lines(spark, tmp_path / "out"), lines)
     assert list(list_text_files(Folder(spark, str(tmp_path / "out")))) == sorted(names)
@@ -85,7 +85,19 @@ def test_append_load_survives_a_stop_and_a_repeat(spark, awkward, tmp_path):
         assert_matches_sql(statement_append_load(spark, awkward, tmp_path), awkward, "statement_append_load")
     assert len(table.paths()) == 2 and table.paths()[0] == first_run
     assert_matches_sql(table.read(), awkward, "statement_file_load")
-    # The one archived file with gaps in its line numbers has none once it is a text file.
-    columns = ["file_name", "if(file_name LIKE '%gaps.txt', NULL, line_no)", "raw_line", "reason"]
-    expected = query(awkward, f"SELECT {', '.join(columns)} FROM ({defining_sql('statement_load_rejects')})")
-    assert_same_rows(table.read(REJECTS).selectExpr(*columns), expected.fetchall())
+    assert_matches_sql(table.read(REJECTS), awkward, "statement_load_rejects")
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("statement_file_load", "statement_file_load"),
+        ("statement_append_load", "statement_append_load"),
+        ("stream_statement_ingest", "statement_staging"),
+    ],
+)
+def test_rejects_keep_long_names_and_true_line_numbers(spark, tmp_path, job, table):
+    name = "выгрузка_операторов_за_январь_месяц" * 20
+    lines = [(name, 1, HEADER), (name, 2, statement_line(1, 1)), (name, 9, "broken")]
+    JOBS[job](spark, write_extracts(tmp_path / "in", {"statement_lines": lines}), tmp_path / "out")
+    assert_same_rows(Store(spark, tmp_path / "out")[table].read(REJECTS), [(name, 9, "broken", "field_count")])
