@@ -1,4 +1,4 @@
-"""The recommended Spark session, and the two settings by which the jobs size their work."""
+"""The recommended Spark session, and the settings by which the jobs size their work."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_ROWS = "spark.crewledger.broadcastRows"
 SLICE_ROWS = "spark.crewledger.sliceRows"
+BATCH_BYTES = "spark.crewledger.streamBatchBytes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Streams keep one state row per key for good, so the state belongs on disk and not on the heap.
@@ -64,3 +65,8 @@ def broadcast_rows(spark: SparkSession) -> int:
 def slice_rows(spark: SparkSession) -> int:
     """The number of rows of one key, or of one in-order step, that is small enough for a single task."""
     return int(spark.conf.get(SLICE_ROWS, "50000"))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that a stream takes in one batch, and so has to read again after a stop."""
+    return int(spark.conf.get(BATCH_BYTES, str(64 << 30)))

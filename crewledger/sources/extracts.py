@@ -50,13 +50,18 @@ class Extracts:
     spark: SparkSession
     folder: str
 
+    @property
+    def namespace(self) -> str | None:
+        """The namespace, if the source is one."""
+        scheme, _, namespace = str(self.folder).partition(":")
+        return namespace if scheme == "catalog" else None
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        scheme, _, namespace = str(self.folder).partition(":")
-        if scheme == "catalog":
-            return self.spark.table(f"{namespace}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
+        if self.namespace:
+            return self.spark.table(f"{self.namespace}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
 

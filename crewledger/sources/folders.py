@@ -23,6 +23,10 @@ class Folder:
         """The path with its file system, no longer relative to any working directory."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    def is_folder(self) -> bool:
+        """False for a file, and for a path that does not exist."""
+        return self._file_system.isDirectory(self._hadoop_path)
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside; none if the folder is missing."""
         if not self._file_system.exists(self._hadoop_path):

@@ -17,13 +17,14 @@ from crewledger.sources.extracts import Extracts
 from crewledger.sources.scratch import stage
 from crewledger.sources.store import Store, Table
 from crewledger.streaming.keyed_table import KeyedTable
-from crewledger.streaming.runner import replay, start_stream
+from crewledger.streaming.runner import catch_up, start_stream
 
 BACKDATED_AFTER_DAYS = 30
 ALERT_ABOVE_PCT = 20
-VOLUME_KEY = ("entry_day", "emp_no")
+VOLUME_KEY = ("entry_day", "emp_no", "slice")
 
-_FEED = "salary_changes_feed"
+# One employee's changes of one day are remembered in up to this many sets, so that no row of state grows large.
+_VOLUME_SLICES = 4096
 # Every batch reads the earlier alerts, so their small appends are merged once there are this many.
 _MERGE_ALERTS_AFTER = 100
 
@@ -34,24 +35,25 @@ def start_change_upsert(changes: DataFrame, winners: KeyedTable, interval: str |
 
 
 def start_change_volume(changes: DataFrame, volumes: KeyedTable, interval: str | None = None) -> StreamingQuery:
-    """Keep the number of changes per day of entry and employee, which ``daily_volume`` sums up."""
-    per_person = (
-        changes.dropDuplicates(["change_id"])
-        .withColumn("entry_day", F.to_date("changed_at"))
-        .groupBy(*VOLUME_KEY)
-        .agg(
-            F.count("*").alias("changes"),
-            F.count_if("is_delete").alias("deletions"),
-            F.count_if(days_between("entry_day", "from_date") > BACKDATED_AFTER_DAYS).alias("backdated"),
-        )
-    )
+    """Keep the number of changes per day of entry and employee, which ``daily_volume`` sums up.
+
+    The state is sets of change ids, so each task drops its own copies of a change before the shuffle.
+    """
+    conditions = {
+        "changes": F.lit(True),
+        "deletions": F.col("is_delete"),
+        "backdated": days_between("entry_day", "from_date") > BACKDATED_AFTER_DAYS,
+    }
+    counts = (F.size(F.collect_set(F.when(met, F.col("change_id")))).alias(name) for name, met in conditions.items())
+    keys = {"entry_day": F.to_date("changed_at"), "slice": F.pmod(F.hash("change_id"), F.lit(_VOLUME_SLICES))}
+    per_person = changes.withColumns(keys).groupBy(*VOLUME_KEY).agg(*counts)
     return start_stream(per_person, volumes.table, volumes.upsert, interval)
 
 
 def daily_volume(volumes: KeyedTable) -> DataFrame:
     """Each day's changes, deletions, backdated changes and distinct people so far."""
     sums = (F.sum(name).alias(name) for name in ("changes", "deletions", "backdated"))
-    return volumes.read().groupBy("entry_day").agg(*sums, F.count("*").alias("people"))
+    return volumes.read().groupBy("entry_day").agg(*sums, F.count_distinct("emp_no").alias("people"))
 
 
 def start_pay_alerts(
@@ -91,7 +93,7 @@ def stream_salary_change_upsert(spark: SparkSession, source_dir: str, output_dir
     """Stream the change feed into a keyed table, in which late or repeated changes never undo newer ones."""
     store = Store(spark, output_dir)
     winners = KeyedTable(store["stream_salary_change_upsert"], CHANGE_KEY)
-    replay(Extracts(spark, source_dir)["salary_changes"], store[_FEED], partial(start_change_upsert, winners=winners))
+    catch_up(Extracts(spark, source_dir), "salary_changes", store, partial(start_change_upsert, winners=winners))
     return winners.read().select(*CHANGE_KEY, "change_id", "salary", "to_date", "is_delete", "changed_at")
 
 
@@ -99,19 +101,22 @@ def stream_daily_change_volume(spark: SparkSession, source_dir: str, output_dir:
     """Stream the change feed and count, per day of entry, its changes, deletions, backdated changes and people."""
     store = Store(spark, output_dir)
     volumes = KeyedTable(store["change_volumes"], VOLUME_KEY)
-    replay(Extracts(spark, source_dir)["salary_changes"], store[_FEED], partial(start_change_volume, volumes=volumes))
+    catch_up(Extracts(spark, source_dir), "salary_changes", store, partial(start_change_volume, volumes=volumes))
     return daily_volume(volumes)
 
 
 def stream_pay_change_alerts(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, above_pct: int = ALERT_ABOVE_PCT
 ) -> DataFrame:
-    """Stream the change feed and store an alert for each new salary that is far from the employee's latest one."""
+    """Stream the change feed and store an alert for each new salary that is far from the employee's latest one.
+
+    The latest salaries are those of the first run into ``output_dir``.
+    """
     tables = Extracts(spark, source_dir)
     store = Store(spark, output_dir)
     baselines, alerts = store["alert_baselines"], store["stream_pay_change_alerts"]
     if not baselines.exists():
         baselines.replace(latest_salary_rows(tables["salaries"]))
     start = partial(start_pay_alerts, baselines=baselines.read(), alerts=alerts, above_pct=above_pct)
-    replay(tables["salary_changes"], store[_FEED], start)
+    catch_up(tables, "salary_changes", store, start)
     return alerts.read()

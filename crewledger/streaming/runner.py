@@ -1,4 +1,4 @@
-"""Starting streams into stored tables, and replaying a table as a stream."""
+"""Starting streams into stored tables, and catching up with a source table."""
 
 from __future__ import annotations
 
@@ -6,16 +6,20 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crewledger.session import SHUFFLE_PARTITIONS, STATE_SETTINGS, temporary_settings
+from crewledger.session import SHUFFLE_PARTITIONS, STATE_SETTINGS, batch_bytes, temporary_settings
+from crewledger.sources.extracts import Extracts
+from crewledger.sources.folders import Folder
 from crewledger.sources.scratch import temporary_scratch
-from crewledger.sources.store import Table
+from crewledger.sources.store import Store, Table
 
-REPLAY_BATCHES = 3
-
-# The fewest files per batch, so that even a small replay's batches are of equal size and are read in parallel.
+# Even a small backlog is taken in this many batches, if it has the files.
+_FEWEST_BATCHES = 3
+# A copied source gets at least this many files per batch, so that they are of equal size and are read in parallel.
 _FILES_PER_BATCH = 4
+_ROWS_PER_COPIED_FILE = 5_000_000
 _ROWS_PER_STATE_PARTITION = 1_000_000
 
 
@@ -46,28 +50,57 @@ def start_stream(
     )
 
 
-def replay(
-    rows: DataFrame, feed: Table, start: Callable[[DataFrame], StreamingQuery], batches: int = REPLAY_BATCHES
-) -> None:
-    """Backfill a stream's table: send all ``rows`` through the query that ``start`` makes, in about that many batches.
+def catch_up(tables: Extracts, name: str, store: Store, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Send whatever is new in a source table through the query that ``start`` makes, in batches of bounded size.
 
-    The rows are copied to ``feed`` only once, so that a restarted stream finds the files it has already counted.
+    A folder of files is read in place, and the checkpoint tracks which files are new. A file that has changed since it
+    was first seen is an error. A single file or a table of a catalog cannot be watched, so the rows that it has gained
+    are copied to an inbox in the ``store``. Rows that leave the source stay in the result. The query must tolerate a
+    row that is delivered again.
     """
-    spark, row_count = rows.sparkSession, rows.count()
-    if not feed.exists():
-        feed.replace(rows, maxRecordsPerFile=math.ceil(row_count / (batches * _FILES_PER_BATCH)))
-    files_per_batch = replay_batch_size(len(feed.read().inputFiles()), batches)
-    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(feed.paths()[0])
+    spark, rows, folder = tables.spark, tables[name], Folder(tables.spark, tables.path(name))
+    row_count = rows.count()
+    if not tables.namespace and folder.is_folder():
+        _require_unchanged_files(folder.path, store[f"_{name}_files"])
+    else:
+        folder = _copy_new_rows(rows, row_count, store.folder / f"{name}_inbox")
+    options = {"maxFilesPerTrigger": files_per_batch(spark, folder.path), "maxFileAge": "36500d"}
+    stream = spark.readStream.schema(rows.schema).options(**options).parquet(folder.path)
     # A query keeps the settings that it was started under.
     with temporary_settings(spark, _state_settings(spark, row_count)):
         query = start(stream)
     query.awaitTermination()
 
 
-def replay_batch_size(files: int, batches: int = REPLAY_BATCHES) -> int:
-    """The files per batch that give at least that many batches, if there are enough files."""
-    even_share = math.ceil(files / batches)
-    return even_share if even_share * (batches - 1) < files else max(even_share - 1, 1)
+def files_per_batch(spark: SparkSession, folder: str) -> int:
+    """As many files as stay within the bytes of a batch and still give several batches; at least one."""
+    files, largest = _files(spark, folder).agg(F.count("*"), F.max("length")).first()
+    even_share = math.ceil(files / _FEWEST_BATCHES)
+    if even_share * (_FEWEST_BATCHES - 1) >= files:
+        even_share -= 1
+    return max(1, min(even_share, batch_bytes(spark) // (largest or 1)))
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).drop("content")
+
+
+def _require_unchanged_files(folder: str, seen: Table) -> None:
+    files = _files(seen.spark, folder)
+    if seen.exists() and (changed := files.join(seen.read(), "path", "left_semi").subtract(seen.read()).first()):
+        raise RuntimeError(f"{changed.path} has changed since it was streamed; deliver new rows in new files")
+    seen.replace(files)
+
+
+def _copy_new_rows(rows: DataFrame, row_count: int, inbox: Folder) -> Folder:
+    """What is new is judged by the inbox itself, so a copy that was stopped half-way is completed by the next."""
+    if inbox.data_names():
+        rows = rows.subtract(inbox.spark.read.schema(rows.schema).parquet(inbox.path))
+        if rows.isEmpty():
+            return inbox
+    per_file = min(math.ceil(row_count / (_FEWEST_BATCHES * _FILES_PER_BATCH)), _ROWS_PER_COPIED_FILE)
+    rows.write.mode("append").option("maxRecordsPerFile", per_file).parquet(inbox.path)
+    return inbox
 
 
 def _state_settings(spark: SparkSession, row_count: int) -> dict[str, str]:

@@ -16,7 +16,7 @@ from crewledger.sources.extracts import Extracts
 from crewledger.sources.scratch import stage
 from crewledger.sources.store import Store, Table
 from crewledger.streaming.keyed_table import KeyedTable
-from crewledger.streaming.runner import replay, start_stream
+from crewledger.streaming.runner import catch_up, start_stream
 
 _SALARY_COUNTS = "salary_counts"
 
@@ -57,13 +57,15 @@ def stream_latest_salary(spark: SparkSession, source_dir: str, output_dir: str |
     """Stream the salary history into a table of latest salaries, which ends up equal to the batch result."""
     store = Store(spark, output_dir)
     latest = KeyedTable(store["stream_latest_salary"], EMPLOYEE_KEY)
-    salaries = Extracts(spark, source_dir)["salaries"]
-    replay(salaries, store["salaries_feed"], partial(start_latest_salaries, latest=latest))
+    catch_up(Extracts(spark, source_dir), "salaries", store, partial(start_latest_salaries, latest=latest))
     return latest.read()
 
 
 def stream_salary_by_department(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the salary history into department statistics, each new latest salary replacing the one before."""
+    """Stream the salary history into department statistics, each new latest salary replacing the one before.
+
+    Everyone's department is that of the first run into ``output_dir``.
+    """
     tables = Extracts(spark, source_dir)
     store = Store(spark, output_dir)
     members, report = store["department_members"], store["stream_salary_by_department"]
@@ -71,7 +73,7 @@ def stream_salary_by_department(spark: SparkSession, source_dir: str, output_dir
         members.replace(with_latest(tables, "dept_emp").select("emp_no", "dept_no"))
     latest = KeyedTable(store["department_member_salaries"], EMPLOYEE_KEY)
     start = partial(start_department_statistics, members=members.read(), latest=latest, report=report)
-    replay(tables["salaries"], store["salaries_feed"], start)
+    catch_up(tables, "salaries", store, start)
     return report.read()
 
 

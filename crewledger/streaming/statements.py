@@ -10,21 +10,21 @@ from crewledger.operators.reshape import stack
 from crewledger.plans.statements.loading import STATEMENT_TABLE
 from crewledger.sources.delimited import LINE_KEY, REJECTS, accepted_rows, parse_lines, rejected_lines
 from crewledger.sources.extracts import Extracts
+from crewledger.sources.folders import Folder
+from crewledger.sources.scratch import stage, temporary_scratch
 from crewledger.sources.store import Store, Table
 from crewledger.sources.text_files import number_lines, scan_text, watch_text, write_text_files
-from crewledger.streaming.runner import replay_batch_size, start_stream
-
-_FILES = "files"
+from crewledger.streaming.runner import files_per_batch, start_stream
 
 
 def start_statement_ingest(
-    folder: str, staging: Table, files_per_batch: int = 100, interval: str | None = None
+    folder: str, staging: Table, batch_files: int = 100, interval: str | None = None
 ) -> StreamingQuery:
     """Append the valid lines of each new file in ``folder`` to ``staging``, and the others to its ``REJECTS``.
 
     Both go into one commit per batch. Keys are not checked, because files may arrive in any order.
     """
-    parsed = parse_lines(watch_text(staging.spark, folder, files_per_batch), STATEMENT_TABLE)
+    parsed = parse_lines(watch_text(staging.spark, folder, batch_files), STATEMENT_TABLE)
     return start_stream(parsed, staging, lambda batch, batch_id: _stage_lines(staging, batch, batch_id), interval)
 
 
@@ -37,11 +37,10 @@ def stream_statement_ingest(
     """
     store = Store(spark, output_dir)
     staging = store["statement_staging"]
-    folder = str(export_dir or _archived_files(Extracts(spark, source_dir), store["_statement_files"]))
+    folder = str(export_dir or _archived_files(Extracts(spark, source_dir), store.folder / "statement_inbox"))
     present = scan_text(spark, [folder])
-    file_count = len(present.inputFiles())
-    if file_count:
-        start_statement_ingest(folder, staging, replay_batch_size(file_count)).awaitTermination()
+    if present.inputFiles():
+        start_statement_ingest(folder, staging, files_per_batch(spark, folder)).awaitTermination()
     elif not staging.exists():
         _stage_lines(staging, parse_lines(present, STATEMENT_TABLE))
     return (
@@ -62,9 +61,11 @@ def _stage_lines(staging: Table, parsed: DataFrame, batch_id: int | None = None)
         write.put(rejected_lines(lines), REJECTS)
 
 
-def _archived_files(tables: Extracts, feed: Table) -> str:
-    """Write the archive out as files, only once, so that a restarted stream knows which of them it has read."""
-    if not feed.exists():
-        with feed.writing(replace=True) as write:
-            write_text_files(tables["statement_lines"], write.path(_FILES))
-    return feed.paths(_FILES)[0]
+def _archived_files(tables: Extracts, inbox: Folder) -> str:
+    """Write out as files those lines of the archive that the inbox does not have yet."""
+    spark, lines = tables.spark, tables["statement_lines"]
+    with temporary_scratch(spark):
+        if inbox.data_names():
+            lines = stage(lines.join(number_lines(spark, scan_text(spark, [inbox.path])), list(LINE_KEY), "left_anti"))
+        write_text_files(lines, inbox.path)
+    return inbox.path

@@ -1,15 +1,25 @@
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from crewledger.jobs import JOBS
+from crewledger.session import BATCH_BYTES, temporary_settings
 from crewledger.sources.extracts import SCHEMAS
 from crewledger.sources.store import Store
 from crewledger.streaming.keyed_table import KeyedTable
 from crewledger.streaming.salaries import start_department_statistics
-from tests.datasets import HEADER, statement_line
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, frame, stop_at_commit
+from tests.datasets import HEADER, awkward_company, statement_line
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    stop_at_commit,
+    write_extracts,
+)
 from tests.test_jobs_match_sql import STREAM_DEFINITIONS
 
 # For each stream, the table whose commit completes a batch.
@@ -75,3 +85,43 @@ def test_ingest_picks_up_only_new_files(spark, empty, tmp_path):
         (exports / name).write_text("\n".join([HEADER, *lines]))
         counts = JOBS["stream_statement_ingest"](spark, empty, tmp_path / "out", exports)
     assert_same_rows(counts.drop("latest_entry"), [("a.txt", 0, 1), ("b.txt", 2, 0)])
+
+
+@pytest.mark.parametrize(
+    ("job", "source"),
+    [
+        ("stream_daily_change_volume", "salary_changes"),
+        ("stream_latest_salary", "salaries"),
+        ("stream_pay_change_alerts", "salary_changes"),
+        ("stream_salary_by_department", "salaries"),
+        ("stream_salary_change_upsert", "salary_changes"),
+        ("stream_statement_ingest", "statement_lines"),
+    ],
+)
+def test_a_later_run_reads_what_the_source_has_gained(spark, tmp_path, job, source):
+    tables = awkward_company()
+    JOBS[job](spark, write_extracts(tmp_path / "in", tables | {source: tables[source][::2]}), tmp_path / "out")
+    grown = write_extracts(tmp_path / "in", tables)
+    assert_matches_sql(JOBS[job](spark, grown, tmp_path / "out"), grown, STREAM_DEFINITIONS[job])
+
+
+def test_a_folder_of_files_is_read_in_place_in_bounded_batches(spark, tmp_path):
+    def deliver(emp_no, salary):
+        rows = arrow_table([(emp_no, salary, "2020-01-01", "open")], SCHEMAS["salaries"])
+        pq.write_table(rows, tmp_path / "salaries.parquet" / f"{emp_no}.parquet")
+
+    def run():
+        return JOBS["stream_latest_salary"](spark, tmp_path, tmp_path / "out").select("emp_no", "salary")
+
+    (tmp_path / "salaries.parquet").mkdir()
+    for emp_no in range(5):
+        deliver(emp_no, 100)
+    with temporary_settings(spark, {BATCH_BYTES: "1"}):
+        run()
+    assert len(Store(spark, tmp_path / "out")["stream_latest_salary"].paths()) == 5
+    deliver(5, 100)
+    assert_same_rows(run(), [(emp_no, 100) for emp_no in range(6)])
+    assert not list(tmp_path.glob("out/*inbox"))
+    deliver(5, 200)
+    with pytest.raises(RuntimeError, match="5.parquet has changed"):
+        run()
