@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.sources.scratch import stage_and_count
+from crewledger.sources.scratch import Passes, stage_and_count
 
 
 def follow_links(links: DataFrame, node: str, parent: str) -> DataFrame:
@@ -15,9 +15,10 @@ def follow_links(links: DataFrame, node: str, parent: str) -> DataFrame:
     that comes next, which doubles its length, so a chain of depth d takes about log2(d) passes.
     """
     unfinished = "_next IS NOT NULL"
-    paths, count = stage_and_count(
-        links.select(node, F.array(node).alias("path"), F.nullif(parent, node).alias("_next")), unfinished
-    )
+    passes = Passes(links.sparkSession)
+    with passes.next():
+        starts = links.select(node, F.array(node).alias("path"), F.nullif(parent, node).alias("_next"))
+        paths, count = stage_and_count(starts, unfinished)
     while count:
         onward = paths.toDF("_next", "_onward_path", "_beyond")
         longer = (
@@ -25,5 +26,6 @@ def follow_links(links: DataFrame, node: str, parent: str) -> DataFrame:
             .withColumn("path", F.expr("array_distinct(path || coalesce(_onward_path, array_compact(array(_next))))"))
             .select(node, "path", F.expr("if(array_contains(path, _beyond), NULL, _beyond) AS _next"))
         )
-        paths, count = stage_and_count(longer, unfinished)
+        with passes.next():
+            paths, count = stage_and_count(longer, unfinished)
     return paths.drop("_next")

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.reshape import stack, stack_labelled
 from crewledger.operators.statistics import grouped_stats
-from crewledger.session import slice_rows
-from crewledger.sources.scratch import stage, stage_and_count
+from crewledger.sources.scratch import Passes, stage, stage_and_count
 
 # A pass over a settled group changes nothing, so several can be planned together between two writes.
 _CLIPS_PER_WRITE = 3
@@ -49,14 +48,14 @@ def sigma_clip(rows: DataFrame, column: str, by: Sequence[str], deviations: floa
             F.expr("false AS measured"),
         )
     )
-    finished = [state.limit(0)]
+    passes = Passes(rows.sparkSession)
     while unsettled:
-        state = state.where("NOT settled")
-        for _ in range(_CLIPS_PER_WRITE):
-            state = _clip_once(lookup_join(counts, state, ["_group"], at_most=unsettled), deviations)
-        state, unsettled = stage_and_count(state, "NOT settled")
-        finished.append(state.where("settled"))
-    return stack(finished).selectExpr(
+        clipped = state.where("NOT settled")
+        with passes.next():
+            for _ in range(_CLIPS_PER_WRITE):
+                clipped = _clip_once(lookup_join(counts, clipped, ["_group"], at_most=unsettled), deviations)
+            state, unsettled = stage_and_count(stack([clipped, state.where("settled")]), "NOT settled")
+    return state.selectExpr(
         "_group.*",
         "kept",
         "total - kept AS removed",
@@ -75,29 +74,19 @@ def median_polish(rows: DataFrame, column: str, first: str, second: str, passes:
     if passes < 1:
         raise ValueError("median polish needs at least one pass")
     cells = stage(rows.dropna(subset=[first, second, column]).groupBy(first, second, column).count())
-    level_sizes = stack(cells.groupBy(factor).count().select("count") for factor in (first, second))
-    levels, largest = level_sizes.agg(F.count("*"), F.max("count")).first()
-    fits_one_task = not levels or largest <= slice_rows(rows.sparkSession)
-
     residuals = cells.withColumn("residual", F.col(column).cast("double"))
-    effects = {}
-    for factor in (first, second) * passes:
-        effects[factor] = _median_residuals(residuals.withColumnRenamed(factor, "factor_value"), fits_one_task)
-        known = effects[factor].select(F.col("factor_value").alias(factor), "effect")
-        residuals = lookup_join(cells, known, [factor], "left", levels)
-        residuals = residuals.withColumn("residual", F.col(column) - F.col("effect"))
+    effects, scratch = {}, Passes(rows.sparkSession)
+    for _ in range(passes):
+        with scratch.next():
+            for factor in (first, second):
+                medians = grouped_stats(residuals, "residual", [factor], weight="count")
+                known, levels = stage_and_count(medians.select(factor, "row_count", "median"))
+                effects[factor] = known.toDF("factor_value", "headcount", "effect")
+                explained = lookup_join(cells, known, [factor], "left", levels)
+                residuals = explained.select(*cells.columns, (F.col(column) - F.col("median")).alias("residual"))
     return stack_labelled(effects, "factor")
 
 
-def _median_residuals(residuals: DataFrame, fits_one_task: bool) -> DataFrame:
-    """Spark's own median takes one shuffle, but is safe only while a level's distinct values fit one task."""
-    if fits_one_task:
-        median = F.percentile("residual", 0.5, F.col("count"))
-        return residuals.groupBy("factor_value").agg(F.sum("count").alias("headcount"), median.alias("effect"))
-    medians = grouped_stats(residuals, "residual", ["factor_value"], weight="count")
-    return stage(medians.selectExpr("factor_value", "row_count AS headcount", "median AS effect"))
-
-
 def _clip_once(counts_with_state: DataFrame, deviations: float) -> DataFrame:
     """The state after one pass.
 

@@ -11,8 +11,9 @@ from crewledger.functions.text import full_name
 from crewledger.operators.joins import attach_group_leader, broadcast_if_small, group_leaders
 from crewledger.operators.statistics import grouped_stats
 from crewledger.plans.records.latest import latest_manager_rows
-from crewledger.plans.records.snapshot import build_snapshot, with_latest
+from crewledger.plans.records.snapshot import build_snapshot, latest_records, with_latest
 from crewledger.sources.extracts import Extracts, Tables
+from crewledger.sources.scratch import stage
 
 
 def department_heads(dept_manager: DataFrame, people: DataFrame) -> DataFrame:
@@ -76,7 +77,9 @@ def manager_vs_department(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     tables = Extracts(spark, source_dir)
     people = with_latest(tables, "dept_emp", "salaries")
-    managers = with_latest(of_managers(tables, "employees", "salaries"), "salaries")
+    # The managers' salaries come from the same shuffle as everyone's, so the history is read once.
+    salaries = latest_records(tables, "salaries")["salaries"]
+    managers = of_managers(tables, "employees")["employees"].join(salaries, "emp_no", "left")
     return compare_managers(people, managers, tables["dept_manager"], tables["departments"])
 
 
@@ -117,9 +120,8 @@ def non_manager_staff(spark: SparkSession, source_dir: str) -> DataFrame:
 def staff_with_manager(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pair every employee with the manager of their department, and measure the distance between their salaries."""
     tables = Extracts(spark, source_dir)
-    managers = with_latest(of_managers(tables, "employees", "salaries"), "salaries")
-    heads = department_heads(tables["dept_manager"], managers.select("emp_no", "salary"))
-    members = with_latest(tables, "dept_emp", "salaries").select("emp_no", "dept_no", "salary")
+    members = stage(with_latest(tables, "dept_emp", "salaries").select("emp_no", "dept_no", "salary"))
+    heads = department_heads(tables["dept_manager"], members.drop("dept_no"))
     return (
         attach_group_leader(members, heads, "dept_no", prefix="mgr_")
         .where("emp_no <> mgr_emp_no")

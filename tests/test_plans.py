@@ -7,6 +7,7 @@ import re
 import pytest
 
 from crewledger.jobs import JOBS
+from crewledger.sources.scratch import stage
 from tests.support import data_folder
 
 
@@ -66,3 +67,14 @@ def test_the_day_of_a_past_snapshot_reaches_the_scan(plan_of):
 @pytest.mark.parametrize("job", ["statement_parse", "sql_formatted_salaries"])
 def test_row_by_row_jobs_need_no_shuffle_and_no_python(plan_of, job):
     assert not re.search("Exchange|Python", plan_of(job))
+
+
+@pytest.mark.parametrize("job", ["manager_vs_department", "staff_with_manager"])
+def test_managers_salaries_need_no_second_scan_of_the_history(plan_of, monkeypatch, job):
+    def explained_stage(rows):
+        rows.explain()
+        return stage(rows)
+
+    for module in ("plans.reports.managers", "sources.scratch"):
+        monkeypatch.setattr(f"crewledger.{module}.stage", explained_stage)
+    assert len([scan for scan in scans(plan_of(job), "salary") if "to_date#" in scan]) == 1
