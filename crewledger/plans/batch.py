@@ -20,6 +20,7 @@ from crewledger.plans.reports.summaries import (
     salary_statistics,
     store_summary,
 )
+from crewledger.sources.catalog import publish_store
 from crewledger.sources.extracts import Extracts
 from crewledger.sources.store import KEY_VIOLATIONS, Store
 
@@ -29,14 +30,18 @@ KEYED_TABLES = ("latest_department", "latest_manager", "latest_salary", "age_at_
 
 
 def workforce_batch_run(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, export_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    export_dir: str | None = None,
+    publish_to: str | None = None,
 ) -> DataFrame:
     """Load the statement files, then rebuild, check and store every derived workforce table and report.
 
     Returns each stored table's ``row_count`` and, for those keyed by employee, its ``bad_key_rows``. A failed key
     check is reported and does not end the run. Every table is replaced by a commit of its own, so after a stop
     the run is simply started again. Steps read the stored results of earlier ones, and run side by side where
-    they do not depend on each other.
+    they do not depend on each other. ``publish_to`` names a namespace in which SQL users then find the tables.
     """
     tables = Extracts(spark, source_dir)
     store = Store(spark, output_dir)
@@ -73,7 +78,10 @@ def workforce_batch_run(
         start_report("salary_by_department", department_statistics, snapshot, departments)
         start_report("manager_vs_department", compare_managers, snapshot, snapshot, terms, departments)
 
-    return _inventory(store, {name: step.result() for name, step in steps.items()})
+    stored = {name: step.result() for name, step in steps.items()}
+    if publish_to:
+        publish_store(store, publish_to, list(stored))
+    return _inventory(store, stored)
 
 
 def _inventory(store: Store, stored: dict[str, DataFrame]) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.sources.catalog import count_tables, create_namespace, register_table
+from crewledger.sources.catalog import count_tables, register_table, temporary_namespace
 from crewledger.sources.extracts import SCHEMAS, Extracts
-from crewledger.sources.scratch import scratch_folder
+from crewledger.sources.scratch import stage
 
 _SUBJECTS = {
     "personnel": ("employees", "departments", "dept_emp", "dept_manager", "salaries", "titles"),
@@ -17,12 +17,17 @@ _SUBJECTS = {
 
 
 def table_census(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Register the extracts in two new namespaces, then list the tables found there with their row counts."""
+    """List the tables that the catalog finds in the source's namespaces, with their row counts.
+
+    A source in a catalog is counted where it is. The extracts of a folder are registered in two new namespaces, which
+    are dropped again afterwards.
+    """
     tables = Extracts(spark, source_dir)
-    suffix = uuid4().hex[:12]
-    namespaces = {f"{subject}_{suffix}": names for subject, names in _SUBJECTS.items()}
-    for namespace, names in namespaces.items():
-        create_namespace(spark, namespace, scratch_folder(spark))
-        for name in names:
-            register_table(spark, namespace, name, tables.path(name), SCHEMAS[name])
-    return count_tables(spark, list(namespaces))
+    if tables.namespace:
+        return count_tables(spark, [tables.namespace])
+    with ExitStack() as open_namespaces:
+        namespaces = [open_namespaces.enter_context(temporary_namespace(spark, subject)) for subject in _SUBJECTS]
+        for namespace, names in zip(namespaces, _SUBJECTS.values()):
+            for name in names:
+                register_table(spark, namespace, name, tables.path(name), SCHEMAS[name])
+        return stage(count_tables(spark, namespaces))

@@ -28,7 +28,7 @@ from crewledger.plans.records.snapshot import with_age_at_hire, with_latest
 from crewledger.sources.extracts import Extracts
 from crewledger.sources.scratch import stage
 from crewledger.sources.store import Store, Table
-from crewledger.sources.typed_tables import append_rows, recreate_table
+from crewledger.sources.typed_tables import append_rows
 
 SUMMARY_TABLE = TableSpec(
     columns=(
@@ -113,7 +113,7 @@ def department_statistics(people: DataFrame, departments: DataFrame) -> DataFram
 
 
 def store_summary(table: Table, ages: DataFrame, latest_salaries: DataFrame) -> DataFrame:
-    """Recreate the summary table and append its five lines, all computed in one pass.
+    """Recreate the summary table and append its five lines, computed in one pass and seen in one commit.
 
     An undefined statistic or an over-long value is reported beside the table, and does not keep the other lines out.
     """
@@ -130,8 +130,7 @@ def store_summary(table: Table, ages: DataFrame, latest_salaries: DataFrame) ->
         for name in ("mean", "median", "stddev")
     )
     lines = grouped_stats(values, "value", ["measure"]).orderBy("measure").select(labels[0], labels[1], *texts)
-    recreate_table(table, SUMMARY_TABLE)
-    append_rows(table, lines, SUMMARY_TABLE, strict=False)
+    append_rows(table, lines, SUMMARY_TABLE, strict=False, recreate=True)
     return table.read()
 
 

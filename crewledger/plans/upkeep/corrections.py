@@ -1,66 +1,79 @@
-"""Applying the feed of salary changes to stored tables.
+"""Applying feeds of salary changes to stored tables.
 
 A change names its salary rows by employee and start day. Of several changes to one key, the one entered last wins,
-then the one with the greatest id, so neither order of arrival nor redelivery matters.
+then the one with the greatest id. The winners, deletions included, are committed with the table, and each feed is
+ranked against them. So neither order of arrival nor redelivery matters, within a feed or between feeds.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewledger.operators.changes import apply_changes, winning_changes
 from crewledger.operators.joins import broadcast_if_small, lookup_join
-from crewledger.plans.records.latest import latest_salary_rows
+from crewledger.operators.reshape import stack
+from crewledger.plans.records.latest import EMPLOYEE_KEY, latest_salary_rows
 from crewledger.plans.records.snapshot import build_snapshot
 from crewledger.sources.extracts import INTENDED_KEYS, Extracts
-from crewledger.sources.scratch import stage, stage_and_count
+from crewledger.sources.scratch import stage, stage_and_count, temporary_scratch
 from crewledger.sources.store import Store, Table
 
 CHANGE_KEY = INTENDED_KEYS["salaries"]
-REFRESHED = "refreshed_employees"
 
+# The parts kept beside a table's rows: every change that has won, and the refreshed employees' pay as first stored.
+APPLIED_CHANGES = "applied_changes"
+ORIGINAL_PAY = "original_pay"
+
+_PRECEDENCE = ("changed_at", "change_id")
 _PAY_COLUMNS = ("salary", "salary_from_date", "salary_to_date")
 
 
 def winning_salary_changes(changes: DataFrame) -> DataFrame:
     """The one change that counts for each employee and start day."""
-    return winning_changes(changes, CHANGE_KEY, precedence=["changed_at", "change_id"])
+    return winning_changes(changes, CHANGE_KEY, _PRECEDENCE)
 
 
 def merge_salary_changes(history: Table, changes: DataFrame) -> DataFrame:
-    """Apply the changes to a stored salary history in one commit. Applying them again changes nothing."""
-    winners = stage(winning_salary_changes(changes))
-    return history.replace(apply_changes(history.read(), winners, CHANGE_KEY, "is_delete"))
+    """Apply the changes to a stored salary history in one commit, which writes only what is new."""
+    with temporary_scratch(history.spark):
+        news, count = _new_winners(history, changes)
+        if count:
+            rows = news.where("NOT is_delete").select(*history.read().columns)
+            history.upsert(news.select(*CHANGE_KEY), rows, {APPLIED_CHANGES: news})
+    return history.read()
 
 
 def refresh_snapshot(snapshot: Table, salaries: DataFrame, changes: DataFrame) -> None:
-    """Give the employees that the changes touch their new latest salary.
+    """Give the employees that the changes touch their latest salary under these and all earlier changes.
 
-    Only the touched employees' histories are shuffled. ``salaries`` may or may not hold the changes already. The
-    numbers whose row changes are committed with the table as the part ``REFRESHED``; if none does, nothing is written.
+    Only the touched employees' histories are shuffled, and only the rows that differ are written. ``salaries`` may or
+    may not hold the changes already.
     """
-    winners, count = stage_and_count(winning_salary_changes(changes))
-    touched = winners.select("emp_no").distinct()
-    histories = lookup_join(salaries, touched, ["emp_no"], "left_semi", at_most=count)
-    latest = latest_salary_rows(apply_changes(histories, winners, CHANGE_KEY, "is_delete", skewed_like=salaries))
-    new_pay = touched.join(latest.toDF("emp_no", *(f"new_{name}" for name in _PAY_COLUMNS)), "emp_no", "left")
-
-    before = snapshot.read()
-    updated, updated_count = stage_and_count(
-        before.join(broadcast_if_small(new_pay, count), "emp_no")
-        .where(" OR ".join(f"{name} IS DISTINCT FROM new_{name}" for name in _PAY_COLUMNS))
-        .selectExpr(*(f"new_{name} AS {name}" if name in _PAY_COLUMNS else name for name in before.columns))
-    )
-    if updated_count:
-        with snapshot.writing(replace=True) as write:
-            numbers = broadcast_if_small(write.put(updated.select("emp_no"), REFRESHED), updated_count)
-            write.put(before.join(numbers, "emp_no", "left_anti").unionByName(updated))
+    with temporary_scratch(snapshot.spark):
+        news, count = _new_winners(snapshot, changes)
+        if not count:
+            return
+        touched = news.select("emp_no").distinct()
+        earlier = lookup_join(_stored(snapshot, APPLIED_CHANGES, news), touched, EMPLOYEE_KEY, "left_semi", count)
+        winners = stage(winning_salary_changes(stack([news, earlier])))
+        # Copies of a row cannot change a latest salary, and are dropped before they meet under their key.
+        histories = stage(lookup_join(salaries, touched, EMPLOYEE_KEY, "left_semi", count).distinct())
+        latest = latest_salary_rows(apply_changes(histories, winners, CHANGE_KEY, "is_delete"))
+        new_pay = touched.join(latest.toDF("emp_no", *(f"new_{name}" for name in _PAY_COLUMNS)), "emp_no", "left")
+
+        people = snapshot.read()
+        differs = " OR ".join(f"{name} IS DISTINCT FROM new_{name}" for name in _PAY_COLUMNS)
+        altered = stage(people.join(broadcast_if_small(new_pay, count), "emp_no").where(differs))
+        rows = altered.withColumns({name: F.col(f"new_{name}") for name in _PAY_COLUMNS}).select(*people.columns)
+        first_altered = _pay(altered).join(_stored(snapshot, ORIGINAL_PAY, _pay(altered)), "emp_no", "left_anti")
+        snapshot.upsert(altered.select("emp_no"), rows, {APPLIED_CHANGES: news, ORIGINAL_PAY: first_altered})
 
 
 def salary_changes_merge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's corrections, new periods and deletions into the stored salary history.
 
-    The history is stored from the extract on the first run, and later runs merge into what is stored.
+    The history is stored from the extract on the first run, and later runs merge their feed into what is stored.
     """
     tables = Extracts(spark, source_dir)
     history = Store(spark, output_dir)["salary_history"]
@@ -72,7 +85,7 @@ def salary_changes_merge(spark: SparkSession, source_dir: str, output_dir: str |
 def snapshot_incremental_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored employee snapshot up to date with salary changes, recomputing only the employees they touch.
 
-    The snapshot is built first if none is stored. ``changed`` marks the rows that its last refresh altered.
+    The snapshot is built first if none is stored. ``changed`` marks the rows whose pay differs from when it was built.
     """
     tables = Extracts(spark, source_dir)
     snapshot = Store(spark, output_dir)["employee_snapshot"]
@@ -80,7 +93,25 @@ def snapshot_incremental_refresh(spark: SparkSession, source_dir: str, output_di
         snapshot.replace(build_snapshot(tables))
     refresh_snapshot(snapshot, tables["salaries"], tables["salary_changes"])
     people = snapshot.read()
-    altered = snapshot.read(REFRESHED) if snapshot.paths(REFRESHED) else people.limit(0)
-    return people.join(altered.selectExpr("emp_no", "true AS altered"), "emp_no", "left").selectExpr(
-        "emp_no", "dept_no", *_PAY_COLUMNS, "altered IS TRUE AS changed"
-    )
+    changed = F.coalesce(F.col("pay") != F.struct(*_PAY_COLUMNS), F.lit(False))
+    compared = people.join(_stored(snapshot, ORIGINAL_PAY, _pay(people)), "emp_no", "left")
+    return compared.select("emp_no", "dept_no", *_PAY_COLUMNS, changed.alias("changed"))
+
+
+def _new_winners(table: Table, changes: DataFrame) -> tuple[DataFrame, int]:
+    """The feed's winners that also beat every change applied before, and their number."""
+    winners, count = stage_and_count(winning_salary_changes(changes))
+    if not table.paths(APPLIED_CHANGES):
+        return winners, count
+    rivals = lookup_join(table.read(APPLIED_CHANGES), winners.select(*CHANGE_KEY), CHANGE_KEY, "left_semi", count)
+    to_beat = rivals.groupBy(*CHANGE_KEY).agg(F.max(F.struct(*_PRECEDENCE)).alias("to_beat"))
+    wins = F.isnull("to_beat") | (F.struct(*_PRECEDENCE) > F.col("to_beat"))
+    return stage_and_count(winners.join(to_beat, list(CHANGE_KEY), "left").where(wins).drop("to_beat"))
+
+
+def _stored(table: Table, part: str, like: DataFrame) -> DataFrame:
+    return table.read(part) if table.paths(part) else like.limit(0)
+
+
+def _pay(people: DataFrame) -> DataFrame:
+    return people.select("emp_no", F.struct(*_PAY_COLUMNS).alias("pay"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,35 +12,45 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import quoted
 from crewledger.operators.reshape import stack
 from crewledger.sources.folders import Folder
+from crewledger.sources.scratch import scratch_folder
 from crewledger.sources.store import Store
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: Folder) -> None:
     """Create the namespace unless it exists."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION :path", {"path": location.absolute()})
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_qualified(namespace)} LOCATION :path", {"path": location.absolute()})
+
+
+@contextmanager
+def temporary_namespace(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new namespace that is dropped, with the names registered in it, when the block ends."""
+    namespace = f"{prefix}_{uuid4().hex[:12]}"
+    create_namespace(spark, namespace, scratch_folder(spark))
+    try:
+        yield namespace
+    finally:
+        spark.sql(f"DROP NAMESPACE {quoted(namespace)} CASCADE")
 
 
 def register_table(spark: SparkSession, namespace: str, name: str, path: str, schema: str) -> None:
     """Give Parquet data a name without copying it. Dropping the name leaves the data alone."""
     spark.sql(
-        f"CREATE TABLE {quoted(namespace, name)} ({schema}) USING parquet LOCATION :path",
+        f"CREATE TABLE {_qualified(namespace, name)} ({schema}) USING parquet LOCATION :path",
         {"path": Folder(spark, path).absolute()},
     )
 
 
-def publish_store(store: Store, namespace: str) -> None:
-    """Offer the current contents of every table of a store to SQL users, as views. Repeat after each run."""
+def publish_store(store: Store, namespace: str, names: Sequence[str] | None = None) -> None:
+    """Offer a store's tables, by default all, to SQL users as views of their contents. Repeat after each run."""
     spark = store.folder.spark
     create_namespace(spark, namespace, store.folder / "_namespace")
-    for name in store.names():
-        paths = (Folder(spark, path).absolute() for path in store[name].paths())
-        contents = " UNION ALL ".join(f"SELECT * FROM {quoted('parquet', path)}" for path in paths)
-        spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace, name)} AS {contents}")
+    for name in names or store.names():
+        spark.sql(f"CREATE OR REPLACE VIEW {_qualified(namespace, name)} AS {store[name].sql()}")
 
 
 def scan_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     """A table by its qualified name, which no temporary view can shadow."""
-    return spark.table(quoted(namespace, name))
+    return spark.table(_qualified(namespace, name))
 
 
 def count_tables(spark: SparkSession, namespaces: Sequence[str]) -> DataFrame:
@@ -49,7 +61,12 @@ def count_tables(spark: SparkSession, namespaces: Sequence[str]) -> DataFrame:
         .select(F.lit(namespace), F.lit(table.tableName), F.count("*"))
         .toDF(*no_tables.columns)
         for namespace in namespaces
-        for table in spark.sql(f"SHOW TABLES IN {quoted(namespace)}").collect()
+        for table in spark.sql(f"SHOW TABLES IN {_qualified(namespace)}").collect()
         if not table.isTemporary
     ]
     return stack([no_tables, *counts])
+
+
+def _qualified(namespace: str, *name: str) -> str:
+    """A namespace may begin with its catalog, as in ``lake.hr``."""
+    return quoted(*namespace.split("."), *name)

@@ -8,19 +8,21 @@ an empty marker of the same name stands in ``_commits``::
         _commits/00000001-replace-5f2c9a1e
         00000001-replace-5f2c9a1e/rows/part-....parquet
 
-A table is its last committed replacement plus the appends after it. One writer per table is assumed.
+A table is its last committed replacement plus the appends and upserts after it. An upsert is an append that also lists
+the keys whose earlier rows no longer count. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from crewledger.functions.columns import quoted
 from crewledger.operators.constraints import key_violations, require_key
 from crewledger.sources.folders import Folder, OwnPath
 from crewledger.sources.scratch import shared_folder
@@ -29,6 +31,10 @@ ROWS = "rows"
 KEY_VIOLATIONS = "key_violations"
 COLUMN_VIOLATIONS = "column_violations"
 
+_SUPERSEDED_KEYS = "superseded_keys"
+# Each upsert costs readers a join, so they are folded into the table once there are this many.
+_MOST_UPSERTS = 8
+
 log = logging.getLogger(__name__)
 
 
@@ -76,7 +82,7 @@ class Table:
         return bool(self._commits.data_names())
 
     def paths(self, part: str = ROWS) -> list[str]:
-        """The folders that make up the current contents of a part, for any Parquet reader."""
+        """The folders that make up a part, for any Parquet reader. After upserts, ``sql`` tells which rows count."""
         writes = (self.folder / name for name in _current(self._commits.data_names()))
         return [(write / part).path for write in writes if part == ROWS or part in write.names()]
 
@@ -84,11 +90,24 @@ class Table:
         paths = self.paths(part)
         if not paths:
             raise FileNotFoundError(f"no {part} have been stored in {self.folder.path}")
+        if part == ROWS and self._upserts():
+            return self.spark.sql(self.sql())
         reader = self.spark.read
         if part in self._schemas:
             reader = reader.schema(self._schemas[part])
         return reader.parquet(*paths)
 
+    def sql(self) -> str:
+        """A query for the current rows."""
+        contents = None
+        for name in _current(self._commits.data_names()):
+            rows, keys = ((self.folder / name / part).absolute() for part in (ROWS, _SUPERSEDED_KEYS))
+            if "-upsert-" in name:
+                same = (f"old.{column} = new.{column}" for column in map(quoted, self.spark.read.parquet(keys).columns))
+                contents = f"SELECT * FROM ({contents}) old ANTI JOIN parquet.{quoted(keys)} new ON {' AND '.join(same)}"
+            contents = " UNION ALL ".join(filter(None, [contents, f"SELECT * FROM parquet.{quoted(rows)}"]))
+        return contents
+
     def replace(self, rows: DataFrame, key: Sequence[str] = (), strict: bool = True, **options: str | int) -> DataFrame:
         """Make ``rows`` the table's contents and return them as read back.
 
@@ -105,12 +124,30 @@ class Table:
         with self.writing(replace=False, batch_id=batch_id) as write:
             write.put(rows)
 
-    @contextmanager
-    def writing(self, *, replace: bool, batch_id: int | None = None) -> Iterator[Write]:
+    def upsert(self, keys: DataFrame, rows: DataFrame, parts: Mapping[str, DataFrame]) -> None:
+        """In one commit, drop the stored rows of ``keys``, add ``rows``, and extend the other ``parts``.
+
+        Only what is given is written, except now and then when all upserts are folded into the table.
+        """
+        if self._upserts() < _MOST_UPSERTS:
+            with self._writing("upsert") as write:
+                for part, contents in {**parts, ROWS: rows, _SUPERSEDED_KEYS: keys}.items():
+                    write.put(contents, part)
+            return
+        with self._writing("replace") as write:
+            write.put(rows.unionByName(self.read().join(keys, keys.columns, "left_anti")))
+            for part, contents in parts.items():
+                write.put(contents.unionByName(self.read(part)) if self.paths(part) else contents, part)
+
+    def writing(self, *, replace: bool, batch_id: int | None = None) -> AbstractContextManager[Write]:
         """Open a write that is committed when the block ends without an error."""
+        return self._writing("replace" if replace else "append", batch_id)
+
+    @contextmanager
+    def _writing(self, kind: str, batch_id: int | None = None) -> Iterator[Write]:
         earlier = self._commits.data_names()
         number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
-        name = f"{number:08d}-{'replace' if replace else 'append'}-{uuid4().hex[:8]}"
+        name = f"{number:08d}-{kind}-{uuid4().hex[:8]}"
         if batch_id is not None:
             name += f"-batch{batch_id}"
         folder = self.folder.make_child(name)
@@ -118,7 +155,7 @@ class Table:
         yield write
         marker = self._commits.mark(name)
         self._schemas.update(write.schemas)
-        if replace:
+        if kind == "replace":
             self._remove_own_writes(keep=_current(earlier))
         self._own_writes[name] = (marker, folder)
 
@@ -131,6 +168,9 @@ class Table:
         current = _current(self._commits.data_names())
         return [(self.folder / name).path for name in self.folder.data_names() if name not in current]
 
+    def _upserts(self) -> int:
+        return sum("-upsert-" in name for name in _current(self._commits.data_names()))
+
     def _remove_own_writes(self, keep: Sequence[str]) -> None:
         """Stop a long-lived writer from piling up versions. The one just replaced is kept for its readers."""
         for name in self._own_writes.keys() - set(keep):

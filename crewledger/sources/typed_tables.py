@@ -23,9 +23,15 @@ def write_typed_table(table: Table, rows: DataFrame, spec: TableSpec, strict: bo
     _write(table, rows, spec, strict, replace=True)
 
 
-def append_rows(table: Table, rows: DataFrame, spec: TableSpec, strict: bool = True) -> None:
-    """Append ``rows``, matched to the declared columns by position, under the rules of ``write_typed_table``."""
-    _write(table, rows.toDF(*spec.names), spec, strict, replace=False)
+def append_rows(table: Table, rows: DataFrame, spec: TableSpec, strict: bool = True, recreate: bool = False) -> None:
+    """Append ``rows``, matched to the declared columns by position, under the rules of ``write_typed_table``.
+
+    With ``recreate`` the table is first emptied, in the same commit, so that no reader or stop finds it empty.
+    """
+    if recreate:
+        write_typed_table(table, rows.toDF(*spec.names), spec, strict)
+    else:
+        _write(table, rows.toDF(*spec.names), spec, strict, replace=False)
 
 
 def _write(table: Table, rows: DataFrame, spec: TableSpec, strict: bool, replace: bool) -> None:

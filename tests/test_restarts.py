@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
-from crewledger.plans import records, upkeep
+from crewledger.plans import records, reports, upkeep
 from crewledger.plans.batch import workforce_batch_run
+from crewledger.plans.quality import table_census
 from crewledger.plans.quality.histories import audit_periods
 from crewledger.plans.records.latest import latest_salary_rows
 from crewledger.plans.records.snapshot import build_snapshot
 from crewledger.plans.upkeep.repair import repair_salaries
 from crewledger.sources.extracts import SCHEMAS, Extracts
 from crewledger.sources.store import Store
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, rows_of, stop_at_commit
+from tests.datasets import awkward_company
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, rows_of, stop_at_commit, write_extracts
 
 
 def test_batch_run_replaces_what_a_stopped_run_on_other_data_left(spark, small, awkward, tmp_path):
     with stop_at_commit("salary_by_department"), pytest.raises(Stopped):
         workforce_batch_run(spark, small, tmp_path)
-    inventory = workforce_batch_run(spark, awkward, tmp_path)
+    inventory = workforce_batch_run(spark, awkward, tmp_path, publish_to="workforce")
     assert_matches_sql(inventory, awkward, "workforce_batch_run")
     for row in inventory.collect():
         assert_matches_sql(Store(spark, tmp_path)[row.table_name].read(), awkward, row.table_name)
+    published = table_census(spark, "catalog:spark_catalog.workforce")
+    assert_same_rows(published.drop("namespace_name"), rows_of(inventory.drop("bad_key_rows")))
 
 
 def test_merge_is_all_or_nothing_and_can_be_repeated(spark, awkward, tmp_path):
@@ -49,3 +55,30 @@ def test_a_repaired_history_needs_no_further_repair(spark, awkward):
     assert repair_salaries(repaired).where("repaired").isEmpty()
     assert audit_periods(repaired).where("repeats + undated + reversed + `overlaps` > 0").isEmpty()
     assert latest_salary_rows(repaired).count() == repaired.select("emp_no").distinct().count()
+
+
+@pytest.mark.parametrize("job", ["salary_changes_merge", "snapshot_incremental_refresh"])
+def test_a_feed_split_at_random_equals_the_whole_feed(spark, awkward, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("crewledger.sources.store._MOST_UPSERTS", 2)
+    tables = awkward_company()
+    changes = random.Random(1).sample(tables["salary_changes"], len(tables["salary_changes"]))
+    for part in range(4):
+        source = write_extracts(tmp_path / str(part), tables | {"salary_changes": changes[part::4]})
+        result = getattr(upkeep, job)(spark, source, tmp_path / "out")
+    assert_matches_sql(result, awkward, job)
+
+
+def test_a_small_feed_writes_only_its_own_rows(spark, tmp_path):
+    tables = awkward_company()
+    change = next(change for change in tables["salary_changes"] if not change[5])
+    upkeep.salary_changes_merge(spark, write_extracts(tmp_path / "in", tables | {"salary_changes": [change]}), tmp_path)
+    sizes = [spark.read.parquet(path).count() for path in Store(spark, tmp_path)["salary_history"].paths()]
+    assert sizes == [len(tables["salaries"]), 1]
+
+
+def test_no_stop_leaves_the_summary_without_its_five_lines(spark, small, tmp_path):
+    reports.summary_report(spark, small, tmp_path)
+    for after in (False, True):
+        with stop_at_commit("summary_report", after=after), pytest.raises(Stopped):
+            reports.summary_report(spark, small, tmp_path)
+        assert Store(spark, tmp_path)["summary_report"].read().count() == 5

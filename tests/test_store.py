@@ -11,7 +11,7 @@ from crewledger.plans.quality import table_census
 from crewledger.plans.records import latest_salary
 from crewledger.sources.catalog import count_tables, publish_store, scan_table
 from crewledger.sources.extracts import Extracts
-from crewledger.sources.scratch import shared_folder, stage, temporary_scratch
+from crewledger.sources.scratch import Passes, shared_folder, stage, temporary_scratch
 from crewledger.sources.store import KEY_VIOLATIONS, Store
 from crewledger.sources.typed_tables import append_rows, recreate_table, write_typed_table
 from tests.datasets import small_company
@@ -118,6 +118,15 @@ def test_temporary_scratch_frees_only_what_was_staged_within_it(spark):
     assert kept.count() == 3
 
 
+def test_a_loop_keeps_only_its_last_pass(spark):
+    passes, rows, files = Passes(spark), spark.range(3), []
+    for _ in range(3):
+        with passes.next():
+            rows = stage(rows)
+        files.append(Path(urlparse(rows.inputFiles()[0]).path))
+    assert [file.exists() for file in files] == [False, False, True] and rows.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -132,6 +141,8 @@ def test_census_counts_the_tables_of_two_namespaces(spark, small):
     statements = census.pop("statement_lines").namespace_name
     (personnel,) = {row.namespace_name for row in census.values()}
     assert personnel != statements
+    assert not any(map(spark.catalog.databaseExists, (personnel, statements)))
+    assert Extracts(spark, small)["employees"].count() == sizes["employees"]
 
 
 def test_jobs_read_a_namespace_as_they_read_a_folder(spark, small, tmp_path):
