@@ -79,6 +79,15 @@ class _Shingles:
             self.hashes = combine(self.hashes, names[self._starts + shift])
         self.first, self.text_of = np.searchsorted(self._starts, words.first), words.text_of[self._starts]
 
+    def windows_with(self, marked: np.ndarray, at_least: int, stride: int) -> Iterator[tuple[int, int]]:
+        """The starts and ends of the windows, a stride apart and two long, that hold enough ``marked`` shingles."""
+        origins = self.first[self.text_of[marked]]
+        own = marked - (marked - origins) % stride
+        starts = np.union1d(own, np.maximum(own - stride, origins))
+        ends = np.minimum(starts + 2 * stride, self.first[self.text_of[starts] + 1])
+        enough = np.searchsorted(marked, ends) - np.searchsorted(marked, starts) >= at_least
+        return zip(starts[enough].tolist(), ends[enough].tolist())
+
     def byte_range(self, start: int, end: int) -> tuple[int, int]:
         """Where a stretch of shingles lies within its text."""
         words, origin = self._words, self._words.offsets[self.text_of[start]]
@@ -89,7 +98,9 @@ class _Shingles:
 class _Bands:
     """Templates under the MinHash bands of their shingles."""
 
-    def __init__(self, templates: Mapping[int, np.ndarray], bands: int):
+    def __init__(self, templates: Mapping[int, np.ndarray], window_size: int, min_containment: float, miss: float):
+        self.smallest = min(map(len, templates.values()))
+        bands = bands_needed(self.smallest, window_size, min_containment, miss)
         self._seeds = scramble(np.arange(1, bands * ROWS_PER_BAND + 1, dtype=np.uint64)).astype(np.uint32)
         keys = np.concatenate([self._band_keys(shingles) for shingles in templates.values()])
         order = np.argsort(keys)
@@ -128,8 +139,7 @@ class TemplateIndex:
             classes[stride][number] = np.unique(shingles.hashes[start:end])
             self._sets.append(set(classes[stride][number].tolist()))
         for stride, members in classes.items():
-            bands = bands_needed(min(map(len, members.values())), 2 * stride, min_containment, miss_probability)
-            self._bands[stride] = _Bands(members, bands)
+            self._bands[stride] = _Bands(members, 2 * stride, min_containment, miss_probability)
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         shingles = _Shingles(texts)
@@ -150,13 +160,11 @@ class TemplateIndex:
                 yield match
 
     def _verified(self, shingles: _Shingles) -> Iterator[_Match]:
-        # A window that shares no shingle with any template cannot collide with one, and needs no signature.
         familiar = np.flatnonzero(pc.is_in(shingles.hashes, pa.array(self._known)))
-        origins = shingles.first[shingles.text_of[familiar]]
         for stride, bands in self._bands.items():
-            own = familiar - (familiar - origins) % stride
-            for start in np.union1d(own, np.maximum(own - stride, origins)).tolist():
-                window = shingles.hashes[start : min(start + 2 * stride, shingles.first[shingles.text_of[start] + 1])]
+            # A window with too few shingles of any template cannot match one, and needs no signature.
+            for start, end in shingles.windows_with(familiar, int(self._min_containment * bands.smallest), stride):
+                window = shingles.hashes[start:end]
                 values = window.tolist()
                 for template in bands.candidates(window):
                     shared = self._sets[template].intersection(values)
