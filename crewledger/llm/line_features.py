@@ -55,13 +55,17 @@ class Lines:
         return range_sums(values, self.first)
 
     def features(self) -> dict[str, np.ndarray]:
-        """What tells running text from boilerplate, each between 0 and 1. None depends on a vocabulary."""
+        """What tells running text from boilerplate. None depends on a vocabulary.
+
+        A long line is stronger evidence than a short one, so all features grow with the logarithm of its length. A
+        paragraph is thus judged by itself, and a fragment more by its neighbours.
+        """
         counts = self.counts
         words, chars = counts["words"], np.maximum(counts["chars"], 1)
-        return {
-            "constant": np.ones(len(words)),
+        shares = {
+            "constant": 1,
             "length": np.minimum(np.log2(words) / 6, 1),
-            "ends_sentence": is_any_of(self._last_bytes, b".?!"),
+            "fragment": ~is_any_of(self._last_bytes, b".?!") * np.minimum(5 / words, 1),
             "symbols_per_word": np.minimum(2 * counts["symbols"] / words, 1),
             "extra_marks_per_word": np.clip((counts["marks"] - 1) / words - 0.5, 0, 1),
             "digit_share": counts["digits"] / chars,
@@ -69,6 +73,7 @@ class Lines:
             "duplicate": counts["duplicate"],
             "repeated_share": counts["repeated"] / words,
         }
+        return {name: share * np.log10(1 + words) for name, share in shares.items()}
 
 
 def _repeated_words(words: Words) -> np.ndarray:

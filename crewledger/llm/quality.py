@@ -22,9 +22,9 @@ from crewledger.llm.text_arrays import offsets_of
 
 # What each feature is believed to say for content before any label is seen.
 _PRIOR_WEIGHTS = {
-    "constant": 0.5,
-    "length": 3.0,
-    "ends_sentence": 1.0,
+    "constant": 1.5,
+    "length": 2.0,
+    "fragment": -2.5,
     "symbols_per_word": -8.0,
     "extra_marks_per_word": -4.0,
     "digit_share": -5.0,
@@ -51,13 +51,16 @@ class QualityRules:
     max_repeat_percent: int = 50
     min_content_share: float = 0.5
 
+    def base_failures(self, lines: Lines) -> np.ndarray:
+        words, repeated = (lines.per_text(lines.counts[name]) for name in ("words", "repeated"))
+        return (words < self.min_words) | (100 * repeated > self.max_repeat_percent * words)
+
     def findings(self, texts: pa.Array) -> Iterable:
         lines = Lines(texts)
         content = self.model.decode(_feature_matrix(lines), lines.first.tolist())
         totals = [lines.per_text(lines.counts[name]) for name in ("words", "chars", "symbols", "duplicate", "repeated")]
-        words, repeated = totals[0], totals[-1]
-        failed = (words < self.min_words) | (100 * repeated > self.max_repeat_percent * words)
-        share = lines.per_text(lines.counts["words"] * content) / np.maximum(words, 1)
+        failed = self.base_failures(lines)
+        share = lines.per_text(lines.counts["words"] * content) / np.maximum(totals[0], 1)
         boilerplate = pa.ListArray.from_arrays(offsets_of(lines.per_text(~content)), lines.numbers[~content])
         return *totals, failed, ~failed & (share >= self.min_content_share), share, boilerplate
 
@@ -82,21 +85,25 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def train_line_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 4_000, max_lines: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame,
+    rules: QualityRules = QualityRules(),
+    max_documents: int = 4_000,
+    max_lines: int = 20_000,
 ) -> ChainCrf:
-    """Learn the line model from documents whose ``quality`` is labelled 0 or 1.
+    """Learn the line model from documents whose ``quality`` is labelled 0 or 1, and which pass the base ``rules``.
 
     A line counts as content if its document is good and it repeats no earlier line. Short runs of lines from different
     documents are spliced into sequences, so that the chain also meets changes of label. Learning uses a hashed sample
     of at most ``max_lines`` lines from at most ``max_documents`` labelled ids. Null labels are ignored, the worse of
-    two labels counts, and without labels the result is ``PRIOR_MODEL``.
+    two labels counts, and without labels the result is the model of the ``rules``, which serves as the prior.
     """
 
     def describe(texts: pa.Array) -> Iterable:
         lines = Lines(texts)
         matrix = _feature_matrix(lines)
         rows = pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-        return [pa.ListArray.from_arrays(lines.first, rows)]
+        return [pa.ListArray.from_arrays(lines.first, rows, mask=pa.array(rules.base_failures(lines)))]
 
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.expr("min(int(quality)) > 0 good"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_documents)
@@ -112,7 +119,7 @@ def train_line_model(
     sample, shape = sample[: len(sample) - len(sample) % _SEQUENCE_LINES], (-1, _SEQUENCE_LINES)
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(*shape, len(_PRIOR_WEIGHTS))
     first_seen = features[..., list(_PRIOR_WEIGHTS).index("duplicate")] == 0
-    return PRIOR_MODEL.fitted(features, sample["good"].to_numpy().reshape(shape) & first_seen)
+    return rules.model.fitted(features, sample["good"].to_numpy().reshape(shape) & first_seen)
 
 
 def _feature_matrix(lines: Lines) -> np.ndarray:

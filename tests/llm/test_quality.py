@@ -74,6 +74,13 @@ def test_the_share_of_content_decides_and_rows_stay_whole(spark):
     assert_same_rows(keep_good_documents(docs, QualityRules()).drop("text"), [(1, *CLASHING_COLUMNS)])
 
 
+def test_a_paragraph_without_a_full_stop_is_not_lost_between_boilerplate(spark):
+    docs, labels = (read_table(spark, data_folder("sf0.1"), name) for name in ("documents", "labels"))
+    paragraph = " ".join(words_of(prose(1, 80))).rstrip(".")
+    framed = documents(spark, [(1, f"{MENU}\n{paragraph}\n{MENU}")])
+    assert assess_quality(framed, QualityRules(train_line_model(docs, labels))).first().boilerplate_lines == [0, 2]
+
+
 def test_the_learned_model_judges_documents_that_it_has_not_seen(spark):
     docs, labels = (read_table(spark, data_folder("sf0.1"), name) for name in ("documents", "labels"))
     rules = QualityRules(train_line_model(docs, labels.where("doc_id % 2 = 0")))
