@@ -18,7 +18,7 @@ _PEER_TRAITS = ("pay_year", "title", "dept_no", "service_decade")
 _PRIOR_ROWS = 5
 # Distances are in logarithms. However uniform the pay, one of under 2% is nothing unusual.
 _SMALLEST_USUAL_DISTANCE = 0.02
-# So many salaries before and after a row are its neighbours. Their median withstands a mistake that lasts three periods.
+# So many salaries before and after a row are its neighbours. Their median withstands a mistake made three times.
 _NEIGHBOURS = 5
 
 

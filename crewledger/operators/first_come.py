@@ -59,18 +59,17 @@ def _admitted(undecided: DataFrame, count: int, keys: Keys) -> DataFrame:
     The first pass settles hot keys and plain repeats. What remains falls into groups that share no key, and these are
     settled side by side, each in order. Only a group larger than a slice needs further passes.
     """
-    admitted, passes = [undecided.limit(0)], Passes(undecided.sparkSession)
-    admit = _earliest_on_every_key
+    admitted, passes = [], Passes(undecided.sparkSession)
     while count:
-        certain, certain_count = stage_and_count(admit(undecided, keys))
+        certain = _admit_in_order(undecided, count, keys) if admitted else _earliest_on_every_key(undecided, keys)
+        certain, certain_count = stage_and_count(certain)
         admitted.append(certain)
         with passes.next():
             unblocked = undecided
             for key in keys:
                 unblocked = lookup_join(unblocked, certain.select(*key), key, "left_anti", certain_count, undecided)
             undecided, count = stage_and_count(unblocked)
-        admit = _admit_in_order
-    return stack(admitted)
+    return stack([undecided, *admitted])
 
 
 def _earliest_on_every_key(undecided: DataFrame, keys: Keys) -> DataFrame:
@@ -79,7 +78,7 @@ def _earliest_on_every_key(undecided: DataFrame, keys: Keys) -> DataFrame:
     return firsts.groupBy("_row").count().where(f"count = {len(keys)}").select("_row.*")
 
 
-def _admit_in_order(undecided: DataFrame, keys: Keys) -> DataFrame:
+def _admit_in_order(undecided: DataFrame, count: int, keys: Keys) -> DataFrame:
     """Settle the earliest slice of each connected group of rows. Later rows cannot change these verdicts."""
 
     def admit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +98,7 @@ def _admit_in_order(undecided: DataFrame, keys: Keys) -> DataFrame:
     hashes = _key_hashes(keys)
     groups = component_roots(undecided.select(hashes[0], F.explode(hashes))).toDF("_key_hash", "_group")
     rows = undecided.withColumn("_key_hash", hashes[0])
-    rows = lookup_join(rows, groups, ["_key_hash"], "left", at_most=len(keys) * undecided.count())
+    rows = lookup_join(rows, groups, ["_key_hash"], "left", at_most=len(keys) * count)
     for parts in (f"_group, pmod(hash(_turn), {_SEARCH_PARTS})", "_group"):
         place = F.expr(f"row_number() OVER (PARTITION BY {parts} ORDER BY _turn)")
         rows = rows.withColumn("_place", place).where(F.col("_place") <= slice_rows(undecided.sparkSession))

@@ -44,18 +44,19 @@ def duplicate_employees(spark: SparkSession, source_dir: str) -> DataFrame:
     Rows match on birth date and both names, ignoring case and surrounding spaces. Each member of a group points
     at its lowest number, so the result grows with the members and not with their pairs.
     """
-    identity = ["birth_date", "first_name", "last_name"]
+    # Names may be of any length, so a digest stands for them wherever rows are shuffled or broadcast.
+    traits = F.array(F.col("birth_date").cast("string"), folded("first_name"), folded("last_name"))
     people = (
         Extracts(spark, source_dir)["employees"]
         .where("birth_date IS NOT NULL AND trim(first_name) <> '' AND trim(last_name) <> ''")
-        .select("emp_no", "birth_date", *(folded(name).alias(name) for name in ("first_name", "last_name")))
+        .select("emp_no", F.unhex(F.sha2(F.to_json(traits), 256)).alias("identity"))
     )
     groups, count = stage_and_count(
-        people.groupBy(*identity)
+        people.groupBy("identity")
         .agg(F.min("emp_no").alias("first_emp_no"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
-    return lookup_join(people, groups, identity, at_most=count).select("emp_no", "first_emp_no", "group_size")
+    return lookup_join(people, groups, ["identity"], at_most=count).select("emp_no", "first_emp_no", "group_size")
 
 
 def _mentions(tables: Tables, key: str, parent: str, children: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from crewledger.operators.first_come import refused_rows
 from crewledger.operators.joins import broadcast_if_small
 from crewledger.operators.reshape import stack
 from crewledger.sources.scratch import stage_and_count, temporary_scratch
-from crewledger.sources.store import Table
+from crewledger.sources.store import ROWS, Table
 from crewledger.sources.text_files import number_lines, scan_text
 
 IS_RECORD = "line_no <> 1"
@@ -70,7 +70,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
 def read_delimited(spark: SparkSession, paths: Sequence[str], spec: TableSpec) -> DataFrame:
     """The numbered and parsed lines of export files, headers included. The files are read and parsed once."""
-    return number_lines(spark, parse_lines(scan_text(spark, paths), spec))
+    return number_lines(spark, parse_lines(scan_text(spark, paths), spec), paths)
 
 
 def judge_keys(parsed: DataFrame, spec: TableSpec, stored: DataFrame | None = None) -> DataFrame:
@@ -113,9 +113,8 @@ def load_delimited(table: Table, paths: Sequence[str], spec: TableSpec, replace:
     stored = table.read() if not replace and table.exists() else None
     with temporary_scratch(table.spark), table.writing(replace=replace) as write:
         judged = judge_keys(read_delimited(table.spark, paths, spec), spec, stored)
-        write.put(accepted_rows(judged).select(*spec.names))
-        write.put(rejected_lines(judged), REJECTS)
-        write.put(_accounts(judged), ACCOUNTS)
+        rows = accepted_rows(judged).select(*spec.names)
+        write.put_all({ROWS: rows, REJECTS: rejected_lines(judged), ACCOUNTS: _accounts(judged)})
 
 
 def append_new_files(table: Table, files: Mapping[str, str], spec: TableSpec) -> None:

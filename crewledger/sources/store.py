@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -55,6 +57,13 @@ class Write:
         self.schemas[part] = rows.schema
         return self._folder.spark.read.schema(rows.schema).parquet(path)
 
+    def put_all(self, parts: Mapping[str, DataFrame]) -> None:
+        """Write several parts side by side."""
+        with ThreadPoolExecutor(len(parts)) as pool:
+            in_session = inheritable_thread_target(self._folder.spark)
+            for written in [pool.submit(in_session(self.put), rows, part) for part, rows in parts.items()]:
+                written.result()
+
     def report(self, findings: DataFrame, part: str) -> None:
         """Write the findings of a check as a part, and log a warning if there are any."""
         if count := self.put(findings, part).count():
@@ -103,8 +112,9 @@ class Table:
         for name in _current(self._commits.data_names()):
             rows, keys = ((self.folder / name / part).absolute() for part in (ROWS, _SUPERSEDED_KEYS))
             if "-upsert-" in name:
-                same = (f"old.{column} = new.{column}" for column in map(quoted, self.spark.read.parquet(keys).columns))
-                contents = f"SELECT * FROM ({contents}) old ANTI JOIN parquet.{quoted(keys)} new ON {' AND '.join(same)}"
+                columns = map(quoted, self.spark.read.parquet(keys).columns)
+                same = " AND ".join(f"old.{column} = new.{column}" for column in columns)
+                contents = f"SELECT * FROM ({contents}) old ANTI JOIN parquet.{quoted(keys)} new ON {same}"
             contents = " UNION ALL ".join(filter(None, [contents, f"SELECT * FROM parquet.{quoted(rows)}"]))
         return contents
 
@@ -131,8 +141,7 @@ class Table:
         """
         if self._upserts() < _MOST_UPSERTS:
             with self._writing("upsert") as write:
-                for part, contents in {**parts, ROWS: rows, _SUPERSEDED_KEYS: keys}.items():
-                    write.put(contents, part)
+                write.put_all({**parts, ROWS: rows, _SUPERSEDED_KEYS: keys})
             return
         with self._writing("replace") as write:
             write.put(rows.unionByName(self.read().join(keys, keys.columns, "left_anti")))

@@ -9,7 +9,7 @@ Lines end at a line feed only, so a carriage return stays part of its line.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ LINES_PER_PART = 500_000
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _SCAN_COLUMNS = ("value AS raw_line", "_metadata.file_path AS _path", "_metadata.file_block_start AS _split")
 _PART_PREFIX = "file="
-_PART_PATH = f"^(.*)/{_PART_PREFIX}([^/]+)/first_line=(-?[0-9]+)/[^/]*$"
+_PART_PATH = f"/{_PART_PREFIX}([^/]+)/first_line=(-?[0-9]+)/[^/]*$"
 # A row for the first line of each part, and for each later line whose number is not the ``_counted`` one.
 _LABELS = "_labels/rows"
 _LABEL_COLUMNS = "file string, first_line bigint, _counted bigint, file_name string, line_no bigint"
@@ -69,35 +69,31 @@ def watch_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFr
     return reader.text(_literal(folder)).selectExpr(*_SCAN_COLUMNS)
 
 
-def number_lines(spark: SparkSession, scanned: DataFrame) -> DataFrame:
-    """Stage scanned lines and add their ``file_name`` and ``line_no``.
+def number_lines(spark: SparkSession, scanned: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Stage the lines scanned from ``paths`` and add their ``file_name`` and ``line_no``.
 
     ``scanned`` may have gained columns, but must still hold every line in the order read. Each split numbers its
     own lines, and only the splits' sizes are brought together, so no file has to pass through one task.
     """
     lines = stage(scanned.withColumn("_id", F.monotonically_increasing_id()), spark)
     path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
-    root, file, first_line = (F.nullif(F.regexp_extract(path, _PART_PATH, group), F.lit("")) for group in (1, 2, 3))
-    splits = lines.groupBy("_path", "_split").agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
-    splits = stage(
-        splits.withColumns(
-            {
-                "root": root,
-                "file": F.coalesce(file, F.substring_index(path, "/", -1)),
-                "first_line": F.coalesce(first_line.cast("bigint"), F.lit(1)),
-                "_shift": F.sum("_lines").over(Window.partitionBy("_path").orderBy("_split")) - 1 - F.col("_last_id"),
-            }
+    file, first_line = (F.nullif(F.regexp_extract(path, _PART_PATH, group), F.lit("")) for group in (1, 2))
+    lines_so_far = F.sum("_lines").over(Window.partitionBy("_path").orderBy("_split"))
+    labels = _labels(spark, {re.sub(f"/{_PART_PREFIX}[^/]+$", "", path) for path in paths})
+    named, count = stage_and_count(
+        lines.groupBy("_path", "_split")
+        .agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
+        .select(
+            "_path",
+            "_split",
+            F.coalesce(file, F.substring_index(path, "/", -1)).alias("_file"),
+            F.coalesce(first_line.cast("bigint"), F.lit(1)).alias("_first"),
+            (lines_so_far - 1 - F.col("_last_id")).alias("_shift"),
         )
+        .join(labels.selectExpr("file AS _file", "file_name").distinct(), "_file", "left")
+        .withColumn("file_name", F.coalesce("file_name", "_file"))
     )
-    count, roots = splits.agg(F.count("*"), F.collect_set("root")).first()
-    labels = _labels(spark, roots)
-    names = labels.where("line_no = first_line").select("file", "file_name").distinct()
     renumbered = labels.where("line_no <> _counted").selectExpr("struct(file, first_line, _counted) _place", "line_no")
-    named = stage(
-        splits.join(names, "file", "left").selectExpr(
-            "_path", "_split", "_shift", "file _file", "first_line _first", "coalesce(file_name, file) file_name"
-        )
-    )
     numbered = lines.join(broadcast_if_small(named, count), ["_path", "_split"])
     counted = "_first + _id + _shift"
     if gaps := renumbered.count():
@@ -109,7 +105,7 @@ def number_lines(spark: SparkSession, scanned: DataFrame) -> DataFrame:
     return numbered.withColumn("line_no", F.expr(counted)).drop(*hidden)
 
 
-def _labels(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+def _labels(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
     tables = (Folder(spark, folder) / _LABELS for folder in folders)
     return spark.read.schema(_LABEL_COLUMNS).parquet(*(_literal(table.path) for table in tables if table.names()))
 

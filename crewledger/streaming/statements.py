@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +27,7 @@ def start_statement_ingest(
     Both go into one commit per batch. Keys are not checked, because files may arrive in any order.
     """
     parsed = parse_lines(watch_text(staging.spark, folder, batch_files), STATEMENT_TABLE)
-    return start_stream(parsed, staging, lambda batch, batch_id: _stage_lines(staging, batch, batch_id), interval)
+    return start_stream(parsed, staging, partial(_stage_lines, staging, folder), interval)
 
 
 def stream_statement_ingest(
@@ -42,7 +44,7 @@ def stream_statement_ingest(
     if present.inputFiles():
         start_statement_ingest(folder, staging, files_per_batch(spark, folder)).awaitTermination()
     elif not staging.exists():
-        _stage_lines(staging, parse_lines(present, STATEMENT_TABLE))
+        _stage_lines(staging, folder, parse_lines(present, STATEMENT_TABLE))
     return (
         stack([staging.read(), staging.read(REJECTS)])
         .groupBy("file_name")
@@ -54,8 +56,8 @@ def stream_statement_ingest(
     )
 
 
-def _stage_lines(staging: Table, parsed: DataFrame, batch_id: int | None = None) -> None:
-    lines = number_lines(staging.spark, parsed)
+def _stage_lines(staging: Table, folder: str, parsed: DataFrame, batch_id: int | None = None) -> None:
+    lines = number_lines(staging.spark, parsed, [folder])
     with staging.writing(replace=False, batch_id=batch_id) as write:
         write.put(accepted_rows(lines).select(*LINE_KEY, *STATEMENT_TABLE.names))
         write.put(rejected_lines(lines), REJECTS)
@@ -66,6 +68,7 @@ def _archived_files(tables: Extracts, inbox: Folder) -> str:
     spark, lines = tables.spark, tables["statement_lines"]
     with temporary_scratch(spark):
         if inbox.data_names():
-            lines = stage(lines.join(number_lines(spark, scan_text(spark, [inbox.path])), list(LINE_KEY), "left_anti"))
+            present = number_lines(spark, scan_text(spark, [inbox.path]), [inbox.path])
+            lines = stage(lines.join(present, list(LINE_KEY), "left_anti"))
         write_text_files(lines, inbox.path)
     return inbox.path

@@ -20,7 +20,8 @@ from tests.support import Stopped, assert_matches_sql, assert_same_rows, frame,
 
 
 def read_lines(spark, folder):
-    return number_lines(spark, scan_text(spark, [str(folder)])).select("file_name", "line_no", "raw_line")
+    paths = [str(folder)]
+    return number_lines(spark, scan_text(spark, paths), paths).select("file_name", "line_no", "raw_line")
 
 
 def test_lines_survive_being_written_in_parts_and_read_back(spark, tmp_path):
