@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.llm.corpus import id_and_text
@@ -40,13 +40,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, max_length
     """
     spark = docs.sparkSession
     pieces = _cut(docs, Vocabulary(spark, tokenizer_file), end_id, max_length)
-    group = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(_RANKING_GROUPS))
-    grouped = stage(pieces.withColumn("group", group), compression="zstd")
+    keys = {"digest": F.xxhash64(*pieces.columns), "origin": F.spark_partition_id()}
+    keyed = stage(pieces.withColumns(keys), compression="zstd")
     # Both the histogram and the slots are bounded by a function of max_length.
-    histogram = dict(grouped.groupBy("length").count().collect())
+    histogram = dict(keyed.groupBy("length").count().collect())
     slots = F.broadcast(spark.createDataFrame(_slots(plan_packs(histogram, max_length))))
     return (
-        _ranked(grouped)
+        _ranked(keyed)
         .join(slots, "length")
         .where("rank >= first_rank AND rank < first_rank + sequences * copies")
         .select(
@@ -129,9 +129,22 @@ def _cut(docs: DataFrame, vocabulary: Vocabulary, end_id: int, max_length: int)
     return map_batches(id_and_text(docs), cut, fields)
 
 
-def _ranked(grouped: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0: within each ``group``, then on from the sizes of the groups before."""
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
-    sizes = grouped.groupBy("length", "group").count().select("length", "group", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("length", "group").orderBy("doc_id", "start", "doc_tokens", "ids"))
-    return grouped.join(sizes, ["length", "group"]).withColumn("rank", F.col("before") + within - 1)
+def _ranked(pieces: DataFrame) -> DataFrame:
+    """Number the pieces of each length from 0 by their ``digest``, without gathering a length or a digest.
+
+    Identical pieces of one ``origin`` are a run. A piece counts on from the groups before its own, then from the runs
+    before its own in that group.
+    """
+
+    def before(*keys: str, order: list[str]) -> Column:
+        return F.sum("pieces").over(Window.partitionBy(*keys).orderBy(*order)) - F.col("pieces")
+
+    run = ["length", "digest", "origin"]
+    runs = pieces.groupBy(*run).agg(F.count("*").alias("pieces"))
+    runs = runs.withColumn("group", F.pmod("digest", F.lit(_RANKING_GROUPS)))
+    groups = runs.groupBy("length", "group").agg(F.sum("pieces").alias("pieces"))
+    groups = groups.select("length", "group", before("length", order=["group"]).alias("earlier"))
+    first = F.col("earlier") + before("length", "group", order=["digest", "origin"])
+    firsts = runs.join(groups, ["length", "group"]).select(*run, first.alias("first"))
+    within = F.row_number().over(Window.partitionBy(*run).orderBy("doc_id", "start"))
+    return pieces.join(firsts, run).withColumn("rank", F.col("first") + within - 1)

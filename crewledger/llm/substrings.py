@@ -75,8 +75,7 @@ def _cut(docs: DataFrame, window: int, chunk_bytes: int) -> DataFrame:
         return _Chunk(rows, window, buckets).remainder(answers).cast(arrow_schema)
 
     # Every exchange reads this one shuffle. A chunk's questions follow from its rows, so they need not be kept.
-    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunk_count)))
-    chunks = dealt.repartition("chunk").groupBy("chunk")
+    chunks = _dealt(rows, chunk_count).repartition("chunk").groupBy("chunk")
     answers = _answered(chunks.applyInArrow(lambda rows: asking(_LONG_SYMBOLS)(rows, None), _QUESTIONS), _LONG_SYMBOLS)
     for exchange in (_CORES, _WINDOWS):
         questions = chunks.cogroup(answers.groupBy("chunk")).applyInArrow(asking(exchange), _QUESTIONS)
@@ -84,6 +83,15 @@ def _cut(docs: DataFrame, window: int, chunk_bytes: int) -> DataFrame:
     return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(cutting, schema)
 
 
+def _dealt(rows: DataFrame, chunk_count: int) -> DataFrame:
+    """Give each row a ``chunk`` by its position, which parts identical rows too.
+
+    The rows are sorted first, so that a task that is lost and repeated deals them alike in whatever order they come.
+    """
+    settled = rows.sortWithinPartitions(F.xxhash64("text", F.to_json("others")))
+    return settled.withColumn("chunk", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(chunk_count)))
+
+
 def _answered(questions: DataFrame, exchange: int) -> DataFrame:
     """For each name: whether another chunk has it, or, where ids come with the names, has it under a smaller id."""
 

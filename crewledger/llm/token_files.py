@@ -80,7 +80,7 @@ def write_token_files(
         yield [part], [name], [total]
 
     # The last key parts even identical rows, so that no id is too frequent to spread over several files.
-    keys = {"digest": F.xxhash64("text"), "origin": F.monotonically_increasing_id()}
+    keys = {"digest": F.xxhash64("text"), "origin": F.spark_partition_id()}
     ordered = id_and_text(docs).withColumns(keys).repartitionByRange("doc_id", *keys)
     files = map_batches(ordered.sortWithinPartitions("doc_id", "digest").drop(*keys), write, _MANIFEST)
     # This window sees one row per file.

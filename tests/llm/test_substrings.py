@@ -8,10 +8,12 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from crewledger.llm.recompression import cores, long_symbols, parse
 from crewledger.llm.substrings import drop_repeated_passages, repeated_passages
 from crewledger.llm.text_arrays import Words, changes
+from crewledger.session import temporary_settings
 from tests.llm.corpora import CLASHING_COLUMNS, Rows, documents, executed_plan, odd_rows, words_of
 from tests.support import assert_same_rows
 
@@ -79,6 +81,13 @@ def test_odd_rows_and_a_passage_in_most_documents(spark, capsys):
     assert executed_plan(found, capsys).count("LocalTableScan") == 1
 
 
+def test_identical_rows_are_spread_over_the_chunks(spark):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = repeated_passages(documents(spark, [(1, "a b c"), *[(2, "a b c")] * 600]), window=3, chunk_bytes=2_000)
+        sizes = found.groupBy(F.spark_partition_id(), "n_removed").count().where("n_removed = 3").collect()
+    assert sum(size["count"] for size in sizes) == 600 and max(size["count"] for size in sizes) < 200
+
+
 def test_other_columns_and_the_layout_of_texts_stay(spark):
     rows = [(1, " a  b\nc "), (2, "x\t a b\r\nc  y\n\nz "), (3, "a b c"), (4, None), (5, ""), (6, "b c d")]
     left = drop_repeated_passages(documents(spark, rows), window=3)
