@@ -110,13 +110,11 @@ def stream_pay_change_alerts(
 ) -> DataFrame:
     """Stream the change feed and store an alert for each new salary that is far from the employee's latest one.
 
-    The latest salaries are those of the first run into ``output_dir``.
+    A change is held against the latest salaries of the run that reads it.
     """
     tables = Extracts(spark, source_dir)
     store = Store(spark, output_dir)
-    baselines, alerts = store["alert_baselines"], store["stream_pay_change_alerts"]
-    if not baselines.exists():
-        baselines.replace(latest_salary_rows(tables["salaries"]))
-    start = partial(start_pay_alerts, baselines=baselines.read(), alerts=alerts, above_pct=above_pct)
+    baselines, alerts = stage(latest_salary_rows(tables["salaries"])), store["stream_pay_change_alerts"]
+    start = partial(start_pay_alerts, baselines=baselines, alerts=alerts, above_pct=above_pct)
     catch_up(tables, "salary_changes", store, start)
     return alerts.read()

@@ -47,7 +47,8 @@ def start_department_statistics(
             moves = [candidates.where("is_latest").selectExpr("emp_no", "salary", "1L AS people")]
             if latest.table.exists():
                 moves.append(latest.read(only=candidates).selectExpr("emp_no", "salary", "-1L AS people"))
-            _refresh_report(report, stack(moves).where("salary IS NOT NULL").join(members, "emp_no"), batch_id)
+            placed = stack(moves).where("salary IS NOT NULL").join(members, "emp_no")
+            _store_report(report, stack([placed, report.read(_SALARY_COUNTS)]) if report.exists() else placed, batch_id)
         latest.upsert(candidates, batch_id, keep="is_latest")
 
     return start_stream(latest_salary_candidates(salaries), latest.table, store_batch, interval)
@@ -64,22 +65,25 @@ def stream_latest_salary(spark: SparkSession, source_dir: str, output_dir: str |
 def stream_salary_by_department(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the salary history into department statistics, each new latest salary replacing the one before.
 
-    Everyone's department is that of the first run into ``output_dir``.
+    If people have joined or moved since the last run into ``output_dir``, the report is counted anew at the end.
     """
     tables = Extracts(spark, source_dir)
     store = Store(spark, output_dir)
     members, report = store["department_members"], store["stream_salary_by_department"]
-    if not members.exists():
-        members.replace(with_latest(tables, "dept_emp").select("emp_no", "dept_no"))
+    current = with_latest(tables, "dept_emp").select("emp_no", "dept_no")
+    is_first_run = not members.exists()
+    known = members.replace(current) if is_first_run else members.read()
     latest = KeyedTable(store["department_member_salaries"], EMPLOYEE_KEY)
-    start = partial(start_department_statistics, members=members.read(), latest=latest, report=report)
+    start = partial(start_department_statistics, members=known, latest=latest, report=report)
     catch_up(tables, "salaries", store, start)
+    if not is_first_run and not known.union(current).groupBy(*known.columns).count().where("count = 1").isEmpty():
+        paid = latest.read().where("salary IS NOT NULL").withColumn("people", F.lit(1))
+        _store_report(report, paid.join(current, "emp_no"))
+        members.replace(current)
     return report.read()
 
 
-def _refresh_report(report: Table, moves: DataFrame, batch_id: int) -> None:
-    if report.exists():
-        moves = stack([moves, report.read(_SALARY_COUNTS)])
+def _store_report(report: Table, moves: DataFrame, batch_id: int | None = None) -> None:
     counts = moves.groupBy("dept_no", "salary").agg(F.sum("people").alias("people")).where("people > 0")
     with report.writing(replace=True, batch_id=batch_id) as write:
         stats = grouped_stats(write.put(counts, _SALARY_COUNTS), "salary", ["dept_no"], weight="people")

@@ -94,6 +94,7 @@ def test_ingest_picks_up_only_new_files(spark, empty, tmp_path):
         ("stream_latest_salary", "salaries"),
         ("stream_pay_change_alerts", "salary_changes"),
         ("stream_salary_by_department", "salaries"),
+        ("stream_salary_by_department", "dept_emp"),
         ("stream_salary_change_upsert", "salary_changes"),
         ("stream_statement_ingest", "statement_lines"),
     ],
