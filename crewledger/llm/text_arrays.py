@@ -15,6 +15,8 @@ SLICE_BYTES = 1 << 20
 # What a row counts for beside its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 128
 
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows with about ``limit`` bytes each. A text is never divided."""
@@ -121,8 +123,18 @@ class Words:
         return binary_array(letters, offsets_of(self.ends - self.starts)).dictionary_encode()
 
     def hashes(self) -> np.ndarray:
-        encoded = self.encoded()
-        return hash_strings(encoded.dictionary)[encoded.indices.to_numpy()]
+        """A 64-bit hash of each word. Words are mixed in eight bytes at a time, and the few long ones hashed singly."""
+        eight_bytes_at = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
+        lengths = self.ends - self.starts
+        hashes = scramble(eight_bytes_at[self.starts] & _LOW_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64)
+        longer = np.flatnonzero(lengths > 8)
+        for done in (8, 16, 24):
+            more = eight_bytes_at[self.starts[longer] + done] & _LOW_BYTES.take(lengths[longer] - done, mode="clip")
+            hashes[longer] = combine(hashes[longer], more)
+            longer = longer[lengths[longer] > done + 8]
+        for word in longer:
+            hashes[word] = xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+        return hashes
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` consecutive words of one text begin."""
