@@ -164,14 +164,14 @@ class _Capture:
         head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page.size}\r\n\r\n"
         if not refers_to:
             return Record(fields, head.encode() + page.payload)
-        reference = {
+        revisit = {
             "WARC-Profile": _REVISIT_PROFILE,
             "WARC-Refers-To": refers_to,
             "WARC-Refers-To-Date": self.date,
             "Refers-To-Page-ID": page.original,
             "WARC-Truncated": "length",
         }
-        return Record(fields | reference, head.encode())
+        return Record(fields | revisit, head.encode())
 
     def _record_id(self, name: str) -> str:
         return f"<{uuid5(NAMESPACE_URL, f'{self.folder}/{name}').urn}>"
