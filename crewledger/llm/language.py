@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.llm.corpus import with_findings
 from crewledger.llm.softmax import Ftrl, SparseRow, fit_temperature, softmax
 from crewledger.llm.tasks import map_batches, per_text, text_slices
 from crewledger.llm.text_arrays import changes, flatten, offsets_of
+from crewledger.sources.scratch import stage
 
 UNDETERMINED = "und"
 
@@ -103,18 +104,23 @@ def train_language_model(
     """
     spark = docs.sparkSession
     labelled = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna().where(_has_letter())
-    sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
+    labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    draws = stage(labelled.groupBy("lang", "draw").count())
+    sizes = draws.groupBy("lang").agg(F.sum("count").alias("texts"), F.count("*").alias("distinct"))
+    sizes = sizes.limit(max_languages + 1).collect()
     if len(sizes) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
     if not sizes:
         return None
-    languages, idf = sorted(sizes), _inverse_frequencies(labelled, sum(sizes.values()))
+    languages, idf = sorted(row.lang for row in sizes), _inverse_frequencies(labelled, sum(row.texts for row in sizes))
+    chosen = _least_draws(draws, {row.lang: row.distinct for row in sizes}, max(1, max_documents // len(languages)))
 
     fields = "features array<int>, counts array<int>"
     ngrams = per_text(spark, lambda texts: NgramCounts.of_texts(texts).as_columns(), fields, _SLICE_BYTES)
     excerpt = F.expr(f"substring(text, length(text) DIV 2, {_EXCERPT_CHARS})")
     sample = (
-        _sample(labelled, max(1, max_documents // len(languages)))
+        labelled.join(F.broadcast(chosen), ["lang", "draw"])
+        .distinct()
         .select("lang", "place", F.posexplode(F.array("text", excerpt)).alias("excerpt", "text"))
         .select("lang", "place", "excerpt", ngrams.alias("ngrams"))
         .toArrow()
@@ -166,12 +172,12 @@ def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
     return (1 + np.log((1 + total) / (1 + frequencies))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Each language's texts with the smallest hashes, numbered by ``place``. Only hashes are ranked, not texts."""
-    hashed = labelled.withColumn("draw", F.xxhash64("text"))
-    draws = hashed.select("lang", "draw").distinct().withColumn("slice", F.expr("draw & 255"))
-    # Ranking within slices first keeps a dominant language out of any one task.
-    for groups in ("lang, slice", "lang"):
-        place = F.expr(f"row_number() OVER (PARTITION BY {groups} ORDER BY draw)")
-        draws = draws.withColumn("place", place).where(F.col("place") <= per_language)
-    return hashed.join(F.broadcast(draws), ["lang", "draw"]).select("lang", "place", "text").distinct()
+def _least_draws(draws: DataFrame, sizes: Mapping[str, int], wanted: int) -> DataFrame:
+    """Each language's ``wanted`` least draws, numbered by ``place``.
+
+    Draws are spread evenly, so only those below a threshold are ranked: about twice as many as wanted.
+    """
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+    low = draws.where(F.col("draw") / 2.0**63 * size <= 2 * wanted + 50)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return low.select("lang", "draw", place.alias("place")).where(F.col("place") <= wanted)
