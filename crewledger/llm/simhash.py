@@ -12,7 +12,7 @@ from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -22,6 +22,7 @@ from crewledger.llm.tasks import map_batches, per_text
 from crewledger.llm.text_arrays import changes, flatten
 from crewledger.operators.components import component_roots, spanning_links
 from crewledger.operators.joins import lookup_join
+from crewledger.operators.latest import one_row_per_key
 from crewledger.sources.scratch import stage, stage_and_count
 
 SEED = 42
@@ -57,10 +58,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Rows that tie for it are told apart by their text, and then by their other columns.
     """
-    leaders = _members(docs, shingle_words, max_distance).where("key = leader").select("key")
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text"))))
-    distinct = keyed_rows(docs).withColumn("place", place).where("place = 1")
-    return distinct.join(leaders.distinct(), "key").select("row.*")
+    keys = _members(docs, shingle_words, max_distance).groupBy("key", F.expr("key = leader AS leads")).count()
+    # Most rows stay as they are. Only the keys of those that go or repeat are looked up, by broadcast if they are few.
+    affected, count = stage_and_count(keys.where("NOT leads OR count > 1"))
+    rows = keyed_rows(docs)
+    untouched = lookup_join(rows, affected, ["key"], "left_anti", count)
+    tied = lookup_join(rows, affected.where("leads"), ["key"], "left_semi")
+    return untouched.union(one_row_per_key(tied, ["key"], [F.to_json("row")])).select("row.*")
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int, shard_size: int = SHARD_SIZE) -> DataFrame:
