@@ -19,13 +19,16 @@ from crewledger.shipping import ship_package
 from crewledger.sources.folders import Folder
 from crewledger.sources.scratch import scratch_folder
 
+# A batch is held several times outside the heap, by the executor and by its worker.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
+
 # Takes a slice of texts, and gives one column per field of the result, each with a value per text.
 TextFunction = Callable[[pa.Array], Iterable]
 
 
 def per_text(spark: SparkSession, function: TextFunction, fields: str, slice_bytes: int = SLICE_BYTES) -> Column:
     """A struct of ``fields`` computed from the column ``text``, a bounded slice of whole texts at a time."""
-    ship_package(spark)
+    _prepare(spark)
     schema = StructType.fromDDL(fields)
     kind = to_arrow_type(schema)
 
@@ -35,6 +38,7 @@ def per_text(spark: SparkSession, function: TextFunction, fields: str, slice_byt
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [as_struct(function(texts[rows])) for rows in slices(texts, slice_bytes)]
+        _return_memory()
         return pa.chunked_array(parts, kind).combine_chunks()
 
     return F.arrow_udf(apply, schema)(F.col("text").cast("string"))
@@ -44,7 +48,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Iterable]], fields: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields each result batch as plain columns, in the order of ``fields``."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = pa.schema(list(to_arrow_type(schema)))
 
@@ -60,6 +64,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
     for batch in batches:
         for rows in slices(batch["text"], slice_bytes):
             yield batch[rows]
+        _return_memory()
 
 
 def output_folder(spark: SparkSession, path: str | None) -> str:
@@ -87,6 +92,18 @@ def open_file(folder: str, name: str) -> pa.NativeFile:
     return files.open_input_file(f"{path}/{name}")
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and bound the size of a batch unless the session does. Results are lazy, so the setting stays."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _return_memory() -> None:
+    """Workers outlive their tasks, and Arrow would otherwise keep what it has freed from the next operator."""
+    pa.default_memory_pool().release_unused()
+
+
 def _locate(address: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for an address as Hadoop spells it."""
     if address.startswith("file:"):

@@ -26,7 +26,7 @@ from crewledger.llm.text_arrays import binary_array, flatten, offsets_of, slices
 
 # Larger slices repeat more of their pre-tokens, and so need fewer lookups.
 TOKENIZING_BYTES = 4 << 20
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 500_000
 LONGEST_CACHED = 48
 
 # Characters beyond ASCII that a tokenizer may join to a following space: Unicode's white space, and the sign by which
