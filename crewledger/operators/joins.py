@@ -58,20 +58,25 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: unmatched lookup rows would come once per slice")
     on = list(on)
-    heavy, count = stage_and_count(_slices_of_heavy_keys(rows if skewed_like is None else skewed_like, on))
-    if not count:
+    heavy = _heavy_keys(rows if skewed_like is None else skewed_like, on)
+    if heavy is None:
         return rows.join(lookup, on, how)
-    heavy = F.broadcast(heavy.orderBy(F.desc("_slices"), *on).limit(_MAX_HEAVY_KEYS))
     slices = F.expr("coalesce(_slices, 1)")
     # A key that holds a null matches nothing, so its rows may go to any slice.
     row_slices = F.when(any_of(map(F.isnull, on)), _most_slices(rows)).otherwise(slices)
-    # The partition number parts exact copies too. Unlike a random salt, it is the same when a lost task is redone.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), row_slices) + 1
-    dealt = rows.join(heavy, on, "left").withColumn("_salt", salt)
+    dealt = rows.join(heavy, on, "left").withColumn("_salt", _salt(rows, row_slices))
     repeated = lookup.join(heavy, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(1), slices)))
     return dealt.drop("_slices").join(repeated.drop("_slices"), [*on, "_salt"], how).drop("_salt")
 
 
+def slice_heavy_keys(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Deal each heavy key's rows into slices, numbered in a new column ``name``. It is null for all other keys."""
+    heavy = _heavy_keys(rows, list(key))
+    if heavy is None:
+        return rows.withColumn(name, F.lit(None).cast("int"))
+    return rows.join(heavy, list(key), "left").select(*rows.columns, _salt(rows, F.col("_slices")).alias(name))
+
+
 def enrich(base: DataFrame, lookups: Iterable[tuple[DataFrame, str]]) -> DataFrame:
     """Left-join each lookup on its key, in order, so that one may use a key that an earlier one brought in."""
     for lookup, key in lookups:
@@ -91,8 +96,8 @@ def attach_group_leader(members: DataFrame, leaders: DataFrame, group: str, pref
     return lookup_join(members, renamed, [group], at_most=leader_count)
 
 
-def _slices_of_heavy_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The keys that need more than one slice, and how many.
+def _heavy_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
+    """The keys that need more than one slice, and how many, ready to broadcast. None if there are none.
 
     Sizes are estimated from a sample, which spares a shuffle of every key. The estimate steers only how the work is
     divided, never which rows are joined.
@@ -100,7 +105,14 @@ def _slices_of_heavy_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     spark = rows.sparkSession
     share = min(1.0, _PROBES_PER_SLICE / slice_rows(spark))
     slices = F.expr(f"int(least(ceil(count(*) / {share * slice_rows(spark)}D), {_most_slices(rows)})) AS _slices")
-    return rows.select(*on).sample(share, seed=0).groupBy(*on).agg(slices).where("_slices > 1")
+    sizes = rows.select(*on).sample(share, seed=0).groupBy(*on).agg(slices)
+    heavy, count = stage_and_count(sizes.where("_slices > 1"))
+    return F.broadcast(heavy.orderBy(F.desc("_slices"), *on).limit(_MAX_HEAVY_KEYS)) if count else None
+
+
+def _salt(rows: DataFrame, slices: Column) -> Column:
+    """The partition number parts exact copies too. Unlike a random salt, it is the same when a lost task is redone."""
+    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices) + 1
 
 
 def _most_slices(rows: DataFrame) -> int:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_ROWS = "spark.crewledger.broadcastRows"
@@ -57,6 +58,13 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def side_by_side(spark: SparkSession, step: Callable[[str], object], names: Collection[str]) -> None:
+    """Call ``step`` with each of a few names at once, so that their Spark jobs share the cluster, and wait for all."""
+    with ThreadPoolExecutor(max(len(names), 1)) as pool:
+        for call in [pool.submit(inheritable_thread_target(spark)(step), name) for name in names]:
+            call.result()
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a lookup table may have and still be sent to every executor."""
     return int(spark.conf.get(BROADCAST_ROWS, "250000"))

@@ -16,16 +16,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crewledger.functions.columns import quoted
 from crewledger.operators.constraints import key_violations, require_key
+from crewledger.session import side_by_side
 from crewledger.sources.folders import Folder, OwnPath
 from crewledger.sources.scratch import shared_folder
 
@@ -59,10 +58,7 @@ class Write:
 
     def put_all(self, parts: Mapping[str, DataFrame]) -> None:
         """Write several parts side by side."""
-        with ThreadPoolExecutor(len(parts)) as pool:
-            in_session = inheritable_thread_target(self._folder.spark)
-            for written in [pool.submit(in_session(self.put), rows, part) for part, rows in parts.items()]:
-                written.result()
+        side_by_side(self._folder.spark, lambda part: self.put(parts[part], part), parts)
 
     def report(self, findings: DataFrame, part: str) -> None:
         """Write the findings of a check as a part, and log a warning if there are any."""
@@ -160,13 +156,27 @@ class Table:
         if batch_id is not None:
             name += f"-batch{batch_id}"
         folder = self.folder.make_child(name)
+        self._own_writes[name] = (OwnPath(self.spark, (self._commits / name).path), folder)
         write = Write(folder)
         yield write
-        marker = self._commits.mark(name)
+        self._commits.mark(name)
         self._schemas.update(write.schemas)
         if kind == "replace":
-            self._remove_own_writes(keep=_current(earlier))
-        self._own_writes[name] = (marker, folder)
+            # A long-lived writer must not pile up versions. The one just replaced is kept for its readers.
+            self._remove_own_writes(keep=[*_current(earlier), name])
+
+    @contextmanager
+    def leaving_no_versions(self) -> Iterator[None]:
+        """Of what this object has written, let only the table's current contents outlast the block.
+
+        If the block fails, all its writes are taken back, committed or not. Other writers' folders are never touched.
+        """
+        keep = list(self._own_writes)
+        try:
+            yield
+            keep = _current(self._commits.data_names())
+        finally:
+            self._remove_own_writes(keep)
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is committed, so that it can be skipped when a restart delivers it again."""
@@ -181,7 +191,6 @@ class Table:
         return sum("-upsert-" in name for name in _current(self._commits.data_names()))
 
     def _remove_own_writes(self, keep: Sequence[str]) -> None:
-        """Stop a long-lived writer from piling up versions. The one just replaced is kept for its readers."""
         for name in self._own_writes.keys() - set(keep):
             for path in self._own_writes.pop(name):
                 path.remove()

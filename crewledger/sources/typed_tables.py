@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from crewledger.operators.constraints import ConstraintError, TableSpec, column_violations, conform, require_key
@@ -14,13 +16,15 @@ def recreate_table(table: Table, spec: TableSpec) -> None:
     table.replace(conform(table.spark.range(0).drop("id"), spec))
 
 
-def write_typed_table(table: Table, rows: DataFrame, spec: TableSpec, strict: bool = True) -> None:
+def write_typed_table(
+    table: Table, rows: DataFrame, spec: TableSpec, strict: bool = True, parts: Mapping[str, DataFrame] | None = None
+) -> None:
     """Replace the table with ``rows``, matched to the declared columns by name; omitted columns are null.
 
     A broken key refuses the write. So does a broken column rule, unless ``strict`` is off: then the
-    counts are stored beside the rows, as the part ``COLUMN_VIOLATIONS``.
+    counts are stored beside the rows, as the part ``COLUMN_VIOLATIONS``. Further ``parts`` share the commit.
     """
-    _write(table, rows, spec, strict, replace=True)
+    _write(table, rows, spec, strict, parts or {}, replace=True)
 
 
 def append_rows(table: Table, rows: DataFrame, spec: TableSpec, strict: bool = True, recreate: bool = False) -> None:
@@ -31,10 +35,12 @@ def append_rows(table: Table, rows: DataFrame, spec: TableSpec, strict: bool = T
     if recreate:
         write_typed_table(table, rows.toDF(*spec.names), spec, strict)
     else:
-        _write(table, rows.toDF(*spec.names), spec, strict, replace=False)
+        _write(table, rows.toDF(*spec.names), spec, strict, {}, replace=False)
 
 
-def _write(table: Table, rows: DataFrame, spec: TableSpec, strict: bool, replace: bool) -> None:
+def _write(
+    table: Table, rows: DataFrame, spec: TableSpec, strict: bool, parts: Mapping[str, DataFrame], replace: bool
+) -> None:
     declared_types = dict(conform(rows, spec).dtypes)
     converts = any(declared_types.get(name, given) != given for name, given in rows.dtypes)
     if converts:
@@ -50,3 +56,5 @@ def _write(table: Table, rows: DataFrame, spec: TableSpec, strict: bool, replace
         contents = written.unionByName(table.read()) if spec.keys and not replace and table.exists() else written
         for key in spec.keys:
             require_key(contents, key, primary=key == spec.primary_key)
+        for part, beside in parts.items():
+            write.put(beside, part)
