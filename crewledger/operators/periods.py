@@ -7,6 +7,7 @@ the calendar, and leaves the window a few thousand rows at most, however many th
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,6 +92,22 @@ def unchanged_periods(states: DataFrame, key: str, columns: Sequence[str]) -> Da
     )
 
 
+def days_by_year(rows: DataFrame, end: date, start: date | None = None) -> DataFrame:
+    """Each row once for every calendar ``year`` in which it is in force, with its ``days`` in that year.
+
+    Only days before ``end`` count, and from ``start`` on if that is given. Days are subtracted and never listed.
+    """
+    years_touched = "sequence(year(from_date), year(to_date - 1))"
+    days = "datediff(least(to_date, make_date(year + 1, 1, 1)), greatest(from_date, make_date(year, 1, 1)))"
+    return (
+        rows.where(COVERS_A_DAY)
+        .withColumn("from_date", F.greatest("from_date", F.lit(start)))
+        .withColumn("to_date", F.least("to_date", F.lit(end)))
+        .withColumn("year", F.expr(f"explode(if({COVERS_A_DAY}, {years_touched}, NULL))"))
+        .withColumn("days", F.expr(days))
+    )
+
+
 def in_ticks(rows: DataFrame, calendar: Calendar) -> DataFrame:
     """The rows in force on any day of the calendar, with ticks in place of their two dates."""
     return (

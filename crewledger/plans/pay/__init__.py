@@ -1,5 +1,6 @@
 """Pay analysis: how salaries are distributed, how they move, and summaries that resist outliers or cost less."""
 
+from crewledger.plans.pay.arrears import back_pay
 from crewledger.plans.pay.distribution import (
     active_vs_leaver_pay,
     gender_pay_gap_by_department,
@@ -20,6 +21,7 @@ __all__ = [
     "approx_paid_headcount",
     "approx_salary_median_rollup",
     "approx_salary_quantiles",
+    "back_pay",
     "clipped_salary_stats",
     "employee_pay_position",
     "gender_pay_gap_by_department",

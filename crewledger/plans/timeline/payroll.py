@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import DAYS_PER_YEAR, Calendar
 from crewledger.operators.overlaps import overlap_join
-from crewledger.operators.periods import COVERS_A_DAY, merge_periods
+from crewledger.operators.periods import COVERS_A_DAY, days_by_year, merge_periods
 from crewledger.operators.reshape import stack
 from crewledger.plans.records.prevailing import prevailing_periods
 from crewledger.plans.timeline.as_of import states_on
@@ -92,15 +92,8 @@ def payroll_bridge(
 
 def _yearly_totals(rates: DataFrame, years: Calendar, *by: str) -> DataFrame:
     """Per ``pay_year``, the ``paid_days`` of the periods and their ``salary_days``, the sum of salary times days."""
-    years_touched = "sequence(year(from_date), year(to_date - 1))"
-    days_in_year = (
-        "datediff(least(to_date, make_date(pay_year + 1, 1, 1)), greatest(from_date, make_date(pay_year, 1, 1)))"
-    )
     return (
-        rates.withColumn("from_date", F.greatest("from_date", F.lit(years.start)))
-        .withColumn("to_date", F.least("to_date", F.lit(years.end)))
-        .withColumn("pay_year", F.expr(f"explode(if({COVERS_A_DAY}, {years_touched}, NULL))"))
-        .withColumn("days", F.expr(days_in_year))
-        .groupBy("pay_year", *by)
+        days_by_year(rates, years.end, years.start)
+        .groupBy(F.col("year").alias("pay_year"), *by)
         .agg(F.expr("sum(salary_rows * days) AS paid_days"), F.expr("sum(double(salary) * days) AS salary_days"))
     )

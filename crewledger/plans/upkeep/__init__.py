@@ -1,6 +1,16 @@
-"""Keeping stored tables right: merging changes, refreshing the snapshot and repairing the salary history."""
+"""Keeping stored tables right: loading them under their keys, merging and recording changes, repairing and erasing."""
 
+from crewledger.plans.upkeep.audit_trail import salary_audit_trail
 from crewledger.plans.upkeep.corrections import salary_changes_merge, snapshot_incremental_refresh
+from crewledger.plans.upkeep.erasure import leaver_record_erasure
+from crewledger.plans.upkeep.keyed_load import keyed_source_load
 from crewledger.plans.upkeep.repair import salary_history_repair
 
-__all__ = ["salary_changes_merge", "salary_history_repair", "snapshot_incremental_refresh"]
+__all__ = [
+    "keyed_source_load",
+    "leaver_record_erasure",
+    "salary_audit_trail",
+    "salary_changes_merge",
+    "salary_history_repair",
+    "snapshot_incremental_refresh",
+]

@@ -20,18 +20,18 @@ from crewledger.sources.scratch import stage, stage_and_count, temporary_scratch
 from crewledger.sources.store import Store, Table
 
 CHANGE_KEY = INTENDED_KEYS["salaries"]
+CHANGE_ORDER = ("changed_at", "change_id")
 
 # The parts kept beside a table's rows: every change that has won, and the refreshed employees' pay as first stored.
 APPLIED_CHANGES = "applied_changes"
 ORIGINAL_PAY = "original_pay"
 
-_PRECEDENCE = ("changed_at", "change_id")
 _PAY_COLUMNS = ("salary", "salary_from_date", "salary_to_date")
 
 
 def winning_salary_changes(changes: DataFrame) -> DataFrame:
     """The one change that counts for each employee and start day."""
-    return winning_changes(changes, CHANGE_KEY, _PRECEDENCE)
+    return winning_changes(changes, CHANGE_KEY, CHANGE_ORDER)
 
 
 def merge_salary_changes(history: Table, changes: DataFrame) -> DataFrame:
@@ -104,8 +104,8 @@ def _new_winners(table: Table, changes: DataFrame) -> tuple[DataFrame, int]:
     if not table.paths(APPLIED_CHANGES):
         return winners, count
     rivals = lookup_join(table.read(APPLIED_CHANGES), winners.select(*CHANGE_KEY), CHANGE_KEY, "left_semi", count)
-    to_beat = rivals.groupBy(*CHANGE_KEY).agg(F.max(F.struct(*_PRECEDENCE)).alias("to_beat"))
-    wins = F.isnull("to_beat") | (F.struct(*_PRECEDENCE) > F.col("to_beat"))
+    to_beat = rivals.groupBy(*CHANGE_KEY).agg(F.max(F.struct(*CHANGE_ORDER)).alias("to_beat"))
+    wins = F.isnull("to_beat") | (F.struct(*CHANGE_ORDER) > F.col("to_beat"))
     return stage_and_count(winners.join(to_beat, list(CHANGE_KEY), "left").where(wins).drop("to_beat"))
 
 
