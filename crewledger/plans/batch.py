@@ -1,4 +1,4 @@
-"""The whole batch in one run."""
+"""The whole batch in one run, and its publication in a catalog."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.operators.reshape import stack, stack_labelled
+from crewledger.operators.profiling import profile_columns
+from crewledger.operators.reshape import label_column, stack, stack_labelled
 from crewledger.plans import records, statements
 from crewledger.plans.records.snapshot import assemble_snapshot, store_snapshot
-from crewledger.plans.reports.managers import compare_managers
+from crewledger.plans.reports.managers import compare_managers, list_manager_salaries
 from crewledger.plans.reports.summaries import (
     age_statistics,
     department_statistics,
@@ -20,14 +21,22 @@ from crewledger.plans.reports.summaries import (
     salary_statistics,
     store_summary,
 )
-from crewledger.sources.catalog import publish_store
+from crewledger.session import side_by_side
+from crewledger.sources.catalog import publish_store, scan_table
 from crewledger.sources.extracts import Extracts
 from crewledger.sources.store import KEY_VIOLATIONS, Store
 
-__all__ = ["workforce_batch_run"]
+__all__ = ["workforce_batch_run", "workforce_catalog_publish"]
 
 KEYED_TABLES = ("latest_department", "latest_manager", "latest_salary", "age_at_hire", "employee_snapshot")
 
+# The heading of the empty first column of each captioned report.
+REPORT_CAPTIONS = {
+    "salary_by_department": "Exercise:  2.4.a.iv",
+    "manager_vs_department": "Exercise:  2.4.b",
+    "manager_salaries": "Exercise:  2.4.a.iv By Manager",
+}
+
 
 def workforce_batch_run(
     spark: SparkSession,
@@ -43,8 +52,40 @@ def workforce_batch_run(
     the run is simply started again. Steps read the stored results of earlier ones, and run side by side where
     they do not depend on each other. ``publish_to`` names a namespace in which SQL users then find the tables.
     """
-    tables = Extracts(spark, source_dir)
     store = Store(spark, output_dir)
+    stored = store_workforce_tables(store, source_dir, export_dir)
+    if publish_to:
+        publish_store(store, publish_to, list(stored))
+    return _inventory(store, stored)
+
+
+def workforce_catalog_publish(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    namespace: str = "crewledger",
+    export_dir: str | None = None,
+) -> DataFrame:
+    """Run the batch, offer its tables and three captioned reports to SQL users by name, and profile their columns.
+
+    The names in ``namespace`` move to the new rows only once every table is stored, and its other tables are left
+    alone. After a stop the job is simply started again. The result has a row per published column, counted from what
+    the names give: ``row_count``, ``null_count`` and the exact ``distinct_count``.
+    """
+    store = Store(spark, output_dir)
+    stored = store_workforce_tables(store, source_dir, export_dir)
+    reports = stored | {"manager_salaries": list_manager_salaries(stored["employee_snapshot"])}
+    captioned = {f"captioned_{name}": label_column(reports[name], text) for name, text in REPORT_CAPTIONS.items()}
+    side_by_side(spark, lambda name: store[name].replace(captioned[name]), captioned)
+    names = [*stored, *captioned]
+    publish_store(store, namespace, names)
+    return profile_columns({name: scan_table(spark, namespace, name) for name in names})
+
+
+def store_workforce_tables(store: Store, source_dir: str, export_dir: str | None = None) -> dict[str, DataFrame]:
+    """Build and store the twelve tables of the batch, and return each as read back."""
+    spark = store.folder.spark
+    tables = Extracts(spark, source_dir)
     places = (spark, source_dir, store.folder.path)
     terms, departments = tables["dept_manager"], tables["departments"]
     steps: dict[str, Future[DataFrame]] = {}
@@ -78,10 +119,7 @@ def workforce_batch_run(
         start_report("salary_by_department", department_statistics, snapshot, departments)
         start_report("manager_vs_department", compare_managers, snapshot, snapshot, terms, departments)
 
-    stored = {name: step.result() for name, step in steps.items()}
-    if publish_to:
-        publish_store(store, publish_to, list(stored))
-    return _inventory(store, stored)
+    return {name: step.result() for name, step in steps.items()}
 
 
 def _inventory(store: Store, stored: dict[str, DataFrame]) -> DataFrame:

@@ -90,7 +90,12 @@ def manager_roster(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def manager_salaries(spark: SparkSession, source_dir: str) -> DataFrame:
     """List each latest manager's name and formatted salary under the department they work in."""
-    return _manager_snapshot(Extracts(spark, source_dir)).select(
+    return list_manager_salaries(_manager_snapshot(Extracts(spark, source_dir)))
+
+
+def list_manager_salaries(snapshot: DataFrame) -> DataFrame:
+    """The lines of ``manager_salaries``, from any rows of the employee snapshot that include the managers."""
+    return snapshot.where("mgr_dept IS NOT NULL").select(
         F.col("dept_no").alias("dept_num"),
         "dept_name",
         format_grouped("salary").alias("mgr_sal"),
