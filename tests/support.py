@@ -46,12 +46,12 @@ def stop_at_commit(table: str, number: int = 1, after: bool = False) -> Iterator
     """Raise ``Stopped`` just before, or just ``after``, the table's commit with that number within the block."""
     mark, commits = Folder.mark, itertools.count(1)
 
-    def mark_or_stop(folder: Folder, name: str) -> OwnPath:
+    def mark_or_stop(folder: Folder, name: str, content: bytes = b"") -> OwnPath:
         stops = folder.path.endswith(f"/{table}/_commits") and next(commits) == number
         if not stops:
-            return mark(folder, name)
+            return mark(folder, name, content)
         if after:
-            mark(folder, name)
+            mark(folder, name, content)
         raise Stopped
 
     with mock.patch.object(Folder, "mark", mark_or_stop):
