@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from crewledger.functions.columns import any_of
+from crewledger.functions.columns import any_of, quoted
 from crewledger.operators.latest import one_row_per_key
 from crewledger.session import SHUFFLE_PARTITIONS, broadcast_rows, slice_rows
 from crewledger.sources.scratch import stage_and_count
@@ -112,7 +114,13 @@ def _heavy_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
 
 def _salt(rows: DataFrame, slices: Column) -> Column:
     """The partition number parts exact copies too. Unlike a random salt, it is the same when a lost task is redone."""
-    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices) + 1
+    return F.pmod(F.hash(F.spark_partition_id(), *map(_hashable, rows.schema)), slices) + 1
+
+
+def _hashable(field: StructField) -> Column:
+    """Spark hashes neither maps nor variants, so a column that holds one at any depth is hashed as text."""
+    column = F.col(quoted(field.name))
+    return column.cast("string") if re.search(r"\b(map<|variant\b)", field.dataType.simpleString()) else column
 
 
 def _most_slices(rows: DataFrame) -> int:

@@ -46,6 +46,14 @@ def test_salted_join_spreads_null_keys(spark, skewed):
     assert max(sizes.values()) < sum(sizes.values()) / 3
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_salted_join_carries_columns_of_any_type_and_name(spark, skewed):
+    rows = skewed.selectExpr("*", "struct(map('id', id)) AS nested", "parse_json(string(id)) AS loose", "id AS `a.b`")
+    lookup, readable = spark.range(50).toDF("code"), ["code", "to_json(nested)", "string(loose)", "`a.b`"]
+    expected = rows_of(rows.join(lookup, "code").selectExpr(*readable))
+    assert_same_rows(salted_join(rows, lookup, ["code"]).selectExpr(*readable), expected)
+
+
 def test_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, skewed, ["code"], "full")
