@@ -9,12 +9,14 @@ an empty marker of the same name stands in ``_commits``::
         00000001-replace-5f2c9a1e/rows/part-....parquet
 
 A table is its last committed replacement plus the appends and upserts after it. An upsert is an append that also lists
-the keys whose earlier rows no longer count. One writer per table is assumed.
+the keys whose earlier rows no longer count. A merge stands for the appends from a given number on. One writer per table
+is assumed.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
@@ -144,24 +146,40 @@ class Table:
             for part, contents in parts.items():
                 write.put(contents.unionByName(self.read(part)) if self.paths(part) else contents, part)
 
+    def merge_appends(self, width: int) -> None:
+        """Rewrite the last ``width`` appends as one, then ``width`` such merges as one, and so on. No row changes.
+
+        Called before every append, it keeps both the folders to read and the rewrites of a row logarithmic in the
+        number of appends.
+        """
+        if width < 2:
+            raise ValueError("a merge needs at least two writes")
+        while len(last := _current(self._commits.data_names())[-width:]) == width:
+            tier, *other_tiers = set(map(_tier, last))
+            if other_tiers or tier is None:
+                return
+            writes = [self.folder / name for name in last]
+            parts = [(part, (write / part).path) for write in writes for part in write.data_names()]
+            with self._writing(f"merge{tier + 1}", f"-from{_first_number(last[0])}") as merged:
+                for part in dict(parts):
+                    merged.put(self.spark.read.parquet(*(path for name, path in parts if name == part)), part)
+
     def writing(self, *, replace: bool, batch_id: int | None = None) -> AbstractContextManager[Write]:
         """Open a write that is committed when the block ends without an error."""
-        return self._writing("replace" if replace else "append", batch_id)
+        return self._writing("replace" if replace else "append", "" if batch_id is None else f"-batch{batch_id}")
 
     @contextmanager
-    def _writing(self, kind: str, batch_id: int | None = None) -> Iterator[Write]:
+    def _writing(self, kind: str, suffix: str = "") -> Iterator[Write]:
         earlier = self._commits.data_names()
         number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
-        name = f"{number:08d}-{kind}-{uuid4().hex[:8]}"
-        if batch_id is not None:
-            name += f"-batch{batch_id}"
+        name = f"{number:08d}-{kind}-{uuid4().hex[:8]}{suffix}"
         folder = self.folder.make_child(name)
         self._own_writes[name] = (OwnPath(self.spark, (self._commits / name).path), folder)
         write = Write(folder)
         yield write
         self._commits.mark(name)
         self._schemas.update(write.schemas)
-        if kind == "replace":
+        if kind.startswith(("replace", "merge")):
             # A long-lived writer must not pile up versions. The one just replaced is kept for its readers.
             self._remove_own_writes(keep=[*_current(earlier), name])
 
@@ -214,6 +232,23 @@ class Store:
 
 
 def _current(commits: list[str]) -> list[str]:
-    """The last replacement and the appends after it."""
-    start = max((index for index, name in enumerate(commits) if "-replace-" in name), default=0)
-    return commits[start:]
+    """The last replacement and the writes after it, without those that have been merged."""
+    current: list[str] = []
+    for name in commits:
+        while current and _first_number(current[-1]) >= _first_number(name):
+            current.pop()
+        current.append(name)
+    return current
+
+
+def _first_number(commit: str) -> int:
+    """The number of the first write that a commit stands for."""
+    if "-replace-" in commit:
+        return 0
+    return int(commit.partition("-from")[2] or commit.partition("-")[0])
+
+
+def _tier(commit: str) -> int | None:
+    """How often the rows of an append or merge have been merged. Other writes have no tier."""
+    kind = re.search(r"-(?:append|merge(\d+))-", commit)
+    return int(kind[1] or 0) if kind else None

@@ -81,8 +81,7 @@ def start_pay_alerts(
             .where(F.expr("100 * abs(bigint(salary) - baseline)") > F.expr("abs(bigint(baseline))") * above_pct)
             .select(*rates.columns, "baseline", pct_change("salary", base="baseline").alias("pct_change"))
         )
-        if len(alerts.paths()) >= _MERGE_ALERTS_AFTER:
-            alerts.replace(alerts.read())
+        alerts.merge_appends(_MERGE_ALERTS_AFTER)
         alerts.append(raised.join(alerts.read(), "change_id", "left_anti") if alerts.exists() else raised, batch_id)
 
     new_rates = changes.where("NOT is_delete AND salary IS NOT NULL")

@@ -18,6 +18,9 @@ from crewledger.sources.store import Store, Table
 from crewledger.sources.text_files import number_lines, scan_text, watch_text, write_text_files
 from crewledger.streaming.runner import files_per_batch, start_stream
 
+# Every batch adds a folder that readers must list, so they are merged once there are this many.
+_MERGE_STAGING_AFTER = 100
+
 
 def start_statement_ingest(
     folder: str, staging: Table, batch_files: int = 100, interval: str | None = None
@@ -58,6 +61,7 @@ def stream_statement_ingest(
 
 def _stage_lines(staging: Table, folder: str, parsed: DataFrame, batch_id: int | None = None) -> None:
     lines = number_lines(staging.spark, parsed, [folder])
+    staging.merge_appends(_MERGE_STAGING_AFTER)
     with staging.writing(replace=False, batch_id=batch_id) as write:
         write.put(accepted_rows(lines).select(*LINE_KEY, *STATEMENT_TABLE.names))
         write.put(rejected_lines(lines), REJECTS)

@@ -161,3 +161,18 @@ def test_a_published_store_can_be_queried_by_name(spark, tmp_path):
     publish_store(store, "published")
     assert_same_rows(scan_table(spark, "published", "numbers"), [(0,), (1,), (2,)])
     assert rows_of(count_tables(spark, ["published"])) == [("published", "numbers", 3)]
+
+
+def test_appends_are_merged_in_tiers_across_runs_with_all_their_parts(spark, tmp_path):
+    Store(spark, tmp_path)["log"].replace(spark.range(1))
+    for number in range(1, 9):
+        if number % 3 == 1:
+            table = Store(spark, tmp_path)["log"]
+        with table.writing(replace=False) as write:
+            write.put(spark.range(number, number + 1))
+            if number % 2:
+                write.put(spark.range(number, number + 1), "odd")
+        table.merge_appends(2)
+        assert len(table.paths()) == 1 + number.bit_count()
+        assert sorted(rows_of(table.read())) == [(value,) for value in range(number + 1)]
+    assert_same_rows(Store(spark, tmp_path)["log"].read("odd"), [(1,), (3,), (5,), (7,)])

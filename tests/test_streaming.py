@@ -77,6 +77,15 @@ def test_merging_stored_alerts_loses_and_doubles_none(spark, awkward, tmp_path,
     assert len(Store(spark, tmp_path)["stream_pay_change_alerts"].paths()) == 2
 
 
+def test_merging_staged_lines_survives_stops_around_the_merge(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr("crewledger.streaming.statements._MERGE_STAGING_AFTER", 2)
+    for number, after in ((3, False), (1, True)):
+        with stop_at_commit("statement_staging", number, after), pytest.raises(StreamingQueryException):
+            JOBS["stream_statement_ingest"](spark, awkward, tmp_path)
+    assert_matches_sql(JOBS["stream_statement_ingest"](spark, awkward, tmp_path), awkward, "statement_line_counts")
+    assert len(Store(spark, tmp_path)["statement_staging"].paths()) == 2
+
+
 def test_ingest_picks_up_only_new_files(spark, empty, tmp_path):
     exports = tmp_path / "exports"
     exports.mkdir()
