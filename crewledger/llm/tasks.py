@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from crewledger.llm.text_arrays import SLICE_BYTES, slices
+from crewledger.session import SHUFFLE_PARTITIONS
 from crewledger.shipping import ship_package
 from crewledger.sources.folders import Folder
 from crewledger.sources.scratch import scratch_folder
@@ -67,6 +68,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
         _return_memory()
 
 
+def spread(rows: DataFrame, at_least: int, *keys: str) -> DataFrame:
+    """Partition by ``keys`` as the session does, or into ``at_least`` partitions where its setting gives too few."""
+    if at_least > int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)):
+        return rows.repartition(at_least, *keys)
+    return rows.repartition(*keys)
+
+
 def output_folder(spark: SparkSession, path: str | None) -> str:
     """The full address of a folder to write files to: a new scratch folder, or ``path``, which must be empty."""
     folder = Folder(spark, str(path)) if path else scratch_folder(spark)

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from zstandard import train_dictionary
 
-from crewledger.llm.tasks import map_batches, open_file, output_folder, publish_file
+from crewledger.llm.tasks import map_batches, open_file, output_folder, publish_file, spread
 from crewledger.llm.text_arrays import ROW_BYTES, SLICE_BYTES
 from crewledger.llm.warc_format import ArchiveWriter, Record, labelled_digest, read_fields, read_records, require_digest
 from crewledger.operators.joins import lookup_join
+from crewledger.operators.latest import one_row_per_key
 from crewledger.sources.folders import Folder
 from crewledger.sources.scratch import stage, temporary_scratch
 
@@ -44,7 +45,8 @@ class _Page(NamedTuple):
     payload: bytes
     size: int
     digest: bytes
-    repeated: bool | None = None
+    is_revisited: bool | None = None
+    is_revisit: bool | None = None
     original: int | None = None
 
 
@@ -56,6 +58,7 @@ def write_archives(
     level: int = 3,
     dictionary_bytes: int = 112_640,
     dictionary_records: int = 1_000,
+    archive_bytes: int = 1 << 30,
 ) -> str:
     """Write a record per row of ``page_id``, ``url`` and ``html`` to an empty or new folder, and return its address.
 
@@ -66,7 +69,8 @@ def write_archives(
     archives. Other columns are ignored.
 
     The dictionary is learned from a hashed sample of at most ``dictionary_records`` records, of each of which it sees
-    16 KiB. The Parquet table ``index`` beside the archives gives each page's archive, offset and length.
+    16 KiB. Where the session's shuffle partitions would give archives of over ``archive_bytes`` before compression,
+    more are written. The Parquet table ``index`` beside them gives each page's archive, offset and length.
     """
     spark = pages.sparkSession
     folder = output_folder(spark, folder)
@@ -78,21 +82,18 @@ def write_archives(
     ).withColumns({"size": F.length("payload"), "digest": F.unhex(F.sha1("payload"))})
 
     with temporary_scratch(spark):
-        payloads = rows.groupBy("digest", "size").agg(F.max("page_id").alias("original"), F.count("*").alias("pages"))
-        payloads = stage(payloads.withColumn("repeated", (F.col("pages") > 1) & (F.col("size") >= min_revisit_bytes)))
-        distinct, repeats = payloads.select(F.count("*"), F.count_if("repeated")).first()
+        # Staging fixes each row's place, which tells even identical rows apart.
+        heads = stage(rows.drop("payload").withColumn("place", F.monotonically_increasing_id()))
+        payloads = stage(_payloads(heads, min_revisit_bytes))
+        stored_bytes = F.expr(f"coalesce(sum(size * if(repeated, 1, pages) + pages * {ROW_BYTES}), 0)")
+        distinct, repeats, size = payloads.select(F.count("*"), F.count_if("repeated"), stored_bytes).first()
         samples = map(bytes, capture.page_records(_sample(rows, distinct, dictionary_records), "sample"))
         dictionary = _learn_dictionary(list(samples), dictionary_bytes, level)
 
-        repeated = payloads.where("repeated").select("digest", "repeated", "original")
-        ordered = (
-            lookup_join(rows, repeated, ["digest"], "left", at_most=repeats)
-            # A page that is sure to become a revisit leaves its payload behind before the shuffle.
-            .withColumn("payload", F.expr("if(repeated AND NOT page_id <=> original, X'', payload)"))
-            .repartition("page_id", "digest")
-            .sortWithinPartitions("page_id", "digest", "url")
-        )
-        _archived(ordered.select(*_Page._fields), capture, dictionary, level).write.parquet(f"{folder}/index")
+        planned = _responses_and_revisits(rows, heads, payloads.where("repeated"), repeats)
+        dealt = spread(planned, size // archive_bytes, "page_id", "digest", "place").select(*_Page._fields)
+        ordered = dealt.sortWithinPartitions("page_id", "digest", "url", "is_revisit")
+        _archived(ordered, capture, dictionary, level).write.parquet(f"{folder}/index")
     return folder
 
 
@@ -141,15 +142,10 @@ class _Capture:
         return Record(fields, b"software: crewledger\r\nformat: WARC File Format 1.1\r\n")
 
     def page_records(self, pages: Iterable[_Page], archive: str) -> Iterator[Record]:
-        """A record per page. Rows that tie for being the original must follow each other."""
-        stored = None
+        """A record per page. A revisited response takes its id from its payload, so any task can refer to it."""
         for number, page in enumerate(pages):
-            original_id = self._record_id(page.digest.hex()) if page.repeated else None
-            if page.repeated and page.page_id == page.original and page.digest != stored:
-                stored = page.digest
-                yield self._page_record(page, original_id, None)
-            else:
-                yield self._page_record(page, self._record_id(f"{archive}#{number}"), original_id)
+            own_id = self._record_id(page.digest.hex() if page.is_revisited else f"{archive}#{number}")
+            yield self._page_record(page, own_id, self._record_id(page.digest.hex()) if page.is_revisit else None)
 
     def _page_record(self, page: _Page, record_id: str, refers_to: str | None) -> Record:
         fields = {
@@ -177,6 +173,35 @@ class _Capture:
         return f"<{uuid5(NAMESPACE_URL, f'{self.folder}/{name}').urn}>"
 
 
+def _payloads(heads: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Per payload: its ``pages``, whether it is ``repeated``, the row ``chosen`` to hold it, and if that has copies."""
+    identity = "page_id, xxhash64(url) AS url_hash"
+    return heads.groupBy("digest", "size").agg(
+        F.count("*").alias("pages"),
+        F.expr(f"count(*) > 1 AND size >= {int(min_revisit_bytes)} AS repeated"),
+        F.expr(f"max(struct({identity}, place)) AS chosen"),
+        F.expr(f"max(struct({identity}, place)).place != max_by(place, struct({identity}, -place)) AS has_copies"),
+    )
+
+
+def _responses_and_revisits(rows: DataFrame, heads: DataFrame, repeated: DataFrame, count: int) -> DataFrame:
+    """A row per record. Revisits come from the ``heads``, so a repeated payload is shuffled only for its response."""
+    choices = repeated.select("digest", "chosen", "has_copies")
+    revisits = (
+        lookup_join(heads, choices, ["digest"], at_most=count)
+        .where("place != chosen.place")
+        .withColumns({"payload": F.lit(b""), "is_revisit": F.lit(True), "original": F.col("chosen.page_id")})
+    )
+    is_chosen = "page_id <=> chosen.page_id AND xxhash64(url) = chosen.url_hash"
+    single = lookup_join(rows, choices, ["digest"], "left", count, heads)
+    single = single.where(f"chosen IS NULL OR NOT has_copies AND {is_chosen}")
+    copied = lookup_join(rows, choices.where("has_copies"), ["digest"], skewed_like=heads).where(is_chosen)
+    responses = single.union(one_row_per_key(copied, ["digest"], [F.col("size")])).withColumns(
+        {"is_revisited": F.isnotnull("chosen"), "place": F.spark_partition_id()}
+    )
+    return responses.unionByName(revisits, allowMissingColumns=True)
+
+
 def _archived(ordered: DataFrame, capture: _Capture, dictionary: bytes, level: int) -> DataFrame:
     """Write each partition as an archive, and give the rows of the index."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 from base64 import b32encode
+from collections import Counter
 from hashlib import sha1
 
 import pytest
@@ -71,6 +72,31 @@ def test_small_payloads_can_be_left_as_responses(spark):
     assert_same_rows(records.drop("url"), plain_records(PAGES, 6))
 
 
+@pytest.mark.parametrize("min_revisit_bytes", [0, 100])
+def test_identical_rows_are_spread_over_the_archives(spark, tmp_path, min_revisit_bytes):
+    row = (7, "http://example.org/hot", "<p>Not found</p>")
+    copies = spark.range(0, 900, 1, 30).select(*map(F.lit, row)).toDF("page_id", "url", "html")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_archives(copies, tmp_path, min_revisit_bytes)
+    assert_same_rows(read_archives(spark, tmp_path).drop("url"), plain_records([row] * 900, min_revisit_bytes))
+    sizes = Counter(entry.archive for entry in spark.read.parquet(str(tmp_path / "index")).collect())
+    assert max(sizes.values()) < 900 / 3
+
+
+def test_more_bytes_make_more_archives_and_not_larger_ones(spark, tmp_path):
+    rows = PAGES[:200]
+    write_archives(pages(spark, rows), tmp_path, archive_bytes=sum(len(html) for *_, html in rows) // 20)
+    assert len(list(tmp_path.glob("*.warc.zst"))) >= 20
+    assert_same_rows(read_archives(spark, tmp_path).drop("url"), plain_records(rows))
+
+
+def test_rows_that_tie_for_the_response_keep_their_own_addresses(spark):
+    rows = [(1, f"http://example.org/{name}", "same") for name in "aabbc"]
+    records = read_archives(spark, write_archives(pages(spark, rows))).collect()
+    assert sorted(record.url for record in records) == [url for _, url, _ in rows]
+    assert Counter(record.record_type for record in records) == {"response": 1, "revisit": 4}
+
+
 def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, folder):
     with_dictionary = without = 0
     for entry in spark.read.parquet(str(folder / "index")).where("page_id >= 100").collect():
