@@ -27,12 +27,14 @@ from pyspark.sql.types import StructType
 
 from crewledger.llm.corpus import id_and_text
 from crewledger.llm.recompression import Spans, cores, long_symbols, parse
+from crewledger.llm.tasks import spread
 from crewledger.llm.text_arrays import ROW_BYTES, Words, binary_array, changes, combine, covered, flatten, offsets_of
 from crewledger.shipping import ship_package
 
 CHUNK_BYTES = 2 << 20
 
 _CHUNKS_PER_BUCKET = 8
+_CHUNKS_PER_TASK = 64
 _EXCHANGES = _LONG_SYMBOLS, _CORES, _WINDOWS = range(3)
 _QUESTIONS = "bucket int, chunk bigint, names binary, doc_ids binary"
 _ANSWERS = "bucket int, chunk bigint, exchange int, flags binary"
@@ -45,7 +47,8 @@ def repeated_passages(docs: DataFrame, window: int = 13, chunk_bytes: int = CHUN
     goes together with the white space after it; all else stays. A null text stays null, and a text shorter than a
     window loses nothing. Rows with one id, repeated rows too, take nothing from each other, and a row with a null id
     neither loses words nor causes a loss. An empty table gives no rows. Only ``doc_id`` and ``text`` are read.
-    A task holds about ``chunk_bytes`` of text at a time, or one text that is longer.
+    A task holds about ``chunk_bytes`` of text at a time, or one text that is longer. A larger corpus gets more tasks
+    and not longer ones, whatever the session's number of shuffle partitions.
     """
     return _cut(id_and_text(docs), window, chunk_bytes).select("others.doc_id", "n_words", "n_removed", "text")
 
@@ -61,7 +64,7 @@ def _cut(docs: DataFrame, window: int, chunk_bytes: int) -> DataFrame:
     ship_package(docs.sparkSession)
     size = id_and_text(docs).select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
     chunk_count = max(-(-size // chunk_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    buckets = chunk_count // _CHUNKS_PER_BUCKET + _CHUNKS_PER_BUCKET
+    buckets, tasks = chunk_count // _CHUNKS_PER_BUCKET + _CHUNKS_PER_BUCKET, chunk_count // _CHUNKS_PER_TASK
 
     others = F.struct("*").dropFields("text").alias("others")
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), others)
@@ -75,11 +78,12 @@ def _cut(docs: DataFrame, window: int, chunk_bytes: int) -> DataFrame:
         return _Chunk(rows, window, buckets).remainder(answers).cast(arrow_schema)
 
     # Every exchange reads this one shuffle. A chunk's questions follow from its rows, so they need not be kept.
-    chunks = _dealt(rows, chunk_count).repartition("chunk").groupBy("chunk")
-    answers = _answered(chunks.applyInArrow(lambda rows: asking(_LONG_SYMBOLS)(rows, None), _QUESTIONS), _LONG_SYMBOLS)
+    chunks = spread(_dealt(rows, chunk_count), tasks, "chunk").groupBy("chunk")
+    questions = chunks.applyInArrow(lambda rows: asking(_LONG_SYMBOLS)(rows, None), _QUESTIONS)
+    answers = _answered(questions, _LONG_SYMBOLS, tasks)
     for exchange in (_CORES, _WINDOWS):
         questions = chunks.cogroup(answers.groupBy("chunk")).applyInArrow(asking(exchange), _QUESTIONS)
-        answers = answers.union(_answered(questions, exchange))
+        answers = answers.union(_answered(questions, exchange, tasks))
     return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(cutting, schema)
 
 
@@ -92,7 +96,7 @@ def _dealt(rows: DataFrame, chunk_count: int) -> DataFrame:
     return settled.withColumn("chunk", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(chunk_count)))
 
 
-def _answered(questions: DataFrame, exchange: int) -> DataFrame:
+def _answered(questions: DataFrame, exchange: int, tasks: int) -> DataFrame:
     """For each name: whether another chunk has it, or, where ids come with the names, has it under a smaller id."""
 
     def answer(asked: pa.Table) -> pa.Table:
@@ -110,7 +114,8 @@ def _answered(questions: DataFrame, exchange: int) -> DataFrame:
         numbers = np.full(len(asked), exchange, np.int32)
         return pa.table({"bucket": asked["bucket"], "chunk": asked["chunk"], "exchange": numbers, "flags": packed})
 
-    return questions.groupBy("bucket").applyInArrow(answer, _ANSWERS).repartition("chunk")
+    answers = spread(questions, tasks, "bucket").groupBy("bucket").applyInArrow(answer, _ANSWERS)
+    return spread(answers, tasks, "chunk")
 
 
 class _Names:

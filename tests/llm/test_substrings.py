@@ -99,3 +99,11 @@ def test_other_columns_and_the_layout_of_texts_stay(spark):
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_tables_without_words(spark, rows):
     assert_same_rows(repeated_passages(documents(spark, rows)), [(None, 0, 0, None)] * len(rows))
+
+
+def test_a_corpus_of_many_chunks_gets_more_tasks_than_the_session_has_partitions(spark, monkeypatch):
+    monkeypatch.setattr("crewledger.llm.substrings._CHUNKS_PER_TASK", 1)
+    rows = patchwork(9, 1_000)
+    left = repeated_passages(documents(spark, rows), chunk_bytes=sum(len(text) for _, text in rows) // 10)
+    assert_same_rows(as_words(left), plain_removal(rows, 13))
+    assert max(row[0] for row in left.select(F.spark_partition_id()).collect()) >= 8
