@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.corpus import document_key, id_and_text, keyed_rows
-from crewledger.operators.joins import broadcast_if_small, salted_join
+from crewledger.operators.joins import lookup_join, salted_join
 from crewledger.sources.scratch import stage, stage_and_count
 
 # A token is a word, a number, a sign for a unit, or one character of Chinese or Japanese, which have no spaces.
@@ -101,7 +101,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, m
     """The rows that ``contamination_report`` finds clean, unchanged and with all their columns."""
     matches = matching_windows(docs, benchmark, window, min_tokens)
     keys, count = stage_and_count(matches.where("consistent").select("key").distinct())
-    return keyed_rows(docs).join(broadcast_if_small(keys, count), "key", "left_anti").select("row.*")
+    return lookup_join(keyed_rows(docs), keys, ["key"], "left_anti", count).select("row.*")
 
 
 def placeholder(token: Column, folded: Column) -> Column:

@@ -88,6 +88,27 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, planted):
     assert_same_rows(docs.where("doc_id = 24").select("text", "n_chars"), [(prose(24, 100), len(prose(24, 100)))])
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_metadata_of_any_type_passes_through_the_stages_unchanged(spark, planted):
+    metadata = {
+        "headers": "map('id', string(doc_id))",
+        "scores": "array(named_struct('name', 'made up', 'value', decimal(doc_id) / 8))",
+        "fetched": "timestamp_seconds(doc_id)",
+        "expires": "date'9999-01-01'",
+        "raw": "X'00FF'",
+        "loose": "parse_json(string(doc_id))",
+        "`crawl.id`": "doc_id",
+    }
+    rows = [*PLANTED[2:], *[(27, prose(27, 80))] * 60]
+    columns = [f"{value} AS {name}" for name, value in metadata.items()]
+    docs = source = stage(documents(spark, rows, clashing=False).selectExpr("*", *columns))
+    for _, function in corpus_pipeline.STAGES[:-1]:
+        docs = stage(function(spark, docs, planted))
+    unchanged = " AND ".join(f"string({name}) = string({value})" for name, value in metadata.items())
+    assert docs.dtypes == source.dtypes
+    assert_same_rows(docs.selectExpr("doc_id", unchanged), [(23, True), (24, True), (27, True)])
+
+
 def test_the_run_packs_the_cleaned_texts(spark, planted):
     pieces = corpus_pipeline.run(spark, planted)
     assert {row.doc_id for row in pieces.collect()} == {-(2**63), 6, 8, 9, 20, 23, 24}
