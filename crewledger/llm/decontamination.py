@@ -90,8 +90,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 13
         )
     )
     return (
-        docs.select(document_key())
-        .join(findings, "key", "left")
+        salted_join(stage(docs.select(document_key())), findings, ["key"], "left")
         .select("key.doc_id", "contaminated", F.coalesce("item_ids", F.array()).alias("item_ids"), *counts)
         .fillna({"contaminated": False, **dict.fromkeys(counts, 0)})
     )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from crewledger.llm import decontamination
 from crewledger.llm.corpus import read_table
 from crewledger.llm.decontamination import contamination_report, drop_contaminated
+from crewledger.session import temporary_settings
 from crewledger.sources.scratch import stage
 from tests.llm.corpora import CLASHING_COLUMNS, documents, odd_rows, prose
 from tests.support import assert_same_rows, data_folder, frame
@@ -71,6 +74,15 @@ def test_only_leaking_rows_are_dropped_and_no_python_runs(spark, benchmark, monk
     assert "regexp_extract_all" in plans and not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plans)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_identical_rows_get_their_verdict_in_several_tasks(spark, benchmark):
+    copies = spark.range(0, 600, 1, 30).select(F.lit(1).alias("doc_id"), F.lit(ORIGINAL).alias("text"))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.files.minPartitionNum": "30"}):
+        found = contamination_report(copies, benchmark).select("item_ids", F.spark_partition_id()).collect()
+    assert [row.item_ids for row in found] == [[1, 7]] * 600
+    assert max(Counter(task for _, task in found).values()) < 600 / 2
+
+
 def test_sample_corpus_against_all_windows(spark):
     def windows(text: str) -> set[tuple]:
         words = re.findall(r"[^\W\d_]+|\d+(?:[.,]\d+)*", text.upper())
