@@ -79,6 +79,16 @@ def slice_heavy_keys(rows: DataFrame, key: Sequence[str], name: str) -> DataFram
     return rows.join(heavy, list(key), "left").select(*rows.columns, _salt(rows, F.col("_slices")).alias(name))
 
 
+def split_heavy_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ordinary keys, and those of the heavy ones. Null counts as a key."""
+    heavy = _heavy_keys(rows, [key])
+    if heavy is None:
+        return rows, rows.limit(0)
+    heavy = heavy.select(F.col(key).alias("_heavy"))
+    same_key = F.col(key).eqNullSafe(F.col("_heavy"))
+    return rows.join(heavy, same_key, "left_anti"), rows.join(heavy, same_key, "left_semi")
+
+
 def enrich(base: DataFrame, lookups: Iterable[tuple[DataFrame, str]]) -> DataFrame:
     """Left-join each lookup on its key, in order, so that one may use a key that an earlier one brought in."""
     for lookup, key in lookups:

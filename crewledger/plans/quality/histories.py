@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.operators.gathering import reduce_by_key
 from crewledger.operators.joins import salted_join
 from crewledger.operators.periods import COVERS_A_DAY, starts_with_reach
 from crewledger.operators.reshape import stack_labelled
@@ -66,23 +67,28 @@ def latest_department_ties(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def salary_date_maxima(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each employee's greatest salary start and end, and show who has no latest salary as no row holds both."""
-    maxima = [F.max(name).alias(name) for name in ("from_date", "to_date")]
-    return (
+    one = F.lit(1).cast("bigint")
+    summaries = (
         Extracts(spark, source_dir)["salaries"]
-        .groupBy("emp_no", lateness().alias("lateness"))
-        .agg(*maxima, F.count("*").alias("rows"))
+        .drop("salary")
+        .withColumns({"history_rows": one, "latest": lateness(), "latest_rows": one})
+    )
+    return reduce_by_key(summaries, "emp_no", _merge_maxima).select(
+        "emp_no",
+        F.col("from_date").alias("max_from_date"),
+        F.col("to_date").alias("max_to_date"),
+        "history_rows",
+        F.when(F.col("latest") == lateness(), F.col("latest_rows")).otherwise(0).alias("rows_at_both"),
+    )
+
+
+def _merge_maxima(summaries: DataFrame) -> DataFrame:
+    """Per employee: the greatest dates, the number of rows, the ``latest`` lateness and how many rows reach it."""
+    totals = [F.max(name).alias(name) for name in ("from_date", "to_date")]
+    totals.append(F.sum("history_rows").alias("history_rows"))
+    return (
+        summaries.groupBy("emp_no", "latest")
+        .agg(*totals, F.sum("latest_rows").alias("rows"))
         .groupBy("emp_no")
-        .agg(
-            *maxima,
-            F.sum("rows").alias("history_rows"),
-            F.max("lateness").alias("latest"),
-            F.max_by("rows", "lateness").alias("latest_rows"),
-        )
-        .select(
-            "emp_no",
-            F.col("from_date").alias("max_from_date"),
-            F.col("to_date").alias("max_to_date"),
-            "history_rows",
-            F.when(F.col("latest") == lateness(), F.col("latest_rows")).otherwise(0).alias("rows_at_both"),
-        )
+        .agg(*totals, F.max_by("rows", "latest").alias("latest_rows"), F.max("latest").alias("latest"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_ROWS = "spark.crewledger.broadcastRows"
 SLICE_ROWS = "spark.crewledger.sliceRows"
+TASK_ROWS = "spark.crewledger.taskRows"
 BATCH_BYTES = "spark.crewledger.streamBatchBytes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -75,6 +76,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, "50000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The number of rows, of any keys, that one task should get where a whole history is grouped or sorted."""
+    return int(spark.conf.get(TASK_ROWS, "1000000"))
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """The most bytes of files that a stream takes in one batch, and so has to read again after a stop."""
     return int(spark.conf.get(BATCH_BYTES, str(64 << 30)))
