@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import Calendar
+from crewledger.operators.gathering import reduce_by_key
 from crewledger.operators.reshape import stack
 
 COVERS_A_DAY = "from_date < to_date"
@@ -66,15 +67,23 @@ def steps(rows: DataFrame, key: str, column: str, choice: Column) -> DataFrame:
 
 def rows_in_force(histories: Mapping[str, DataFrame], key: str) -> DataFrame:
     """For each key and ``from_date`` on which a period starts or ends, how many rows of each history are in force."""
-    moves = stack(
-        history.where(COVERS_A_DAY).selectExpr(key, f"stack(2, from_date, 1, to_date, -1) AS (from_date, {name})")
+    periods = stack(
+        history.where(COVERS_A_DAY).selectExpr(key, "from_date", "to_date", f"1L AS {name}")
         for name, history in histories.items()
     )
+    changes = reduce_by_key(periods, key, lambda rows: _daily_changes(rows, key, list(histories)))
     so_far = Window.partitionBy(key).orderBy("from_date")
+    return changes.drop("to_date").withColumns({name: F.sum(name).over(so_far) for name in histories})
+
+
+def _daily_changes(periods: DataFrame, key: str, counts: Sequence[str]) -> DataFrame:
+    """The net change of the periods' ``counts`` per key and day. Each change is itself a period, without an end."""
     return (
-        moves.groupBy(key, "from_date")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in histories))
-        .withColumns({name: F.sum(name).over(so_far) for name in histories})
+        periods.selectExpr(key, *counts, "stack(2, from_date, 1, to_date, -1) AS (from_date, _sign)")
+        .where("from_date IS NOT NULL")
+        .groupBy(key, "from_date")
+        .agg(*(F.expr(f"coalesce(sum(_sign * {name}), 0) AS {name}") for name in counts))
+        .withColumn("to_date", F.lit(None).cast("date"))
     )
 
 

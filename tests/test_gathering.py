@@ -45,3 +45,13 @@ def test_date_maxima_take_more_tasks_for_more_people(spark, tmp_path, people):
     result = JOBS["salary_date_maxima"](spark, folder)
     assert_matches_sql(result, folder, "salary_date_maxima")
     assert most_rows_of_a_task(result) <= 75
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("people", [200, 600])
+def test_coverage_gaps_take_more_tasks_for_more_people(spark, tmp_path, people):
+    posts = [(at, "d001", "2000-01-01", "2005-01-01") for at in range(-1, people)]
+    folder = write_extracts(tmp_path, {**payroll(people), "dept_emp": posts})
+    result = JOBS["payroll_coverage_gaps"](spark, folder)
+    assert_matches_sql(result, folder, "payroll_coverage_gaps")
+    assert most_rows_of_a_task(result) <= 75
