@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import OPEN_END
 from crewledger.functions.text import folded
-from crewledger.operators.joins import lookup_join, salted_join
+from crewledger.operators.gathering import task_count
+from crewledger.operators.joins import lookup_join, salted_join, split_heavy_keys
 from crewledger.operators.reshape import stack
 from crewledger.sources.extracts import Extracts, Tables
 from crewledger.sources.scratch import stage, stage_and_count
@@ -33,22 +34,35 @@ def pay_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     score highest.
     """
     tables = Extracts(spark, source_dir)
-    rows = tables["salaries"].withColumn("day", F.coalesce("from_date", F.lit(OPEN_END)))
-    pay_days = stage(_pay_days(rows, tables))
+    events = _events(tables)
+    ordinary, heavy = split_heavy_keys(events, "emp_no")
+    # An ordinary employee's rows go through the timeline themselves, so only a heavy key's need joining back.
+    timeline = stack([ordinary, _pooled_days(heavy)]).repartition(task_count(events), "emp_no")
+    pay = _stage_pay(_pay_in_context(timeline, tables["employees"]))
+    pay_days = pay.where("opens_day")
     circles, count = stage_and_count(_peer_circles(pay_days))
     # A day's own pay is taken out of its circle, so that it cannot vouch for itself.
     peer_level = F.expr(
         f"(total - coalesce(level, 0) + {_PRIOR_ROWS} * wider_level) / (peers - int(level IS NOT NULL) + {_PRIOR_ROWS})"
     )
-    compared = lookup_join(pay_days, circles, _PEER_TRAITS, "left", count).withColumn("peer_level", peer_level)
 
-    medians = compared.agg(*(F.percentile_approx(gap, 0.5, 1000) for gap in _distances(F.col("level")))).first()
+    def compared(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, circles, _PEER_TRAITS, "left", count).withColumn("peer_level", peer_level)
+
+    gaps = _distances(F.col("level"))
+    medians = compared(pay_days).agg(*(F.percentile_approx(gap, 0.5, 1000) for gap in gaps)).first()
     usual_own, usual_peer = (max(round(median or 0.0, 2), _SMALLEST_USUAL_DISTANCE) for median in medians)
     own_distance, peer_distance = _distances(F.expr("ln(greatest(salary, 1))"))
+    columns = tables["salaries"].columns
+    heavy_rows = salted_join(
+        heavy.where("is_pay").select(*columns, _day()),
+        compared(pay.where("pooled")).select("emp_no", _day(), "own_level", "peer_level"),
+        ["emp_no", "day"],
+    )
     return (
-        salted_join(rows, compared, ["emp_no", "day"])
+        stack([compared(pay.where("NOT pooled")), heavy_rows])
         .select(
-            *tables["salaries"].columns,
+            *columns,
             F.exp("peer_level").alias("peer_salary"),
             (own_distance / usual_own).alias("own_score"),
             (peer_distance / usual_peer).alias("peer_score"),
@@ -57,31 +71,61 @@ def pay_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _pay_days(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Per employee and day on which a salary starts: its ``level`` in logarithms, its neighbours' and the peer traits.
-
-    The three histories are laid on one timeline, along which the last title and department are carried forward.
-    """
-    events = stack(
+def _events(tables: Tables) -> DataFrame:
+    """The salary rows, marked ``is_pay``, and the starts of titles and posts."""
+    return stack(
         [
-            rows.selectExpr("emp_no", "day", "ln(salary) AS level", "true AS is_pay_day"),
-            tables["titles"].select("emp_no", F.col("from_date").alias("day"), folded("title").alias("title")),
-            tables["dept_emp"].selectExpr("emp_no", "from_date AS day", "dept_no"),
+            tables["salaries"].withColumn("is_pay", F.lit(True)),
+            tables["titles"].select("emp_no", "from_date", folded("title").alias("title")),
+            tables["dept_emp"].select("emp_no", "from_date", "dept_no"),
         ]
     )
-    timeline = Window.partitionBy("emp_no").orderBy("day")
-    sides = timeline.rowsBetween(-_NEIGHBOURS, -1), timeline.rowsBetween(1, _NEIGHBOURS)
+
+
+def _day() -> Column:
+    """An event's place on the timeline. An undated salary comes last, and an undated title or post first."""
+    return F.coalesce("from_date", F.when(F.col("is_pay"), OPEN_END)).alias("day")
+
+
+def _pooled_days(events: DataFrame) -> DataFrame:
+    """One ``pooled`` event per employee and day in place of all of them, with the mean ``level`` of their salaries."""
     return (
-        events.groupBy("emp_no", "day")
-        .agg(F.avg("level").alias("level"), *(F.min(name).alias(name) for name in ("is_pay_day", "title", "dept_no")))
-        .withColumns({name: F.last(name, ignorenulls=True).over(timeline) for name in ("title", "dept_no")})
-        .where("is_pay_day")
-        .withColumn("neighbours", F.sort_array(F.concat(*(F.collect_list("level").over(side) for side in sides))))
-        .join(tables["employees"], "emp_no", "left")
+        events.groupBy("emp_no", _day())
+        .agg(F.expr("avg(ln(salary)) AS level"), *(F.min(name).alias(name) for name in ("is_pay", "title", "dept_no")))
+        .withColumnRenamed("day", "from_date")
+        .withColumn("pooled", F.lit(True))
+    )
+
+
+def _pay_in_context(timeline: DataFrame, employees: DataFrame) -> DataFrame:
+    """Each pay event with its day's ``level`` in logarithms, that of the neighbouring days, and the peer traits.
+
+    The last title and department are carried forward; of several that start on one day, the lowest. However many
+    salaries start on a day, it counts once, by the one row that has ``opens_day``.
+    """
+    by_day = Window.partitionBy("emp_no").orderBy("day")
+    pay_last = by_day.orderBy("day", F.asc_nulls_first("is_pay"), F.desc("title"), F.desc("dept_no"))
+    so_far = pay_last.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
+    by_day_no = Window.partitionBy("emp_no").orderBy("day_no")
+    sides = by_day_no.rangeBetween(-_NEIGHBOURS, -1), by_day_no.rangeBetween(1, _NEIGHBOURS)
+    day_levels = F.collect_list(F.when(F.col("opens_day"), F.col("level")))
+    return (
+        timeline.select("*", _day())
+        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in ("title", "dept_no")})
+        .where("is_pay")
+        .withColumns(
+            {
+                "level": F.avg(F.coalesce("level", F.ln("salary"))).over(same_day),
+                "day_no": F.dense_rank().over(by_day),
+                "opens_day": ~F.lag("day").over(by_day).eqNullSafe(F.col("day")),
+            }
+        )
+        .withColumn("neighbours", F.sort_array(F.concat(*(day_levels.over(side) for side in sides))))
+        .join(employees, "emp_no", "left")
         .selectExpr(
-            "emp_no",
-            "day",
-            "level",
+            *("emp_no", "salary", "from_date", "to_date", "is_pay", "opens_day", "level"),
+            "pooled IS NOT NULL AS pooled",
             "(get(neighbours, (size(neighbours) - 1) >> 1) + get(neighbours, size(neighbours) >> 1)) / 2 AS own_level",
             "year(day) AS pay_year",
             "coalesce(title, '') AS title",
@@ -91,6 +135,12 @@ def _pay_days(rows: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def _stage_pay(pay: DataFrame) -> DataFrame:
+    """Logarithms hardly compress, so a ``level`` is written only where it is not that of the row's own salary."""
+    staged = stage(pay.withColumn("level", F.expr("nullif(level, ln(salary))")), compression="zstd")
+    return staged.withColumn("level", F.expr("coalesce(level, ln(salary))"))
+
+
 def _peer_circles(pay_days: DataFrame) -> DataFrame:
     """Per closest circle: the number of ``peers``, the ``total`` of their levels, and the ``wider_level`` around it."""
     circles = pay_days.groupBy(*_PEER_TRAITS).agg(F.sum("level").alias("total"), F.count("level").alias("peers"))

@@ -199,6 +199,20 @@ def test_a_slip_that_is_carried_forward_still_comes_first(spark, tmp_path, perio
     assert_same_rows(first.select("emp_no", F.year("from_date")), slipped)
 
 
+def test_a_day_with_several_salaries_is_one_neighbour(spark, tmp_path):
+    # The salaries are made up for the test. The geometric mean of the second day is that of the third.
+    amounts = [(2000, 400), (2001, 100), (2001, 100), (2001, 6400), (2001, None), (2002, 400), (2003, 9)]
+    salaries = [(1, amount, f"{year}-01-01", "open") for year, amount in [*amounts, *[(2003, 9)] * 6]]
+    scored = models.pay_anomaly_scores(spark, write_extracts(tmp_path, {"salaries": salaries}))
+    assert_same_rows(scored.where("salary = 400").select("own_score"), [(0.0,), (0.0,)])
+
+
+def test_anomaly_scores_are_the_same_whichever_keys_count_as_heavy(spark, request, awkward):
+    expected = rows_of(models.pay_anomaly_scores(spark, awkward))
+    request.getfixturevalue("as_if_huge")
+    assert_same_rows(models.pay_anomaly_scores(spark, awkward), expected)
+
+
 def test_expected_salary_learns_every_one_of_thousands_of_titles(spark, tmp_path):
     people = models.expected_salary_model(spark, write_extracts(tmp_path, company_with_titles(6_000, 10))).toPandas()
     training, held_out = people.query("not held_out"), people.query("held_out")

@@ -78,3 +78,8 @@ def test_managers_salaries_need_no_second_scan_of_the_history(plan_of, monkeypat
     for module in ("plans.reports.managers", "sources.scratch"):
         monkeypatch.setattr(f"crewledger.{module}.stage", explained_stage)
     assert len([scan for scan in scans(plan_of(job), "salary") if "to_date#" in scan]) == 1
+
+
+def test_ordinary_salary_rows_are_scored_without_a_join_back_to_the_history(plan_of):
+    plan = plan_of("pay_anomaly_scores")
+    assert not re.search(r"Join \[emp_no|Exchange hashpartitioning", plan)
