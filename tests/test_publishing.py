@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from crewledger.jobs import defining_sql
 from crewledger.operators.profiling import profile_columns
 from crewledger.plans.batch import workforce_catalog_publish
@@ -14,6 +16,13 @@ CAPTIONS = {
 }
 
 
+@pytest.fixture
+def dropped_namespace(spark):
+    """The session's catalog outlives a test, so what is published here must not stay in it."""
+    yield
+    spark.sql("DROP NAMESPACE IF EXISTS published CASCADE")
+
+
 def counted_in_python(folder, table):
     result = query(folder, defining_sql(table.removeprefix("captioned_")))
     names, rows = [column[0] for column in result.description], result.fetchall()
@@ -38,6 +47,7 @@ def test_columns_are_counted_exactly_whatever_their_names(spark):
     )
 
 
+@pytest.mark.usefixtures("dropped_namespace")
 def test_publishing_again_replaces_its_own_names_and_no_others(spark, empty, awkward, tmp_path):
     for source in (empty, awkward):
         profile = [tuple(row) for row in workforce_catalog_publish(spark, source, tmp_path, "published").collect()]
