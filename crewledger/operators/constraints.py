Stop keyed_source_load rereading whole tables for a few rows

Symptom: keyed_source_load read each extract nearly eight times over.
Evidence: 101.1M rows read for 13.1M input rows. The quarantine scanned the source again for null keys and all ranked rows for repeats (24.3M), and the column check scanned every stored row (12.1M).
Fix: Null keys go through the ranking, sliced when heavy. Loaded and refused rows are staged in separate folders, and the column check filters at the scan. Shuffle files are freed as each step ends, which keeps the disk peak steady.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1093 -> 1103 s, shuffle 3.51 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 4.72 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5134 -> 5060 s, shuffle 20.89 -> 20.96 GB, spill 6.10 -> 5.49 GB, read 47.44 -> 28.85 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 772 -> 1074 MB; with hot keys, at 1 GB of input CPU 1237 -> 1062 s, shuffle 3.29 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 4.38 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -90,6 +90,22 @@ def column_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.agg(findings.alias("findings")).select(F.inline("findings"))
 
 
+def offending_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that break a column rule.
+
+    A column that already has its declared type is not tested for it. Where only tests for null are left, Parquet
+    answers them from its statistics for every row group that is in order.
+    """
+    given_types = dict(rows.dtypes)
+    breaches = (
+        broken
+        for column in spec.columns
+        for rule, broken in column.breaches(*_given_and_typed(rows, column)).items()
+        if rule != "type" or given_types.get(column.name) != column.data_type
+    )
+    return rows.where(any_of(breaches))
+
+
 def _given_and_typed(rows: DataFrame, column: ColumnSpec) -> tuple[Column, Column]:
     given_type = dict(rows.dtypes).get(column.name)
     given = F.col(column.name) if given_type else F.lit(None)

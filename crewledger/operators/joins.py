@@ -72,11 +72,16 @@ def salted_join(
 
 
 def slice_heavy_keys(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """Deal each heavy key's rows into slices, numbered in a new column ``name``. It is null for all other keys."""
+    """Deal each heavy key's rows into slices, numbered in a new column ``name``. It is null for all other keys.
+
+    A key that holds a null can be heavy like any other.
+    """
     heavy = _heavy_keys(rows, list(key))
     if heavy is None:
         return rows.withColumn(name, F.lit(None).cast("int"))
-    return rows.join(heavy, list(key), "left").select(*rows.columns, _salt(rows, F.col("_slices")).alias(name))
+    heavy = heavy.withColumnsRenamed({column: f"_heavy_{column}" for column in key})
+    same_key = [F.col(column).eqNullSafe(F.col(f"_heavy_{column}")) for column in key]
+    return rows.join(heavy, same_key, "left").select(*rows.columns, _salt(rows, F.col("_slices")).alias(name))
 
 
 def split_heavy_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

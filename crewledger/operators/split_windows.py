@@ -9,23 +9,30 @@ from pyspark.sql import functions as F
 
 from crewledger.operators.joins import slice_heavy_keys
 from crewledger.operators.reshape import stack
-from crewledger.sources.scratch import stage
+from crewledger.sources.scratch import stage, stage_by_flag
 
 
-def mark_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+def mark_first(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column], name: str, valid_key: Column | bool = True
+) -> DataFrame:
     """All rows, with a column ``name`` that is true on exactly one of each key: the first in ``order``.
 
-    The table is shuffled once. A heavy key is ranked in slices, and only the slices' winners are ranked again. The key
-    should hold no nulls, and the order should leave no tie between different rows.
+    The table is shuffled once. A heavy key is ranked in slices, and only the slices' winners are ranked again. The
+    order should leave no tie between different rows. A key for which ``valid_key`` is false has no first row.
+
+    First rows are staged apart from the others, so taking both from the result reads the table once in all.
     """
 
     def is_first(*group: str) -> Column:
         return F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
 
-    ranked = stage(slice_heavy_keys(rows, key, "_slice").withColumn(name, is_first(*key, "_slice")))
-    won_a_slice = F.col(name) & F.isnotnull("_slice")
+    wins = is_first(*key, "_slice") & valid_key
+    # The winner of a slice has yet to meet the other slices' winners, so its mark stays null for now.
+    mark = F.when(~wins, False).when(F.isnull("_slice"), True)
+    ranked = stage_by_flag(slice_heavy_keys(rows, key, "_slice").withColumn(name, mark).drop("_slice"), name)
+    won_a_slice = F.isnull(name)
     decided = ranked.where(won_a_slice).withColumn(name, is_first(*key))
-    return ranked.where(~won_a_slice).unionByName(decided).drop("_slice")
+    return ranked.where(~won_a_slice).unionByName(decided)
 
 
 def with_next(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -9,9 +9,9 @@ from crewledger.functions.columns import any_of
 from crewledger.operators.constraints import ColumnSpec, TableSpec
 from crewledger.operators.reshape import label_column, stack, stack_labelled
 from crewledger.operators.split_windows import mark_first
-from crewledger.session import side_by_side
+from crewledger.session import SHUFFLE_CLEANUP_SETTINGS, side_by_side, temporary_settings
 from crewledger.sources.extracts import INTENDED_KEYS, SCHEMAS, Extracts
-from crewledger.sources.scratch import temporary_scratch
+from crewledger.sources.scratch import FLAG_WRITE_SETTINGS, temporary_scratch
 from crewledger.sources.store import Store, Table
 from crewledger.sources.typed_tables import write_typed_table
 
@@ -35,10 +35,11 @@ def load_keyed(table: Table, rows: DataFrame, spec: TableSpec) -> None:
     ranking = dict.fromkeys(name for name in (*_PREFERENCE, *spec.names) if name in spec.names)
     order = [F.desc_nulls_last(name) for name in ranking]
     incomplete = any_of(map(F.isnull, spec.primary_key))
+    reason = F.when(incomplete, "null_key").otherwise("repeated_key")
     with temporary_scratch(table.spark):
-        ranked = mark_first(rows.where(~incomplete), spec.primary_key, order, "_loads")
-        refused = {"null_key": rows.where(incomplete), "repeated_key": ranked.where("NOT _loads").drop("_loads")}
-        write_typed_table(table, ranked.where("_loads"), spec, parts={QUARANTINE: stack_labelled(refused, "reason")})
+        ranked = mark_first(rows, spec.primary_key, order, "_loads", valid_key=~incomplete)
+        refused = ranked.where("NOT _loads").select(reason.alias("reason"), *rows.columns)
+        write_typed_table(table, ranked.where("_loads"), spec, parts={QUARANTINE: refused})
 
 
 def keyed_source_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +50,8 @@ def keyed_source_load(spark: SparkSession, source_dir: str, output_dir: str | No
     ``outcome``: ``loaded``, ``null_key`` or ``repeated_key``. Tables and quarantines of earlier runs are replaced.
     """
     extracts, store = Extracts(spark, source_dir), Store(spark, output_dir)
-    side_by_side(spark, lambda name: load_keyed(store[name], extracts[name], declared_table(name)), INTENDED_KEYS)
+    with temporary_settings(spark, FLAG_WRITE_SETTINGS | SHUFFLE_CLEANUP_SETTINGS):
+        side_by_side(spark, lambda name: load_keyed(store[name], extracts[name], declared_table(name)), INTENDED_KEYS)
     return stack_labelled({name: _outcomes(store[name]) for name in INTENDED_KEYS}, "table_name").select(
         "table_name", "outcome", "emp_no", "dept_no", "title", "salary", "from_date", "to_date"
     )

@@ -23,6 +23,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For steps that store their results and so never read a shuffle again. Its files are freed as each step ends, and not
+# only when the driver next collects its garbage.
+SHUFFLE_CLEANUP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 RECOMMENDED_SETTINGS = {
     **STATE_SETTINGS,
     "spark.ui.enabled": "false",

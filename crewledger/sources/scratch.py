@@ -10,8 +10,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.session import temporary_settings
 from crewledger.sources.folders import Folder, OwnPath
 
+# A flag is true, false or null. While a task has fewer files open than this, it splits its rows without sorting them.
+FLAG_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+# Together, the three files buffer no more than a single one does by default.
+_FLAG_ROW_GROUP_BYTES = (128 << 20) // 3
+
 # This application's scratch folder within each shared folder it has used.
 _roots: dict[str, str] = {}
 _temporary: ContextVar[Folder | None] = ContextVar("temporary_scratch", default=None)
@@ -88,6 +94,19 @@ def stage(rows: DataFrame, spark: SparkSession | None = None, compression: str |
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_by_flag(rows: DataFrame, flag: str) -> DataFrame:
+    """``stage`` the rows in a folder per value of a boolean column, so that a filter on it reads only what it keeps.
+
+    The column comes back last. Threads that call this side by side should run under ``FLAG_WRITE_SETTINGS``, so that
+    none takes the settings back while another needs them.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark).path
+    with temporary_settings(spark, FLAG_WRITE_SETTINGS):
+        rows.write.option("parquet.block.size", _FLAG_ROW_GROUP_BYTES).parquet(path, partitionBy=flag)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def stage_and_count(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
     """``stage`` the rows, and count those that meet the SQL condition. Without one, only file footers are read."""
     staged = stage(rows)

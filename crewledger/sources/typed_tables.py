@@ -6,7 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from crewledger.operators.constraints import ConstraintError, TableSpec, column_violations, conform, require_key
+from crewledger.operators.constraints import (
+    ConstraintError,
+    TableSpec,
+    column_violations,
+    conform,
+    offending_rows,
+    require_key,
+)
 from crewledger.sources.scratch import stage
 from crewledger.sources.store import COLUMN_VIOLATIONS, Table
 
@@ -48,7 +55,7 @@ def _write(
         rows = stage(rows)
     with table.writing(replace=replace) as write:
         written = write.put(conform(rows, spec))
-        findings = column_violations(rows if converts else written, spec).where("violations > 0")
+        findings = column_violations(offending_rows(rows if converts else written, spec), spec).where("violations > 0")
         if not strict:
             write.report(findings, COLUMN_VIOLATIONS)
         elif broken := findings.collect():
