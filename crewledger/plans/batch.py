@@ -17,13 +17,19 @@ from crewledger.plans.reports.managers import compare_managers, list_manager_sal
 from crewledger.plans.reports.summaries import (
     age_statistics,
     department_statistics,
+    gender_figures,
     gender_statistics,
+    rank_ages,
+    rank_salaries,
     salary_statistics,
     store_summary,
+    summary_figures,
+    summary_figures_from_reports,
 )
 from crewledger.session import side_by_side
 from crewledger.sources.catalog import publish_store, scan_table
 from crewledger.sources.extracts import Extracts
+from crewledger.sources.scratch import stage
 from crewledger.sources.store import KEY_VIOLATIONS, Store
 
 __all__ = ["workforce_batch_run", "workforce_catalog_publish"]
@@ -92,8 +98,12 @@ def store_workforce_tables(store: Store, source_dir: str, export_dir: str | None
 
     with ThreadPoolExecutor(max_workers=6) as pool:
 
+        def submit(step: Callable[..., DataFrame], *args: object, **options: object) -> Future[DataFrame]:
+            """Steps begin in the order submitted, so one may wait for an earlier one."""
+            return pool.submit(inheritable_thread_target(spark)(step), *args, **options)
+
         def start(name: str, step: Callable[..., DataFrame], *args: object, **options: object) -> None:
-            steps[name] = pool.submit(inheritable_thread_target(spark)(step), *args, **options)
+            steps[name] = submit(step, *args, **options)
 
         def start_report(name: str, report: Callable[..., DataFrame], *args: object) -> None:
             start(name, lambda: store[name].replace(report(*args)))
@@ -105,19 +115,29 @@ def store_workforce_tables(store: Store, source_dir: str, export_dir: str | None
         start("age_at_hire", records.age_at_hire, *places, strict=False)
 
         ages = steps["age_at_hire"].result()
-        start_report("age_at_hire_stats", age_statistics, ages, store)
+        age_ranks = submit(rank_ages, ages)
+        start_report("age_at_hire_stats", lambda: age_statistics(age_ranks.result(), store))
         salaries = steps["latest_salary"].result()
-        start_report("salary_stats", salary_statistics, salaries, store)
-        start("summary_report", store_summary, store["summary_report"], ages, salaries)
+        salary_ranks = submit(rank_salaries, salaries)
+        start_report("salary_stats", lambda: salary_statistics(salary_ranks.result(), store))
 
         latest = {"dept_emp": steps["latest_department"].result(), "salaries": salaries}
         wide = assemble_snapshot(ages, latest, steps["latest_manager"].result(), departments)
         start("employee_snapshot", store_snapshot, store["employee_snapshot"], wide, terms, strict=False)
 
         snapshot = steps["employee_snapshot"].result()
-        start_report("salary_stats_by_gender", gender_statistics, snapshot)
+        by_gender = submit(stage, gender_figures(snapshot))
+        start_report("salary_stats_by_gender", lambda: gender_statistics(by_gender.result()))
         start_report("salary_by_department", department_statistics, snapshot, departments)
-        start_report("manager_vs_department", compare_managers, snapshot, snapshot, terms, departments)
+        managers = snapshot.where("mgr_dept IS NOT NULL")
+        start_report("manager_vs_department", compare_managers, snapshot, managers, terms, departments)
+
+        if store["employee_snapshot"].read(KEY_VIOLATIONS).isEmpty():
+            figures = summary_figures_from_reports(age_ranks.result(), salary_ranks.result(), by_gender.result())
+        else:
+            # A repeated employee or department weighs differently in the summary than in the other reports.
+            figures = summary_figures(ages, salaries)
+        start("summary_report", store_summary, store["summary_report"], figures)
 
     return {name: step.result() for name, step in steps.items()}
 

@@ -13,7 +13,7 @@ from crewledger.functions.formatting import REPORT_PLACES, format_grouped, to_cu
 from crewledger.functions.numbers import round_half_up
 from crewledger.functions.text import is_gender
 from crewledger.operators.constraints import ColumnSpec, TableSpec
-from crewledger.operators.reshape import combine_scalars, measures_as_rows
+from crewledger.operators.reshape import combine_scalars, label_column, measures_as_rows, stack
 from crewledger.operators.statistics import (
     around,
     filtered_stats,
@@ -48,13 +48,29 @@ SUMMARY_LINES = (
     ("2.4.a.iii", "Salaries:  Female"),
     ("2.4.a.iii", "Salaries:  Male"),
 )
+_AGE_LINES = 2
 
 
-def age_statistics(ages: DataFrame, store: Store) -> DataFrame:
-    """One row of statistics per year length. The middle ages are stored, and the first median is taken from them."""
+def rank_ages(ages: DataFrame) -> DataFrame:
+    """The ``value_ranks`` around the median age at hire for each ``days_per_year``, staged for several readers."""
     lengths = {"365": F.col("age_at_hire_years"), "365.25": F.col("age_at_hire_years_365_25")}
     by = ["days_per_year"]
-    ranks = stage(value_ranks(measures_as_rows(ages, lengths).toDF(*by, "age"), "age", by, wanted=around(0.5)))
+    return stage(value_ranks(measures_as_rows(ages, lengths).toDF(*by, "age"), "age", by, wanted=around(0.5)))
+
+
+def rank_salaries(latest_salaries: DataFrame) -> DataFrame:
+    """The ``value_ranks`` around the median salary, staged for several readers."""
+    return stage(value_ranks(latest_salaries, "salary", wanted=around(0.5)))
+
+
+def gender_figures(people: DataFrame) -> DataFrame:
+    """The unrounded salary statistics of women and of men, as the measures ``f`` and ``m``."""
+    return filtered_stats(people, "salary", {"f": is_gender("F"), "m": is_gender("M")})
+
+
+def age_statistics(ranks: DataFrame, store: Store) -> DataFrame:
+    """From ``rank_ages``, a row of statistics per year length. The first median comes from the stored middle ages."""
+    by = ["days_per_year"]
     middle = store["middle_ages"].replace(middle_values(ranks, by))
     names = {
         "mean": "average_age",
@@ -69,9 +85,8 @@ def age_statistics(ages: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def salary_statistics(latest_salaries: DataFrame, store: Store) -> DataFrame:
-    """One row of statistics. The middle salaries are stored, and the first median is taken from them."""
-    ranks = stage(value_ranks(latest_salaries, "salary", wanted=around(0.5)))
+def salary_statistics(ranks: DataFrame, store: Store) -> DataFrame:
+    """From ``rank_salaries``, one row of statistics. The first median comes from the stored middle salaries."""
     middle = store["middle_salaries"].replace(middle_values(ranks))
     return combine_scalars(summarise_ranks(ranks), positional_median(middle)).select(
         _rounded("mean").alias("avg_salary_all"),
@@ -81,10 +96,9 @@ def salary_statistics(latest_salaries: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def gender_statistics(people: DataFrame) -> DataFrame:
-    """One row with the women's statistics and then the men's; a gender without salaries gives nulls."""
-    stats = filtered_stats(people, "salary", {"f": is_gender("F"), "m": is_gender("M")})
-    side_by_side = stats.agg(
+def gender_statistics(figures: DataFrame) -> DataFrame:
+    """The ``gender_figures`` in one row, the women's and then the men's; a gender without salaries gives nulls."""
+    side_by_side = figures.agg(
         *(F.expr(f"max(struct(mean, median, stddev)) FILTER (WHERE measure = '{side}') AS {side}") for side in "fm")
     )
     columns = []
@@ -112,41 +126,58 @@ def department_statistics(people: DataFrame, departments: DataFrame) -> DataFram
     )
 
 
-def store_summary(table: Table, ages: DataFrame, latest_salaries: DataFrame) -> DataFrame:
-    """Recreate the summary table and append its five lines, computed in one pass and seen in one commit.
-
-    An undefined statistic or an over-long value is reported beside the table, and does not keep the other lines out.
-    """
+def summary_figures(ages: DataFrame, latest_salaries: DataFrame) -> DataFrame:
+    """The unrounded statistics of the five summary lines, computed in one pass. ``measure`` is the line's index."""
     salary = F.col("salary")
     age_measures = [F.col("age_at_hire_years"), F.col("age_at_hire_years_365_25")]
     salary_measures = [salary, F.when(is_gender("F"), salary), F.when(is_gender("M"), salary)]
     measures = {line: value.cast("double") for line, value in enumerate(age_measures + salary_measures)}
     values = measures_as_rows(ages.join(latest_salaries, "emp_no", "full"), measures)
+    return grouped_stats(values, "value", ["measure"])
+
+
+def summary_figures_from_reports(age_ranks: DataFrame, salary_ranks: DataFrame, by_gender: DataFrame) -> DataFrame:
+    """``summary_figures`` from the few rows of ``rank_ages``, ``rank_salaries`` and ``gender_figures``.
+
+    The two agree provided that no employee stands twice among the people behind ``by_gender``.
+    """
+    ages = summarise_ranks(age_ranks, ["days_per_year"]).withColumnRenamed("days_per_year", "measure")
+    salaries = label_column(summarise_ranks(salary_ranks), "measure", "all")
+    line = F.array_position(F.lit(["365", "365.25", "all", "f", "m"]), F.col("measure")).cast("int") - 1
+    return stack([ages, salaries, by_gender]).select(line.alias("measure"), "mean", "median", "stddev")
 
+
+def store_summary(table: Table, figures: DataFrame) -> DataFrame:
+    """Recreate the summary table and append the five lines of ``summary_figures``, which are seen in one commit.
+
+    An undefined statistic or an over-long value is reported beside the table, and does not keep the other lines out.
+    """
     labels = F.get(F.lit([list(line) for line in SUMMARY_LINES]), "measure")
-    is_age = F.col("measure") < len(age_measures)
+    is_age = F.col("measure") < _AGE_LINES
     texts = (
         F.when(is_age, _rounded(name).cast("string")).otherwise(to_currency(name))
         for name in ("mean", "median", "stddev")
     )
-    lines = grouped_stats(values, "value", ["measure"]).orderBy("measure").select(labels[0], labels[1], *texts)
+    lines = figures.orderBy("measure").select(labels[0], labels[1], *texts)
     append_rows(table, lines, SUMMARY_TABLE, strict=False, recreate=True)
     return table.read()
 
 
 def age_at_hire_stats(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report mean, positional and exact median, and deviation of age at hire, for years of 365 and 365.25 days."""
-    return age_statistics(with_age_at_hire(Extracts(spark, source_dir)["employees"]), Store(spark, output_dir))
+    ranks = rank_ages(with_age_at_hire(Extracts(spark, source_dir)["employees"]))
+    return age_statistics(ranks, Store(spark, output_dir))
 
 
 def salary_stats(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report mean, positional and exact median, and deviation of all latest salaries."""
-    return salary_statistics(latest_salary_rows(Extracts(spark, source_dir)["salaries"]), Store(spark, output_dir))
+    ranks = rank_salaries(latest_salary_rows(Extracts(spark, source_dir)["salaries"]))
+    return salary_statistics(ranks, Store(spark, output_dir))
 
 
 def salary_stats_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report mean, exact median and deviation of women's and of men's latest salaries, side by side."""
-    return gender_statistics(with_latest(Extracts(spark, source_dir), "salaries"))
+    return gender_statistics(gender_figures(with_latest(Extracts(spark, source_dir), "salaries")))
 
 
 def salary_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,7 +193,8 @@ def summary_report(spark: SparkSession, source_dir: str, output_dir: str | None
     """Store the five-line summary: age at hire on both year lengths, then all, female and male salaries."""
     tables = Extracts(spark, source_dir)
     table = Store(spark, output_dir)["summary_report"]
-    return store_summary(table, with_age_at_hire(tables["employees"]), latest_salary_rows(tables["salaries"]))
+    figures = summary_figures(with_age_at_hire(tables["employees"]), latest_salary_rows(tables["salaries"]))
+    return store_summary(table, figures)
 
 
 def _rounded(column: str, digits: int = 20) -> Column:
