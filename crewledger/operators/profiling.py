Profile numbers as numbers in workforce_catalog_publish

Symptom: The column profile took about a third of the task CPU of workforce_catalog_publish.
Evidence: It scans each table once, but formatted every number and date as text and grouped each cell under its table's name: 106 MB of shuffle, and 75 and 59 s of CPU in two runs.
Fix: Integers, dates and short decimals are grouped as exact whole numbers, under the table's number. Other types keep their text form, and all counts stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1777 -> 1450 s, shuffle 3.93 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.09 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 571 -> 638 MB; at 6 GB of input CPU 7530 -> 5705 s, shuffle 23.55 -> 21.18 GB, spill 0.98 -> 0.30 GB, read 26.58 -> 24.87 GB, longest task 63 -> 39 s, peak JVM execution memory of a task 772 -> 885 MB; with hot keys, at 1 GB of input CPU 1739 -> 1494 s, shuffle 3.82 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 4.05 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 571 -> 638 MB.

@@ -6,37 +6,43 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StructField
 
 from crewledger.functions.columns import quoted
 from crewledger.operators.reshape import stack_labelled
 
+# Every number of up to this many digits fits a bigint.
+_BIGINT_DIGITS = 18
+
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """A row per column of the tables: its position from 1, and the numbers of rows, nulls and distinct other values.
 
     Each table is scanned once, and all columns share one shuffle, before which a frequent value is already reduced
-    to a count. Values are compared in their text form. The columns of an empty table are listed with zeros.
+    to a count. Integers, dates and short decimals are compared as numbers, and other values in their text form. The
+    columns of an empty table are listed with zeros.
     """
     spark = next(iter(tables.values())).sparkSession
     layouts = F.create_map(*(F.lit(part) for name, rows in tables.items() for part in (name, rows.columns)))
     columns = (
         spark.range(1, numPartitions=1)
-        .select(F.explode(layouts).alias("table_name", "names"))
-        .select("table_name", F.posexplode("names").alias("place", "column_name"))
+        .select(F.posexplode(layouts).alias("table_no", "table_name", "names"))
+        .select("table_no", "table_name", F.posexplode("names").alias("place", "column_name"))
     )
-    cells = stack_labelled({name: _cells(rows) for name, rows in tables.items()}, "table_name")
+    cells = stack_labelled({number: _cells(rows) for number, rows in enumerate(tables.values())}, "table_no")
     counts = (
-        cells.groupBy("table_name", "place", "value")
+        cells.groupBy("table_no", "place", "number", "text")
         .agg(F.count("*").alias("copies"))
-        .groupBy("table_name", "place")
+        .withColumn("is_null", F.isnull("number") & F.isnull("text"))
+        .groupBy("table_no", "place")
         .agg(
             F.sum("copies").alias("row_count"),
-            F.expr("sum(copies) FILTER (WHERE value IS NULL) AS null_count"),
-            F.count("value").alias("distinct_count"),
+            F.expr("sum(copies) FILTER (WHERE is_null) AS null_count"),
+            F.expr("count_if(NOT is_null) AS distinct_count"),
         )
     )
     return (
-        columns.join(counts, ["table_name", "place"], "left")
+        columns.join(counts, ["table_no", "place"], "left")
         .withColumn("column_position", F.col("place") + 1)
         .select("table_name", "column_name", "column_position", "row_count", "null_count", "distinct_count")
         .fillna(0)
@@ -45,5 +51,21 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _cells(rows: DataFrame) -> DataFrame:
-    texts = ", ".join(f"string({quoted(name)})" for name in rows.columns)
-    return rows.selectExpr(f"posexplode(array({texts})) AS (place, value)")
+    """A row per cell: its column's ``place``, and its value as either ``number`` or ``text``."""
+    cells = ", ".join(f"{place}, {_number_and_text(field)}" for place, field in enumerate(rows.schema))
+    return rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS (place, number, text)")
+
+
+def _number_and_text(field: StructField) -> str:
+    """Formatting is costly, so a value becomes text only if no whole number can stand for it exactly."""
+    column, kind = quoted(field.name), field.dataType
+    number = text = "NULL"
+    if isinstance(kind, IntegralType):
+        number = column
+    elif isinstance(kind, DateType):
+        number = f"unix_date({column})"
+    elif isinstance(kind, DecimalType) and kind.precision <= _BIGINT_DIGITS:
+        number = f"{column} * {10**kind.scale}"
+    else:
+        text = column
+    return f"bigint({number}), string({text})"

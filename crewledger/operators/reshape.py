@@ -14,7 +14,7 @@ def project_rename(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return rows.select(*names).toDF(*names.values())
 
 
-def label_column(rows: DataFrame, name: str, value: str = "") -> DataFrame:
+def label_column(rows: DataFrame, name: str, value: str | int = "") -> DataFrame:
     """Put a constant column in front. Its name may be free text."""
     return rows.select(F.lit(value).alias(name), "*")
 
@@ -24,7 +24,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stack_labelled(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """``stack`` the frames, with each one's name in a leading column called ``label``."""
     return stack(label_column(frame, label, name) for name, frame in frames.items())
 

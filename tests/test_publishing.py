@@ -47,6 +47,39 @@ def test_columns_are_counted_exactly_whatever_their_names(spark):
     )
 
 
+def test_numbers_and_dates_are_counted_without_becoming_text(spark, tmp_path, capsys):
+    rows = frame(spark, [(1, "2020-01-01")], "id bigint, since date").selectExpr("*", "cast(id AS decimal(9,3)) AS age")
+    rows.write.parquet(str(tmp_path / "rows"))
+    profile_columns({"people": spark.read.parquet(str(tmp_path / "rows"))}).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan parquet") == 1
+    assert "as string)" not in plan and "hashpartitioning(table_name" not in plan
+
+
+def test_close_values_repeats_and_nulls_are_told_apart_in_every_type(spark):
+    neighbours = {
+        "tinyint": ("0", "-128"),
+        "bigint": ("9223372036854775807", "9223372036854775806"),
+        "date": ("1970-01-01", "9999-01-01"),
+        "decimal(9,3)": ("-0.001", "0.001"),
+        "decimal(18,18)": ("0.999999999999999999", "0.999999999999999998"),
+        "decimal(19,2)": ("99999999999999999.99", "99999999999999999.98"),
+        "double": ("0.0", "-0.0"),
+        "timestamp_ntz": ("2020-01-01 00:00:00", "2020-01-01 00:00:00.000001"),
+        "boolean": ("true", "false"),
+        "string": ("", "NULL"),
+        "string collate utf8_lcase": ("a", "A"),
+    }
+    rows = spark.range(5).selectExpr(
+        *(
+            f"cast(CASE WHEN id < 2 THEN '{one}' WHEN id = 2 THEN '{other}' END AS {kind}) AS `{kind}`"
+            for kind, (one, other) in neighbours.items()
+        )
+    )
+    expected = [("all", kind, place, 5, 2, 2) for place, kind in enumerate(neighbours, 1)]
+    assert_same_rows(profile_columns({"all": rows}), expected)
+
+
 @pytest.mark.usefixtures("dropped_namespace")
 def test_publishing_again_replaces_its_own_names_and_no_others(spark, empty, awkward, tmp_path):
     for source in (empty, awkward):
